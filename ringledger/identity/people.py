@@ -7,6 +7,8 @@ name is.
 """
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,38 +67,40 @@ def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
         F.min("lead_delivery_date").alias("first_date"), *latest
     )
     contact_id = F.xxhash64(F.to_json(F.struct("af_acct", "callerid", "name")))
-    return contacts.dropna(subset="practice_id").withColumn("contact_id", contact_id)
+    return contacts.dropna(subset="practice_id").withColumns(
+        {"contact_id": contact_id, "match_keys": _match_keys()}
+    )
 
 
 def _match_keys() -> Column:
-    """Hashes of the name give or take a letter, the email, and each part of the name in a place."""
+    """Hashes of the name give or take a letter, of its words in each place, and of the email."""
     name = F.col("name")
+    spellings = F.array_append(one_letter_shorter(name), name)
+    words = F.array_append(F.split(name, " "), name)
 
-    def key(label: str, *parts: Column) -> Column:
-        separated = [F.concat(F.lit("|"), part.cast("string")) for part in parts]
-        return F.concat(F.lit(label), *separated)
-
-    def per_word(place: str) -> Column:
-        return F.transform(F.split(name, " "), lambda word: key(place, word, F.col(place)))
+    def hashed(texts: Column, *needed: str) -> Column:
+        """One hash per text, together with the ``needed`` details; none if any is unknown."""
+        hashes = F.transform(F.array_compact(texts), lambda text: F.xxhash64(text, *needed))
+        is_known = reduce(and_, map(F.isnotnull, needed), F.lit(True))
+        return F.coalesce(F.when(is_known, hashes), F.array())
 
-    spellings = F.array_append(one_letter_shorter(name), name)
-    exact = [key(f"{place} in full", name, F.col(place)) for place in ("city", "zipcode")]
-    by_name = F.coalesce(F.concat(spellings, per_word("city"), per_word("zipcode")), F.array())
-    keys = F.array_compact(F.concat(by_name, F.array(key("email", F.col("email")), *exact)))
-    return F.array_distinct(F.transform(keys, lambda text: F.xxhash64(text)))
+    keys = (hashed(spellings), hashed(words, "city"), hashed(words, "zipcode"))
+    return F.array_distinct(F.concat(*keys, hashed(F.array("email"))))
 
 
 def candidate_pairs(contacts: DataFrame) -> DataFrame:
     """Each ``contact_id`` with the ``earlier_id`` of the earliest contact of each of its blocks."""
     block = ["block", "practice_id"]
+    # Date, then id, packed into one number so that blocks aggregate by hash instead of by sorting.
+    day = F.unix_date("first_date").cast("bigint")
+    seniority = (F.shiftleft(day, 40) + F.shiftrightunsigned("contact_id", 24)).alias("seniority")
     members = contacts.select(
-        "practice_id", "contact_id", "first_date", F.explode(_match_keys()).alias("block")
+        "practice_id", "contact_id", seniority, F.explode("match_keys").alias("block")
     )
     blocks = members.groupBy(*block).agg(
-        F.min(F.struct("first_date", "contact_id"))["contact_id"].alias("earlier_id"),
-        F.count("*").alias("size"),
+        F.min_by("contact_id", "seniority").alias("earlier_id"), F.count("*").alias("size")
     )
-    shared = materialize(blocks.where(F.col("size") > 1))
+    shared = materialize(blocks.where(F.col("size") > 1).drop("size"))
     pairs = lookup_join(members, shared, block, "inner")
     later = pairs.where(F.col("contact_id") != F.col("earlier_id"))
     return later.select("practice_id", "contact_id", "earlier_id").distinct()
@@ -141,7 +145,7 @@ def same_person_matching(
     score from 0 to 1. An equal name with nothing else known scores one half.
     """
     contacts = materialize(billed_contacts(Tables.open(spark, source), cutover))
-    scored = score_pairs(materialize(candidate_pairs(contacts)), contacts)
+    scored = score_pairs(materialize(candidate_pairs(contacts)), contacts.drop("match_keys"))
 
     def lead(side: str) -> Column:
         # Without a caller id, only the name tells one lead from another.

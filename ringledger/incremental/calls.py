@@ -13,6 +13,7 @@ from ringledger.loads.calls import (
     first_lines,
     from_stored_calls,
     parse_lines,
+    reported_days,
     to_stored_calls,
     valid_lines,
 )
@@ -47,8 +48,7 @@ def merge_reports(
     line overall and the batch that first brought it, so merging a batch again changes nothing.
     """
     table, label = warehouse.table(CALLS), F.lit(batch).cast("date")
-    lines = materialize(valid_lines(parse_lines(rows, zone)))
-    days = days_in(lines, "call_date")
+    lines, days = valid_lines(parse_lines(rows, zone)), reported_days(rows)
     candidates = lines.withColumns({"first_batch": label, "is_new": F.lit(True)})
     if table.exists():
         stored = from_stored_calls(table.read(months=days))

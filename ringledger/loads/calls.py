@@ -4,6 +4,9 @@ Every line ends up as exactly one of four things: skipped (titles, footers, empt
 rejected (unreadable, and quarantined with a reason), a repeat of an earlier line, or a call.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,10 @@ from ringledger.loads.vintages import CALLS, publish_file_vintage
 from ringledger.operators.columns import with_columns_once
 from ringledger.operators.dedup import keep_first
 from ringledger.operators.joins import lookup_join
+from ringledger.operators.sizing import spread_if_small
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
-from ringledger.storage.warehouse import Target, Warehouse
+from ringledger.storage.warehouse import Target, Warehouse, days_in
 
 QUARANTINE = "rejected_calls"
 
@@ -30,6 +34,8 @@ CLOCK_CHANGE_REASONS = ("skipped_time", "repeated_time")
 LINE = ("file_path", "line_no")
 # Lines are one call when their date and time are spelt alike and their numbers are equal.
 CALL_IDENTITY = ("connected_date", "connected_time", "number_orig", "number_dial")
+# Cells on which two lines of one call can disagree.
+CALL_DETAILS = ("dispo_code", "duration_seconds", "number_term", "state")
 CALL_COLUMNS = (
     *LINE,
     "connected",
@@ -54,7 +60,14 @@ def call_lines(rows: DataFrame) -> DataFrame:
     """The lines that claim to be calls. ``rows`` must hold whole files."""
     empty_reports = rows.where(is_no_records_notice()).select("file_path")
     is_body = (F.col("line_no") > PREAMBLE_LINES) & ~F.col("connected_date").isin(*FOOTER_DATES)
-    return lookup_join(rows.where(is_body), empty_reports, ["file_path"], "left_anti")
+    body = spread_if_small(rows.where(is_body), *LINE)
+    return lookup_join(body, empty_reports, ["file_path"], "left_anti")
+
+
+def reported_days(rows: DataFrame) -> list[date]:
+    """Every day that these rows could hold a call for, found without parsing them in full."""
+    spellings = rows.where(F.col("line_no") > PREAMBLE_LINES).select("connected_date")
+    return days_in(spellings.select(read_date(F.col("connected_date")).alias("day")), "day")
 
 
 def parse_lines(rows: DataFrame, zone: str) -> DataFrame:
@@ -102,9 +115,13 @@ def first_lines(lines: DataFrame, **measures: Column) -> DataFrame:
     return keep_first(lines, ["connected", "call_date", *CALL_IDENTITY], LINE, **measures)
 
 
-def calls_from_lines(parsed: DataFrame, toll_map: DataFrame) -> DataFrame:
-    """The call table. Accounts come from the toll map, as those in file names go stale."""
-    return assign_account(first_lines(valid_lines(parsed)), toll_map).select(*CALL_COLUMNS)
+def calls_from_lines(
+    parsed: DataFrame, toll_map: DataFrame, columns: Sequence[str] = CALL_COLUMNS
+) -> DataFrame:
+    """Columns of the call table. Accounts come from the toll map, as file names go stale."""
+    # The optimizer cannot prune inside the row that is picked, so unused cells are dropped here.
+    lines = valid_lines(parsed).drop(*[name for name in CALL_DETAILS if name not in columns])
+    return assign_account(first_lines(lines), toll_map).select(*columns)
 
 
 def carrier_lines(feeds: Feeds) -> DataFrame:
@@ -112,9 +129,9 @@ def carrier_lines(feeds: Feeds) -> DataFrame:
     return parse_lines(feeds.table("carrier_rows"), feeds.zone)
 
 
-def clean_calls(feeds: Feeds) -> DataFrame:
-    """The call table, computed from the feeds without storing anything."""
-    return calls_from_lines(carrier_lines(feeds), toll_account_map(feeds.spark, feeds))
+def clean_calls(feeds: Feeds, columns: Sequence[str] = CALL_COLUMNS) -> DataFrame:
+    """Columns of the call table, computed from the feeds without storing anything."""
+    return calls_from_lines(carrier_lines(feeds), toll_account_map(feeds.spark, feeds), columns)
 
 
 def to_stored_calls(calls: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ class Tables(ABC):
         return FeedTables(Feeds.open(spark, source))
 
     @abstractmethod
-    def calls(self) -> DataFrame: ...
+    def calls(self, *columns: str) -> DataFrame:
+        """The named columns of the call table."""
 
     @abstractmethod
     def messages(self) -> DataFrame: ...
@@ -60,8 +61,8 @@ class FeedTables(Tables):
         self.feeds = feeds
         self.zone = feeds.zone
 
-    def calls(self) -> DataFrame:
-        return clean_calls(self.feeds)
+    def calls(self, *columns: str) -> DataFrame:
+        return clean_calls(self.feeds, columns)
 
     def messages(self) -> DataFrame:
         return clean_messages(self.feeds.table("message_rows"))
@@ -92,8 +93,8 @@ class StoredTables(Tables):
     def read(self, name: str) -> DataFrame:
         return self.warehouse.table(name).read(version=self.versions.get(name))
 
-    def calls(self) -> DataFrame:
-        return from_stored_calls(self.read(CALLS))
+    def calls(self, *columns: str) -> DataFrame:
+        return from_stored_calls(self.read(CALLS)).select(*columns)
 
     def messages(self) -> DataFrame:
         return self.read(MESSAGES)

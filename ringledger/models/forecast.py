@@ -71,7 +71,8 @@ def call_volume_forecast(
     """Forecast each account's daily calls, and store the error beside that of the plain mean."""
     warehouse = Warehouse.open(spark, warehouse)
     last_day = forecast_start + timedelta(days=horizon_days - 1)
-    daily = daily_counts(Tables.open(spark, source).calls(), training_start, last_day)
+    calls = Tables.open(spark, source).calls("acct_af", "call_date")
+    daily = daily_counts(calls, training_start, last_day)
     forecast = warehouse.store(FORECAST, forecast_from(daily, forecast_start))
     errors = [
         F.sum(F.abs(F.col(f"{estimate}_calls") - F.col("actual_calls"))).alias(f"{estimate}_error")

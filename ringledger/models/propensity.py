@@ -16,7 +16,7 @@ from ringledger.models.store import load_model, save_model
 from ringledger.operators.timeline import flag_followed
 from ringledger.storage.scratch import materialize
 from ringledger.storage.warehouse import Target, Warehouse
-from ringledger.traffic.outcomes import CALLER, keyed_by_caller
+from ringledger.traffic.outcomes import CALLER, caller_calls
 
 MODEL = "call_lead_propensity"
 SCORES = "call_lead_scores"
@@ -24,7 +24,6 @@ QUALITY = "call_lead_propensity_quality"
 
 # Features are hashed, so the model's size does not depend on how many tolls or states there are.
 _FEATURE_SLOTS = 1 << 13
-_INPUTS = ("duration_seconds", "call_time", "number_dial", "af_acct", "state", "dispo_code")
 _SCORE_BINS = 10_000
 
 
@@ -101,9 +100,10 @@ def call_lead_propensity(
     A high score on a call that did not become a lead marks a caller worth ringing back.
     """
     tables, warehouse = Tables.open(spark, source), Warehouse.open(spark, warehouse)
-    calls = keyed_by_caller(tables.calls(), tables.zone).dropna(subset="af_acct")
-    labelled = label_calls(calls, tables.messages(), max_seconds)
-    labelled = materialize(labelled.select(*LINE, "call_date", *_INPUTS, "became_lead"))
+    calls = caller_calls(tables, *LINE, "call_date", "duration_seconds", "state", "dispo_code")
+    labelled = materialize(
+        label_calls(calls.dropna(subset="af_acct"), tables.messages(), max_seconds)
+    )
     is_held_out = F.col("call_date") >= F.lit(holdout_start)
     train_propensity(labelled.where(~is_held_out), warehouse)
     scored = score_calls(labelled.where(is_held_out), warehouse)

@@ -11,6 +11,11 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     return frame.select([F.col(field.name).cast(field.dataType) for field in fields])
 
 
+def move_to_front(frame: DataFrame, *names: str) -> DataFrame:
+    """Put some columns first and leave the order of the others alone."""
+    return frame.select(*names, *[name for name in frame.columns if name not in names])
+
+
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later steps filter on.
 

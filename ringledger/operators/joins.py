@@ -12,11 +12,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 << 20
+from ringledger.operators.sizing import BROADCAST_BYTES, is_small
+
 ROWS_PER_SALT = 5_000
 
-# A size estimate counts compressed bytes, so it settles the question only with this much to spare.
-_COMPRESSION_ALLOWANCE = 64
 # Only this many keys are salted, which bounds their broadcast. Any other key holds under a
 # ten-thousandth of the rows and is joined whole, as in a plain join.
 _MAX_SALTED_KEYS = 10_000
@@ -30,25 +29,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def is_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether a frame fits in ``max_bytes``. It is measured unless its source is tiny."""
-    estimate = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate * _COMPRESSION_ALLOWANCE < max_bytes:
-        return True
-    (measured,) = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return (measured or 0) < max_bytes
-
-
 def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key, nulls included, is in a batch. A small batch saves the shuffle."""
-    wanted = batch.select(*keys).distinct()
-    wanted = F.broadcast(wanted) if is_small(wanted) else wanted
+    offered = batch.select(*keys)
+    wanted = F.broadcast(offered) if is_small(offered) else offered.distinct()
     return null_safe_join(stored, wanted, keys, "left_semi")
 
 
 def rows_with_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key, nulls included, is not in a much larger stored table."""
-    seen = rows_with_keys(stored.select(*keys), batch, keys)
+    """The rows of a batch whose key, nulls included, is not stored. Keys are unique on both sides.
+
+    An anti join cannot broadcast its left side, so a small batch first picks out its stored keys.
+    """
+    offered, seen = batch.select(*keys), stored.select(*keys)
+    if is_small(offered):
+        seen = F.broadcast(null_safe_join(seen, F.broadcast(offered), keys, "left_semi"))
     return null_safe_join(batch, seen, keys, "left_anti")
 
 

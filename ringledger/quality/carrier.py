@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.clock import to_instant, wall_clock_literal
 from ringledger.functions.filenames import report_account
 from ringledger.loads.calls import (
+    CALL_DETAILS,
     CALL_IDENTITY,
     LINE,
     carrier_lines,
@@ -28,21 +29,18 @@ from ringledger.operators.joins import lookup_join
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.scratch import materialize
 
-# Cells on which two lines of one call can disagree.
-_COMPARED = ("dispo_code", "duration_seconds", "number_term", "state")
-
 
 def duplicate_call_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Show each line dropped as a repeat, the line kept instead, and where the two disagree."""
     valid = valid_lines(carrier_lines(Feeds.open(spark, source)))
-    lines = materialize(valid.select(*CALL_IDENTITY, *LINE, *_COMPARED))
+    lines = materialize(valid.select(*CALL_IDENTITY, *LINE, *CALL_DETAILS))
     calls = lines.groupBy(*CALL_IDENTITY).agg(
-        F.min(F.struct(*LINE, *_COMPARED)).alias("kept"), F.count("*").alias("lines")
+        F.min(F.struct(*LINE, *CALL_DETAILS)).alias("kept"), F.count("*").alias("lines")
     )
     repeated_calls = materialize(calls.where(F.col("lines") > 1).drop("lines"))
     kept = F.col("kept")
     is_kept = (F.col("file_path") == kept["file_path"]) & (F.col("line_no") == kept["line_no"])
-    differences = [F.when(~F.col(name).eqNullSafe(kept[name]), name) for name in _COMPARED]
+    differences = [F.when(~F.col(name).eqNullSafe(kept[name]), name) for name in CALL_DETAILS]
     return (
         lookup_join(lines, repeated_calls, CALL_IDENTITY, "inner")
         .where(~is_kept)
@@ -83,9 +81,11 @@ def toll_account_audit(spark: SparkSession, source: TableSource) -> DataFrame:
         "first_call_date": F.min("call_date"),
         "last_call_date": F.max("call_date"),
     }
-    calls = Tables.open(spark, source).calls().withColumn("file_acct", report_account("file_path"))
     return (
-        calls.groupBy("number_dial", "file_acct", "acct_af", problem.alias("problem"))
+        Tables.open(spark, source)
+        .calls("file_path", "call_date", "number_dial", "acct_af")
+        .withColumn("file_acct", report_account("file_path"))
+        .groupBy("number_dial", "file_acct", "acct_af", problem.alias("problem"))
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .dropna(subset="problem")
     )

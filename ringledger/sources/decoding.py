@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from ringledger.functions.filenames import FilePattern
 from ringledger.operators.joins import lookup_join
+from ringledger.operators.sizing import spread_if_small
 from ringledger.storage.scratch import materialize
 
 
@@ -72,10 +73,7 @@ def decode_files(files: DataFrame, pattern: FilePattern, decoder: Decoder) -> De
     decoded form, and the work that follows is split regardless of file boundaries.
     """
     chosen = files.where(pattern.matches(F.col("file_path"))).select("file_path", "file_bytes")
-    # Scans are split by compressed size, which understates the work of decoding.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if chosen.rdd.getNumPartitions() < cores:
-        chosen = chosen.repartition(cores, "file_path")
+    chosen = spread_if_small(chosen, "file_path")
     schema = StructType.fromDDL(f"file_path string, reason string, record struct<{decoder.schema}>")
     decoded = materialize(chosen.mapInArrow(_decoding_task(decoder, schema), schema))
     unreadable = decoded.dropna(subset="reason").select("file_path", "reason")

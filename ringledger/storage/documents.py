@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.joins import is_small
+from ringledger.operators.sizing import is_small
 from ringledger.storage.filesystem import Location
 
 MAX_DOCUMENT_BYTES = 256 << 20
@@ -20,10 +20,11 @@ def _object_of(key: str, value: str) -> Column:
 def _write_document(rows: DataFrame, document: Column, target: Location) -> None:
     if not is_small(rows, MAX_DOCUMENT_BYTES):
         raise ValueError(f"too many rows for one document at {target.path}; store them as a table")
-    draft = target.parent().temporary_subfolder("_draft") / "document"
-    rows.agg(F.to_json(document)).write.text(draft.path, compression="none")
-    (part,) = (name for name in draft.names() if name.startswith("part-"))
-    (draft / part).move_over(target)
+    with target.parent().working_subfolder("_draft") as folder:
+        draft = folder / "document"
+        rows.agg(F.to_json(document)).write.text(draft.path, compression="none")
+        (part,) = (name for name in draft.names() if name.startswith("part-"))
+        (draft / part).move_over(target)
 
 
 def write_flat_object(rows: DataFrame, key: str, value: str, target: Location) -> None:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -95,6 +97,17 @@ class Location:
         system.deleteOnExit(path)
         return folder
 
+    @contextmanager
+    def working_subfolder(self, label: str) -> Iterator["Location"]:
+        """Make a new, uniquely named folder in this one, and remove it when the block ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            system, path = folder._resolve()
+            system.delete(path, True)
+
 
 class Journal:
     """A folder of JSON entries numbered from 1, each written once."""

@@ -27,27 +27,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Location(spark, shared_folder(spark)).temporary_subfolder(f"ringledger-{label}").path
 
 
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once for several readers.
 
     Parquet is used so that each reader scans only its own columns and the planner knows the size.
     """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that endless streams leave nothing."""
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with Location(spark, shared_folder(spark)).working_subfolder("ringledger-batch") as folder:
+        yield _write_and_read(frame, folder.path)
 
 
 def freeze(frame: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and the order of rows within them."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Lost partitions are recomputed from lineage."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()

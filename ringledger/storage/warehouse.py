@@ -19,7 +19,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringledger.functions.clock import month_start
+from ringledger.functions.clock import is_one_of_days, month_start
 from ringledger.storage.filesystem import Journal, Location
 from ringledger.storage.scratch import scratch_folder
 
@@ -84,11 +84,14 @@ class Table:
         rows = reader.load([(self.location / folder).path for folder in folders], self.file_format)
         return rows if folders else rows.where("false")
 
-    def read_or_empty(
-        self, like: DataFrame, *, months: Collection[date] | None = None
-    ) -> DataFrame:
-        """As :meth:`read`, but a table not yet written has the columns of ``like`` and no rows."""
-        return self.read(months=months) if self.exists() else like.where("false")
+    def read_days(self, date_column: str, days: Collection[date], like: DataFrame) -> DataFrame:
+        """The rows of some days, from a table kept by month of ``date_column``.
+
+        A table not yet written has no rows and the columns of ``like``.
+        """
+        if not self.exists():
+            return like.where("false")
+        return self.read(months=days).where(is_one_of_days(date_column, days))
 
     def replace(self, rows: DataFrame, *, by_month: str | None = None, **notes) -> None:
         """Make ``rows`` the whole table."""

@@ -18,7 +18,7 @@ from ringledger.operators.joins import rows_with_new_keys
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.keyed import KeyedTable
-from ringledger.storage.scratch import cached
+from ringledger.storage.scratch import materialized
 from ringledger.storage.warehouse import Target, Warehouse, days_in
 from ringledger.streaming.runner import Landing, MicroBatch, run_stream
 
@@ -46,20 +46,18 @@ def stream_calls(
     table, quarantine = warehouse.table(STREAMED_CALLS), warehouse.table(QUARANTINE)
 
     def store_calls(batch: MicroBatch, lines: DataFrame) -> None:
-        calls = first_lines(lines)
-        if table.exists():
-            stored = table.read(months=days_in(lines, "call_date"))
-            calls = rows_with_new_keys(calls, stored, CALL_IDENTITY)
-        owned = assign_account(calls, toll_account_map(spark, feeds))
-        batch.append(table, owned.select(*_STREAMED_COLUMNS), by_month="call_date")
+        calls = assign_account(first_lines(lines), toll_account_map(spark, feeds))
+        with materialized(calls.select(*_STREAMED_COLUMNS)) as arrived:
+            stored = table.read_days("call_date", days_in(arrived, "call_date"), like=arrived)
+            batch.append(table, rows_with_new_keys(arrived, stored, CALL_IDENTITY), "call_date")
 
     def store(batch: MicroBatch) -> None:
-        with cached(parse_lines(batch.rows, feeds.zone)) as parsed:
-            run_together(
-                spark,
-                lambda: store_calls(batch, valid_lines(parsed)),
-                lambda: batch.append(quarantine, rejected_lines(parsed)),
-            )
+        parsed = parse_lines(batch.rows, feeds.zone)
+        run_together(
+            spark,
+            lambda: store_calls(batch, valid_lines(parsed)),
+            lambda: batch.append(quarantine, rejected_lines(parsed)),
+        )
 
     run_stream(landing.stream(spark, "carrier_rows"), STREAMED_CALLS, landing, warehouse, store)
     return table.read()

@@ -20,7 +20,7 @@ from ringledger.loads.practices import build_label_map
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.joins import rows_with_new_keys
 from ringledger.storage.keyed import KeyedTable
-from ringledger.storage.scratch import cached
+from ringledger.storage.scratch import materialized
 from ringledger.storage.warehouse import Target, Warehouse
 from ringledger.streaming.runner import Landing, MicroBatch, run_stream
 
@@ -84,7 +84,7 @@ def stream_billable_leads(
     (already_billed,) = tables.reusable(old_books.select(*BILLING_KEY).distinct())
 
     def store(batch: MicroBatch) -> None:
-        with cached(_tally(batch.rows)) as touched:
+        with materialized(_tally(batch.rows)) as touched:
             changed = rows_with_new_keys(touched, already_billed, BILLING_KEY)
             if leads.table.exists():
                 changed = _add_up(changed.unionByName(leads.rows_for(touched)))

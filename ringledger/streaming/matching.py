@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ringledger.billing.deliveries import message_deliveries
 from ringledger.config import MESSAGE_DELAY_SECONDS
-from ringledger.functions.clock import SECONDS_PER_DAY, is_one_of_days
+from ringledger.functions.clock import SECONDS_PER_DAY
 from ringledger.loads.calls import parse_lines, valid_lines
 from ringledger.loads.messages import MESSAGE_ROW, clean_messages
 from ringledger.loads.tolls import assign_account, toll_account_map
@@ -19,7 +19,7 @@ from ringledger.operators.columns import stack
 from ringledger.operators.joins import rows_with_new_keys
 from ringledger.operators.timeline import band_join
 from ringledger.sources.feeds import Feeds, Source
-from ringledger.storage.scratch import cached
+from ringledger.storage.scratch import materialized
 from ringledger.storage.warehouse import Target, Warehouse, days_in
 from ringledger.streaming.runner import Landing, MicroBatch, run_stream
 from ringledger.traffic.outcomes import CALLER, keyed_by_caller
@@ -95,10 +95,9 @@ def stream_call_message_match(
     def store(batch: MicroBatch) -> None:
         report_rows = batch.rows.dropna(subset="line_no").select(*reports.columns)
         lead_rows = batch.rows.dropna(subset="row_no").select(*leads.columns)
-        with cached(_events(report_rows, lead_rows, feeds)) as arrived:
-            days = _days_in_reach(arrived, max_seconds)
-            old = seen.read_or_empty(arrived, months=days).where(is_one_of_days("day", days))
-            with cached(rows_with_new_keys(arrived, old, _EVENT_KEY)) as new:
+        with materialized(_events(report_rows, lead_rows, feeds)) as arrived:
+            old = seen.read_days("day", _days_in_reach(arrived, max_seconds), like=arrived)
+            with materialized(rows_with_new_keys(arrived, old, _EVENT_KEY)) as new:
                 completed = _pairs(new, old.union(new), max_seconds).union(
                     _pairs(old, new, max_seconds)
                 )

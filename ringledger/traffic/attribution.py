@@ -15,7 +15,7 @@ from ringledger.operators.columns import stack, sum_or_zero
 from ringledger.operators.joins import salted_join
 from ringledger.operators.timeline import running_totals
 from ringledger.storage.scratch import materialize
-from ringledger.traffic.outcomes import CALLER, keyed_by_caller
+from ringledger.traffic.outcomes import CALLER, caller_calls
 
 _CALL_CALLER = ["acct_af", "number_orig"]
 
@@ -40,7 +40,7 @@ def unmatched_deliveries(spark: SparkSession, source: TableSource) -> DataFrame:
     )
     # A caller's accounts come from the toll map, so there are never more than it lists.
     rung = (
-        tables.calls()
+        tables.calls(*_CALL_CALLER)
         .groupBy(F.col("number_orig").alias("callerid"))
         .agg(F.collect_set("acct_af").alias("accounts_rung"))
     )
@@ -55,11 +55,12 @@ def unmatched_deliveries(spark: SparkSession, source: TableSource) -> DataFrame:
 def missed_callers(spark: SparkSession, source: TableSource) -> DataFrame:
     """List the callers who rang an account but never became a lead, for follow-up."""
     tables = Tables.open(spark, source)
-    calls = tables.calls().dropna(subset="acct_af")
+    calls = tables.calls(*_CALL_CALLER, "connected", "number_dial", "duration_seconds")
     converted = lead_deliveries(spark, tables).select(*CALLER).toDF(*_CALL_CALLER)
     latest_then_lowest = F.struct("connected", -F.col("number_dial"))
     callers = (
         stack(calls, converted.withColumn("is_lead", F.lit(True)))
+        .dropna(subset="acct_af")
         .groupBy(*_CALL_CALLER)
         .agg(
             F.count("is_lead").alias("delivery_count"),
@@ -77,8 +78,12 @@ def toll_conversion(spark: SparkSession, source: TableSource) -> DataFrame:
     """Rank toll numbers each month by how many of their callers became leads."""
     tables = Tables.open(spark, source)
     toll_month = ["number_dial", "call_month", "acct_af"]
-    calls = tables.calls().withColumn("call_month", month_start("call_date"))
-    callers = calls.groupBy(*toll_month, "number_orig").agg(F.count("*").alias("calls"))
+    callers = (
+        tables.calls(*_CALL_CALLER, "number_dial", "call_date")
+        .withColumn("call_month", month_start("call_date"))
+        .groupBy(*toll_month, "number_orig")
+        .agg(F.count("*").alias("calls"))
+    )
     converted = _converted_callers(lead_deliveries(spark, tables))
     tolls = (
         callers.join(converted.withColumn("is_lead", F.lit(True)), _CALL_CALLER, "left")
@@ -102,7 +107,7 @@ def credit_latest_calls(deliveries: DataFrame, calls: DataFrame) -> DataFrame:
     """As-of join: add to each delivery its caller's latest call at or before ``processed``.
 
     Calls and deliveries go on one timeline of whole seconds, along which the number of calls and
-    the latest call are carried forward. ``calls`` are as ``keyed_by_caller`` gives them.
+    the latest call are carried forward. ``calls`` are as ``caller_calls`` gives them.
     """
     timed = deliveries.withColumn("second", wall_clock_second(F.col("processed")))
     tick = [*CALLER, "second"]
@@ -137,4 +142,4 @@ def delivery_call_attribution(spark: SparkSession, source: TableSource) -> DataF
     (deliveries,) = tables.reusable(
         lead_deliveries(spark, tables).select(*CALLER, "practice_id", "delivery_code", "processed")
     )
-    return credit_latest_calls(deliveries, keyed_by_caller(tables.calls(), tables.zone))
+    return credit_latest_calls(deliveries, caller_calls(tables))

@@ -51,6 +51,12 @@ def keyed_by_caller(calls: DataFrame, zone: str) -> DataFrame:
     return renamed.withColumn("call_time", to_wall_clock(F.col("connected"), zone))
 
 
+def caller_calls(tables: Tables, *more_columns: str) -> DataFrame:
+    """Who called which toll and when, as :func:`keyed_by_caller` names it, and any more columns."""
+    calls = tables.calls("acct_af", "number_orig", "number_dial", "connected", *more_columns)
+    return keyed_by_caller(calls, tables.zone).drop("connected")
+
+
 def _with_clients(deliveries: DataFrame, practices: DataFrame) -> DataFrame:
     clients = practices.select(
         "practice_id",
@@ -63,9 +69,8 @@ def _with_clients(deliveries: DataFrame, practices: DataFrame) -> DataFrame:
 
 def _both_sides(spark: SparkSession, source: TableSource) -> list[DataFrame]:
     tables = Tables.open(spark, source)
-    calls = keyed_by_caller(tables.calls(), tables.zone)
     return tables.reusable(
-        calls.select(*CALLER, "call_date", "call_time", "number_dial", "state"),
+        caller_calls(tables, "call_date", "state"),
         _with_clients(lead_deliveries(spark, tables), tables.practices()),
     )
 

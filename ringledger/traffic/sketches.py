@@ -42,13 +42,14 @@ def approx_caller_reach(
     spark: SparkSession, source: TableSource, warehouse: Target = None
 ) -> DataFrame:
     """Estimate distinct callers per month, per account and overall from stored sketches."""
-    sketches = caller_sketches(Tables.open(spark, source).calls())
-    return reach_from_sketches(Warehouse.open(spark, warehouse).store(CALLER_SKETCHES, sketches))
+    calls = Tables.open(spark, source).calls("acct_af", "call_date", "number_orig")
+    sketches = Warehouse.open(spark, warehouse).store(CALLER_SKETCHES, caller_sketches(calls))
+    return reach_from_sketches(sketches)
 
 
 def approx_duration_percentiles(spark: SparkSession, source: TableSource) -> DataFrame:
     """Estimate the median and the tail of call length for each toll number."""
-    calls = Tables.open(spark, source).calls().dropna(subset="duration_seconds")
+    calls = Tables.open(spark, source).calls("number_dial", "duration_seconds").dropna()
     estimates = F.percentile_approx(
         "duration_seconds", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY
     )
@@ -68,7 +69,7 @@ def approx_heavy_callers(
     Only those are then counted, so the long tail of callers is never shuffled.
     """
     tables = Tables.open(spark, source)
-    (callers,) = tables.reusable(tables.calls().select("number_orig"))
+    (callers,) = tables.reusable(tables.calls("number_orig"))
     summary = callers.stat.freqItems(["number_orig"], share / 2)
     candidates = summary.select(F.explode("number_orig_freqItems").alias("number_orig"))
     counts = (

@@ -1,48 +1,76 @@
 """How much is called, by whom and how densely."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringledger.functions.arrays import union_of_values
 from ringledger.functions.clock import month_start
 from ringledger.loads.tables import Tables, TableSource
-from ringledger.operators.columns import sum_or_zero
+from ringledger.operators.columns import move_to_front, sum_or_zero
 from ringledger.operators.timeline import running_totals, session_slices
 from ringledger.storage.scratch import materialize
 
 REDIAL_GAP_SECONDS = 1800
 
 
-def call_volume_rollup(spark: SparkSession, source: TableSource) -> DataFrame:
-    """Report calls, exact callers and talk time by account, month and state, with subtotals.
+def roll_up_calls(calls: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Calls, distinct callers and talk time for every leading part of ``dimensions``.
 
-    ``detail_level`` is the number of dimensions in use, which tells a subtotal from a null value.
+    A rollup with a distinct count shuffles each caller once per level. Here one pass over a
+    caller's cells notes from which level on each is the caller's first, and the counts add up.
     """
-    dimensions = ["acct_af", "call_month", "state"]
-    calls = Tables.open(spark, source).calls().withColumn("call_month", month_start("call_date"))
-    # A rollup copies every row once per level, so calls are folded into callers first.
-    callers = calls.groupBy(*dimensions, "number_orig").agg(
+    sums = [F.sum(name).alias(name) for name in ("calls", "seconds", "timed_calls")]
+    caller_cells = calls.groupBy("number_orig", *dimensions).agg(
         F.count("*").alias("calls"),
         F.sum("duration_seconds").alias("seconds"),
         F.count("duration_seconds").alias("timed_calls"),
     )
+    previous = F.lag(F.struct(*dimensions)).over(
+        Window.partitionBy("number_orig").orderBy(*dimensions)
+    )
+    new_from = F.when(F.isnull("previous"), 0)
+    for level, name in enumerate(dimensions, 1):
+        new_from = new_from.when(~F.col(name).eqNullSafe(F.col("previous")[name]), level)
+    cells = (
+        caller_cells.withColumn("previous", previous)
+        .groupBy(*dimensions, new_from.alias("new_from"))
+        .agg(F.count("*").alias("callers"), *sums)
+    )
+    level = len(dimensions) - F.bit_count(F.grouping_id())
+    callers_by_level = [
+        F.sum(F.when(F.col("new_from") <= depth, F.col("callers")))
+        for depth in range(len(dimensions) + 1)
+    ]
     figures = {
         "call_count": F.sum("calls"),
-        "caller_count": F.count_distinct("number_orig"),
+        "caller_count": F.get(F.array(*callers_by_level), level),
         "total_seconds": sum_or_zero("seconds"),
         "mean_seconds": F.try_divide(F.sum("seconds"), F.sum("timed_calls")),
     }
-    levels = callers.rollup(*dimensions).agg(
-        (len(dimensions) - F.bit_count(F.grouping_id())).alias("detail_level"),
-        *[figure.alias(name) for name, figure in figures.items()],
+    levels = cells.rollup(*dimensions).agg(
+        level.alias("detail_level"), *[figure.alias(name) for name, figure in figures.items()]
     )
     return levels.select("detail_level", *dimensions, *figures)
 
 
+def call_volume_rollup(spark: SparkSession, source: TableSource) -> DataFrame:
+    """Report calls, exact callers and talk time by account, month and state, with subtotals.
+
+    ``detail_level`` is the number of dimensions in use, which tells a subtotal from a null value.
+    """
+    calls = Tables.open(spark, source).calls(
+        "acct_af", "call_date", "state", "number_orig", "duration_seconds"
+    )
+    dated = calls.withColumn("call_month", month_start("call_date"))
+    return roll_up_calls(dated, ["acct_af", "call_month", "state"])
+
+
 def daily_peaks(calls: DataFrame) -> DataFrame:
     """Sweep each account's timeline, adding a line when a call starts and freeing it at its end."""
     start = F.unix_seconds("connected")
+    end = start + F.col("duration_seconds")
     opens = F.struct(start.alias("second"), F.lit(1).alias("change"))
-    closes = F.struct((start + F.col("duration_seconds")).alias("second"), F.lit(-1).alias("change"))
+    closes = F.struct(end.alias("second"), F.lit(-1).alias("change"))
     changes = calls.where(F.col("acct_af").isNotNull() & (F.col("duration_seconds") > 0)).select(
         "acct_af", "call_date", F.inline(F.array(opens, closes))
     )
@@ -64,12 +92,13 @@ def daily_peaks(calls: DataFrame) -> DataFrame:
 
 def peak_concurrent_calls(spark: SparkSession, source: TableSource) -> DataFrame:
     """Find each account's greatest number of simultaneous calls per day, to size its lines."""
-    return daily_peaks(Tables.open(spark, source).calls())
+    tables = Tables.open(spark, source)
+    return daily_peaks(tables.calls("acct_af", "call_date", "connected", "duration_seconds"))
 
 
 def group_redials(calls: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per run of a caller's calls to an account that start at most a gap apart."""
-    caller = ["acct_af", "number_orig"]
+    caller = ["number_orig", "acct_af"]
     slices = session_slices(
         calls,
         caller,
@@ -79,22 +108,21 @@ def group_redials(calls: DataFrame, gap_seconds: int) -> DataFrame:
         seconds=F.sum("duration_seconds"),
         tolls=F.collect_set("number_dial"),
     )
-    # Spreading the tolls back into rows keeps a session that never ends down to one set of tolls.
-    # Only a slice's first row counts its calls.
-    tolls = slices.select("*", F.posexplode_outer("tolls").alias("place", "toll"))
-    once = F.coalesce("place", F.lit(0)) == 0
-    sessions = tolls.groupBy(*caller, "session_no").agg(
+    sessions = slices.groupBy(*caller, "session_no").agg(
         F.min("first_event").alias("session_start"),
         F.max("last_event").alias("last_call"),
-        F.sum(F.when(once, F.col("calls"))).alias("call_count"),
-        F.count_distinct("toll").alias("toll_count"),
-        sum_or_zero(F.when(once, F.col("seconds"))).alias("total_seconds"),
+        F.sum("calls").alias("call_count"),
+        F.size(union_of_values("tolls")).cast("bigint").alias("toll_count"),
+        sum_or_zero("seconds").alias("total_seconds"),
     )
-    return sessions.drop("session_no")
+    return move_to_front(sessions.drop("session_no"), "acct_af")
 
 
 def redial_sessions(
     spark: SparkSession, source: TableSource, *, gap_seconds: int = REDIAL_GAP_SECONDS
 ) -> DataFrame:
     """Group a caller's quick redials into one attempt to get through."""
-    return group_redials(Tables.open(spark, source).calls(), gap_seconds)
+    calls = Tables.open(spark, source).calls(
+        "acct_af", "number_orig", "number_dial", "connected", "duration_seconds"
+    )
+    return group_redials(calls, gap_seconds)
