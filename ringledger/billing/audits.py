@@ -22,9 +22,9 @@ from ringledger.billing.deliveries import (
 from ringledger.billing.leads import FIRST_DATE, first_deliveries
 from ringledger.config import CUTOVER
 from ringledger.functions.clock import wall_clock_literal
-from ringledger.functions.text import read_number
+from ringledger.functions.text import read_national_number, read_number
 from ringledger.loads.tables import FeedTables, Tables, TableSource
-from ringledger.operators.columns import stack
+from ringledger.operators.columns import move_to_front, stack
 from ringledger.sources.feeds import Feeds, Source
 
 EARLIER_REFRESH = datetime(2023, 2, 1)
@@ -156,3 +156,42 @@ def billable_changes(
     )
     changed = leads.where(F.col("old_count") != F.col("new_count"))
     return changed.select(*BILLING_KEY, change_kind.alias("change_kind"), *figures)
+
+
+def country_code_double_billing(
+    spark: SparkSession, source: TableSource, *, cutover: date = CUTOVER
+) -> DataFrame:
+    """Find callers billed twice because one of their caller ids kept its country code."""
+    national = read_national_number(F.col("callerid").cast("string"))
+    history = delivery_history(spark, source, cutover=cutover).withColumns(
+        {"has_code": F.col("callerid") != national, "callerid": national}
+    )
+    has_code, day = F.col("has_code"), F.col("lead_delivery_date")
+    leads = history.groupBy(*BILLING_KEY).agg(
+        F.min(F.when(~has_code, day)).alias("billed_plain"),
+        F.min(F.when(has_code, day)).alias("billed_with_code"),
+    )
+    return leads.dropna(subset=["billed_plain", "billed_with_code"])
+
+
+def leads_without_a_payer(
+    spark: SparkSession, source: TableSource, *, cutover: date = CUTOVER
+) -> DataFrame:
+    """Count the new leads sent to practices that the client sheet lacks or has as not active."""
+    tables = Tables.open(spark, source)
+    new_leads = (
+        first_deliveries(delivery_history(spark, tables, cutover=cutover))
+        .where(F.col(FIRST_DATE) >= F.lit(cutover))
+        .groupBy("practice_id")
+        .agg(
+            F.count("*").alias("lead_count"),
+            F.min(FIRST_DATE).alias("first_lead_date"),
+            F.max(FIRST_DATE).alias("last_lead_date"),
+        )
+    )
+    is_active = F.count_if(F.lower(F.trim("status")) == "active") > 0
+    listed = tables.practices().groupBy("practice_id").agg(is_active.alias("is_active"))
+    problem = F.when(F.isnull("is_active"), "not_listed").when(~F.col("is_active"), "not_active")
+    checked = new_leads.join(listed, "practice_id", "left").withColumn("problem", problem)
+    unpaid = checked.dropna(subset="problem").drop("is_active")
+    return move_to_front(unpaid, "practice_id", "problem")

@@ -33,12 +33,8 @@ from ringledger.storage.scratch import materialize
 # from the neutral point, and for each other detail when it agrees and when it differs.
 _PRIOR = -2.0
 _NAME_WEIGHT, _NEUTRAL_SIMILARITY = 8.0, 0.75
-_DETAIL_WEIGHTS = {
-    "email": (3.0, -1.0),
-    "zipcode": (2.5, -2.0),
-    "city": (2.0, -2.0),
-    "phone": (4.0, -0.5),
-}
+_WEIGHTS = {"same_email": (3.0, -1.0), "same_place": (3.5, -3.0), "same_phone": (4.0, -0.5)}
+_DETAILS = ("email", "zipcode", "city", "phone")
 _SHOWN = ("af_acct", "callerid", "caller_name", "first_date")
 
 
@@ -61,7 +57,7 @@ def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
     )
     latest = [
         F.max(F.when(F.isnotnull(name), F.struct("lead_delivery_date", name)))[name].alias(name)
-        for name in ("caller_name", *_DETAIL_WEIGHTS)
+        for name in ("caller_name", *_DETAILS)
     ]
     contacts = mentions.groupBy(*BILLING_KEY, "name").agg(
         F.min("lead_delivery_date").alias("first_date"), *latest
@@ -116,13 +112,18 @@ def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     both = both.join(contacts, ["practice_id", "contact_id"])
     is_other_caller = F.coalesce(F.col("callerid") != F.col("earlier_callerid"), F.lit(True))
 
-    evidence = {"name_similarity": name_similarity(F.col("name"), F.col("earlier_name"))}
+    same = {detail: F.col(detail) == F.col(f"earlier_{detail}") for detail in _DETAILS}
+    evidence = {
+        "name_similarity": name_similarity(F.col("name"), F.col("earlier_name")),
+        "same_email": same["email"],
+        # A postal code implies its city, so the two count as one piece of evidence.
+        "same_place": F.coalesce(same["zipcode"], same["city"]),
+        "same_phone": same["phone"],
+    }
     similarity = F.coalesce("name_similarity", F.lit(_NEUTRAL_SIMILARITY))
     log_odds = _PRIOR + _NAME_WEIGHT * (similarity - _NEUTRAL_SIMILARITY)
-    for detail, (agrees, differs) in _DETAIL_WEIGHTS.items():
-        evidence[f"same_{detail}"] = F.col(detail) == F.col(f"earlier_{detail}")
-        same = F.col(f"same_{detail}")
-        log_odds += F.when(same, agrees).when(~same, differs).otherwise(0.0)
+    for name, (agrees, differs) in _WEIGHTS.items():
+        log_odds += F.when(F.col(name), agrees).when(~F.col(name), differs).otherwise(0.0)
     return (
         both.where(is_other_caller)
         .withColumns(evidence)

@@ -32,7 +32,7 @@ _MERGED_COLUMNS = (*CALL_COLUMNS, "first_batch", "connected_date", "connected_ti
 
 
 def unmerged_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The report rows of the files that have not been merged yet."""
+    """The rows of the files that have not been merged yet."""
     merged = warehouse.table(MERGED_FILES)
     if not merged.exists():
         return rows
@@ -59,7 +59,7 @@ def merge_reports(
     calls = first_lines(candidates, first_batch=F.min_by("first_batch", "is_new"))
     merged = assign_account(calls, toll_map).select(*_MERGED_COLUMNS)
     table.replace_months(to_stored_calls(merged), days, by_month="call_date")
-    files = rows.select("file_path").distinct()
+    files = unmerged_rows(warehouse, rows.select("file_path").distinct())
     warehouse.table(MERGED_FILES).append(files.withColumn("batch", label))
 
 

@@ -69,7 +69,8 @@ def merge_billable_leads(
     arrival_day = local_date(F.col("arrived"), "UTC")
     is_form = F.col("delivery_code") == FORM_CODE
     day = F.when(is_form, F.col("lead_delivery_date")).otherwise(arrival_day)
-    for month, batch in monthly_batches(deliveries_with_arrival(feeds).where(is_live(cutover)), day):
+    live = deliveries_with_arrival(feeds).where(is_live(cutover))
+    for month, batch in monthly_batches(live, day):
         label, digest = f"batch {month or 'unlisted'}", _digest(batch.drop("arrived"))
         if done.get(label) != digest:
             merge_deliveries(leads, batch, practices, **{label: digest})

@@ -9,6 +9,7 @@ from ringledger.functions.text import read_number
 from ringledger.loads.history import PRIOR, clean_history
 from ringledger.session import run_together
 from ringledger.sources.csv_exports import read_csv_files
+from ringledger.sources.decoding import Decoded
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.sources.schemas import RAW_SCHEMAS
 from ringledger.storage.warehouse import Target, Warehouse
@@ -16,15 +17,21 @@ from ringledger.storage.warehouse import Target, Warehouse
 QUARANTINE = "unreadable_history_exports"
 
 
+def read_history_exports(files: DataFrame) -> Decoded:
+    """The records of the CSV exports, as ``file_path`` and the columns of ``history_rows``."""
+    columns = StructType.fromDDL(RAW_SCHEMAS["history_rows"]).fieldNames()
+    exports = read_csv_files(files, HISTORY_EXPORTS, columns)
+    rows = exports.records.withColumn("af_prac_id", read_number(F.col("af_prac_id")))
+    return Decoded(rows, exports.unreadable)
+
+
 def ingest_history_csv(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
     """Import the old books from the inbox's CSV exports, matching each file's columns by name."""
     feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
-    columns = StructType.fromDDL(RAW_SCHEMAS["history_rows"]).fieldNames()
-    exports = read_csv_files(feeds.table("inbox_files"), HISTORY_EXPORTS, columns)
-    rows = exports.records.withColumn("af_prac_id", read_number(F.col("af_prac_id")))
+    exports = read_history_exports(feeds.table("inbox_files"))
     prior, _ = run_together(
         spark,
-        lambda: warehouse.store(PRIOR, clean_history(rows, feeds.zone)),
+        lambda: warehouse.store(PRIOR, clean_history(exports.records, feeds.zone)),
         lambda: warehouse.table(QUARANTINE).replace(exports.unreadable),
     )
     return prior

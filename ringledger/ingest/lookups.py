@@ -124,7 +124,8 @@ def type_mismatches(claims: DataFrame) -> DataFrame:
         )
         for name, kind in PRACTICE_TYPES.items()
     ]
-    return claims.withColumn("declared_type", F.coalesce(*mismatches)).dropna(subset="declared_type")
+    checked = claims.withColumn("declared_type", F.coalesce(*mismatches))
+    return checked.dropna(subset="declared_type")
 
 
 def ingest_practice_json(

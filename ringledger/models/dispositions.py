@@ -71,7 +71,8 @@ def message_dispo_model(
         predicted = predict_dispositions(noted.where(~is_example), warehouse)
     else:
         predicted = noted.withColumn("predicted_dispo", F.lit(None).cast("string"))
-    stored = warehouse.store(PREDICTIONS, predicted.select(*MESSAGE_ROW, "dispo", "predicted_dispo"))
+    predicted = predicted.select(*MESSAGE_ROW, "dispo", "predicted_dispo")
+    stored = warehouse.store(PREDICTIONS, predicted)
     is_right = F.col("dispo").eqNullSafe(F.col("predicted_dispo")).cast("int")
     accuracy = stored.dropna(subset="dispo").agg(
         F.count("*").alias("held_out_messages"), F.avg(is_right).alias("accuracy")

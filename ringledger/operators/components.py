@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from ringledger.operators.joins import lookup_join
 from ringledger.storage.scratch import materialize
 
-EDGES_PER_TASK = 500_000
+MAX_EDGES_PER_TASK = 1_000_000
+
+# A graph is also cut up to keep all cores busy, but not into tasks smaller than this.
+_LEAST_EDGES_PER_TASK = 2_000
 
 
 def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +51,7 @@ def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     return pieces.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 
-def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Map each ``node`` that is linked to another to its ``component``, the smallest reachable.
 
     ``links`` has two bigint columns. Direction, repeats, nulls and self-links do not matter.
@@ -58,12 +61,14 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ordered = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     edges = materialize(ordered.where(F.col("low") < F.col("high")).distinct())
 
-    levels = []
+    cores, levels = links.sparkSession.sparkContext.defaultParallelism, []
     while edge_count := edges.count():
-        level = materialize(_contract(edges, ceil(edge_count / edges_per_task), len(levels)))
+        busy_cores = min(cores, ceil(edge_count / _LEAST_EDGES_PER_TASK))
+        tasks = max(ceil(edge_count / edges_per_task), busy_cores)
+        level = materialize(_contract(edges, tasks, seed=len(levels)))
         least_root = F.col("roots")[0]
         levels.append(level.select("node", least_root.alias("component")))
-        if edge_count <= edges_per_task:
+        if tasks == 1:
             break
         bridges = level.select(least_root.alias("low"), F.explode("roots").alias("high"))
         edges = materialize(bridges.where(F.col("low") < F.col("high")).distinct())

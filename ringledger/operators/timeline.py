@@ -127,7 +127,7 @@ def flag_followed(
 
 
 def _time_slice(wall: str, seconds: int) -> Column:
-    return F.floor(wall_clock_second(F.col(wall)) / seconds)
+    return F.floor(wall_clock_second(F.col(wall)) / max(seconds, 1))
 
 
 def _in_band(start: Column, moment: Column, max_seconds: int) -> Column:

@@ -1,11 +1,17 @@
 """Audits of the call load: what it dropped, what it could not place, and what it never saw."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.clock import to_instant, wall_clock_literal
+from ringledger.functions.clock import (
+    SECONDS_PER_DAY,
+    seconds_interval,
+    to_instant,
+    to_wall_clock,
+    wall_clock_literal,
+)
 from ringledger.functions.filenames import report_account
 from ringledger.loads.calls import (
     CALL_DETAILS,
@@ -26,9 +32,13 @@ from ringledger.loads.db_calls import (
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack
 from ringledger.operators.joins import lookup_join
+from ringledger.operators.timeline import band_join
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.scratch import materialize
 
+# What identifies a call on both routes.
+_SIGHTING = ("connected", "number_orig", "number_dial", "call_date")
+
 
 def duplicate_call_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Show each line dropped as a repeat, the line kept instead, and where the two disagree."""
@@ -91,22 +101,24 @@ def toll_account_audit(spark: SparkSession, source: TableSource) -> DataFrame:
     )
 
 
+def _both_routes(feeds: Feeds, start: date) -> tuple[DataFrame, DataFrame]:
+    """The identifiable calls of the database's look-back, and those of all reports."""
+    recorded = clean_db_calls(connected_after(feeds.table("inbound_calls"), start), feeds.zone)
+    reported = valid_lines(carrier_lines(feeds))
+    return recorded.select(*_SIGHTING).dropna(), reported.select(*_SIGHTING)
+
+
 def db_report_reconciliation(
     spark: SparkSession, source: Source, *, run_time: datetime = RUN_TIME, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Compare the database's calls with the reports' calls, day by day over the look-back."""
-    feeds = Feeds.open(spark, source)
-    start = lookback_start(run_time.date(), days)
-    call = ["connected", "number_orig", "number_dial", "call_date"]
-    recorded = clean_db_calls(connected_after(feeds.table("inbound_calls"), start), feeds.zone)
-    reported = valid_lines(carrier_lines(feeds)).where(
-        F.col("connected") > to_instant(wall_clock_literal(start), feeds.zone)
-    )
+    feeds, start = Feeds.open(spark, source), lookback_start(run_time.date(), days)
+    recorded, reported = _both_routes(feeds, start)
+    recent = reported.where(F.col("connected") > to_instant(wall_clock_literal(start), feeds.zone))
     sightings = stack(
-        recorded.select(*call, F.lit(True).alias("from_db")).dropna(),
-        reported.select(*call, F.lit(False).alias("from_db")),
+        recorded.withColumn("from_db", F.lit(True)), recent.withColumn("from_db", F.lit(False))
     )
-    calls = sightings.groupBy(*call).agg(
+    calls = sightings.groupBy(*_SIGHTING).agg(
         F.bool_or("from_db").alias("in_db"), (~F.bool_and("from_db")).alias("in_reports")
     )
     return calls.groupBy("call_date").agg(
@@ -114,3 +126,41 @@ def db_report_reconciliation(
         F.count_if(~F.col("in_reports")).alias("only_in_db"),
         F.count_if(~F.col("in_db")).alias("only_in_reports"),
     )
+
+
+def db_report_clock_offsets(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_time: datetime = RUN_TIME,
+    days: int = LOOKBACK_DAYS,
+    tolerance_seconds: int = 10,
+) -> DataFrame:
+    """Measure by how many whole seconds the reports' times differ from the database's, by day.
+
+    Each database call is set against the nearest reported call between the same two numbers, the
+    earlier of two equally near. A null offset means that none lies within the tolerance, so the
+    call is really missing from the reports.
+    """
+    start = lookback_start(run_time.date(), days)
+    recorded, reported = _both_routes(Feeds.open(spark, source), start)
+    utc = to_wall_clock(F.col("connected"), "UTC")
+    numbers = ["number_orig", "number_dial"]
+    opens = utc - seconds_interval(F.lit(tolerance_seconds))
+    first_day = F.date_sub(F.lit(start), tolerance_seconds // SECONDS_PER_DAY + 1)
+    candidates = reported.where(F.col("call_date") >= first_day).select(*numbers, utc.alias("at"))
+    near = band_join(
+        recorded.distinct().withColumn("opens", opens),
+        candidates.distinct(),
+        numbers,
+        "opens",
+        "at",
+        2 * tolerance_seconds,
+    )
+    offset = F.col("offset_seconds")
+    nearest = (
+        stack(recorded, near.withColumn("offset_seconds", (F.col("at") - utc).cast("bigint")))
+        .groupBy(*_SIGHTING)
+        .agg(F.min_by(offset, 2 * F.abs(offset) + (offset > 0).cast("int")).alias("offset_seconds"))
+    )
+    return nearest.groupBy("call_date", offset).agg(F.count("*").alias("call_count"))

@@ -1,6 +1,6 @@
 """Where a job finds its raw inputs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,21 @@ from ringledger.config import ZONE
 from ringledger.operators.columns import conform
 from ringledger.sources.schemas import RAW_SCHEMAS
 from ringledger.storage.filesystem import Location
+from ringledger.storage.warehouse import Table
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """The raw inputs, each read from ``<folder>/<name>.parquet`` under its declared schema.
+    """The raw inputs, each read under its declared schema.
 
-    ``inputs`` supplies any of them from elsewhere: a database, a catalog table or a folder of
-    files. ``zone`` is the zone of the wall-clock times in all of them.
+    An input is ``<folder>/<name>.parquet``, or the table of that name if the folder is a warehouse.
+    ``inputs`` supplies any of them from elsewhere (a database, a catalog, a folder of files), as a
+    frame or a function that gives one. ``zone`` is the zone of all their wall-clock times.
     """
 
     spark: SparkSession
     folder: str | None = None
-    inputs: Mapping[str, DataFrame] = field(default_factory=dict)
+    inputs: Mapping[str, DataFrame | Callable[[], DataFrame]] = field(default_factory=dict)
     zone: str = ZONE
 
     def __post_init__(self):
@@ -33,21 +35,31 @@ class Feeds:
         """Resolve a job's ``source`` argument."""
         return source if isinstance(source, Feeds) else cls(spark, str(source))
 
-    def _path(self, name: str) -> str:
+    def _locate(self, name: str) -> Table | Location:
         if self.folder is None:
             raise ValueError(f"no source was given for input {name!r}")
-        return f"{self.folder}/{name}.parquet"
+        folder = Location(self.spark, self.folder)
+        table = Table(folder / name)
+        return table if table.exists() else folder / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        schema = RAW_SCHEMAS[name]
         if name in self.inputs:
-            return conform(self.inputs[name], RAW_SCHEMAS[name])
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self._path(name))
+            supplied = self.inputs[name]
+            return conform(supplied() if callable(supplied) else supplied, schema)
+        found = self._locate(name)
+        if isinstance(found, Table):
+            return conform(found.read(), schema)
+        return self.spark.read.schema(schema).parquet(found.path)
 
     def fingerprint(self, name: str) -> str | None:
-        """Text that changes when the input does; None where that cannot be told from files."""
+        """Text that changes when the input does; None for one that is supplied from elsewhere."""
         if name in self.inputs:
             return None
-        return f"{self._path(name)}:{Location(self.spark, self._path(name)).fingerprint()}"
+        found = self._locate(name)
+        if isinstance(found, Table):
+            return f"{found.location.path}:{found.manifest().version}"
+        return f"{found.path}:{found.fingerprint()}"
 
 
 Source = str | Feeds

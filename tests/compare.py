@@ -1,10 +1,13 @@
-"""Comparing results as multisets of rows, with each other and with DuckDB."""
+"""Looking at results: as multisets of rows, against DuckDB, and by their plans."""
 
+import io
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.sources.schemas import RAW_SCHEMAS
 
@@ -53,3 +56,23 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder) -> None:
     expected = run_sql(sql, folder)
     assert frame.columns == expected.column_names
     assert_same_rows(frame, expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
