@@ -3,9 +3,10 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.billing.deliveries import message_deliveries
@@ -24,7 +25,8 @@ QUALITY = "call_lead_propensity_quality"
 
 # Features are hashed, so the model's size does not depend on how many tolls or states there are.
 _FEATURE_SLOTS = 1 << 13
-_SCORE_BINS = 10_000
+# Further digits depend on the order in which partitions were summed, and differ between runs.
+_SCORE_DIGITS = 4
 
 
 def label_calls(calls: DataFrame, messages: DataFrame, max_seconds: int) -> DataFrame:
@@ -63,27 +65,21 @@ def score_calls(calls: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add ``score``, the stored model's probability that a call becomes a lead."""
     model, _ = load_model(warehouse, MODEL, LogisticRegressionModel)
     scored = model.transform(_with_features(calls))
-    return scored.select(*calls.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*calls.columns, F.round(probability, _SCORE_DIGITS).alias("score"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """One row: the calls scored, their true and expected lead share, and the area under the ROC.
-
-    Scores are first counted into a fixed number of bins, which is all that the window sees.
-    """
-    bins = scores.groupBy(F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
-        F.count_if("became_lead").alias("leads"),
-        F.count_if(~F.col("became_lead")).alias("others"),
-        F.sum("score").alias("expected"),
-    )
-    others_below = F.sum("others").over(Window.orderBy("bin")) - F.col("others") / 2
-    ranked = bins.withColumn("pairs_in_order", F.col("leads") * others_below)
-    leads, others = F.sum("leads"), F.sum("others")
-    return ranked.agg(
-        F.coalesce(leads + others, F.lit(0)).alias("call_count"),
-        F.try_divide(leads, leads + others).alias("lead_share"),
-        F.try_divide(F.sum("expected"), leads + others).alias("mean_score"),
-        F.try_divide(F.sum("pairs_in_order"), leads.cast("double") * others).alias("roc_area"),
+    """One row: the calls scored, their true and expected lead share, and the area under the ROC."""
+    labelled = scores.withColumn("label", F.col("became_lead").cast("double"))
+    return labelled.agg(
+        F.count("*").alias("call_count"),
+        F.avg("label").alias("lead_share"),
+        F.avg("score").alias("mean_score"),
+        F.when(
+            F.min("label") < F.max("label"),
+            BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled),
+        ).alias("roc_area"),
     )
 
 

@@ -16,15 +16,12 @@ def save_model(warehouse: Warehouse, name: str, model: MLWritable, **notes) -> N
     """Store a model as the latest of its name, with whatever else scoring needs in ``notes``."""
     folder, version = _folder(warehouse, name), f"model-{uuid.uuid4().hex}"
     model.save((folder / version).path)
-    journal = Journal(folder / "_versions")
-    journal.write(journal.last_number() + 1, {"folder": version, "notes": notes})
+    Journal(folder / "_versions").append({"folder": version, "notes": notes})
 
 
 def load_model(warehouse: Warehouse, name: str, model_class: type[MLReadable]) -> tuple:
     """The latest model of a name, and its notes."""
     folder = _folder(warehouse, name)
-    journal = Journal(folder / "_versions")
-    if not (number := journal.last_number()):
+    if (entry := Journal(folder / "_versions").latest()) is None:
         raise FileNotFoundError(f"no model has been stored at {folder.path}")
-    entry = journal.read(number)
     return model_class.load((folder / entry["folder"]).path), entry["notes"]

@@ -31,8 +31,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key, nulls included, is in a batch. A small batch saves the shuffle."""
-    offered = batch.select(*keys)
-    wanted = F.broadcast(offered) if is_small(offered) else offered.distinct()
+    wanted = batch.select(*keys).distinct()
+    if is_small(batch.select(*keys)):
+        wanted = F.broadcast(wanted)
     return null_safe_join(stored, wanted, keys, "left_semi")
 
 

@@ -64,16 +64,12 @@ class _Run:
         self.settings = {"as_of": as_of.isoformat(), "zone": feeds.zone}
         refresh_no = publications(warehouse).last_number() + 1
         self.folder = warehouse.location / "_refreshes" / str(refresh_no)
-        runs = Journal(self.folder / "runs")
-        self.number = runs.last_number() + 1
-        runs.write(self.number, self.settings)
+        self.number = Journal(self.folder / "runs").append(self.settings)
 
     def ensure(self, load: Load) -> dict:
         """Do a load unless it is done, and return its record: ``run`` and table ``version``."""
         table, journal = self.warehouse.table(load.table), Journal(self.folder / load.table)
-        entries = journal.last_number()
-        record = journal.read(entries) if entries else {}
-        version = table.manifest().version
+        record, version = journal.latest() or {}, table.manifest().version
         if load.only_once and version:
             return {"run": record.get("run"), "version": version}
         try:
@@ -85,7 +81,7 @@ class _Run:
         except Exception as error:
             raise RefreshFailed(f"run {self.number} could not load {load.table}") from error
         record = {"run": self.number, "version": table.manifest().version, "given": given}
-        journal.write(entries + 1, record)
+        journal.append(record)
         return record
 
 
@@ -119,9 +115,7 @@ def refresh(
 
 def warehouse_contents(warehouse: Warehouse) -> DataFrame:
     """One row per published table and view: its rows, vintage, and the run that finished it."""
-    views = open_views(warehouse)
-    journal = publications(warehouse)
-    published = journal.read(journal.last_number())
+    views, published = open_views(warehouse), publications(warehouse).latest()
 
     def describe(name: str, kind: str, rows: DataFrame) -> DataFrame:
         has_vintage = name in VINTAGE_TABLES

@@ -26,17 +26,14 @@ def publish_views(
     warehouse: Warehouse, versions: Mapping[str, int], cutover: date, zone: str, **notes
 ) -> None:
     """Point the views at these versions of the tables, all at once."""
-    journal = publications(warehouse)
     entry = {"versions": dict(versions), "cutover": cutover.isoformat(), "zone": zone, **notes}
-    journal.write(journal.last_number() + 1, entry)
+    publications(warehouse).append(entry)
 
 
 def open_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The views as last published, also registered under their names for ``spark.sql``."""
-    journal = publications(warehouse)
-    if not (number := journal.last_number()):
+    if (published := publications(warehouse).latest()) is None:
         raise FileNotFoundError(f"no views have been published at {warehouse.location.path}")
-    published = journal.read(number)
     spark, cutover = warehouse.spark, date.fromisoformat(published["cutover"])
     tables = StoredTables(warehouse, published["versions"], published["zone"])
     views = {

@@ -48,6 +48,8 @@ class Settings:
         if "folder" in section:
             read = read_log_folder if name == "log_files" else read_folder
             rows = read(spark, section["folder"], section.get("glob", "*"))
+        elif "query" in section:
+            rows = self.database(section["database"]).query(spark, section["query"])
         elif "database" in section:
             database = self.database(section["database"])
             rows = database.read(spark, section["table"], section.get("split_by"))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -76,14 +77,16 @@ class Location:
 
     def move_over(self, target: "Location") -> None:
         """Rename this file to ``target`` in one step, superseding what ``target`` held."""
-        system, path = self._resolve()
+        (system, path), (_, destination) = self._resolve(), target._resolve()
+        if not system.exists(destination) and system.rename(path, destination):
+            return
         context = self._java_class("org.apache.hadoop.fs.FileContext").getFileContext(
             system.getUri(), system.getConf()
         )
         rename = self._java_class("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context.rename(path, target._resolve()[1], options)
+        context.rename(path, destination, options)
 
     def make_folder(self) -> None:
         system, path = self._resolve()
@@ -119,9 +122,25 @@ class Journal:
         return self.folder / f"{number:010d}.json"
 
     def last_number(self) -> int:
-        """The number of the latest entry; 0 if there is none."""
-        numbers = (name.removesuffix(".json") for name in self.folder.names())
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        """The number of the latest entry; 0 if there is none.
+
+        Numbers have no gaps, so it is found by bisection instead of listing years of entries.
+        """
+        ceiling = 1
+        while self._entry(ceiling).exists():
+            ceiling *= 2
+        unsure = range(ceiling // 2 + 1, ceiling)
+        return ceiling // 2 + bisect_left(unsure, True, key=lambda n: not self._entry(n).exists())
+
+    def latest(self) -> dict | None:
+        """The latest entry, if there is one."""
+        return self.read(number) if (number := self.last_number()) else None
+
+    def append(self, entry: dict) -> int:
+        """Add an entry after the latest, and return its number."""
+        number = self.last_number() + 1
+        self.write(number, entry)
+        return number
 
     def read(self, number: int) -> dict:
         return self._entry(number).read_json()

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.storage.filesystem import Location
 
+# Small row groups let many readers share what one task wrote, such as one huge decoded file.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local sessions may leave it unset."""
@@ -28,7 +31,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 

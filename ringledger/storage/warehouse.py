@@ -32,21 +32,25 @@ class Manifest:
 
     version: int = 0
     schema: dict | None = None
+    by_month: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def folders_of(self, months: Collection[date] | None) -> list[str]:
+        """The folders of some months, each given by any of its days; or else all folders."""
+        if months is None:
+            return self.folders
+        if self.folders and self.by_month is None:
+            raise ValueError("the table is not kept by month")
+        names = {f"{_MONTH}={day.replace(day=1)}" for day in months}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+
 
 def days_in(frame: DataFrame, date_column: str) -> list[date]:
     """The distinct dates of a column, oldest first. The calendar bounds their number."""
     return sorted(day for (day,) in frame.select(date_column).dropna().distinct().collect())
 
 
-def _in_months(folders: list[str], months: Collection[date]) -> list[str]:
-    """The folders of some months, each month given by any of its days."""
-    names = {f"{_MONTH}={day.replace(day=1)}" for day in months}
-    return [folder for folder in folders if folder.rpartition("/")[2] in names]
-
-
 class Table:
     """One stored table, optionally kept in a folder per month of a date column."""
 
@@ -76,13 +80,9 @@ class Table:
         manifest = self.manifest(version)
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.location.path}")
-        folders = manifest.folders
-        if months is not None:
-            self._require_monthly(manifest)
-            folders = _in_months(folders, months)
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        rows = reader.load([(self.location / folder).path for folder in folders], self.file_format)
-        return rows if folders else rows.where("false")
+        paths = [(self.location / folder).path for folder in manifest.folders_of(months)]
+        rows = self.spark.read.load(paths, self.file_format, StructType.fromJson(manifest.schema))
+        return rows if paths else rows.where("false")
 
     def read_days(self, date_column: str, days: Collection[date], like: DataFrame) -> DataFrame:
         """The rows of some days, from a table kept by month of ``date_column``.
@@ -107,10 +107,15 @@ class Table:
     ) -> None:
         """Make ``rows`` the content of ``months``, even of those it has no rows for."""
         current = self.manifest()
-        self._require_monthly(current)
-        kept = sorted(set(current.folders) - set(_in_months(current.folders, months)))
+        kept = sorted(set(current.folders) - set(current.folders_of(months)))
         self._commit(current, kept, rows, by_month, notes)
 
+    def compact(self, months: Collection[date] | None = None) -> None:
+        """Rewrite some months, or the whole table, after appends have left many small files."""
+        current = self.manifest()
+        kept = sorted(set(current.folders) - set(current.folders_of(months)))
+        self._commit(current, kept, self.read(months=months), current.by_month, {})
+
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions uses, for a retention policy to clear."""
         latest = self.manifest().version
@@ -119,15 +124,13 @@ class Table:
         written = [name for name in self.location.names() if name.startswith("data-")]
         return [(self.location / name).path for name in written if name not in used]
 
-    def _require_monthly(self, manifest: Manifest) -> None:
-        if not all(f"/{_MONTH}=" in folder for folder in manifest.folders):
-            raise ValueError(f"{self.location.path} is not kept by month")
-
     def _commit(
         self, base: Manifest, kept: list[str], rows: DataFrame, by_month: str | None, notes: dict
     ) -> None:
         if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"new rows do not have the columns stored at {self.location.path}")
+        if kept and by_month != base.by_month:
+            raise ValueError(f"new rows are not split by month as those at {self.location.path}")
         name = f"data-{uuid.uuid4().hex}"
         target = self.location / name
         if by_month is None:
@@ -138,7 +141,7 @@ class Table:
             dated.write.save(target.path, self.file_format, partitionBy=_MONTH)
             written = [f"{name}/{part}" for part in target.names() if part.startswith(_MONTH)]
         manifest = Manifest(
-            base.version + 1, rows.schema.jsonValue(), kept + written, base.notes | notes
+            base.version + 1, rows.schema.jsonValue(), by_month, kept + written, base.notes | notes
         )
         self._manifests.write(manifest.version, asdict(manifest))
 

@@ -57,6 +57,26 @@ def test_months_are_replaced_and_read_on_their_own(spark, warehouse):
     assert table.read(months=[MARCH]).count() == 0
 
 
+def test_compacting_keeps_rows_and_progress(spark, warehouse):
+    table = warehouse.table("days")
+    rows = spark.createDataFrame([(JANUARY,), (FEBRUARY,)], "day date")
+    for batch in range(3):
+        table.append(rows, by_month="day", batch=batch)
+    table.compact([JANUARY])
+    assert len(table.paths()) == 1 + 3
+    table.compact()
+    assert len(table.paths()) == 2 and table.manifest().notes == {"batch": 2}
+    assert_same_rows(table.read(months=[FEBRUARY]), [(FEBRUARY,)] * 3)
+
+
+def test_a_journal_finds_its_latest_entry(warehouse):
+    journal = Journal(warehouse.location / "journal")
+    assert journal.latest() is None
+    for number in range(1, 20):
+        assert journal.append({"number": number}) == number
+        assert journal.latest() == {"number": number}
+
+
 def test_writes_that_would_corrupt_a_table_are_refused(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(1))
