@@ -49,11 +49,12 @@ def office_practices(rows: DataFrame) -> DataFrame:
     sheet = rows.where(F.col("sheet_name") == PRACTICE_SHEET)
     aligned = under_headers(sheet, HEADER_ROW, PRACTICE_HEADERS)
     is_complete = F.size(header_names_missing(PRACTICE_HEADERS)) == 0
-    return aligned.where(is_complete & F.coalesce(*PRACTICE_TYPES).isNotNull()).select(
-        "file_path",
-        "row_no",
-        *[_cell_as(F.col(name), kind).alias(name) for name, kind in PRACTICE_TYPES.items()],
-    )
+    typed = [
+        _cell_as(F.col("picked")[place], kind).alias(name)
+        for place, (name, kind) in enumerate(PRACTICE_TYPES.items())
+    ]
+    filled = aligned.where(is_complete & F.exists("picked", lambda cell: cell.isNotNull()))
+    return filled.select("file_path", "row_no", *typed)
 
 
 def office_tolls(rows: DataFrame) -> DataFrame:

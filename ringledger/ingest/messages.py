@@ -57,13 +57,16 @@ def message_rows(sheet_rows: DataFrame) -> DataFrame:
     file thus loses nothing and does not change the table's schema.
     """
     aligned = under_headers(sheet_rows, HEADER_ROW, MESSAGE_HEADERS)
-    moment = F.col("connected")
+    names = list(MESSAGE_HEADERS.values())
+    moment = F.col("picked")[names.index("connected")]
     timed = with_columns_once(
-        aligned, connected=F.coalesce(date_value(moment), read_date_time(moment["text"]))
+        aligned,
+        connected=F.coalesce(date_value(moment), read_date_time(moment["text"])),
+        texts=F.transform("picked", text_or_digits),
     )
-    values = {name: text_or_digits(F.col(name)) for name in MESSAGE_HEADERS.values()}
+    values = {name: F.col("texts")[place] for place, name in enumerate(names)}
     values |= {name: read_number(values[name]) for name in ("recording_id", "practice_id")}
-    values["connected"] = moment
+    values["connected"] = F.col("connected")
 
     unknown = F.map_filter(
         "headers",

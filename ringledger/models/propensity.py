@@ -25,6 +25,8 @@ QUALITY = "call_lead_propensity_quality"
 
 # Features are hashed, so the model's size does not depend on how many tolls or states there are.
 _FEATURE_SLOTS = 1 << 13
+# A fixed Gaussian prior on the weights. It holds back rare categories and fades as data grows.
+_PRIOR_PRECISION = 5.0
 # Further digits depend on the order in which partitions were summed, and differ between runs.
 _SCORE_DIGITS = 4
 
@@ -56,7 +58,12 @@ def train_propensity(labelled: DataFrame, warehouse: Warehouse) -> None:
     """
     blanks = labelled.sparkSession.range(2).select((F.col("id") > 0).alias("became_lead"))
     examples = _with_features(labelled.unionByName(blanks, allowMissingColumns=True))
-    learner = LogisticRegression(maxIter=20, regParam=0.01, tol=1e-4, family="binomial")
+    learner = LogisticRegression(
+        regParam=_PRIOR_PRECISION / (labelled.count() + 2),
+        standardization=False,
+        maxIter=25,
+        tol=1e-5,
+    )
     model = learner.fit(examples.withColumn("label", F.col("became_lead").cast("double")))
     save_model(warehouse, MODEL, model)
 

@@ -4,13 +4,14 @@ A sheet row holds ``cells``, a map from column number to a cell. A cell has a ``
 number, date or boolean) and either a ``text`` or a ``number``.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import SECONDS_PER_DAY, seconds_interval
 from ringledger.functions.filenames import FilePattern
+from ringledger.operators.columns import with_columns_once
 from ringledger.operators.joins import lookup_join
 from ringledger.sources import xlsx
 from ringledger.sources.decoding import Decoded, Decoder, decode_files
@@ -87,16 +88,13 @@ def header_names_missing(expected: Collection[str]) -> Column:
     return F.array_except(F.lit(sorted(expected)), F.coalesce(F.map_keys("headers"), F.array()))
 
 
-def under_headers(rows: DataFrame, header_row: int, columns: Mapping[str, str]) -> DataFrame:
-    """The rows below the header row, with each header in ``columns`` as a cell column.
+def under_headers(rows: DataFrame, header_row: int, wanted: Collection[str]) -> DataFrame:
+    """The rows below the header row, with their sheet's ``headers`` and the array ``picked``.
 
-    Sheets may order their columns as they like. The result also has ``cells`` and ``headers``.
+    ``picked`` has a cell or null for each ``wanted`` header, however the sheet orders its columns.
     """
-    body = rows.where(F.col("row_no") > header_row)
-    headed = lookup_join(body, sheet_headers(rows, header_row), SHEET, "inner")
-    return headed.withColumns(
-        {
-            name: F.try_element_at("cells", F.try_element_at("headers", F.lit(header)))
-            for header, name in columns.items()
-        }
-    )
+    places = F.array(*[F.try_element_at("headers", F.lit(header)) for header in wanted])
+    layouts = sheet_headers(rows, header_row).withColumn("places", places)
+    body = lookup_join(rows.where(F.col("row_no") > header_row), layouts, SHEET, "inner")
+    picked = F.transform("places", lambda column_no: F.try_element_at("cells", column_no))
+    return with_columns_once(body, picked=picked).drop("places")
