@@ -29,8 +29,12 @@ def _add_keyword(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         how["action"] = argparse.BooleanOptionalAction
     else:
         how["type"] = _READERS.get(kind, kind)
-    shown = " ".join(map(str, parameter.default)) if "nargs" in how else parameter.default
-    parser.add_argument(flag, default=parameter.default, help=f"default: {shown}", **how)
+    if kind is datetime:
+        # A scheduled run that fell back on a fixed moment would go wrong without any sign.
+        parser.add_argument(flag, required=True, help="an ISO date and time", **how)
+    else:
+        shown = " ".join(map(str, parameter.default)) if "nargs" in how else parameter.default
+        parser.add_argument(flag, default=parameter.default, help=f"default: {shown}", **how)
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ringledger.operators.sizing import BROADCAST_BYTES, is_small
 
 ROWS_PER_SALT = 5_000
+# Fewer where both sides repeat a key, since a cell's output is the product of its two sides.
+ROWS_PER_GRID_SALT = 500
 
 # Only this many keys are salted, which bounds their broadcast. Any other key holds under a
 # ten-thousandth of the rows and is joined whole, as in a plain join.
@@ -93,7 +95,7 @@ def salted_full_join(
     keys: Sequence[str],
     *,
     spread_by: Sequence[str] = (),
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int = ROWS_PER_GRID_SALT,
 ) -> DataFrame:
     """A many-to-many full outer join in which a key may be hot on either side or on both.
 

@@ -61,10 +61,15 @@ class _Run:
     def __init__(self, feeds: Feeds, warehouse: Warehouse, as_of: datetime):
         self.feeds = feeds
         self.warehouse = warehouse
-        self.settings = {"as_of": as_of.isoformat(), "zone": feeds.zone}
+        self.as_of = as_of.isoformat()
         refresh_no = publications(warehouse).last_number() + 1
         self.folder = warehouse.location / "_refreshes" / str(refresh_no)
-        self.number = Journal(self.folder / "runs").append(self.settings)
+        self.number = Journal(self.folder / "runs").append({"as_of": self.as_of})
+
+    def _state_of_inputs(self, load: Load) -> dict[str, str]:
+        """An input without a fingerprint, such as a database, is unchanged while ``as_of`` is."""
+        marks = {name: self.feeds.fingerprint(name) or self.as_of for name in load.inputs}
+        return marks | {"zone": self.feeds.zone}
 
     def ensure(self, load: Load) -> dict:
         """Do a load unless it is done, and return its record: ``run`` and table ``version``."""
@@ -73,7 +78,7 @@ class _Run:
         if load.only_once and version:
             return {"run": record.get("run"), "version": version}
         try:
-            given = self.settings | {name: self.feeds.fingerprint(name) for name in load.inputs}
+            given = self._state_of_inputs(load)
             if (record.get("given"), record.get("version")) == (given, version):
                 _log.info("%s was loaded by run %d", load.table, record["run"])
                 return record

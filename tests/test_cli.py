@@ -55,7 +55,8 @@ def test_from_files_to_reports(spark, tmp_path, monkeypatch):
     )
     raw, clean, out, site = (tmp_path / name for name in ("raw", "clean", "out", "site.toml"))
     main(f"unpack_inbox --settings {site} --warehouse {raw}".split())
-    main(f"refresh_warehouse --settings {site} --source {raw} --warehouse {clean}".split())
+    places = f"--settings {site} --source {raw} --warehouse {clean}"
+    main(f"refresh_warehouse {places} --as-of 2023-01-07T00:00Z".split())
     main(f"delivery_call_attribution --from-warehouse {clean} --output {out}".split())
     credited = spark.read.parquet(str(out)).select("callerid", "number_dial", "lag_seconds")
     assert_same_rows(credited, [(ANN, TOLL, 60), (BO, None, None)])
@@ -67,8 +68,9 @@ def test_keyword_arguments_become_typed_options():
     assert ledger.period_starts == [date(2023, 1, 1)]
     assert ledger.allowed_codes == ["A"] and ledger.sweep is False
     assert parse("monthly_client_statements --month 2023-01-01".split()).month == date(2023, 1, 1)
-    with pytest.raises(SystemExit):
-        parse(["stream_calls"])
+    for incomplete in ("stream_calls", "freshness_report"):
+        with pytest.raises(SystemExit):
+            parse([incomplete])
 
 
 def test_every_job_is_listed_with_its_purpose():
