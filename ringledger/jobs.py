@@ -45,7 +45,12 @@ from ringledger.plans.client_maps import export_client_maps
 from ringledger.plans.database import publish_calls_to_database
 from ringledger.plans.file_billing import billing_from_files
 from ringledger.plans.refresh import refresh_warehouse
-from ringledger.quality.arrivals import feed_gaps, freshness_report, late_call_arrivals
+from ringledger.quality.arrivals import (
+    feed_gaps,
+    freshness_report,
+    late_call_arrivals,
+    short_report_days,
+)
 from ringledger.quality.carrier import (
     carrier_file_reconciliation,
     db_report_clock_offsets,
@@ -60,6 +65,7 @@ from ringledger.quality.labels import (
 )
 from ringledger.quality.logs import parse_run_logs, run_log_summary
 from ringledger.quality.messages import resent_messages
+from ringledger.quality.offices import office_sheet_drift
 from ringledger.streaming.calls import stream_calls, stream_hourly_calls
 from ringledger.streaming.deliveries import stream_billable_leads, stream_deliveries
 from ringledger.streaming.matching import stream_call_message_match
@@ -148,6 +154,7 @@ _IN_ORDER = (
     freshness_report,
     feed_gaps,
     late_call_arrivals,
+    short_report_days,
     duplicate_call_audit,
     carrier_file_reconciliation,
     toll_account_audit,
@@ -159,6 +166,7 @@ _IN_ORDER = (
     parse_run_logs,
     run_log_summary,
     resent_messages,
+    office_sheet_drift,
     # Incremental updates
     merge_new_reports,
     restate_call_accounts,

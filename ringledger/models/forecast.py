@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ringledger.config import HOLDOUT_START
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.storage.warehouse import Target, Warehouse
+from ringledger.traffic.volume import daily_calls
 
 FORECAST = "call_volume_forecast"
 ERRORS = "call_volume_forecast_errors"
@@ -22,21 +23,6 @@ HORIZON_DAYS = 28
 _SMOOTHING_CALLS = 2.0
 
 
-def daily_counts(calls: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """``actual_calls`` per account and day of a period, days without calls included."""
-    start, end = F.lit(first_day), F.lit(last_day)
-    counts = (
-        calls.where(F.isnotnull("acct_af") & F.col("call_date").between(start, end))
-        .groupBy("acct_af", "call_date")
-        .count()
-        .groupBy("acct_af")
-        .agg(F.map_from_entries(F.collect_list(F.struct("call_date", "count"))).alias("counts"))
-    )
-    days = counts.withColumn("call_date", F.explode(F.sequence(start, end)))
-    actual = F.coalesce(F.try_element_at("counts", "call_date"), F.lit(0))
-    return days.select("acct_af", "call_date", actual.alias("actual_calls"))
-
-
 def forecast_from(daily: DataFrame, forecast_start: date) -> DataFrame:
     """Fit the days before ``forecast_start``, and give the others a forecast and the plain mean."""
     account = Window.partitionBy("acct_af")
@@ -72,7 +58,8 @@ def call_volume_forecast(
     warehouse = Warehouse.open(spark, warehouse)
     last_day = forecast_start + timedelta(days=horizon_days - 1)
     calls = Tables.open(spark, source).calls("acct_af", "call_date")
-    daily = daily_counts(calls, training_start, last_day)
+    counts = daily_calls(calls, (training_start, last_day))
+    daily = counts.withColumnRenamed("call_count", "actual_calls")
     forecast = warehouse.store(FORECAST, forecast_from(daily, forecast_start))
     errors = [
         F.sum(F.abs(F.col(f"{estimate}_calls") - F.col("actual_calls"))).alias(f"{estimate}_error")

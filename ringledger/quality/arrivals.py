@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from ringledger.config import AS_OF
 from ringledger.functions.clock import format_to_second, local_date, to_wall_clock
 from ringledger.loads.calls import first_lines, parse_lines, valid_lines
+from ringledger.loads.tables import Tables, TableSource
 from ringledger.loads.tolls import assign_account, toll_account_map
 from ringledger.loads.vintages import discover_feed_files
 from ringledger.operators.joins import lookup_join
 from ringledger.sources.feeds import Feeds, Source
+from ringledger.traffic.volume import daily_calls
 
 FRESH_HOURS = 16
 NEWEST_FILES = 5
@@ -94,3 +96,20 @@ def late_call_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     account = Window.partitionBy("acct_af")
     arrived_so_far = F.sum("call_count").over(account.orderBy("lag_days"))
     return lags.withColumn("share_arrived", arrived_so_far / F.sum("call_count").over(account))
+
+
+def short_report_days(
+    spark: SparkSession, source: TableSource, *, weeks: int = 4, deviations: float = 3.0
+) -> DataFrame:
+    """Find the days on which an account has far fewer calls than on that weekday lately.
+
+    A report can arrive on time and still be cut short. A day is listed when its count is more than
+    ``deviations`` Poisson standard deviations below the mean of the ``weeks`` before.
+    """
+    calls = Tables.open(spark, source).calls("acct_af", "call_date")
+    weekday = Window.partitionBy("acct_af", F.dayofweek("call_date")).orderBy("call_date")
+    lately = weekday.rowsBetween(-weeks, -1)
+    usual = F.when(F.count("*").over(lately) == weeks, F.avg("call_count").over(lately))
+    days = daily_calls(calls).withColumn("usual_calls", usual)
+    shortfall = F.col("usual_calls") - F.col("call_count")
+    return days.where(shortfall > deviations * F.sqrt("usual_calls"))

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 from ringledger.storage.filesystem import Location
 
+# Hadoop looks for a checksum file beside each local file, and fails on names with a colon, which
+# reports named after an email's subject often have.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def _without_scheme(uri: Column | str) -> Column:
     return F.regexp_replace(uri, r"\A[^/]*/+", "")
@@ -38,7 +45,7 @@ def read_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     Files are opened only by queries that use ``file_bytes``.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    scan = reader.load(str(folder))
+    scan = reader.options(**_NO_LOCAL_CHECKSUMS).load(str(folder))
     root = _without_scheme(F.lit(Location(spark, folder).qualified_path()))
     return scan.unionByName(_empty_files(scan)).select(
         F.substr(_without_scheme("path"), F.length(root) + 2).alias("file_path"),

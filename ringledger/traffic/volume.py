@@ -1,5 +1,7 @@
 """How much is called, by whom and how densely."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,27 @@ from ringledger.storage.scratch import materialize
 REDIAL_GAP_SECONDS = 1800
 
 
+def daily_calls(calls: DataFrame, period: tuple[date, date] | None = None) -> DataFrame:
+    """``call_count`` per account and day, days without calls included.
+
+    The days are those of ``period``, or else run from each account's first call to its last.
+    """
+    calls = calls.dropna(subset="acct_af")
+    first, last = map(F.lit, period) if period else (F.min("call_date"), F.max("call_date"))
+    if period:
+        calls = calls.where(F.col("call_date").between(first, last))
+    by_day = F.map_from_entries(F.collect_list(F.struct("call_date", "count")))
+    accounts = (
+        calls.groupBy("acct_af", "call_date")
+        .count()
+        .groupBy("acct_af")
+        .agg(by_day.alias("counts"), F.sequence(first, last).alias("days"))
+    )
+    days = accounts.withColumn("call_date", F.explode("days"))
+    count = F.coalesce(F.try_element_at("counts", "call_date"), F.lit(0))
+    return days.select("acct_af", "call_date", count.alias("call_count"))
+
+
 def roll_up_calls(calls: DataFrame, dimensions: list[str]) -> DataFrame:
     """Calls, distinct callers and talk time for every leading part of ``dimensions``.
 

@@ -7,12 +7,16 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from xml.dom import minidom
 
 from ringledger.sources.schemas import CARRIER_CELLS
 
 _CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,\r\n]*))(,|\r?\n|\Z)')
+_TIME_SHAPE = re.compile(
+    r" *(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})([ T]\d\d?(:\d\d){1,2}( [AP]M)?)? *", re.ASCII
+)
 _TIME_FORMATS = [
     day + clock
     for day in ("%Y-%m-%d", "%m/%d/%Y")
@@ -40,14 +44,18 @@ def number(value) -> int | None:
 
 def moment(value) -> datetime | None:
     """A date cell, or text in one of the date forms."""
-    for form in _TIME_FORMATS if isinstance(value, str) else []:
-        try:
-            return datetime.strptime(value.strip(" ").replace("T", " "), form)
-        except ValueError:
-            continue
+    if isinstance(value, str) and _TIME_SHAPE.fullmatch(value):
+        for form in _TIME_FORMATS:
+            with suppress(ValueError):
+                return datetime.strptime(value.strip(" ").replace("T", " "), form)
     return value if isinstance(value, datetime) else None
 
 
+def duration(value: str) -> int | None:
+    found = re.fullmatch(r" *(\d\d?):([0-5]\d)(?::([0-5]\d))? *", value, re.ASCII)
+    return found and int(found[1]) * 3600 + int(found[2]) * 60 + int(found[3] or 0)
+
+
 def named(files: list[dict], prefix: str, suffix: str) -> dict[str, bytes]:
     """The contents of the inbox files whose name has that start and end."""
     pattern = re.compile(f"(.*/)?{re.escape(prefix)}[^/]*{re.escape(suffix)}")

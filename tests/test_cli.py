@@ -21,7 +21,7 @@ def put(path, content: bytes):
 
 def test_folders_keep_odd_names_and_empty_files(spark, tmp_path):
     folder = tmp_path / "in box"
-    contents = {"a b/Fwd+1% é.log": b"1", "a%20b/[1]{x}.log": b"\xff", "x=1/100% empty.log": b""}
+    contents = {"a b/Fwd: +1% é.log": b"1", "a%20b/[1]{x}.log": b"\xff", "x=1/Re: 0% #?.log": b""}
     for name, content in (contents | {"other.txt": b"2"}).items():
         put(folder / name, content)
     assert_same_rows(

@@ -1,13 +1,15 @@
 """Column expressions, value by value."""
 
 from datetime import date, datetime, timedelta
+from random import Random
 from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringledger.functions import clock, filenames, markup, names, text
-from tests.compare import records
+from tests import brute_force
+from tests.compare import assert_same_rows, records
 from tests.samples import utc
 
 CASES = {
@@ -84,6 +86,31 @@ def test_values(spark, function):
     assert {row["given"]: row["result"] for row in rows} == CASES[function]
 
 
+@pytest.mark.parametrize(
+    ("reader", "plain"),
+    [
+        (text.read_number, brute_force.number),
+        (text.read_date_time, brute_force.moment),
+        (text.read_duration, brute_force.duration),
+    ],
+    ids=lambda function: function.__name__,
+)
+def test_readers_agree_with_plain_python_on_mangled_text(spark, reader, plain):
+    draw, valid = Random(8), [given for given, result in CASES[reader].items() if result]
+
+    def mangled(value):
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(value) + 1)
+            inserted = draw.choice(["", *"0123456789" * 2, *" :/-.+TAPMZ\n"])
+            value = value[:place] + inserted + value[place + draw.randint(0, 1) :]
+        return value
+
+    values = {mangled(draw.choice(valid)) for _ in range(30_000)}
+    given = spark.createDataFrame([(value,) for value in values], "given string")
+    read = given.withColumn("result", reader(F.col("given")))
+    assert_same_rows(read, [(value, plain(value)) for value in values])
+
+
 @pytest.mark.parametrize("zone", ["America/Chicago", "Europe/Berlin", "Asia/Kolkata"])
 def test_zone_conversions_agree_with_zoneinfo_over_a_year(spark, zone):
     start = clock.wall_clock_literal(datetime(2022, 7, 1, 0, 0, 0, 250))

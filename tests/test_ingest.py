@@ -20,6 +20,7 @@ from ringledger.ingest.unpack import unpack_inbox
 from ringledger.loads.calls import load_calls
 from ringledger.loads.practices import PRACTICE_TYPES, load_practices
 from ringledger.plans.file_billing import billing_from_files
+from ringledger.quality.offices import office_sheet_drift
 from ringledger.sqltext import sql_for
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql
@@ -164,6 +165,20 @@ def test_office_lookups_equal_a_plain_reading(spark, sample_feeds, files):
             from_json.append((path, int(index), *typed_practice(c.get(index) for c in columns)))
     assert_same_rows(ingest_practice_json(spark, sample_feeds), from_json)
 
+    listings = run_sql(sql_for("clean_practices"), sample_feeds).to_pylist()
+    drift = []
+    for path, row_no, *values in from_workbooks + from_json:
+        copy = dict(zip(PRACTICE_TYPES, values))
+        differences = [
+            (row["row_no"], [name for name in copy if copy[name] != row[name]])
+            for row in listings
+            if row["practice_id"] == copy["practice_id"]
+        ]
+        closest = min(differences, key=lambda d: (len(d[1]), d[0]), default=(None, None))
+        if copy["practice_id"] is not None and closest[1] != []:
+            drift.append((path, row_no, copy["practice_id"], *closest))
+    assert_same_rows(office_sheet_drift(spark, sample_feeds), drift)
+
     toll_map = run_sql(sql_for("toll_account_map"), sample_feeds).to_pylist()
     current = {row["toll"]: row["af_acct"] for row in toll_map}
     tolls = [
@@ -354,3 +369,24 @@ def test_an_unpacked_inbox_is_a_source_for_other_jobs(spark, feeds_with, warehou
     source = warehouse.location.path
     assert_same_rows(load_calls(spark, source).select("acct_af"), [(2000,)])
     assert_same_rows(load_practices(spark, source).select("af_practice"), [("New",)])
+
+
+def test_office_copies_are_compared_with_their_closest_listing(spark, feeds_with):
+    current = [
+        {"row_no": 0, "af_prac_id": 10, "af_practice": "North", "status": "closed"},
+        {"row_no": 1, "af_prac_id": 10, "af_practice": "North II", "client_id": 5},
+    ]
+    copied = [["North II", 10, None, None, 5], ["North", 10], ["Gone", 30], ["No id"]]
+    contents = {
+        "directory.xlsx": workbook({"master": [list(PRACTICE_HEADERS), *copied]}),
+        "practices.json": b'{"map": {"practice_id": {"0": 10}, "af_acct": {"0": 1}}}',
+    }
+    feeds = feeds_with(inbox_files=inbox(contents), practice_sheet=current)
+    assert_same_rows(
+        office_sheet_drift(spark, feeds),
+        [
+            ("directory.xlsx", 3, 10, 0, ["status"]),
+            ("directory.xlsx", 4, 30, None, None),
+            ("practices.json", 0, 10, 0, ["af_practice", "af_acct", "status"]),
+        ],
+    )
