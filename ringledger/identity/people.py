@@ -26,6 +26,7 @@ from ringledger.functions.text import read_national_number
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack
 from ringledger.operators.dedup import keep_last
+from ringledger.operators.groups import with_group_aggregate
 from ringledger.operators.joins import lookup_join
 from ringledger.storage.scratch import materialize
 
@@ -87,17 +88,11 @@ def _match_keys() -> Column:
 def candidate_pairs(contacts: DataFrame) -> DataFrame:
     """Each ``contact_id`` with the ``earlier_id`` of the earliest contact of each of its blocks."""
     block = ["block", "practice_id"]
-    # Date, then id, packed into one number so that blocks aggregate by hash instead of by sorting.
-    day = F.unix_date("first_date").cast("bigint")
-    seniority = (F.shiftleft(day, 40) + F.shiftrightunsigned("contact_id", 24)).alias("seniority")
     members = contacts.select(
-        "practice_id", "contact_id", seniority, F.explode("match_keys").alias("block")
+        "practice_id", "first_date", "contact_id", F.explode("match_keys").alias("block")
     )
-    blocks = members.groupBy(*block).agg(
-        F.min_by("contact_id", "seniority").alias("earlier_id"), F.count("*").alias("size")
-    )
-    shared = materialize(blocks.where(F.col("size") > 1).drop("size"))
-    pairs = lookup_join(members, shared, block, "inner")
+    earliest = F.min_by("contact_id", F.struct("first_date", "contact_id"))
+    pairs = with_group_aggregate(members, block, "earlier_id", earliest)
     later = pairs.where(F.col("contact_id") != F.col("earlier_id"))
     return later.select("practice_id", "contact_id", "earlier_id").distinct()
 

@@ -31,7 +31,7 @@ from ringledger.loads.db_calls import (
 )
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack
-from ringledger.operators.joins import lookup_join
+from ringledger.operators.groups import with_group_aggregate
 from ringledger.operators.timeline import band_join
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.scratch import materialize
@@ -43,16 +43,13 @@ _SIGHTING = ("connected", "number_orig", "number_dial", "call_date")
 def duplicate_call_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Show each line dropped as a repeat, the line kept instead, and where the two disagree."""
     valid = valid_lines(carrier_lines(Feeds.open(spark, source)))
-    lines = materialize(valid.select(*CALL_IDENTITY, *LINE, *CALL_DETAILS))
-    calls = lines.groupBy(*CALL_IDENTITY).agg(
-        F.min(F.struct(*LINE, *CALL_DETAILS)).alias("kept"), F.count("*").alias("lines")
-    )
-    repeated_calls = materialize(calls.where(F.col("lines") > 1).drop("lines"))
+    lines = materialize(valid.select("connected", *CALL_IDENTITY, *LINE, *CALL_DETAILS))
+    first = F.min(F.struct(*LINE, *CALL_DETAILS))
     kept = F.col("kept")
     is_kept = (F.col("file_path") == kept["file_path"]) & (F.col("line_no") == kept["line_no"])
     differences = [F.when(~F.col(name).eqNullSafe(kept[name]), name) for name in CALL_DETAILS]
     return (
-        lookup_join(lines, repeated_calls, CALL_IDENTITY, "inner")
+        with_group_aggregate(lines, ["connected", *CALL_IDENTITY], "kept", first)
         .where(~is_kept)
         .select(
             *LINE,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.clock import month_start
 from ringledger.loads.tables import Tables, TableSource
+from ringledger.operators.groups import frequent_values
 from ringledger.storage.warehouse import Target, Warehouse
 
 CALLER_SKETCHES = "caller_sketches"
@@ -70,10 +71,8 @@ def approx_heavy_callers(
     """
     tables = Tables.open(spark, source)
     (callers,) = tables.reusable(tables.calls("number_orig"))
-    summary = callers.stat.freqItems(["number_orig"], share / 2)
-    candidates = summary.select(F.explode("number_orig_freqItems").alias("number_orig"))
     counts = (
-        callers.join(F.broadcast(candidates), "number_orig", "left_semi")
+        callers.join(frequent_values(callers, share / 2), "number_orig", "left_semi")
         .groupBy("number_orig")
         .agg(F.count("*").alias("approx_calls"))
         .withColumn("total_calls", callers.agg(F.count("*")).scalar())

@@ -1,21 +1,23 @@
 """The skew-proof operators, each against the plain way of getting the same rows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ringledger.operators import joins, timeline
 from ringledger.operators.components import connected_components
 from ringledger.operators.dedup import keep_first, keep_last
+from ringledger.operators.groups import with_group_aggregate
 from ringledger.operators.numbering import number_rows
 from ringledger.operators.similarity import edit_distance_join
 from ringledger.operators.sizing import is_small
 from tests.brute_force import edit_distance
-from tests.compare import assert_same_rows, plan_of, settings
+from tests.compare import assert_same_rows, plan_of, records, settings
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,17 @@ def test_batch_lookups_match_null_keys(spark, monkeypatch, fits):
     assert_same_rows(joins.rows_with_new_keys(batch, stored, ["key"]), [(4, "b")])
 
 
+@pytest.mark.parametrize("share", [0.3, 0.001])
+def test_group_aggregate_equals_a_window_and_spreads_hot_groups(spark, share):
+    group = F.when(F.col("id") < 9000, F.floor(F.col("id") / 3))
+    rows = spark.range(18_000).withColumn("key", group)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        summed = with_group_aggregate(rows, ["key"], "total", F.sum("id"), share)
+        placed = records(summed.withColumn("task", F.spark_partition_id()))
+    assert_same_rows(summed, rows.withColumn("total", F.sum("id").over(Window.partitionBy("key"))))
+    assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 5
+
+
 def test_first_and_last_rows_stay_whole(spark):
     values = [(None, 2, "b"), (None, 1, None), ("k", 5, "z"), ("k", 6, None)]
     rows = spark.createDataFrame(values, "key string, n int, v string")
