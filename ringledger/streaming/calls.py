@@ -92,7 +92,9 @@ def stream_hourly_calls(
     figures = hourly_figures(inbound, toll_account_map(spark, source))
 
     def store(batch: MicroBatch) -> None:
-        batch.upsert(hours, batch.rows)
+        # A replayed batch is written again: its figures are totals, and Spark updates its state
+        # only for a batch that is read.
+        hours.upsert(batch.rows)
 
     run_stream(figures, HOURLY_CALLS, landing, warehouse, store, "update")
     return hours.read()

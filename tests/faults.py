@@ -10,14 +10,16 @@ from ringledger.storage.filesystem import Journal
 
 
 @contextmanager
-def stopping_at(table: str, commit_no: int = 1) -> Iterator[None]:
-    """Expect the block to stop at a commit to ``table``, after its files are written."""
+def stopping_at(table: str, commit_no: int = 1, *, committed: bool = False) -> Iterator[None]:
+    """Expect the block to stop at a commit to ``table``: just before it, or just after it."""
     write, commits = Journal.write, count(1)
 
     def write_or_stop(journal: Journal, number: int, entry: dict) -> None:
-        if journal.folder.path.endswith(f"/{table}/_manifests") and next(commits) == commit_no:
+        stops = journal.folder.path.endswith(f"/{table}/_manifests") and next(commits) == commit_no
+        if committed or not stops:
+            write(journal, number, entry)
+        if stops:
             raise OSError("stopped for the test")
-        write(journal, number, entry)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception) as failure:
         patch.setattr(Journal, "write", write_or_stop)

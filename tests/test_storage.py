@@ -141,3 +141,17 @@ def test_database_keeps_lists_and_intervals_and_runs_filters_itself(spark):
         assert last.rdd.getNumPartitions() == database.connections
         assert "GreaterThan(id,38)" in plan_of(last)
         assert_same_rows(last, [(39, '["a",null]', 39 * 3600, noon)] * 2)
+
+
+def test_wall_clock_times_reach_a_database_unshifted_from_any_machine(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        with embedded_database(spark) as database:
+            database.write(spark.sql("SELECT TIMESTAMP_NTZ '2023-04-01 07:51:00' AS at"), "times")
+            as_text = database.query(spark, 'SELECT CAST("at" AS VARCHAR(30)) AS shown FROM times')
+            assert_same_rows(as_text, [("2023-04-01 07:51:00.0",)])
+            assert_same_rows(database.read(spark, "times"), [(datetime(2023, 4, 1, 7, 51),)])
+    finally:
+        zones.setDefault(usual)

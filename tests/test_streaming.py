@@ -1,6 +1,8 @@
 """Streams reach the batch result, with files in any order and a stop in the middle of a batch."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 from zoneinfo import ZoneInfo
 
@@ -26,7 +28,7 @@ from ringledger.streaming.runner import Landing
 from tests.brute_force import number
 from tests.compare import assert_same_rows, bag, records
 from tests.faults import stopping_at
-from tests.samples import read_rows, write_rows
+from tests.samples import message, read_rows, sheet, write_rows
 
 INPUTS = ("carrier_rows", "message_rows", "form_leads", "inbound_calls")
 
@@ -51,11 +53,16 @@ def landing(awkward_feeds, tmp_path_factory):
 
 @pytest.fixture
 def interrupted(spark, feeds, landing, warehouse):
-    """A function that runs a stream, stops its second write to a table, and runs it to the end."""
+    """A function that runs a stream to the end, stopping it twice in its second batch.
+
+    The first stop is before a table has the batch, the second before Spark knows that it has.
+    """
 
     def run(job, table):
         with stopping_at(table, commit_no=2):
             job(spark, feeds, landing, warehouse)
+        with stopping_at(table, committed=True):
+            job(spark, feeds, landing, warehouse)
         return job(spark, feeds, landing, warehouse)
 
     return run
@@ -140,3 +147,27 @@ def test_a_stream_can_start_before_anything_has_landed(spark, feeds, tmp_path, w
     for name in INPUTS:
         (tmp_path / name).mkdir()
     assert job(spark, feeds, Landing(str(tmp_path)), warehouse).count() == 0
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, feeds, tmp_path, warehouse):
+    for name in INPUTS:
+        (tmp_path / name).mkdir()
+    table = warehouse.table("streamed_deliveries")
+    with ThreadPoolExecutor() as pool:
+        landing = Landing(str(tmp_path), interval="100 milliseconds")
+        running = pool.submit(stream_deliveries, spark, feeds, landing, warehouse)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for no in (1, 2):
+                rows = sheet(f"messages_{no}.xlsx", message("2023-01-05"))
+                write_rows(tmp_path / "draft.parquet", "message_rows", rows)
+                (tmp_path / "draft.parquet").rename(tmp_path / "message_rows" / f"{no}.parquet")
+                # The first wait may end with a listing that began before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert table.read().count() == no
+        finally:
+            query.stop()
+    assert running.result().count() == 2
