@@ -51,6 +51,12 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, number_format in enumerate(formats) if is_date.get(number_format)}
 
 
+def _index(text: str) -> int:
+    if not (text.isdecimal() and len(text) <= 9):
+        raise ValueError(f"bad row or string number {text!r}")
+    return int(text)
+
+
 def _column_no(address: str) -> int:
     letters = address.rstrip("0123456789")
     if not (letters.isascii() and letters.isupper() and len(letters) <= 3):
@@ -90,7 +96,7 @@ class _Workbook:
         if stored_as == "inlineStr":
             raw = "".join(_string(item, ns) for item in cell.findall(f"{ns}is"))
         elif stored_as == "s" and raw:
-            raw = self.strings[int(raw)]
+            raw = self.strings[_index(raw.strip())]
         if not raw or stored_as == "e":
             return None
         if stored_as == "b":
@@ -110,7 +116,8 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, str, int, dict]]:
         for sheet_no, (sheet_name, part) in enumerate(workbook.sheets, 1):
             row_no = 0
             for row, ns in _elements(archive, part, "row"):
-                row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
+                row_no = _index(row.get("r")) if row.get("r") else row_no + 1
+                column_no, cells = 0, {}
                 for cell in row.findall(f"{ns}c"):
                     address = cell.get("r")
                     column_no = _column_no(address) if address else column_no + 1

@@ -226,6 +226,7 @@ def test_sheets_align_by_header(spark, feeds_with, warehouse):
         "messages_2.xlsx": workbook(sheets, shared=True),
         "messages_3.xlsx": workbook(sheets)[:-30],
         "messages_4.xlsx": workbook_of_xml({"fine": "<row><c><v>1</v></c></row>", "bad": "<row>"}),
+        "messages_5.xlsx": workbook_of_xml({"s": f'<row r="{"9" * 25}"><c><v>1</v></c></row>'}),
     }
     messages = ingest_message_workbooks(spark, feeds_with(inbox_files=inbox(contents)), warehouse)
     assert "extra_columns" not in messages.columns
