@@ -1,3 +1,3 @@
 list_filter(
-    [timezone('UTC', $1 + INTERVAL 5 HOUR), timezone('UTC', $1 + INTERVAL 6 HOUR)],
+    [timezone('America/Chicago', $1) + to_hours(shift) FOR shift IN [-1, 0, 1]],
     lambda instant: timezone('America/Chicago', instant) = $1)

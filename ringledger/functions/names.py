@@ -33,5 +33,11 @@ def one_letter_shorter(text: Column) -> Column:
 
 
 def name_similarity(one: Column, other: Column) -> Column:
-    """From 1 for equal names down to 0 for names with nothing in common."""
-    return 1 - F.try_divide(F.levenshtein(one, other), F.greatest(F.length(one), F.length(other)))
+    """From 1 for equal name keys down to 0 for keys with nothing in common.
+
+    A typo in a first letter can swap two sorted words, so the reverse order is tried as well.
+    """
+    swapped = F.array_join(F.reverse(F.split(other, " ")), " ")
+    edits = F.least(F.levenshtein(one, other), F.levenshtein(one, swapped))
+    longer = F.greatest(F.length(one), F.length(other))
+    return F.when(one == other, 1.0).otherwise(1 - F.try_divide(edits, longer))

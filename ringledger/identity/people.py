@@ -7,8 +7,6 @@ name is.
 """
 
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ from ringledger.config import CUTOVER
 from ringledger.functions.names import fold, name_key, name_similarity, one_letter_shorter
 from ringledger.functions.text import read_national_number
 from ringledger.loads.tables import Tables, TableSource
-from ringledger.operators.columns import stack
+from ringledger.operators.columns import stack, with_columns_once
 from ringledger.operators.dedup import keep_last
 from ringledger.operators.groups import with_group_aggregate
 from ringledger.operators.joins import lookup_join
@@ -64,25 +62,38 @@ def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
         F.min("lead_delivery_date").alias("first_date"), *latest
     )
     contact_id = F.xxhash64(F.to_json(F.struct("af_acct", "callerid", "name")))
-    return contacts.dropna(subset="practice_id").withColumns(
-        {"contact_id": contact_id, "match_keys": _match_keys()}
-    )
+    identified = contacts.dropna(subset="practice_id").withColumn("contact_id", contact_id)
+    return _with_match_keys(identified)
+
+
+def _with_match_keys(contacts: DataFrame) -> DataFrame:
+    """Add hashes of the name give or take a letter, of its words in each place, and of the email.
 
+    A name's hash is the XOR of its words' hashes. A typo thus swaps one word's share in it,
+    wherever that word sorts and however long the rest of the name is.
+    """
+    words = F.array_distinct(F.split("name", " "))
+    name_hash = F.aggregate(
+        words, F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(F.xxhash64(word))
+    )
+    hashed = with_columns_once(contacts, words=words, name_hash=name_hash)
 
-def _match_keys() -> Column:
-    """Hashes of the name give or take a letter, of its words in each place, and of the email."""
-    name = F.col("name")
-    spellings = F.array_append(one_letter_shorter(name), name)
-    words = F.array_append(F.split(name, " "), name)
+    def with_a_typo_in(word: Column) -> Column:
+        rest = F.col("name_hash").bitwiseXOR(F.xxhash64(word))
+        return F.transform(one_letter_shorter(word), lambda typo: rest.bitwiseXOR(F.xxhash64(typo)))
 
-    def hashed(texts: Column, *needed: str) -> Column:
-        """One hash per text, together with the ``needed`` details; none if any is unknown."""
-        hashes = F.transform(F.array_compact(texts), lambda text: F.xxhash64(text, *needed))
-        is_known = reduce(and_, map(F.isnotnull, needed), F.lit(True))
-        return F.coalesce(F.when(is_known, hashes), F.array())
+    def in_place(place: str) -> Column:
+        parts = F.array_append("words", F.col("name"))
+        return F.when(F.isnotnull(place), F.transform(parts, lambda part: F.xxhash64(part, place)))
 
-    keys = (hashed(spellings), hashed(words, "city"), hashed(words, "zipcode"))
-    return F.array_distinct(F.concat(*keys, hashed(F.array("email"))))
+    keys = (
+        F.array_append(F.flatten(F.transform("words", with_a_typo_in)), F.col("name_hash")),
+        in_place("city"),
+        in_place("zipcode"),
+        F.when(F.isnotnull("email"), F.array(F.xxhash64("email"))),
+    )
+    known = F.concat(*[F.coalesce(some, F.array()) for some in keys])
+    return hashed.select(*contacts.columns, F.array_distinct(known).alias("match_keys"))
 
 
 def candidate_pairs(contacts: DataFrame) -> DataFrame:

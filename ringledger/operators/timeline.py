@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import (
@@ -11,7 +11,7 @@ from ringledger.functions.clock import (
     seconds_interval,
     wall_clock_second,
 )
-from ringledger.operators.joins import null_safe_join
+from ringledger.operators.columns import stack
 
 
 def running_totals(
@@ -23,30 +23,26 @@ def running_totals(
 ) -> DataFrame:
     """Turn columns into their running sum or maximum over each key's timeline.
 
-    ``ticks`` has one row per key and whole ``second``, and is read twice. Days are scanned
-    separately and then add what earlier days carry in, so no window holds more than a day's
-    86,400 ticks or one row per day.
+    ``ticks`` has one row per key and whole ``second``, and is read twice. Each day is scanned on
+    its own, behind an opening row with the totals of all earlier days. So no window holds more
+    than a day's 86,400 ticks or one row per day.
     """
     aggregates = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
-    day_key = [*keys, "_day"]
-    dated = ticks.withColumn("_day", F.floor(F.col(second) / SECONDS_PER_DAY))
 
-    day_so_far = Window.partitionBy(*day_key).orderBy(second)
-    day_so_far = day_so_far.rowsBetween(Window.unboundedPreceding, 0)
-    within = dated.withColumns({name: total.over(day_so_far) for name, total in aggregates.items()})
-
-    earlier_days = Window.partitionBy(*keys).orderBy("_day")
-    earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
-    days = dated.groupBy(*day_key).agg(*[total.alias(name) for name, total in aggregates.items()])
-    carried = days.select(
-        *day_key,
-        *[total.over(earlier_days).alias(f"_before_{name}") for name, total in aggregates.items()],
-    ).dropna(how="all", subset=[f"_before_{name}" for name in aggregates])
-
-    totals = {name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in sums}
-    totals |= {name: F.greatest(name, f"_before_{name}") for name in maxima}
-    joined = null_safe_join(within, carried, day_key, "left")
-    return joined.withColumns(totals).select(*ticks.columns)
+    def totals_over(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: total.over(frame) for name, total in aggregates.items()}
+
+    dated = ticks.withColumn("_day", F.floor(F.col(second) / SECONDS_PER_DAY))
+    openings = (
+        dated.groupBy(*keys, "_day")
+        .agg(*[total.alias(name) for name, total in aggregates.items()])
+        .withColumns(totals_over(Window.partitionBy(*keys).orderBy("_day"), -1))
+        .dropna(how="all", subset=list(aggregates))
+    )
+    one_day = Window.partitionBy(*keys, "_day").orderBy(F.asc_nulls_first(second))
+    running = stack(dated, openings).withColumns(totals_over(one_day, 0))
+    return running.dropna(subset=second).drop("_day")
 
 
 def session_slices(

@@ -123,8 +123,10 @@ def credit_latest_calls(deliveries: DataFrame, calls: DataFrame) -> DataFrame:
         )
     )
     latest = F.when(F.col("earlier_calls") > 0, F.struct("second", "number_dial"))
+    # The caller goes first because Spark sorts fastest when the first key has many values.
+    by_caller = ["callerid", "af_acct"]
     carried = running_totals(
-        ticks.withColumn("latest", latest), CALLER, "second", ["earlier_calls"], ["latest"]
+        ticks.withColumn("latest", latest), by_caller, "second", ["earlier_calls"], ["latest"]
     )
     credits = carried.where("is_delivery").select(*tick, "earlier_calls", "latest")
     return salted_join(timed, credits, tick).select(

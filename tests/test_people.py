@@ -47,6 +47,12 @@ def test_a_common_name_links_everyone_with_one_pair_each(spark, feeds_with):
     assert len(pairs) == 500 and {pair["earlier_callerid"] for pair in pairs} == {7}
 
 
+def test_a_typo_that_reorders_the_words_is_still_found(spark, feeds_with):
+    first = message("2023-01-01", 1, caller_name="Anna Meyer")
+    (pair,) = matches(spark, feeds_with, first, message("2023-01-02", 2, caller_name="Xnna Meyer"))
+    assert (pair["callerid"], pair["earlier_callerid"]) == (2, 1) and pair["name_similarity"] == 0.9
+
+
 def test_missing_details_and_other_practices(spark, feeds_with):
     pairs = matches(
         spark,
