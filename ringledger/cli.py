@@ -88,6 +88,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringledger").setLevel(logging.INFO)
+    if vars(arguments).get("warehouse", "") is None:
+        logging.warning("no --warehouse was given, so this is a trial run that keeps no tables")
     result = run(build_session(), arguments)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -23,18 +23,20 @@ def flagged_values(
     frame: DataFrame, findings: Sequence[tuple[str, str, Column]], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per row of ``frame`` and finding (column name, problem, condition) that holds."""
+    holds = {f"_holds_{no}": condition for no, (_, _, condition) in enumerate(findings)}
     flags = [
         F.when(
-            condition,
+            F.col(held),
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(problem).alias("problem"),
                 F.col(name).alias("raw_value"),
             ),
         )
-        for name, problem, condition in findings
+        for held, (name, problem, _) in zip(holds, findings)
     ]
-    return frame.select(*keep, F.inline(F.array(*flags))).where(F.col("problem").isNotNull())
+    flagged = frame.withColumns(holds).select(*keep, F.inline(F.array(*flags)))
+    return flagged.dropna(subset="problem")
 
 
 def unreadable(readers: Readers) -> list[tuple[str, str, Column]]:

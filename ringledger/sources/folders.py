@@ -4,6 +4,7 @@ Paths are relative to the folder and come back as they are spelt, spaces, ``+``
 included. As everywhere in Spark, names that start with ``_`` or ``.`` count as hidden.
 """
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringledger.storage.filesystem import Location
 
+_SCHEME = r"\A[^/]*/+"
 # Hadoop looks for a checksum file beside each local file, and fails on names with a colon, which
 # reports named after an email's subject often have.
 _NO_LOCAL_CHECKSUMS = {
@@ -20,7 +22,7 @@ _NO_LOCAL_CHECKSUMS = {
 
 
 def _without_scheme(uri: Column | str) -> Column:
-    return F.regexp_replace(uri, r"\A[^/]*/+", "")
+    return F.regexp_replace(uri, _SCHEME, "")
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
@@ -46,9 +48,9 @@ def read_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
     scan = reader.options(**_NO_LOCAL_CHECKSUMS).load(str(folder))
-    root = _without_scheme(F.lit(Location(spark, folder).qualified_path()))
+    root = re.sub(_SCHEME, "", Location(spark, folder).qualified_path()).rstrip("/")
     return scan.unionByName(_empty_files(scan)).select(
-        F.substr(_without_scheme("path"), F.length(root) + 2).alias("file_path"),
+        F.substr(_without_scheme("path"), F.lit(len(root) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified"),
         F.col("length").alias("size_bytes"),
         F.col("content").alias("file_bytes"),

@@ -5,10 +5,12 @@ from datetime import date, datetime
 
 import pytest
 
-from ringledger.cli import build_parser, main
+from ringledger import Feeds
+from ringledger.cli import build_parser, main, run
 from ringledger.ingest.lookups import PRACTICE_HEADERS
 from ringledger.jobs import JOBS
 from ringledger.sources.folders import read_folder, read_log_folder
+from ringledger.storage.database import embedded_database
 from tests.compare import assert_same_rows
 from tests.samples import ANN, BO, TOLL, call, gzip_report, utc, workbook
 
@@ -62,6 +64,31 @@ def test_from_files_to_reports(spark, tmp_path, monkeypatch):
     assert_same_rows(credited, [(ANN, TOLL, 60), (BO, None, None)])
 
 
+def test_settings_name_databases_and_catalog_tables(spark, awkward_feeds, tmp_path):
+    files, site = Feeds(spark, awkward_feeds), tmp_path / "site.toml"
+    files.table("practice_sheet").createOrReplaceTempView("client_sheet")
+    with embedded_database(spark) as database:
+        database.write(files.table("inbound_calls"), "inbound")
+        database.write(files.table("toll_sheet"), "tolls")
+        site.write_text(
+            f"""
+            databases.operations = {{ url = "{database.url}", connections = 2 }}
+            [inputs]
+            inbound_calls = {{ database = "operations", table = "inbound", split_by = "id" }}
+            toll_sheet = {{ database = "operations", query = "SELECT * FROM tolls" }}
+            practice_sheet = {{ table = "client_sheet" }}
+            """
+        )
+        for command in (
+            "upsert_db_lookback --run-times 2023-03-18 2023-03-25 2023-04-01",
+            "form_label_map",
+            f"publish_calls_to_database --database operations --source {awkward_feeds}",
+        ):
+            arguments = build_parser().parse_args(f"{command} --settings {site}".split())
+            assert_same_rows(run(spark, arguments), JOBS[arguments.job](spark, files))
+        assert database.count(spark, "att_vntge") == 1
+
+
 def test_keyword_arguments_become_typed_options():
     parse = build_parser().parse_args
     ledger = parse("ledger_append --period-starts 2023-01-01 --allowed-codes A --no-sweep".split())
