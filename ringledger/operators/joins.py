@@ -18,9 +18,8 @@ ROWS_PER_SALT = 5_000
 # Fewer where both sides repeat a key, since a cell's output is the product of its two sides.
 ROWS_PER_GRID_SALT = 500
 
-# Only this many keys are salted, which bounds their broadcast. Any other key holds under a
-# ten-thousandth of the rows and is joined whole, as in a plain join.
-_MAX_SALTED_KEYS = 10_000
+# A key is hot only above this share of the rows, so the broadcast of hot keys has at most 10,000.
+_HOT_SHARE = 0.0001
 _MAX_SALTS = 32_768
 
 
@@ -149,9 +148,9 @@ def _every_salt(salts: Column) -> Column:
 def _hot_keys(
     counts: DataFrame, keys: Sequence[str], rows_per_salt: int, **columns: Column
 ) -> DataFrame:
-    hot = counts.where(F.col("_rows") > rows_per_salt)
-    hottest = hot.orderBy(F.desc("_rows"), *keys).limit(_MAX_SALTED_KEYS)
-    return hottest.select(*keys, *[column.alias(name) for name, column in columns.items()])
+    least_share = counts.agg(F.sum("_rows") * _HOT_SHARE).scalar()
+    hot = counts.where(F.col("_rows") > F.greatest(F.lit(rows_per_salt), least_share))
+    return hot.select(*keys, *[column.alias(name) for name, column in columns.items()])
 
 
 def _mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -31,10 +31,14 @@ def caller_sketches(calls: DataFrame) -> DataFrame:
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """Roll any selection of sketches up to months, accounts and one total."""
+    merged = F.hll_union_agg("callers")
+    # The estimate of a sketch that was never merged depends on the order of its input. Merging
+    # each with itself makes reruns agree.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     levels = sketches.rollup("acct_af", "call_month").agg(
         (2 - F.bit_count(F.grouping_id())).alias("detail_level"),
         F.sum("call_count").alias("call_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("callers")).alias("approx_callers"),
+        estimate.alias("approx_callers"),
     )
     return levels.select("detail_level", "acct_af", "call_month", "call_count", "approx_callers")
 

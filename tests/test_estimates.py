@@ -10,6 +10,7 @@ from ringledger.quality.labels import unresolved_form_labels
 from ringledger.traffic.sketches import (
     approx_caller_reach,
     approx_duration_percentiles,
+    caller_sketches,
     reach_from_sketches,
 )
 from tests.brute_force import edit_distance
@@ -37,6 +38,16 @@ def test_caller_reach_is_close_at_every_level(spark, any_feeds, warehouse):
     assert abs(twice.approx_callers - everyone) <= max(2, 0.05 * everyone)
 
 
+def test_caller_reach_does_not_depend_on_partitioning(spark):
+    def reach(partitions):
+        calls = spark.range(60_000, numPartitions=partitions).selectExpr(
+            "id AS number_orig", "1000 AS acct_af", "DATE '2023-01-05' AS call_date"
+        )
+        return reach_from_sketches(caller_sketches(calls))
+
+    assert_same_rows(reach(1), reach(7))
+
+
 def test_percentiles_are_durations_of_nearly_the_right_rank(spark, any_feeds):
     durations = defaultdict(list)
     for call in records(clean_calls(Feeds(spark, any_feeds)).dropna(subset="duration_seconds")):

@@ -96,6 +96,7 @@ def test_values(spark, function):
     ids=lambda function: function.__name__,
 )
 def test_readers_agree_with_plain_python_on_mangled_text(spark, reader, plain):
+    # The valid examples above, corrupted on purpose for this test.
     draw, valid = Random(8), [given for given, result in CASES[reader].items() if result]
 
     def mangled(value):
