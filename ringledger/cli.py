@@ -60,6 +60,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("ringledger", description="Call attribution and lead billing")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -85,6 +86,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and write or preview its result."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringledger").setLevel(logging.INFO)

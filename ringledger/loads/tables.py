@@ -38,16 +38,20 @@ class Tables(ABC):
         """The named columns of the call table."""
 
     @abstractmethod
-    def messages(self) -> DataFrame: ...
+    def messages(self) -> DataFrame:
+        """The answering service's messages."""
 
     @abstractmethod
-    def forms(self) -> DataFrame: ...
+    def forms(self) -> DataFrame:
+        """The web-form leads."""
 
     @abstractmethod
-    def prior(self) -> DataFrame: ...
+    def prior(self) -> DataFrame:
+        """The leads billed in the old books."""
 
     @abstractmethod
-    def practices(self) -> DataFrame: ...
+    def practices(self) -> DataFrame:
+        """The practice dimension."""
 
     @abstractmethod
     def reusable(self, *frames: DataFrame) -> list[DataFrame]:

@@ -43,6 +43,7 @@ class Feeds:
         return table if table.exists() else folder / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """One raw input, with exactly its declared columns."""
         schema = RAW_SCHEMAS[name]
         if name in self.inputs:
             supplied = self.inputs[name]

@@ -33,6 +33,7 @@ class Settings:
             return cls(**tomllib.load(file))
 
     def database(self, name: str) -> Database:
+        """The database described under ``[databases.<name>]``."""
         if name not in self.databases:
             raise ValueError(f"the settings have no [databases.{name}] section")
         section = self.databases[name]

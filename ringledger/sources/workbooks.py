@@ -33,6 +33,7 @@ def read_workbooks(files: DataFrame, pattern: FilePattern) -> Decoded:
 
 
 def number_value(cell: Column) -> Column:
+    """A number cell as a double."""
     return F.when(cell["kind"] == "number", cell["number"])
 
 
@@ -51,6 +52,7 @@ def date_value(cell: Column) -> Column:
 
 
 def boolean_value(cell: Column) -> Column:
+    """A boolean cell as true or false."""
     return F.when(cell["kind"] == "boolean", cell["number"] != 0)
 
 

@@ -161,6 +161,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse") if target is None else target)
 
     def table(self, name: str) -> Table:
+        """A table by name, whether or not it has been written yet."""
         return Table(self.location / name)
 
     def text_table(self, name: str) -> Table:
@@ -168,6 +169,7 @@ class Warehouse:
         return Table(self.location / name, "text")
 
     def read(self, name: str) -> DataFrame:
+        """A table's current rows."""
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:

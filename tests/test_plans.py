@@ -2,8 +2,11 @@
 
 import inspect
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from ringledger.jobs import JOBS
 from tests.compare import plan_of, settings
@@ -54,3 +57,20 @@ def test_call_cells_are_parsed_once_and_only_if_needed(spark, sample_feeds):
 def test_newest_files_are_picked_before_the_shuffle(spark, sample_feeds):
     plan = plan_of(JOBS["freshness_report"](spark, sample_feeds))
     assert "row_number(), 5, Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["unpack_inbox", "ingest_toll_json", "caller_identity_groups"])
+def test_python_tasks_do_not_need_the_package_on_executors(spark, sample_feeds, monkeypatch, name):
+    frame_class, tasks = type(spark.range(1)), []
+    map_in_arrow = frame_class.mapInArrow
+
+    def recording(frame, task, schema):
+        tasks.append(cloudpickle.dumps(task))
+        return map_in_arrow(frame, task, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", recording)
+    JOBS[name](spark, sample_feeds)
+    load = "import pickle, sys; sys.modules['ringledger'] = None; pickle.load(sys.stdin.buffer)"
+    assert tasks
+    for task in tasks:
+        subprocess.run([sys.executable, "-c", load], input=task, check=True, timeout=60)
