@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.clock import local_date
+from ringledger.functions.clock import is_one_of_days, local_date
 from ringledger.incremental.batches import monthly_batches
 from ringledger.loads.calls import (
     CALL_COLUMNS,
@@ -44,20 +44,27 @@ def merge_reports(
 ) -> None:
     """Merge the rows of whole report files into the call table, then record the files as merged.
 
-    Only the months that the batch has calls in are read and rewritten. Each call keeps its first
-    line overall and the batch that first brought it, so merging a batch again changes nothing.
+    Only the months that the batch has calls in are rewritten, and only its days are shuffled. Each
+    call keeps its first line overall and the batch that first brought it, so merging a batch again
+    changes nothing.
     """
     table, label = warehouse.table(CALLS), F.lit(batch).cast("date")
     lines, days = valid_lines(parse_lines(rows, zone)), reported_days(rows)
-    candidates = lines.withColumns({"first_batch": label, "is_new": F.lit(True)})
+    offered = lines.withColumns({"first_batch": label, "is_new": F.lit(True)})
+
+    def resolved(candidates: DataFrame) -> DataFrame:
+        calls = first_lines(candidates, first_batch=F.min_by("first_batch", "is_new"))
+        return assign_account(calls, toll_map).select(*_MERGED_COLUMNS)
+
     if table.exists():
         stored = from_stored_calls(table.read(months=days))
         if "first_batch" not in stored.columns:
             raise ValueError(f"{table.location.path} was loaded whole and cannot be merged into")
-        kept = stored.drop("acct_af").withColumn("is_new", F.lit(False))
-        candidates = candidates.unionByName(kept)
-    calls = first_lines(candidates, first_batch=F.min_by("first_batch", "is_new"))
-    merged = assign_account(calls, toll_map).select(*_MERGED_COLUMNS)
+        is_touched = is_one_of_days("call_date", days)
+        rivals = stored.where(is_touched).drop("acct_af").withColumn("is_new", F.lit(False))
+        merged = resolved(offered.unionByName(rivals)).unionByName(stored.where(~is_touched))
+    else:
+        merged = resolved(offered)
     table.replace_months(to_stored_calls(merged), days, by_month="call_date")
     files = unmerged_rows(warehouse, rows.select("file_path").distinct())
     warehouse.table(MERGED_FILES).append(files.withColumn("batch", label))

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.config import ZONE
-from ringledger.loads.calls import clean_calls, from_stored_calls
+from ringledger.loads.calls import carrier_lines, clean_calls, from_stored_calls, valid_lines
 from ringledger.loads.forms import FORMS, clean_form_leads
 from ringledger.loads.history import PRIOR, clean_history
 from ringledger.loads.messages import clean_messages
 from ringledger.loads.practices import PRACTICES, build_label_map, clean_practices
+from ringledger.loads.tolls import assign_account, toll_account_map
 from ringledger.loads.vintages import CALLS, MESSAGES
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
@@ -37,6 +38,10 @@ class Tables(ABC):
     def calls(self, *columns: str) -> DataFrame:
         """The named columns of the call table."""
 
+    def callers(self) -> DataFrame:
+        """Each distinct ``number_orig`` and ``acct_af`` of the call table."""
+        return self.calls("number_orig", "acct_af").distinct()
+
     @abstractmethod
     def messages(self) -> DataFrame:
         """The answering service's messages."""
@@ -68,6 +73,12 @@ class FeedTables(Tables):
     def calls(self, *columns: str) -> DataFrame:
         return clean_calls(self.feeds, columns)
 
+    def callers(self) -> DataFrame:
+        # Repeated lines add no caller, so the shuffle that removes them can be skipped.
+        toll_map = toll_account_map(self.feeds.spark, self.feeds)
+        lines = assign_account(valid_lines(carrier_lines(self.feeds)), toll_map)
+        return lines.select("number_orig", "acct_af").distinct()
+
     def messages(self) -> DataFrame:
         return clean_messages(self.feeds.table("message_rows"))
 

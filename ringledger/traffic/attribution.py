@@ -40,7 +40,7 @@ def unmatched_deliveries(spark: SparkSession, source: TableSource) -> DataFrame:
     )
     # A caller's accounts come from the toll map, so there are never more than it lists.
     rung = (
-        tables.calls(*_CALL_CALLER)
+        tables.callers()
         .groupBy(F.col("number_orig").alias("callerid"))
         .agg(F.collect_set("acct_af").alias("accounts_rung"))
     )
