@@ -81,7 +81,8 @@ def band_join(
     """Pair rows of one key whose wall-clock times are 0 to ``max_seconds`` apart, inclusive.
 
     The time slice is part of the join key, so a hot key is spread over its timeline and only
-    rows of neighbouring slices are compared.
+    rows of neighbouring slices are compared. Both sides are shuffled afresh, which lets adaptive
+    execution split a slice that is itself crowded.
     """
     own_slice = _time_slice(later_time, max_seconds)
     candidates = earlier.withColumn("_slice", _time_slice(earlier_time, max_seconds)).join(

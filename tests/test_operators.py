@@ -147,6 +147,22 @@ def test_band_join_and_flag_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(flagged, [(*call, call in followed) for call in calls])
 
 
+def test_band_join_lets_a_crowded_slice_be_split(spark):
+    noon = F.expr("TIMESTAMP_NTZ '2023-01-05 12:00:00' + INTERVAL 1 MICROSECOND * id")
+    earlier = spark.range(100).select(F.col("id").alias("key"), noon.alias("rang"))
+    crowded_key = F.least("id", F.lit(99)).alias("key")
+    later = spark.range(100_000, numPartitions=8).select(crowded_key, noon.alias("noted"))
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, tiny_partitions):
+        pairs = timeline.band_join(earlier, later, ["key"], "rang", "noted", 900)
+        assert len(pairs.collect()) == 100_000
+        assert "skew=true" in plan_of(pairs)
+
+
 @pytest.mark.parametrize("max_distance", [0, 1, 3])
 def test_edit_distance_join_misses_no_pair(spark, max_distance):
     draw = Random(3)
