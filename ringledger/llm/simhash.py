@@ -1,98 +1,104 @@
 """SimHash fingerprints of sliding windows, and a multi-index Hamming search, in Spark SQL alone.
 
-A fingerprint has each bit that most of the window's word hashes have (Charikar, 2002). Its 64
-counters are the bytes of eight integers, so adding two sets of counters takes eight additions.
-Words are summed pairwise into *cells* of 2, 4, 8 and 16 words, and a window is a few consecutive
-cells. So the cost per word hardly depends on how long the windows are.
+A fingerprint has each of 60 bits that most of the window's word hashes have (Charikar, 2002). The
+bits are counted side by side, in the nibbles and then the bytes of a few integers. Words are first
+summed into *cells* of up to four, and a window is a run of cells, so windows of all sizes share
+the work on single words.
 
 Two fingerprints within distance ``r`` differ by at most ``r // 4`` bits in one of their four
 blocks (Norouzi et al., 2012). Indexing every such variant of each block therefore finds them all.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LANES = [f"lane_{bit}" for bit in range(8)]
-_EVERY_BYTE = 0x0101010101010101
-_BLOCKS, _BLOCK_BITS = 4, 16
+_BLOCKS, _BLOCK_BITS = 4, 15
 
-# Windows have at most 96 words, so a counter never leaves its byte.
-_CELL_WORDS = (1, 2, 4, 8, 16)
-_LEAST_CELLS, _MOST_CELLS = 3, 6
+# Lane j counts the bits j, j + 4, j + 8 and so on.
+_LANES = range(4)
+_EVERY_NIBBLE, _LOW_NIBBLES, _EVERY_BYTE = 0x0111111111111111, 0x0F0F0F0F0F0F0F0F, 0x0101010101010101
+
+# The counts of a group of cells fit in a nibble, and a window has so many groups at most.
+_CELL_WORDS, _GROUP_CELLS, _GROUPS = 4, 3, 4
+
+# The stride of the windows, by the least length of passage that it is used for.
+_STRIDES = {1: 1, 7: 2, 11: 4, 31: 8, 63: 16}
 
 
 def window_shape(length: Column) -> tuple[Column, Column]:
     """The ``stride`` and ``width`` in words of the windows that look for a passage of ``length``.
 
     The width is the length rounded down, so that any occurrence holds at least one whole window.
+    Passages of over 62 words are looked for by each of their runs of 48.
     """
-    fitting = [F.when(length >= (_LEAST_CELLS + 1) * cell - 1, cell) for cell in _CELL_WORDS]
-    stride = F.greatest(F.lit(1), *fitting)
-    cells = F.least(F.floor((length + 1) / stride).cast("int") - 1, F.lit(_MOST_CELLS))
-    return stride.alias("stride"), (stride * cells).alias("width")
-
-
-def _counters(word: Column) -> Column:
-    bits = (F.shiftright(word, bit).bitwiseAND(_EVERY_BYTE) for bit in range(len(_LANES)))
-    return F.struct(*(counter.alias(lane) for counter, lane in zip(bits, _LANES)))
+    stride = F.greatest(*[F.when(length >= least, step) for least, step in _STRIDES.items()])
+    rounded = stride * (F.floor((length + 1) / stride).cast("int") - 1)
+    width = F.least(rounded, F.lit(_CELL_WORDS * _GROUP_CELLS * _GROUPS))
+    return stride.alias("stride"), width.alias("width")
+
+
+def _cells(size: int) -> Column:
+    """The counters of each run of ``size`` of ``words``, with lane j still shifted up by j."""
+    members = ", ".join(f"get(words, at + {index}) AS word_{index}" for index in range(size))
+    starts = f"sequence(0, greatest(size(words) - {size}, 0), {size})"
+    sums = (
+        " + ".join(f"(run.word_{index} & {_EVERY_NIBBLE << lane})" for index in range(size))
+        for lane in _LANES
+    )
+    lanes = ", ".join(f"coalesce({total}, 0) AS lane_{lane}" for lane, total in enumerate(sums))
+    return F.expr(f"transform(transform({starts}, at -> struct({members})), run -> struct({lanes}))")
 
 
-def _sum_pairs(cells: Column) -> Column:
-    """Cells of twice the size. An odd last cell gives one of nulls, which no window reaches."""
-    return F.zip_with(
-        F.filter(cells, lambda _, index: index.bitwiseAND(1) == 0),
-        F.filter(cells, lambda _, index: index.bitwiseAND(1) == 1),
-        lambda one, other: F.struct(*[(one[lane] + other[lane]).alias(lane) for lane in _LANES]),
+def _with_fingerprint(windows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Add up the ``span`` of ``cells`` from ``first`` on, and keep the bits that have a majority."""
+    empty = ", ".join(f"0L AS lane_{lane}" for lane in _LANES)
+    cells = [
+        f"coalesce(if({index} < span, get(cells, first + {index}), NULL), struct({empty})) AS cell_{index}"
+        for index in range(_GROUPS * _GROUP_CELLS)
+    ]
+    groups, bits = [], []
+    for lane in _LANES:
+        for group in range(_GROUPS):
+            members = range(group * _GROUP_CELLS, (group + 1) * _GROUP_CELLS)
+            total = " + ".join(f"cell_{index}.lane_{lane}" for index in members)
+            groups.append(f"{total} AS group_{group}_{lane}")
+        for bit in (lane, lane + 4):
+            parts = (f"(shiftright(group_{n}_{lane}, {bit}) & {_LOW_NIBBLES})" for n in range(_GROUPS))
+            bits.append(f"shiftleft(shiftright(bias + {' + '.join(parts)}, 6) & {_EVERY_BYTE}, {bit})")
+    # With this added, bit 6 of a byte is set just when its count is over half the width.
+    bias = f"coalesce(63 - width DIV 2, 0) * {_EVERY_BYTE} AS bias"
+    return (
+        windows.selectExpr(*kept, *cells)
+        .selectExpr(*kept, *groups, bias)
+        .selectExpr(*kept, f"{' | '.join(bits)} AS fingerprint")
     )
 
 
 def fingerprint_windows(texts: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
     """Slide windows of each ``(stride, width)`` over the array of word hashes in ``words``.
 
-    Adds ``stride``, ``width``, the window's first word ``position`` and its ``fingerprint``. From
-    the first generator on this is one compiled loop, in which the arrays are never copied.
+    Adds ``stride``, ``width``, the window's first word ``position`` and its ``fingerprint``.
+
+    From the first generator on this is one loop, in which the arrays are never copied. Its values
+    are all declared not null: null checks, and the filters that joins infer from them, would make
+    the loop too long for the JVM to compile.
     """
-    levels = texts.withColumn("cells_1", F.transform("words", _counters))
-    for stride in _CELL_WORDS[1:]:
-        levels = levels.withColumn(f"cells_{stride}", _sum_pairs(F.col(f"cells_{stride // 2}")))
-    per_shape = [
-        F.struct(
-            F.lit(stride).alias("stride"),
-            F.lit(width).alias("width"),
-            F.col(f"cells_{stride}").alias("cells"),
-        )
+    cell_sizes = {stride: min(stride, _CELL_WORDS) for stride, _ in shapes}
+    per_shape = ", ".join(
+        f"struct({stride} AS stride, {width} AS width, {cell_sizes[stride]} AS cell,"
+        f" {width // cell_sizes[stride]} AS span, cells_{cell_sizes[stride]} AS cells)"
         for stride, width in shapes
-    ]
-    spare_words = F.size("words") - F.col("width")
-    last_cell = (spare_words / F.col("stride")).cast("int")
-    windows = (
-        levels.select(*texts.columns, F.inline(F.array(*per_shape)))
-        .where(spare_words >= 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last_cell)))
     )
-
-    empty, cells = _counters(F.lit(0).cast("bigint")), {}
-    for index in range(_MOST_CELLS):
-        inside = F.col("stride") * index < F.col("width")
-        cell = F.when(inside, F.get("cells", F.col("first") + index))
-        cells[f"cell_{index}"] = F.coalesce(cell, empty)
-    # With this added, bit 6 of a counter is set just when the count is over half the width.
-    bias = (63 - F.shiftright("width", 1)).cast("bigint") * _EVERY_BYTE
-    majorities = []
-    for bit, lane in enumerate(_LANES):
-        total = reduce(add, [F.col(cell)[lane] for cell in cells], F.col("bias"))
-        majorities.append(F.shiftleft(F.shiftright(total, 6).bitwiseAND(_EVERY_BYTE), bit))
-    return windows.withColumns({**cells, "bias": bias}).select(
-        *texts.columns,
-        "stride",
-        "width",
-        (F.col("first") * F.col("stride")).alias("position"),
-        reduce(lambda one, other: one.bitwiseOR(other), majorities).alias("fingerprint"),
+    windows = (
+        texts.withColumns({f"cells_{size}": _cells(size) for size in cell_sizes.values()})
+        .selectExpr(*texts.columns, f"inline(array({per_shape}))")
+        .where("size(words) >= width")
+        .selectExpr("*", "explode(sequence(0, size(words) - width, stride)) AS position")
+        .selectExpr("*", "int(position DIV cell) AS first")
     )
+    return _with_fingerprint(windows, [*texts.columns, "stride", "width", "position"])
 
 
 def _with_block_keys(windows: DataFrame) -> DataFrame:
@@ -101,7 +107,8 @@ def _with_block_keys(windows: DataFrame) -> DataFrame:
     bits = F.expr("shiftright(fingerprint, shift)").bitwiseAND((1 << _BLOCK_BITS) - 1)
     table = F.shiftleft("width", 12) + F.shiftleft("stride", 6) + F.col("shift")
     key = F.shiftleft(table.cast("bigint"), _BLOCK_BITS).bitwiseOR(bits)
-    return windows.withColumn("shift", shifts).select(*windows.columns, key.alias("key"))
+    blocks = windows.withColumn("shift", shifts)
+    return blocks.select(*windows.columns, F.coalesce(key, F.lit(0)).alias("key"))
 
 
 def _flips(radius: int) -> list[int]:
