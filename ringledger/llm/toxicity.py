@@ -24,8 +24,8 @@ THRESHOLD = 0.5
 # Each family of features has its own hash range. Longer grams are mostly noise, so count less.
 _FAMILY_BITS = 20
 _GRAM_VALUES = {(0,): 1.0, (0, 1): 0.25, (0, 2): 0.25}
-_STEM_LETTERS, _STEM_VALUE = 6, 1.0
-_VALUES = np.array([*_GRAM_VALUES.values(), _STEM_VALUE], np.float32)
+_STEM_VALUES = {4: 1.0, 5: 1.0, 6: 1.0}
+_VALUES = np.array([*_GRAM_VALUES.values(), *_STEM_VALUES.values()], np.float32)
 FEATURE_COUNT = len(_VALUES) << _FAMILY_BITS
 
 
@@ -36,8 +36,10 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = words.respelled(spelling)
     hashes = words.hashes()
     families = [words.grams(hashes, offsets) for offsets in _GRAM_VALUES]
-    stems = words.respelled(pc.utf8_slice_codeunits(spelling, 0, _STEM_LETTERS))
-    families.append(stems.grams(stems.hashes(), (0,)))
+    for letters in _STEM_VALUES:
+        stems = pc.utf8_slice_codeunits(spelling, 0, letters)
+        stemmed = words.respelled(pc.if_else(pc.equal(pc.utf8_length(stems), letters), stems, ""))
+        families.append(stemmed.grams(stemmed.hashes(), (0,)))
     pairs = [
         words.text_index[starts] << 32
         | family << _FAMILY_BITS
@@ -49,13 +51,23 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct >> 32, distinct.astype(np.int32)
 
 
-def _values_of(features: np.ndarray) -> np.ndarray:
-    return _VALUES[features >> _FAMILY_BITS]
+def _feature_values(examples: Sequence[np.ndarray], labels: Sequence[int]) -> np.ndarray:
+    """Scale each feature by how far its documents lean to toxic (after Wang and Manning, 2012).
+
+    A document has a thousand features and a handful that matter. Unscaled, the others would fit
+    noise, and padding an insult with harmless words would lower its score.
+    """
+    clean, toxic = holders = np.zeros((2, FEATURE_COUNT), np.float32)
+    for features, label in zip(examples, labels):
+        holders[label, features] += 1
+    usual = float(np.sum(labels)) / (len(labels) + 1)
+    lean = np.maximum(toxic - clean * (usual / (1 - usual)), 0) / (toxic + clean + 1)
+    return lean**2 * np.repeat(_VALUES, 1 << _FAMILY_BITS)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features with a weight other than zero, their weights, and the intercept."""
+    """The features that have a weight, what each adds to the log odds, and the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -63,7 +75,7 @@ class ToxicityModel:
 
     def kernel(self) -> TextKernel:
         effects = np.zeros(FEATURE_COUNT, np.float32)
-        effects[self.features] = self.weights * _values_of(self.features)
+        effects[self.features] = self.weights
 
         def predict(texts: pa.Array) -> pa.Array:
             text_index, features = hashed_features(texts)
@@ -82,10 +94,10 @@ class ToxicityModel:
 class Ftrl:
     """The learner. A coordinate's rate is ``alpha / (beta + sqrt(its squared gradients))``."""
 
-    alpha: float = 1.0
+    alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 3.0
-    l2: float = 0.1
+    l1: float = 1.5
+    l2: float = 0.01
     epochs: int = 5
 
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -99,20 +111,20 @@ class Ftrl:
             text_index, features = hashed_features(part)
             examples += np.split(features, np.searchsorted(text_index, range(1, len(part))))
         # The last coordinate corrects the intercept, which starts at the smoothed log odds.
+        scale = np.append(_feature_values(examples, labels), np.float32(1))
+        examples = [np.append(held[scale[held] > 0], np.int32(FEATURE_COUNT)) for held in examples]
         prior = np.log((np.sum(labels) + 1) / (len(labels) - np.sum(labels) + 2))
-        z, n = np.zeros((2, FEATURE_COUNT + 1), np.float32)
+        z, n = np.zeros((2, len(scale)), np.float32)
         for _ in range(self.epochs):
-            for features, label in zip(examples, labels):
-                at = np.append(features, FEATURE_COUNT)
-                values = np.append(_values_of(features), np.float32(1))
-                own_z, own_n = z[at], n[at]
+            for at, label in zip(examples, labels):
+                values, own_z, own_n = scale[at], z[at], n[at]
                 weights = self._weights(own_z, own_n)
                 gradient = float(sigmoid(prior + weights @ values) - label) * values
                 n[at] = grown = own_n + gradient**2
                 z[at] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
         active = np.flatnonzero(np.abs(z[:-1]) > self.l1)
         bias = float(prior + self._weights(z[-1], n[-1]))
-        return ToxicityModel(active, self._weights(z[active], n[active]), bias)
+        return ToxicityModel(active, self._weights(z[active], n[active]) * scale[active], bias)
 
 
 def fit_toxicity(
