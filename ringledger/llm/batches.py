@@ -37,6 +37,17 @@ def map_texts(text: Column | str, make_kernel: Callable[[], TextKernel], returns
     return F.arrow_udf(over_texts, returns)(column.cast("string"))
 
 
+def replace_texts(
+    batches: Iterable[pa.RecordBatch], name: str, kernel: TextKernel
+) -> Iterator[pa.RecordBatch]:
+    """Swap the ``text`` column of a task's batches for a kernel's result, to work on it further."""
+    for batch in batches:
+        rest = batch.drop_columns("text")
+        for texts in text_slices(batch["text"]):
+            yield rest[: len(texts)].append_column(name, kernel(texts))
+            rest = rest[len(texts) :]
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A view of the bytes of a string or binary array, and the bounds of its values in them."""
     values = values.cast(pa.large_binary())

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.llm.batches import map_texts, sorted_groups, text_slices
+from ringledger.llm.batches import map_texts, replace_texts, sorted_groups
 from ringledger.llm.minmax import Likeness, first_linked, shingle_sets, sketch
 from ringledger.llm.tables import one_row_per_id, read_table, with_ids, without_ids
 from ringledger.operators.components import connected_components
@@ -36,16 +36,10 @@ _LINKS_PER_BATCH = 10_000
 
 
 def _link_tiles(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    def with_sets() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = batch.drop_columns("text")
-            for texts in text_slices(batch["text"]):
-                sets = shingle_sets(texts, likeness.shingle_words)
-                yield rest[: len(texts)].append_column("shingles", sets)
-                rest = rest[len(texts) :]
+    members = replace_texts(batches, "shingles", partial(shingle_sets, size=likeness.shingle_words))
 
     def links() -> Iterator[tuple[int, int]]:
-        for tile in sorted_groups(with_sets(), "tile"):
+        for tile in sorted_groups(members, "tile"):
             ids = tile["doc_id"].to_numpy()
             others = ids[first_linked(tile["shingles"], likeness.percent)]
             yield from zip(ids[ids != others], others[ids != others])

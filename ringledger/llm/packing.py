@@ -55,8 +55,8 @@ def cut_pieces(
     columns are ignored.
     """
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
-    return texts.select("doc_id", tokenizer.encode("text").alias("ids")).mapInArrow(
-        lambda batches: _cut(batches, capacity),
+    return texts.mapInArrow(
+        lambda batches: _cut(tokenizer.encode(batches), capacity),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 

@@ -64,7 +64,7 @@ def _counter(spec: dict) -> TextKernel:
                 tokens += count_after_merging(word, ranks)
         return tokens
 
-    memory = ChunkMemory(lambda chunks: list(map(count_chunk, chunks)), pa.int64())
+    memory = ChunkMemory(lambda word: count_after_merging(word, ranks), count_chunk, pa.int64())
 
     def count(texts: pa.Array) -> pa.Array:
         counts, text_bounds = memory.look_up(texts)

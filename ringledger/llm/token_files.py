@@ -129,8 +129,8 @@ def write_token_files(
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = materialize(
-        ordered.select("doc_id", tokenizer.encode("text").alias("ids")).mapInArrow(
-            lambda batches: _write_range(batches, folder, layout, id_type),
+        ordered.mapInArrow(
+            lambda batches: _write_range(tokenizer.encode(batches), folder, layout, id_type),
             "name string, part bigint, start bigint, n_tokens bigint, n_documents bigint",
         )
     )

@@ -7,18 +7,21 @@ chunk once and remembers the result.
 
 import json
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ringledger.llm.batches import TextKernel, bounds_of, bytes_of, cut_bytes, map_texts
+from ringledger.llm.batches import TextKernel, bytes_of, cut_bytes, replace_texts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -28,6 +31,13 @@ ID_TYPE = np.dtype("<u4")
 # Together these hold a task's memory of chunks under about 100 MB.
 _REMEMBERED_CHUNKS, _REMEMBERED_LENGTH = 500_000, 32
 
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# Byte-level vocabularies spell a printable byte as itself, and number the others on from 256.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_BYTE_SPELLING = np.where(_IS_PRINTABLE, range(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -54,11 +64,13 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, text: Column | str, end_id: int = END_ID) -> Column:
-        """The ids of a whole text and then ``end_id``, as :data:`ID_TYPE`. Null counts as empty."""
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In a task, replace each whole ``text`` by its ``ids`` and then :data:`END_ID`."""
         make = _chunk_encoder if self.is_byte_level_bpe else _whole_text_encoder
-        ids = map_texts(text, lambda: make(self.open()), "binary")
-        return F.concat(ids, F.lit(np.array([end_id], ID_TYPE).tobytes()))
+        encode, end = make(self.open()), _packed([END_ID])
+        return replace_texts(
+            batches, "ids", lambda texts: pc.binary_join_element_wise(encode(texts), end, b"")
+        )
 
 
 def count_ids(ids: Column | str) -> Column:
@@ -78,12 +90,12 @@ def _is_byte_level_bpe(spec: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
-        and not any(set(token["content"]) & set(" \n,.") for token in spec["added_tokens"])
+        and all(len(split_chunks(pa.array([t["content"]]))[0]) == 1 for t in spec["added_tokens"])
     )
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where a space, line feed, comma or full stop ends a word. Also gives the texts' bounds."""
+    """Cut where a space, line feed or punctuation ends a word. Also gives the texts' bounds."""
     data, text_bounds = bytes_of(texts)
     blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
@@ -91,7 +103,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     maybe_blank = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[(last > ord(" ")) & ~maybe_blank]] = True
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    marks = np.flatnonzero(_IS_MARK[data])
     lowered = data.take(marks - 1, mode="clip") | 0x20
     is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
     is_cut[text_bounds] = True
@@ -99,11 +111,21 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, text_bounds)
 
 
+def _spelled_in_bytes(words: pa.Array) -> list[str]:
+    data, bounds = bytes_of(words)
+    spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+    return [spelled[start:end] for start, end in pairwise(bounds.tolist())]
+
+
 class ChunkMemory:
-    """Applies ``compute``, which gives one value for each of a list of chunks, to new ones only."""
+    """Works out a value for each chunk that a task has not met before.
+
+    Most chunks are one plain word and need no splitting. ``of_word`` gets those, spelled as in the
+    vocabulary, and ``of_text`` gets the others as they are.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType):
-        self._compute, self._kind, self._known = compute, kind, {}
+    def __init__(self, of_word: Callable, of_text: Callable, kind: pa.DataType):
+        self._of_word, self._of_text, self._kind, self._known = of_word, of_text, kind, {}
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The value of every chunk of some texts, and each text's bounds among them."""
@@ -112,29 +134,33 @@ class ChunkMemory:
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         values = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         new = np.flatnonzero(np.equal(values, None))
-        values[new] = np.fromiter(self._compute(distinct[new].tolist()), object, len(new))
+        values[new] = self._compute(chunks.dictionary.take(new))
         if len(self._known) > _REMEMBERED_CHUNKS:
             self._known, new = {}, slice(None)
         learnt = zip(distinct[new], values[new])
         self._known.update(pair for pair in learnt if len(pair[0]) <= _REMEMBERED_LENGTH)
         return pa.array(values, self._kind).take(chunks.indices), bounds
 
+    def _compute(self, chunks: pa.Array) -> np.ndarray:
+        plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = _spelled_in_bytes(chunks.filter(plain)), chunks.filter(~plain).to_pylist()
+        values = np.empty(len(chunks), object)
+        values[plain] = np.fromiter(map(self._of_word, words), object)
+        values[~plain] = np.fromiter(map(self._of_text, others), object)
+        return values
 
-def _chunk_encoder(tokenizer: Tokenizer) -> TextKernel:
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode_chunks(chunks: list[str]) -> np.ndarray:
-        """Many chunks go in one call. Their ids are told apart by the bytes that they cover."""
-        groups = [chunks[start : start + 256] for start in range(0, len(chunks), 256)]
-        encoded = tokenizer.encode_batch_fast(groups, True, add_special_tokens=False)
-        ids = np.array([token for group in encoded for token in group.ids], ID_TYPE)
-        _, chunk_bounds = bytes_of(pa.array(chunks, pa.large_string()))
-        bounds = np.searchsorted(bounds_of(token_bytes[ids]), chunk_bounds) * ID_TYPE.itemsize
-        return cut_bytes(ids, bounds, pa.binary()).to_numpy(zero_copy_only=False)
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
 
-    memory = ChunkMemory(encode_chunks, pa.large_binary())
+def _chunk_encoder(tokenizer: Tokenizer) -> TextKernel:
+    tokenize_word = tokenizer.model.tokenize
+    memory = ChunkMemory(
+        lambda word: _packed([token.id for token in tokenize_word(word)]),
+        lambda text: _packed(tokenizer.encode(text, add_special_tokens=False).ids),
+        pa.large_binary(),
+    )
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, text_bounds = memory.look_up(texts)
@@ -147,6 +173,6 @@ def _chunk_encoder(tokenizer: Tokenizer) -> TextKernel:
 def _whole_text_encoder(tokenizer: Tokenizer) -> TextKernel:
     def encode(texts: pa.Array) -> pa.Array:
         encoded = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([np.array(text.ids, ID_TYPE).tobytes() for text in encoded], pa.binary())
+        return pa.array([_packed(text.ids) for text in encoded], pa.binary())
 
     return encode
