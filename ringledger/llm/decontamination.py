@@ -117,7 +117,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     as one document, and other columns are ignored.
     """
     items = materialize(_distinct_items(benchmark))
-    # One row per shape of window, of which there are 22 at most.
+    # One row per shape of window, of which there are 20 at most.
     longest = items.groupBy("stride", "width").agg(F.max("length")).collect() or [(1, 1, 1)]
     shapes = sorted((stride, width) for stride, width, _ in longest)
     wanted = number_rows(materialize(_item_windows(items, shapes)), ["item", "offset"], "number", 0)

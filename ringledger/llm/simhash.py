@@ -1,114 +1,89 @@
 """SimHash fingerprints of sliding windows, and a multi-index Hamming search, in Spark SQL alone.
 
-A fingerprint has each of 60 bits that most of the window's word hashes have (Charikar, 2002). The
-bits are counted side by side, in the nibbles and then the bytes of a few integers. Words are first
-summed into *cells* of up to four, and a window is a run of cells, so windows of all sizes share
-the work on single words.
+A fingerprint has each of 64 bits that most of the window's word hashes have (Charikar, 2002). All
+64 are counted at once, in bit planes: plane k holds bit k of every count, and words are added to
+the planes by full adders made of bitwise operations.
 
 Two fingerprints within distance ``r`` differ by at most ``r // 4`` bits in one of their four
 blocks (Norouzi et al., 2012). Indexing every such variant of each block therefore finds them all.
 """
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCKS, _BLOCK_BITS = 4, 15
-
-# Lane j counts the bits j, j + 4, j + 8 and so on.
-_LANES = range(4)
-_EVERY_NIBBLE, _LOW_NIBBLES, _EVERY_BYTE = 0x0111111111111111, 0x0F0F0F0F0F0F0F0F, 0x0101010101010101
-
-# The counts of a group of cells fit in a nibble, and a window has so many groups at most.
-_CELL_WORDS, _GROUP_CELLS, _GROUPS = 4, 3, 4
+_BLOCKS, _BLOCK_BITS = 4, 16
+_WIDEST = 64
+_PLANES = [f"plane_{bit}" for bit in range(_WIDEST.bit_length())]
+_WORDS_PER_STEP = 16
 
 # The stride of the windows, by the least length of passage that it is used for.
-_STRIDES = {1: 1, 7: 2, 11: 4, 31: 8, 63: 16}
+_STRIDES = {1: 1, 7: 2, 15: 4, 31: 8, 63: 16}
 
 
 def window_shape(length: Column) -> tuple[Column, Column]:
     """The ``stride`` and ``width`` in words of the windows that look for a passage of ``length``.
 
     The width is the length rounded down, so that any occurrence holds at least one whole window.
-    Passages of over 62 words are looked for by each of their runs of 48.
+    A very long passage is looked for by each of its runs of 64 words.
     """
     stride = F.greatest(*[F.when(length >= least, step) for least, step in _STRIDES.items()])
     rounded = stride * (F.floor((length + 1) / stride).cast("int") - 1)
-    width = F.least(rounded, F.lit(_CELL_WORDS * _GROUP_CELLS * _GROUPS))
-    return stride.alias("stride"), width.alias("width")
-
-
-def _cells(size: int) -> Column:
-    """The counters of each run of ``size`` of ``words``, with lane j still shifted up by j."""
-    members = ", ".join(f"get(words, at + {index}) AS word_{index}" for index in range(size))
-    starts = f"sequence(0, greatest(size(words) - {size}, 0), {size})"
-    sums = (
-        " + ".join(f"(run.word_{index} & {_EVERY_NIBBLE << lane})" for index in range(size))
-        for lane in _LANES
-    )
-    lanes = ", ".join(f"coalesce({total}, 0) AS lane_{lane}" for lane, total in enumerate(sums))
-    return F.expr(f"transform(transform({starts}, at -> struct({members})), run -> struct({lanes}))")
-
-
-def _with_fingerprint(windows: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """Add up the ``span`` of ``cells`` from ``first`` on, and keep the bits that have a majority."""
-    empty = ", ".join(f"0L AS lane_{lane}" for lane in _LANES)
-    cells = [
-        f"coalesce(if({index} < span, get(cells, first + {index}), NULL), struct({empty})) AS cell_{index}"
-        for index in range(_GROUPS * _GROUP_CELLS)
-    ]
-    groups, bits = [], []
-    for lane in _LANES:
-        for group in range(_GROUPS):
-            members = range(group * _GROUP_CELLS, (group + 1) * _GROUP_CELLS)
-            total = " + ".join(f"cell_{index}.lane_{lane}" for index in members)
-            groups.append(f"{total} AS group_{group}_{lane}")
-        for bit in (lane, lane + 4):
-            parts = (f"(shiftright(group_{n}_{lane}, {bit}) & {_LOW_NIBBLES})" for n in range(_GROUPS))
-            bits.append(f"shiftleft(shiftright(bias + {' + '.join(parts)}, 6) & {_EVERY_BYTE}, {bit})")
-    # With this added, bit 6 of a byte is set just when its count is over half the width.
-    bias = f"coalesce(63 - width DIV 2, 0) * {_EVERY_BYTE} AS bias"
-    return (
-        windows.selectExpr(*kept, *cells)
-        .selectExpr(*kept, *groups, bias)
-        .selectExpr(*kept, f"{' | '.join(bits)} AS fingerprint")
-    )
+    return stride.alias("stride"), F.least(rounded, F.lit(_WIDEST)).alias("width")
+
+
+def _add_words(windows: DataFrame, kept: Sequence[str], places: range) -> DataFrame:
+    """Add the words at some places of ``window`` to the planes."""
+    steps = [f"coalesce(get(window, {place}), 0L) AS word_{place}" for place in places]
+    carries, totals = [f"word_{place}" for place in places], []
+    for plane in _PLANES:
+        terms, carries = deque([plane, *carries]), []
+        while len(terms) > 1:
+            a, b, c = (terms.popleft() if terms else "0L" for _ in range(3))
+            terms.append(f"sum_{len(steps)}")
+            carries.append(f"carry_{len(steps)}")
+            steps.append(f"{a} ^ {b} ^ {c} AS {terms[-1]}")
+            steps.append(f"({a} & {b}) | ({c} & ({a} | {b})) AS {carries[-1]}")
+        totals += terms
+    # Spark starts a new method after a generator. One method for all steps would be too long for
+    # the JVM to compile, and would run many times slower.
+    totals[-1] = f"explode(array({totals[-1]}))"
+    planes = [f"{total} AS {plane}" for total, plane in zip(totals, _PLANES)]
+    return windows.selectExpr(*kept, *steps).selectExpr(*kept, *planes)
 
 
 def fingerprint_windows(texts: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
     """Slide windows of each ``(stride, width)`` over the array of word hashes in ``words``.
 
-    Adds ``stride``, ``width``, the window's first word ``position`` and its ``fingerprint``.
-
-    From the first generator on this is one loop, in which the arrays are never copied. Its values
-    are all declared not null: null checks, and the filters that joins infer from them, would make
-    the loop too long for the JVM to compile.
+    Adds ``stride``, ``width``, the window's first word ``position`` and its ``fingerprint``. All of
+    it runs as one generated loop, in which ``words`` is never copied.
     """
-    cell_sizes = {stride: min(stride, _CELL_WORDS) for stride, _ in shapes}
-    per_shape = ", ".join(
-        f"struct({stride} AS stride, {width} AS width, {cell_sizes[stride]} AS cell,"
-        f" {width // cell_sizes[stride]} AS span, cells_{cell_sizes[stride]} AS cells)"
-        for stride, width in shapes
-    )
+    listed = ", ".join(f"struct({stride} AS stride, {width} AS width)" for stride, width in shapes)
+    # From this start, a count reaches the top plane just when it is over half the width.
+    start = f"({_WIDEST - 1} ^ shiftright(width, 1))"
+    planes = [f"if(({start} & {1 << k}) = 0, 0L, -1L) AS {name}" for k, name in enumerate(_PLANES)]
+    kept = [*texts.columns, "stride", "width", "position"]
     windows = (
-        texts.withColumns({f"cells_{size}": _cells(size) for size in cell_sizes.values()})
-        .selectExpr(*texts.columns, f"inline(array({per_shape}))")
+        texts.selectExpr("*", f"inline(array({listed}))")
         .where("size(words) >= width")
         .selectExpr("*", "explode(sequence(0, size(words) - width, stride)) AS position")
-        .selectExpr("*", "int(position DIV cell) AS first")
+        .selectExpr("*", "slice(words, position + 1, width) AS window", *planes)
     )
-    return _with_fingerprint(windows, [*texts.columns, "stride", "width", "position"])
+    places = range(max(width for _, width in shapes))
+    for first in places[::_WORDS_PER_STEP]:
+        windows = _add_words(windows, [*kept, "window"], places[first : first + _WORDS_PER_STEP])
+    return windows.select(*kept, F.col(_PLANES[-1]).alias("fingerprint"))
 
 
 def _with_block_keys(windows: DataFrame) -> DataFrame:
     """One row per block. Its ``key`` holds the window's shape, the block's place and its bits."""
     shifts = F.explode(F.lit([block * _BLOCK_BITS for block in range(_BLOCKS)]))
-    bits = F.expr("shiftright(fingerprint, shift)").bitwiseAND((1 << _BLOCK_BITS) - 1)
-    table = F.shiftleft("width", 12) + F.shiftleft("stride", 6) + F.col("shift")
-    key = F.shiftleft(table.cast("bigint"), _BLOCK_BITS).bitwiseOR(bits)
-    blocks = windows.withColumn("shift", shifts)
-    return blocks.select(*windows.columns, F.coalesce(key, F.lit(0)).alias("key"))
+    table = "bigint(shiftleft(width, 12) | shiftleft(stride, 6) | shift)"
+    bits = f"shiftright(fingerprint, shift) & {(1 << _BLOCK_BITS) - 1}"
+    key = f"shiftleft({table}, {_BLOCK_BITS}) | ({bits}) AS key"
+    return windows.withColumn("shift", shifts).selectExpr(*windows.columns, key)
 
 
 def _flips(radius: int) -> list[int]:
