@@ -177,7 +177,10 @@ def country_code_double_billing(
 def leads_without_a_payer(
     spark: SparkSession, source: TableSource, *, cutover: date = CUTOVER
 ) -> DataFrame:
-    """Count the new leads sent to practices that the client sheet lacks or has as not active."""
+    """Count the new leads sent to practices that the client sheet lacks or has as not active.
+
+    ``problem`` is ``not_listed``, ``not_active``, or ``no_status`` if the sheet leaves that blank.
+    """
     tables = Tables.open(spark, source)
     new_leads = (
         first_deliveries(delivery_history(spark, tables, cutover=cutover))
@@ -189,9 +192,12 @@ def leads_without_a_payer(
             F.max(FIRST_DATE).alias("last_lead_date"),
         )
     )
-    is_active = F.count_if(F.lower(F.trim("status")) == "active") > 0
-    listed = tables.practices().groupBy("practice_id").agg(is_active.alias("is_active"))
-    problem = F.when(F.isnull("is_active"), "not_listed").when(~F.col("is_active"), "not_active")
-    checked = new_leads.join(listed, "practice_id", "left").withColumn("problem", problem)
-    unpaid = checked.dropna(subset="problem").drop("is_active")
-    return move_to_front(unpaid, "practice_id", "problem")
+    status = F.lower(F.trim("status"))
+    standing = (
+        F.when(F.count_if(status == "active") > 0, "active")
+        .when(F.count_if(status != "") > 0, "not_active")
+        .otherwise("no_status")
+    )
+    listed = tables.practices().groupBy("practice_id").agg(standing.alias("problem"))
+    checked = new_leads.join(listed, "practice_id", "left").fillna({"problem": "not_listed"})
+    return move_to_front(checked.where(F.col("problem") != "active"), "practice_id", "problem")

@@ -1,7 +1,12 @@
 SELECT
     practice_id,
-    CASE WHEN practice_id IN (SELECT practice_id FROM {{clean_practices}})
-        THEN 'not_active' ELSE 'not_listed' END AS problem,
+    CASE
+        WHEN practice_id IN (
+            SELECT practice_id FROM {{clean_practices}} WHERE trim(status, ' ') != ''
+        ) THEN 'not_active'
+        WHEN practice_id IN (SELECT practice_id FROM {{clean_practices}}) THEN 'no_status'
+        ELSE 'not_listed'
+    END AS problem,
     count(*) AS lead_count, min(first_date) AS first_lead_date, max(first_date) AS last_lead_date
 FROM {{billing_keys}}
 ANTI JOIN (

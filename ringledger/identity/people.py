@@ -1,9 +1,10 @@
 """Leads that are probably one person, although their caller ids differ or are missing.
 
 A *contact* is a billed lead under one of its names. Contacts of a practice that share a match key
-form a block, and each is compared with the block's earliest contact: the lead that should have
-been the only charge. That links all of a block's members with one pair each, however common a
-name is.
+form a block, and all pairs in a selective block are scored. A crowded block, such as a common
+name, is split by each further detail in turn, so members that share anything more meet in a smaller
+block. Those that nothing tells apart are each compared with the block's earliest contact, the lead
+that should have been the only charge.
 """
 
 from datetime import date
@@ -24,7 +25,6 @@ from ringledger.functions.text import read_national_number
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack, with_columns_once
 from ringledger.operators.dedup import keep_last
-from ringledger.operators.groups import with_group_aggregate
 from ringledger.operators.joins import lookup_join
 from ringledger.storage.scratch import materialize
 
@@ -35,10 +35,12 @@ _NAME_WEIGHT, _NEUTRAL_SIMILARITY = 8.0, 0.75
 _WEIGHTS = {"same_email": (3.0, -1.0), "same_place": (3.5, -3.0), "same_phone": (4.0, -0.5)}
 _DETAILS = ("email", "zipcode", "city", "phone")
 _SHOWN = ("af_acct", "callerid", "caller_name", "first_date")
+_BLOCK = ("practice_id", "block")
+SELECTIVE_BLOCK = 32
 
 
 def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
-    """One row per billing key and name, with the latest of each detail given under that name."""
+    """One row per billing key and name, with all values of each detail given under that name."""
     details = [F.col("addr_city").alias("city"), "zipcode", "email"]
     live = stack(
         message_deliveries(tables.messages(), keep=details),
@@ -54,12 +56,11 @@ def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
             "phone": F.coalesce(*map(read_national_number, numbers)),
         }
     )
-    latest = [
-        F.max(F.when(F.isnotnull(name), F.struct("lead_delivery_date", name)))[name].alias(name)
-        for name in ("caller_name", *_DETAILS)
-    ]
+    spelling = F.when(F.isnotnull("caller_name"), F.struct("lead_delivery_date", "caller_name"))
     contacts = mentions.groupBy(*BILLING_KEY, "name").agg(
-        F.min("lead_delivery_date").alias("first_date"), *latest
+        F.min("lead_delivery_date").alias("first_date"),
+        F.max(spelling)["caller_name"].alias("caller_name"),
+        *[F.collect_set(detail).alias(detail) for detail in _DETAILS],
     )
     contact_id = F.xxhash64(F.to_json(F.struct("af_acct", "callerid", "name")))
     identified = contacts.dropna(subset="practice_id").withColumn("contact_id", contact_id)
@@ -67,7 +68,7 @@ def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
 
 
 def _with_match_keys(contacts: DataFrame) -> DataFrame:
-    """Add hashes of the name give or take a letter, of its words in each place, and of the email.
+    """Add hashes of the name give or take a letter, its words in each place, emails and phones.
 
     A name's hash is the XOR of its words' hashes. A typo thus swaps one word's share in it,
     wherever that word sorts and however long the rest of the name is.
@@ -82,30 +83,56 @@ def _with_match_keys(contacts: DataFrame) -> DataFrame:
         rest = F.col("name_hash").bitwiseXOR(F.xxhash64(word))
         return F.transform(one_letter_shorter(word), lambda typo: rest.bitwiseXOR(F.xxhash64(typo)))
 
-    def in_place(place: str) -> Column:
-        parts = F.array_append("words", F.col("name"))
-        return F.when(F.isnotnull(place), F.transform(parts, lambda part: F.xxhash64(part, place)))
+    def in_places(places: str) -> Column:
+        return F.flatten(F.transform(places, lambda at: _hashed_with(F.col("words"), at)))
 
     keys = (
         F.array_append(F.flatten(F.transform("words", with_a_typo_in)), F.col("name_hash")),
-        in_place("city"),
-        in_place("zipcode"),
-        F.when(F.isnotnull("email"), F.array(F.xxhash64("email"))),
+        in_places("city"),
+        in_places("zipcode"),
+        *[_hashed_with(F.col(detail), F.lit(detail)) for detail in ("email", "phone")],
     )
     known = F.concat(*[F.coalesce(some, F.array()) for some in keys])
     return hashed.select(*contacts.columns, F.array_distinct(known).alias("match_keys"))
 
 
-def candidate_pairs(contacts: DataFrame) -> DataFrame:
-    """Each ``contact_id`` with the ``earlier_id`` of the earliest contact of each of its blocks."""
-    block = ["block", "practice_id"]
-    members = contacts.select(
-        "practice_id", "first_date", "contact_id", F.explode("match_keys").alias("block")
-    )
-    earliest = F.min_by("contact_id", F.struct("first_date", "contact_id"))
-    pairs = with_group_aggregate(members, block, "earlier_id", earliest)
-    later = pairs.where(F.col("contact_id") != F.col("earlier_id"))
-    return later.select("practice_id", "contact_id", "earlier_id").distinct()
+def _hashed_with(values: Column, *others: Column) -> Column:
+    return F.transform(values, lambda value: F.xxhash64(value, *others))
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    blocks = members.groupBy(*_BLOCK).agg(F.sort_array(F.collect_set("member")).alias("members"))
+    listed = blocks.where(F.size("members") > 1).select("*", F.posexplode("members.contact_id"))
+    earlier = F.explode(F.slice("members.contact_id", 1, F.col("pos")))
+    return listed.select("practice_id", F.col("col").alias("contact_id"), earlier.alias("earlier_id"))
+
+
+def candidate_pairs(contacts: DataFrame, selective: int = SELECTIVE_BLOCK) -> DataFrame:
+    """The pairs to score, as ``practice_id``, ``contact_id`` and the ``earlier_id``."""
+    member = F.struct("first_date", "contact_id").alias("member")
+    members = contacts.select("practice_id", member, F.explode("match_keys").alias("block"))
+    details = contacts.withColumn("name", F.array_compact(F.array("name"))).select(member, "*")
+    pairs, crowded = [], []
+    for detail in ("phone", "email", "zipcode", "city", "name", None):
+        sizes = members.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.min("member").alias("first"))
+        crowds = materialize(sizes.where(F.col("size") > selective))
+        pairs.append(_all_pairs(lookup_join(members, crowds, _BLOCK, "left_anti")))
+        if not crowds.isEmpty():
+            crowded.append(materialize(lookup_join(members, crowds, _BLOCK, "inner")))
+        if not crowded or detail is None:
+            break
+        narrower = F.explode(_hashed_with(F.col(detail), F.col("block"), F.lit(detail)))
+        described = stack(*crowded).join(details, ["practice_id", "member"])
+        members = materialize(described.select("practice_id", "member", narrower.alias("block")))
+    links = ("practice_id", "member.contact_id", "first.contact_id AS earlier_id")
+    to_earliest = [crowd.where("member != first").selectExpr(*links) for crowd in crowded]
+    return stack(*pairs, *to_earliest).distinct()
+
+
+def _agrees(detail: str) -> Column:
+    """Whether two contacts share a value of a detail; null if either has none."""
+    own, other = F.col(detail), F.col(f"earlier_{detail}")
+    return F.when(F.least(F.size(own), F.size(other)) > 0, F.arrays_overlap(own, other))
 
 
 def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -118,7 +145,7 @@ def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     both = both.join(contacts, ["practice_id", "contact_id"])
     is_other_caller = F.coalesce(F.col("callerid") != F.col("earlier_callerid"), F.lit(True))
 
-    same = {detail: F.col(detail) == F.col(f"earlier_{detail}") for detail in _DETAILS}
+    same = {detail: _agrees(detail) for detail in _DETAILS}
     evidence = {
         "name_similarity": name_similarity(F.col("name"), F.col("earlier_name")),
         "same_email": same["email"],

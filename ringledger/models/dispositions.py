@@ -1,59 +1,79 @@
-"""A message's disposition, learnt from the operator's notes."""
+"""A message's disposition, learnt from the operator's notes.
+
+The model is naive Bayes over the words and word pairs that a note holds. It is a sparse table of
+counts per term and disposition and is applied by a join, so neither of the two is limited.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.config import HOLDOUT_START
 from ringledger.loads.messages import MESSAGE_ROW
 from ringledger.loads.tables import Tables, TableSource
-from ringledger.models.store import load_model, save_model
+from ringledger.operators.joins import lookup_join
+from ringledger.storage.scratch import materialize
 from ringledger.storage.warehouse import Target, Warehouse
 
 MODEL = "message_dispositions"
 PREDICTIONS = "predicted_dispositions"
 ACCURACY = "message_dispositions_accuracy"
 
-# The model holds one weight per disposition and slot, so these two bound its size.
-MAX_DISPOSITIONS = 1_000
-_WORD_SLOTS = 1 << 15
+_SMOOTHING = 0.05
+# A term that every note is counted under, so that its count is the number of examples.
+_ANY_NOTE = ""
 
 
-def _with_features(messages: DataFrame) -> DataFrame:
-    """Which words and word pairs occur anywhere in the notes."""
+def _with_terms(messages: DataFrame) -> DataFrame:
+    """Add the distinct words and word pairs that occur anywhere in the notes."""
     worded = messages.withColumn(
         "words", F.regexp_extract_all(F.lower("history"), F.lit(r"[\p{L}\p{M}]+"), 0)
     )
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
-    terms = worded.withColumn("terms", F.concat("words", F.array_compact(pairs)))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    return hasher.transform(terms)
+    return worded.withColumn("terms", F.array_union("words", F.array_compact(pairs)))
+
+
+def _log(value: Column) -> Column:
+    """In whole millionths, so that sums and hence ties do not depend on the order of rows."""
+    return F.rint(F.log(value) * 1e6).cast("bigint")
+
 
+def train_dispositions(messages: DataFrame) -> DataFrame:
+    """The model: in how many ``notes`` of each ``dispo`` each ``term`` occurs."""
+    term = F.explode(F.array_append("terms", _ANY_NOTE)).alias("term")
+    counted = _with_terms(messages).select("dispo", term).groupBy("term", "dispo")
+    return counted.agg(F.count("*").alias("notes"))
 
-def train_dispositions(messages: DataFrame, warehouse: Warehouse) -> bool:
-    """Fit and store a naive Bayes model in one pass. False if there is nothing to learn from."""
-    distinct = messages.select("dispo").distinct().take(MAX_DISPOSITIONS + 1)
-    if len(distinct) > MAX_DISPOSITIONS:
-        raise ValueError(f"dispo has over {MAX_DISPOSITIONS} values, so it is not a category")
-    if not distinct:
-        return False
-    dispositions = sorted(row.dispo for row in distinct)
-    label = F.array_position(F.lit(dispositions), F.col("dispo")) - 1
-    examples = _with_features(messages).withColumn("label", label.cast("double"))
-    save_model(warehouse, MODEL, NaiveBayes(smoothing=0.05).fit(examples), labels=dispositions)
-    return True
 
+def predict_dispositions(messages: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_dispo``: the likeliest of those that share a term with the notes.
+
+    Notes without any known term get the commonest disposition. Equal notes are scored once.
+    """
+    is_prior = F.col("term") == _ANY_NOTE
+    vocabulary = materialize(model.where(~is_prior).select("term").distinct())
+    mass = F.sum(F.when(~is_prior, F.col("notes"))) + _SMOOTHING * vocabulary.count()
+    classes = model.groupBy("dispo").agg(
+        _log(F.max(F.when(is_prior, F.col("notes")))).alias("prior"),
+        _log(_SMOOTHING / mass).alias("per_term"),
+    )
+    gains = model.select("term", "dispo", _log(1 + F.col("notes") / _SMOOTHING).alias("gain"))
+
+    note = F.unhex(F.sha2("history", 256)).alias("note")
+    worded = _with_terms(messages.select("history").distinct())
+    terms = worded.select(note, F.explode_outer("terms").alias("term"))
+    known = materialize(lookup_join(terms, vocabulary, ["term"], "left_semi"))
+    shared = lookup_join(known, gains, ["term"], "inner").groupBy("note", "dispo")
+    evidence = shared.agg(F.sum("gain").alias("gain")).join(known.groupBy("note").count(), "note")
+    score = F.col("prior") + F.col("count") * F.col("per_term") + F.col("gain")
+    scored = lookup_join(evidence, classes, ["dispo"]).groupBy("note")
+    best = materialize(scored.agg(F.min_by("dispo", F.struct(-score, "dispo")).alias("likeliest")))
 
-def predict_dispositions(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add ``predicted_dispo`` from the stored model."""
-    model, notes = load_model(warehouse, MODEL, NaiveBayesModel)
-    predicted = F.get(F.lit(notes["labels"]), F.col("prediction").cast("int"))
-    scored = model.transform(_with_features(messages))
-    return scored.select(*messages.columns, predicted.alias("predicted_dispo"))
+    commonest = classes.agg(F.min_by("dispo", F.struct(-F.col("prior"), "dispo"))).scalar()
+    predicted = F.coalesce("likeliest", commonest).alias("predicted_dispo")
+    return lookup_join(messages.select("*", note), best, ["note"]).select(*messages.columns, predicted)
 
 
 def message_dispo_model(
@@ -67,10 +87,8 @@ def message_dispo_model(
     warehouse = Warehouse.open(spark, warehouse)
     noted = Tables.open(spark, source).messages().dropna(subset="history")
     is_example = F.isnotnull("dispo") & (F.col("call_date") < F.lit(holdout_start))
-    if train_dispositions(noted.where(is_example), warehouse):
-        predicted = predict_dispositions(noted.where(~is_example), warehouse)
-    else:
-        predicted = noted.withColumn("predicted_dispo", F.lit(None).cast("string"))
+    model = warehouse.store(MODEL, train_dispositions(noted.where(is_example)))
+    predicted = predict_dispositions(noted.where(~is_example), model)
     predicted = predicted.select(*MESSAGE_ROW, "dispo", "predicted_dispo")
     stored = warehouse.store(PREDICTIONS, predicted)
     is_right = F.col("dispo").eqNullSafe(F.col("predicted_dispo")).cast("int")

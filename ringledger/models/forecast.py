@@ -58,7 +58,7 @@ def call_volume_forecast(
     warehouse = Warehouse.open(spark, warehouse)
     last_day = forecast_start + timedelta(days=horizon_days - 1)
     calls = Tables.open(spark, source).calls("acct_af", "call_date")
-    counts = daily_calls(calls, (training_start, last_day))
+    counts = daily_calls(calls, training_start, last_day)
     daily = counts.withColumnRenamed("call_count", "actual_calls")
     forecast = warehouse.store(FORECAST, forecast_from(daily, forecast_start))
     errors = [

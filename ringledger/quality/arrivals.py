@@ -99,17 +99,23 @@ def late_call_arrivals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def short_report_days(
-    spark: SparkSession, source: TableSource, *, weeks: int = 4, deviations: float = 3.0
+    spark: SparkSession,
+    source: TableSource,
+    *,
+    weeks: int = 4,
+    deviations: float = 3.0,
+    through: date | None = None,
 ) -> DataFrame:
     """Find the days on which an account has far fewer calls than on that weekday lately.
 
     A report can arrive on time and still be cut short. A day is listed when its count is more than
-    ``deviations`` Poisson standard deviations below the mean of the ``weeks`` before.
+    ``deviations`` Poisson standard deviations below the mean of the ``weeks`` before. Every
+    account is checked ``through`` the feed's last day by default, so one that fell silent shows.
     """
     calls = Tables.open(spark, source).calls("acct_af", "call_date")
     weekday = Window.partitionBy("acct_af", F.dayofweek("call_date")).orderBy("call_date")
     lately = weekday.rowsBetween(-weeks, -1)
     usual = F.when(F.count("*").over(lately) == weeks, F.avg("call_count").over(lately))
-    days = daily_calls(calls).withColumn("usual_calls", usual)
+    days = daily_calls(calls, through=through).withColumn("usual_calls", usual)
     shortfall = F.col("usual_calls") - F.col("call_count")
     return days.where(shortfall > deviations * F.sqrt("usual_calls"))

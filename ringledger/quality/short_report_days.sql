@@ -1,7 +1,7 @@
 WITH calendar AS (
-    SELECT acct_af, CAST(
-        unnest(generate_series(min(call_date), max(call_date), INTERVAL 1 DAY)) AS DATE
-    ) AS call_date
+    SELECT acct_af, CAST(unnest(generate_series(
+        min(call_date), (SELECT max(call_date) FROM {{clean_calls}}), INTERVAL 1 DAY
+    )) AS DATE) AS call_date
     FROM {{clean_calls}}
     WHERE acct_af IS NOT NULL
     GROUP BY acct_af

@@ -15,19 +15,21 @@ from ringledger.storage.scratch import materialize
 REDIAL_GAP_SECONDS = 1800
 
 
-def daily_calls(calls: DataFrame, period: tuple[date, date] | None = None) -> DataFrame:
+def daily_calls(calls: DataFrame, since: date | None = None, through: date | None = None) -> DataFrame:
     """``call_count`` per account and day, days without calls included.
 
-    The days are those of ``period``, or else run from each account's first call to its last.
+    By default the days run from each account's first call to the last day of any call at all.
     """
-    calls = calls.dropna(subset="acct_af")
-    first, last = map(F.lit, period) if period else (F.min("call_date"), F.max("call_date"))
-    if period:
-        calls = calls.where(F.col("call_date").between(first, last))
+    if since:
+        calls = calls.where(F.col("call_date") >= since)
+    if through:
+        calls = calls.where(F.col("call_date") <= through)
+    counts = materialize(calls.groupBy("acct_af", "call_date").count())
+    first = F.lit(since) if since else F.min("call_date")
+    last = F.lit(through or counts.agg(F.max("call_date")).first()[0]).cast("date")
     by_day = F.map_from_entries(F.collect_list(F.struct("call_date", "count")))
     accounts = (
-        calls.groupBy("acct_af", "call_date")
-        .count()
+        counts.dropna(subset="acct_af")
         .groupBy("acct_af")
         .agg(by_day.alias("counts"), F.sequence(first, last).alias("days"))
     )

@@ -104,3 +104,15 @@ def test_dispositions_come_from_whole_notes_and_training_rows_only(spark, feeds_
     assert (dead_line, long_note) == ("Hang up", "Lead") and blank in ("Hang up", "Lead")
     assert predictions(asked + training[:1]) == ["Lead"] * 3
     assert predictions(asked) == [None] * 3
+
+
+def test_any_number_of_dispositions_is_learnt(spark, feeds_with):
+    # Each made-up disposition has a made-up word of its own.
+    words = {f"code {no}": "".join(chr(97 + int(digit)) for digit in str(no)) for no in range(1001)}
+    notes = [
+        message(day, history=f"caller said {word}", dispo=dispo)
+        for day in ("2023-01-01", "2023-03-01")
+        for dispo, word in words.items()
+    ]
+    rows = message_dispo_model(spark, feeds_with(message_rows=sheet("messages_1.xlsx", *notes)))
+    assert_same_rows(rows.select("dispo", "predicted_dispo"), zip(words, words))

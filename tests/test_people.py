@@ -4,6 +4,8 @@ from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
+import pytest
+
 from ringledger.identity.people import same_person_matching
 from tests.compare import records
 from tests.samples import message, old_lead, sheet
@@ -47,6 +49,17 @@ def test_a_common_name_links_everyone_with_one_pair_each(spark, feeds_with):
     assert len(pairs) == 500 and {pair["earlier_callerid"] for pair in pairs} == {7}
 
 
+@pytest.mark.parametrize("namesakes", [1, 100])
+def test_a_true_pair_survives_earlier_namesakes_and_a_shared_phone(spark, feeds_with, namesakes):
+    ann, office = {"caller_name": "Ann Lee"}, {"phone": "3125550177"}
+    earlier = [message("2022-12-01", 100 + no, **ann) for no in range(namesakes)]
+    colleagues = [message("2022-12-02", 500 + no, **office) for no in range(namesakes)]
+    twice = [message(f"2023-01-0{caller}", caller, **ann, **office) for caller in (1, 2)]
+    moved = message("2023-02-01", 1, **ann, phone="3125550188")
+    pairs = matches(spark, feeds_with, *earlier, *colleagues, *twice, moved)
+    assert [(p["callerid"], p["earlier_callerid"]) for p in pairs if p["score"] > 0.95] == [(2, 1)]
+
+
 def test_a_typo_that_reorders_the_words_is_still_found(spark, feeds_with):
     first = message("2023-01-01", 1, caller_name="Anna Meyer")
     (pair,) = matches(spark, feeds_with, first, message("2023-01-02", 2, caller_name="Xnna Meyer"))
