@@ -17,6 +17,8 @@ from ringledger.sources.feeds import Feeds
 
 # A client pays once per account, caller and practice, however often and however late they return.
 BILLING_KEY = ("af_acct", "callerid", "practice_id")
+# Workbooks arrive per account, so tables under that key are kept in parts by account.
+BILLING_PART = "pmod(xxhash64(af_acct), 64)"
 
 # Delivery codes of the live channels: the answering service and the in-house web form.
 MESSAGE_CODE = "AF"

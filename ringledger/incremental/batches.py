@@ -1,4 +1,4 @@
-"""Cutting a backlog into monthly batches."""
+"""Finding what is new, and cutting a backlog into monthly batches."""
 
 from collections.abc import Iterator
 from datetime import date
@@ -6,26 +6,53 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.clock import month_start
-from ringledger.storage.filesystem import Location
-from ringledger.storage.scratch import scratch_folder
+from ringledger.functions.clock import local_date, month_start
+from ringledger.operators.joins import lookup_join
+from ringledger.sources.feeds import Feeds
+from ringledger.storage.loaded_files import LoadedFiles, rows_of_files
+from ringledger.storage.scratch import materialize, scratch_folder
 
-_FOLDER_PREFIX = "batch="
-# Sorts after every date, which makes it the last batch.
-_UNDATED = "undated"
+BATCH = "batch"
 
 
-def monthly_batches(rows: DataFrame, day: Column) -> Iterator[tuple[date | None, DataFrame]]:
-    """Yield each month of ``day`` with its rows, oldest first, and last None with the undated.
+def digest_of_rows(*columns: str) -> Column:
+    """Aggregate text that changes when a row is gained, lost or altered."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)")
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash))
+
+
+def digest(rows: DataFrame) -> str:
+    """:func:`digest_of_rows` of a whole frame."""
+    return rows.agg(digest_of_rows(*rows.columns)).first()[0]
+
+
+def new_files(feeds: Feeds, name: str, loaded: LoadedFiles) -> DataFrame:
+    """An input's files that are not loaded yet, found from their paths alone.
+
+    A file's ``batch`` is the UTC month in which it arrived; null if the lake does not list it.
+    """
+    unseen = loaded.missing_from(feeds.table(name).select("file_path").distinct())
+    month = month_start(local_date(F.col("modified"), "UTC")).alias(BATCH)
+    arrivals = feeds.table("lake_files").select("file_path", month)
+    return materialize(unseen.join(arrivals, "file_path", "left"))
+
+
+def in_batches_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of :func:`new_files`, each with its file's ``batch``."""
+    return lookup_join(rows_of_files(rows, files), files, ["file_path"], "inner")
+
+
+def is_in_batch(month: date | None) -> Column:
+    return F.col(BATCH).eqNullSafe(F.lit(month).cast("date"))
+
+
+def monthly_batches(rows: DataFrame) -> Iterator[tuple[date | None, DataFrame]]:
+    """Yield each month in the column ``batch`` with its rows, oldest first and null last.
 
     The backlog is scanned once and written into a folder per batch, rather than once per batch.
     """
-    spark = rows.sparkSession
-    staged = Location(spark, scratch_folder(spark, "batches")) / "rows"
-    batch = F.coalesce(month_start(day).cast("string"), F.lit(_UNDATED))
-    rows.withColumn("batch", batch).write.parquet(staged.path, partitionBy="batch")
-    for name in staged.names():
-        if name.startswith(_FOLDER_PREFIX):
-            label = name.removeprefix(_FOLDER_PREFIX)
-            month = None if label == _UNDATED else date.fromisoformat(label)
-            yield month, spark.read.schema(rows.schema).parquet((staged / name).path)
+    folder = f"{scratch_folder(rows.sparkSession, 'batches')}/rows"
+    rows.write.parquet(folder, partitionBy=BATCH)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    for (month,) in staged.select(BATCH).distinct().orderBy(F.asc_nulls_last(BATCH)).collect():
+        yield month, staged.where(is_in_batch(month)).drop(BATCH)

@@ -5,86 +5,96 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.clock import is_one_of_days, local_date
-from ringledger.incremental.batches import monthly_batches
+from ringledger.functions.clock import is_one_of_days
+from ringledger.incremental.batches import digest, in_batches_of_files, monthly_batches, new_files
 from ringledger.loads.calls import (
     CALL_COLUMNS,
     LINE,
+    QUARANTINE,
     first_lines,
     from_stored_calls,
-    parse_lines,
-    reported_days,
+    loaded_reports,
+    parsed_once,
+    rejected_lines,
+    report_files,
+    store_reports,
     to_stored_calls,
     valid_lines,
 )
 from ringledger.loads.tolls import assign_account, toll_account_map
-from ringledger.loads.vintages import CALLS
-from ringledger.operators.joins import lookup_join
+from ringledger.loads.vintages import CALLS, update_file_vintage
+from ringledger.plans.views import republish
+from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
+from ringledger.storage.loaded_files import append_files_once
 from ringledger.storage.scratch import materialize
-from ringledger.storage.warehouse import Target, Warehouse, days_in
+from ringledger.storage.warehouse import Table, Target, Warehouse, days_in
 
-MERGED_FILES = "merged_carrier_files"
 ACCOUNT_CHANGES = "call_account_changes"
 
-# A merged table also keeps the date and time as spelt, because they identify a call.
-_MERGED_COLUMNS = (*CALL_COLUMNS, "first_batch", "connected_date", "connected_time")
+# The call table's note of the toll map that all its accounts are known to follow.
+_TOLL_MAP = "toll_map"
 
 
-def unmerged_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The rows of the files that have not been merged yet."""
-    merged = warehouse.table(MERGED_FILES)
-    if not merged.exists():
-        return rows
-    return lookup_join(rows, merged.read().select("file_path"), ["file_path"], "left_anti")
+def _merge_lines(table: Table, lines: DataFrame, toll_map: DataFrame, batch: date | None) -> None:
+    days = days_in(lines, "call_date")
+    stored, is_touched = table.read(months=days), is_one_of_days("call_date", days)
+    offered = lines.withColumn("first_batch", F.lit(batch).cast("date"))
+    rivals = from_stored_calls(stored.where(is_touched)).select(*offered.columns)
+    both = offered.withColumn("is_new", F.lit(True)).union(rivals.select("*", F.lit(False)))
+    calls = assign_account(first_lines(both, first_batch=F.min_by("first_batch", "is_new")), toll_map)
+    merged = to_stored_calls(calls).unionByName(stored.where(~is_touched))
+    table.replace_months(merged, days, by_month="call_date")
 
 
 def merge_reports(
     warehouse: Warehouse, rows: DataFrame, toll_map: DataFrame, batch: date | None, zone: str
 ) -> None:
-    """Merge the rows of whole report files into the call table, then record the files as merged.
+    """Merge whole report files into the call table and its quarantine, then record the files.
 
     Only the months that the batch has calls in are rewritten, and only its days are shuffled. Each
     call keeps its first line overall and the batch that first brought it, so merging a batch again
     changes nothing.
     """
-    table, label = warehouse.table(CALLS), F.lit(batch).cast("date")
-    lines, days = valid_lines(parse_lines(rows, zone)), reported_days(rows)
-    offered = lines.withColumns({"first_batch": label, "is_new": F.lit(True)})
-
-    def resolved(candidates: DataFrame) -> DataFrame:
-        calls = first_lines(candidates, first_batch=F.min_by("first_batch", "is_new"))
-        return assign_account(calls, toll_map).select(*_MERGED_COLUMNS)
-
-    if table.exists():
-        stored = from_stored_calls(table.read(months=days))
-        if "first_batch" not in stored.columns:
-            raise ValueError(f"{table.location.path} was loaded whole and cannot be merged into")
-        is_touched = is_one_of_days("call_date", days)
-        rivals = stored.where(is_touched).drop("acct_af").withColumn("is_new", F.lit(False))
-        merged = resolved(offered.unionByName(rivals)).unionByName(stored.where(~is_touched))
-    else:
-        merged = resolved(offered)
-    table.replace_months(to_stored_calls(merged), days, by_month="call_date")
-    files = unmerged_rows(warehouse, rows.select("file_path").distinct())
-    warehouse.table(MERGED_FILES).append(files.withColumn("batch", label))
+    files, quarantine = materialize(report_files(rows)), warehouse.table(QUARANTINE)
+    with parsed_once(rows, zone, files) as parsed:
+        run_together(
+            warehouse.spark,
+            lambda: _merge_lines(warehouse.table(CALLS), valid_lines(parsed), toll_map, batch),
+            lambda: append_files_once(quarantine, rejected_lines(parsed), files),
+        )
+    loaded_reports(warehouse).add(files)
+    quarantine.compact_appends()
+
+
+def catch_up_calls(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> None:
+    """Apply a changed toll map, merge the reports not yet recorded, and update the vintage."""
+    table, loaded = warehouse.table(CALLS), loaded_reports(warehouse)
+    rows, toll_map = feeds.table("carrier_rows"), materialize(toll_account_map(spark, feeds))
+    before, tolls = table.manifest(), digest(toll_map)
+    if not loaded.are_known():
+        store_reports(warehouse, rows.where("false"), feeds)
+    elif before.notes.get(_TOLL_MAP) != tolls:
+        apply_toll_map(warehouse, toll_map)
+    files = new_files(feeds, "carrier_rows", loaded)
+    if not files.isEmpty():
+        for month, batch in monthly_batches(in_batches_of_files(rows, files)):
+            merge_reports(warehouse, batch, toll_map, month, feeds.zone)
+    if table.manifest().version > before.version:
+        table.note(**{_TOLL_MAP: tolls})
+    update_file_vintage(warehouse, CALLS, feeds)
 
 
 def merge_new_reports(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
     """Merge newly arrived reports into the call table, reaching the same calls as a full reload.
 
-    Files are merged in batches by the UTC month in which they arrived, unlisted files last. After
-    a stop, the same call carries on with the files not yet recorded.
+    Files are merged in batches by the UTC month in which they arrived, unlisted files last. The
+    job goes on from any load of reports, whose calls have no ``first_batch``, and from a stop. A
+    table that came from the database is built anew. Published views follow at the end.
     """
-    feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
-    toll_map = materialize(toll_account_map(spark, feeds))
-    backlog = unmerged_rows(warehouse, feeds.table("carrier_rows"))
-    arrivals = feeds.table("lake_files").select("file_path", "modified")
-    dated = lookup_join(backlog, arrivals, ["file_path"])
-    for month, rows in monthly_batches(dated, local_date(F.col("modified"), "UTC")):
-        merge_reports(warehouse, rows.drop("modified"), toll_map, month, feeds.zone)
-    if not warehouse.table(CALLS).exists():
-        merge_reports(warehouse, backlog, toll_map, None, feeds.zone)
+    warehouse = Warehouse.open(spark, warehouse)
+    catch_up_calls(spark, Feeds.open(spark, source), warehouse)
+    republish(warehouse, CALLS)
     return from_stored_calls(warehouse.read(CALLS)).select(*CALL_COLUMNS, "first_batch")
 
 
@@ -95,8 +105,8 @@ def apply_toll_map(warehouse: Warehouse, toll_map: DataFrame) -> DataFrame:
     in between finds the same moves again; a run that finds none leaves both tables alone.
     """
     table = warehouse.table(CALLS)
-    before = table.read()
-    compared = assign_account(before.withColumnRenamed("acct_af", "old_acct"), toll_map).select(
+    before = table.read().withColumnRenamed("acct_af", "old_acct")
+    compared = assign_account(before, toll_map).select(
         *LINE, "call_date", "number_dial", "old_acct", F.col("acct_af").alias("new_acct")
     )
     moves = compared.where(~F.col("old_acct").eqNullSafe(F.col("new_acct")))
@@ -104,13 +114,17 @@ def apply_toll_map(warehouse: Warehouse, toll_map: DataFrame) -> DataFrame:
     if days or not warehouse.table(ACCOUNT_CHANGES).exists():
         moves = warehouse.store(ACCOUNT_CHANGES, moves)
     if days:
-        restated = assign_account(table.read(months=days).drop("acct_af"), toll_map)
-        table.replace_months(restated.select(*before.columns), days, by_month="call_date")
+        stored = table.read(months=days)
+        restated = assign_account(stored.drop("acct_af"), toll_map).select(*stored.columns)
+        table.replace_months(restated, days, by_month="call_date", **{_TOLL_MAP: digest(toll_map)})
     return moves
 
 
 def restate_call_accounts(
     spark: SparkSession, source: Source, warehouse: str | Warehouse
 ) -> DataFrame:
-    """Update the stored calls after the toll sheet has changed, and report which calls moved."""
-    return apply_toll_map(Warehouse.open(spark, warehouse), toll_account_map(spark, source))
+    """Update the stored calls and their views after a toll sheet change, and report the moves."""
+    warehouse = Warehouse.open(spark, warehouse)
+    moves = apply_toll_map(warehouse, toll_account_map(spark, source))
+    republish(warehouse, CALLS)
+    return moves

@@ -23,12 +23,14 @@ from ringledger.storage.warehouse import Target, Warehouse
 DB_CALLS = "db_calls"
 DB_VINTAGE = "db_calls_vntge"
 RUN_TIMES = (datetime(2023, 3, 18), datetime(2023, 3, 25), datetime(2023, 4, 1))
+# Ids rise with time, so a look-back touches only the latest few parts.
+_IDS_PER_PART = 10_000_000
 _KEPT = ("id", "connected", "call_date", "duration_seconds", "number_orig", "number_dial")
 
 
 def stored_db_calls(warehouse: Warehouse) -> KeyedTable:
     """The database's calls as gathered so far."""
-    return KeyedTable(warehouse.table(DB_CALLS), ["id"])
+    return KeyedTable(warehouse.table(DB_CALLS), ["id"], f"id DIV {_IDS_PER_PART}")
 
 
 def upsert_extract(feeds: Feeds, warehouse: Warehouse, run_time: datetime, days: int) -> None:

@@ -7,46 +7,75 @@ from pyspark.sql import functions as F
 
 from ringledger.billing.deliveries import (
     BILLING_KEY,
-    FORM_CODE,
-    deliveries_with_arrival,
+    BILLING_PART,
+    form_deliveries,
     is_live,
+    message_deliveries,
     old_book_deliveries,
 )
 from ringledger.billing.leads import combine_leads, merge_contacts, name_practices
 from ringledger.config import CUTOVER
-from ringledger.functions.clock import local_date
-from ringledger.incremental.batches import monthly_batches
+from ringledger.functions.clock import is_one_of_days, month_start
+from ringledger.incremental.batches import (
+    BATCH,
+    digest,
+    digest_of_rows,
+    in_batches_of_files,
+    is_in_batch,
+    monthly_batches,
+    new_files,
+)
+from ringledger.loads.messages import clean_messages
+from ringledger.loads.practices import build_label_map
 from ringledger.loads.tables import FeedTables
+from ringledger.operators.columns import stack
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.keyed import KeyedTable
+from ringledger.storage.loaded_files import LoadedFiles
 from ringledger.storage.warehouse import Target, Warehouse
 
 MERGED_LEADS = "merged_billable_leads"
+MERGED_WORKBOOKS = "merged_lead_files"
+
+_LIVE_INPUTS = ("message_rows", "form_leads")
 
 
 def stored_leads(warehouse: Warehouse) -> KeyedTable:
-    """The billable leads as merged so far."""
-    return KeyedTable(warehouse.table(MERGED_LEADS), BILLING_KEY)
+    """The billable leads as merged so far, without practice names, which may still change."""
+    return KeyedTable(warehouse.table(MERGED_LEADS), BILLING_KEY, BILLING_PART)
 
 
-def merge_deliveries(
-    leads: KeyedTable, deliveries: DataFrame, practices: DataFrame, **notes
-) -> None:
+def merge_deliveries(leads: KeyedTable, deliveries: DataFrame, **notes) -> None:
     """Fold a batch of deliveries into the stored leads, writing only the keys that it touches.
 
     The merge is a minimum and a set union, so batches may come in any order and more than once.
     """
-    batch = merge_contacts(deliveries)
-    if leads.table.exists():
-        earlier = leads.rows_for(deliveries).select(*batch.columns)
-        batch = combine_leads(batch.unionByName(earlier))
-    leads.upsert(name_practices(batch, practices), **notes)
+    both = merge_contacts(deliveries).unionByName(leads.rows_for(deliveries))
+    leads.upsert(combine_leads(both), **notes)
 
 
-def _digest(batch: DataFrame) -> str:
-    """Text that changes when a batch gains, loses or alters a row."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
-    return str(batch.agg(F.sum(row_hash)).first()[0])
+def _merge_backlog(feeds: Feeds, leads: KeyedTable, workbooks: LoadedFiles, cutover: date) -> None:
+    """Merge the workbooks not yet recorded, and the months of forms whose digest has changed."""
+    forms = form_deliveries(FeedTables(feeds).forms()).where(is_live(cutover))
+    forms = forms.withColumn(BATCH, month_start("lead_delivery_date"))
+    months = forms.groupBy(F.col(BATCH).cast("string")).agg(digest_of_rows(*forms.columns))
+    digests, done = dict(months.collect()), leads.table.manifest().notes["form_months"]
+    grown = [date.fromisoformat(month) for month, _ in digests.items() - done.items()]
+
+    files = new_files(feeds, "message_rows", workbooks)
+    if not grown and files.isEmpty():
+        return
+    messages = clean_messages(in_batches_of_files(feeds.table("message_rows"), files))
+    backlog = stack(
+        message_deliveries(messages, keep=[BATCH]).where(is_live(cutover)),
+        forms.where(is_one_of_days(BATCH, grown)),
+    )
+    for month, batch in monthly_batches(backlog):
+        done[str(month)] = digests.get(str(month))
+        merge_deliveries(leads, batch, form_months=done)
+        workbooks.add(files.where(is_in_batch(month)))
+    # What is left are workbooks of months without any delivery.
+    workbooks.add(files)
 
 
 def merge_billable_leads(
@@ -55,23 +84,22 @@ def merge_billable_leads(
     """Start the stored leads from the old books, then merge in the live deliveries by month.
 
     A form lead belongs to the month it was submitted in, and a message to the UTC month in which
-    its workbook arrived. Each merge records a digest of its batch, so a later run skips the months
-    that are done and merges again one that has grown.
+    its workbook arrived. A later run cleans only new workbooks, and reads neither feed if their
+    files are unchanged. A merge cannot take a delivery back, so the leads are built anew when the
+    cutover, the zone or the meaning of the form's labels changes.
     """
-    feeds = Feeds.open(spark, source)
-    tables, leads = FeedTables(feeds), stored_leads(Warehouse.open(spark, warehouse))
-    practices = tables.practices()
-    if not leads.table.exists():
+    feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
+    tables, leads = FeedTables(feeds), stored_leads(warehouse)
+    workbooks = LoadedFiles(leads.table, warehouse.table(MERGED_WORKBOOKS))
+    terms = [cutover.isoformat(), feeds.zone, digest(build_label_map(tables.practices()))]
+    if not workbooks.are_known() or leads.table.manifest().notes["terms"] != terms:
         old_books = old_book_deliveries(tables.prior(), feeds.zone).where(~is_live(cutover))
-        merge_deliveries(leads, old_books, practices)
-
-    done = leads.table.manifest().notes
-    arrival_day = local_date(F.col("arrived"), "UTC")
-    is_form = F.col("delivery_code") == FORM_CODE
-    day = F.when(is_form, F.col("lead_delivery_date")).otherwise(arrival_day)
-    live = deliveries_with_arrival(feeds).where(is_live(cutover))
-    for month, batch in monthly_batches(live, day):
-        label, digest = f"batch {month or 'unlisted'}", _digest(batch.drop("arrived"))
-        if done.get(label) != digest:
-            merge_deliveries(leads, batch, practices, **{label: digest})
-    return leads.read()
+        with workbooks.replacing(feeds.table("lake_files").where("false")) as notes:
+            progress = {"terms": terms, "form_months": {}, "inputs": None}
+            leads.upsert(merge_contacts(old_books), afresh=True, **progress, **notes)
+
+    inputs = list(map(feeds.fingerprint, _LIVE_INPUTS))
+    if None in inputs or leads.table.manifest().notes["inputs"] != inputs:
+        _merge_backlog(feeds, leads, workbooks, cutover)
+        leads.table.note(inputs=inputs)
+    return name_practices(leads.read(), tables.practices())

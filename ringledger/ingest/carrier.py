@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.loads.calls import parse_lines, store_report_lines
-from ringledger.loads.tolls import toll_account_map
+from ringledger.loads.calls import store_reports
 from ringledger.loads.vintages import CALLS, publish_file_vintage
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
@@ -20,10 +19,9 @@ def ingest_carrier_files(
     feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
     inbox = feeds.table("inbox_files")
     reports = read_reports(inbox)
-    parsed = parse_lines(reports.records, feeds.zone)
     calls, _ = run_together(
         spark,
-        lambda: store_report_lines(warehouse, parsed, toll_account_map(spark, feeds)),
+        lambda: store_reports(warehouse, reports.records, feeds),
         lambda: warehouse.table(QUARANTINE).replace(reports.unreadable),
     )
     publish_file_vintage(warehouse, CALLS, inbox, feeds.zone)

@@ -9,6 +9,7 @@ from ringledger.loads.practices import PRACTICE_TYPES
 from ringledger.loads.tolls import toll_account_map
 from ringledger.operators.joins import lookup_join
 from ringledger.session import run_together
+from ringledger.sources.decoding import Decoded
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.sources.json_lookups import read_column_documents, read_flat_objects
 from ringledger.sources.workbooks import (
@@ -75,21 +76,26 @@ def incomplete_workbooks(paths: DataFrame, rows: DataFrame) -> DataFrame:
     return checked.where(F.size(missing) > 0).select("file_path", reason.alias("reason"))
 
 
+def read_client_workbooks(inbox: DataFrame) -> Decoded:
+    """The client workbooks' sheet rows. Those without a whole practice sheet are reported too."""
+    workbooks = read_workbooks(inbox, CLIENT_WORKBOOKS)
+    paths = inbox.select("file_path").where(CLIENT_WORKBOOKS.matches(F.col("file_path")))
+    readable = paths.join(workbooks.unreadable, "file_path", "left_anti")
+    incomplete = incomplete_workbooks(readable, workbooks.records)
+    return Decoded(workbooks.records, workbooks.unreadable.unionByName(incomplete))
+
+
 def ingest_client_workbooks(
     spark: SparkSession, source: Source, warehouse: Target = None
 ) -> DataFrame:
     """Read the practice sheet of every office's client workbook, and store its toll sheet too."""
-    inbox = Feeds.open(spark, source).table("inbox_files")
     warehouse = Warehouse.open(spark, warehouse)
-    workbooks = read_workbooks(inbox, CLIENT_WORKBOOKS)
-    paths = inbox.select("file_path").where(CLIENT_WORKBOOKS.matches(F.col("file_path")))
-    readable = paths.join(workbooks.unreadable, "file_path", "left_anti")
-    refused = workbooks.unreadable.unionByName(incomplete_workbooks(readable, workbooks.records))
+    workbooks = read_client_workbooks(Feeds.open(spark, source).table("inbox_files"))
     practices, *_ = run_together(
         spark,
         lambda: warehouse.store(OFFICE_PRACTICES, office_practices(workbooks.records)),
         lambda: warehouse.table(OFFICE_TOLLS).replace(office_tolls(workbooks.records)),
-        lambda: warehouse.table(WORKBOOK_QUARANTINE).replace(refused),
+        lambda: warehouse.table(WORKBOOK_QUARANTINE).replace(workbooks.unreadable),
     )
     return practices
 
@@ -144,16 +150,21 @@ def ingest_practice_json(
     return practices_from_cells(documents.records)
 
 
+def tolls_from_entries(entries: DataFrame) -> DataFrame:
+    """Each flat document's readable tolls, with the account that it gives last."""
+    return (
+        entries.groupBy("file_path", read_number(F.col("key")).alias("toll"))
+        .agg(F.max_by(read_number(F.col("text")), "position").alias("af_acct"))
+        .dropna(subset="toll")
+    )
+
+
 def ingest_toll_json(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
     """Read flat JSON toll lookups and show where an office's copy disagrees with the toll map."""
     feeds = Feeds.open(spark, source)
     lookups = read_flat_objects(feeds.table("inbox_files"), TOLL_LOOKUPS)
     Warehouse.open(spark, warehouse).table(TOLL_QUARANTINE).replace(lookups.unreadable)
-    copies = (
-        lookups.records.groupBy("file_path", read_number(F.col("key")).alias("toll"))
-        .agg(F.max_by(read_number(F.col("text")), "position").alias("af_acct"))
-        .dropna(subset="toll")
-    )
+    copies = tolls_from_entries(lookups.records)
     current = toll_account_map(spark, feeds).select("toll", F.col("af_acct").alias("current_acct"))
     agrees = F.col("af_acct").eqNullSafe(F.col("current_acct")).alias("agrees")
     return lookup_join(copies, current, ["toll"]).select(*copies.columns, "current_acct", agrees)

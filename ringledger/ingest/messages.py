@@ -9,6 +9,7 @@ from ringledger.loads.messages import MESSAGE_ROW, clean_messages
 from ringledger.loads.vintages import MESSAGES, publish_file_vintage
 from ringledger.operators.columns import with_columns_once
 from ringledger.session import run_together
+from ringledger.sources.decoding import Decoded
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.sources.workbooks import (
     any_as_text,
@@ -78,17 +79,21 @@ def message_rows(sheet_rows: DataFrame) -> DataFrame:
     return timed.select(*MESSAGE_ROW, *[value.alias(name) for name, value in values.items()])
 
 
-def ingest_message_workbooks(
-    spark: SparkSession, source: Source, warehouse: Target = None
-) -> DataFrame:
-    """Load the message table from the inbox's workbooks, quarantining those that are broken."""
-    feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
-    inbox = feeds.table("inbox_files")
-    workbooks = read_workbooks(inbox, MESSAGE_WORKBOOKS)
+def store_workbooks(warehouse: Warehouse, workbooks: Decoded, feeds: Feeds) -> DataFrame:
+    """Replace the message table, its quarantine and vintage, and return the messages as stored."""
     messages, _ = run_together(
-        spark,
+        feeds.spark,
         lambda: warehouse.store(MESSAGES, clean_messages(message_rows(workbooks.records))),
         lambda: warehouse.table(QUARANTINE).replace(workbooks.unreadable),
     )
-    publish_file_vintage(warehouse, MESSAGES, inbox, feeds.zone)
-    return messages.drop(EXTRA_COLUMNS)
+    publish_file_vintage(warehouse, MESSAGES, feeds.table("inbox_files"), feeds.zone)
+    return messages
+
+
+def ingest_message_workbooks(
+    spark: SparkSession, source: Source, warehouse: Target = None
+) -> DataFrame:
+    """Load the message table from the inbox's workbooks, quarantining those that are broken."""
+    feeds = Feeds.open(spark, source)
+    workbooks = read_workbooks(feeds.table("inbox_files"), MESSAGE_WORKBOOKS)
+    return store_workbooks(Warehouse.open(spark, warehouse), workbooks, feeds).drop(EXTRA_COLUMNS)

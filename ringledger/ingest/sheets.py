@@ -80,8 +80,8 @@ def workbook_header_drift(spark: SparkSession, source: Source) -> DataFrame:
     return sheets.where(drift > 0)
 
 
-def workbook_column_types(spark: SparkSession, source: Source) -> DataFrame:
-    """Infer one nullable type for each header of the message workbooks, over all files."""
+def infer_types(columns: DataFrame) -> DataFrame:
+    """For each header of :func:`sheet_columns`, the narrowest type that holds all its values."""
     values = F.sum("values")
     inferred = (
         F.when(values == 0, "string")
@@ -91,9 +91,14 @@ def workbook_column_types(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.sum("dates") == values, "timestamp_ntz")
         .otherwise("string")
     )
-    headed = _message_columns(spark, source).dropna(subset="header")
+    headed = columns.dropna(subset="header")
     return headed.groupBy("header").agg(
         F.count_distinct(*SHEET).alias("sheet_count"),
         values.alias("value_count"),
         inferred.alias("inferred_type"),
     )
+
+
+def workbook_column_types(spark: SparkSession, source: Source) -> DataFrame:
+    """Infer one nullable type for each header of the message workbooks, over all files."""
+    return infer_types(_message_columns(spark, source))

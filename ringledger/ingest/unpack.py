@@ -5,81 +5,101 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.filenames import (
-    CARRIER_REPORTS,
-    CLIENT_WORKBOOKS,
-    HISTORY_EXPORTS,
-    MESSAGE_WORKBOOKS,
-)
+from ringledger.functions import filenames
+from ringledger.ingest import lookups
 from ringledger.ingest.history import read_history_exports
-from ringledger.ingest.lookups import office_practices, office_tolls
 from ringledger.ingest.messages import message_rows
-from ringledger.operators.columns import conform, stack
+from ringledger.operators.columns import stack
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.sources.gzip_reports import read_reports
-from ringledger.sources.schemas import RAW_SCHEMAS
+from ringledger.sources.json_lookups import read_column_documents, read_flat_objects
 from ringledger.sources.workbooks import read_workbooks
 from ringledger.storage.warehouse import Target, Warehouse
 
 INVENTORY = "inbox_inventory"
 
-# The row table that each kind of file is unpacked into.
+# The table that each kind of file is unpacked into.
 _DESTINATIONS = {
-    "carrier_rows": CARRIER_REPORTS,
-    "message_rows": MESSAGE_WORKBOOKS,
-    "history_rows": HISTORY_EXPORTS,
-    "practice_sheet": CLIENT_WORKBOOKS,
+    "carrier_rows": filenames.CARRIER_REPORTS,
+    "message_rows": filenames.MESSAGE_WORKBOOKS,
+    "history_rows": filenames.HISTORY_EXPORTS,
+    lookups.OFFICE_PRACTICES: filenames.CLIENT_WORKBOOKS,
+    "office_practice_lookups": filenames.PRACTICE_LOOKUPS,
+    "office_toll_lookups": filenames.TOLL_LOOKUPS,
 }
+_SHEETS = ("practice_sheet", "toll_sheet")
 
 
-def _newest_client_workbook(inbox: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The rows of the most recently modified client workbook that lists any practice."""
-    usable = office_practices(sheet_rows).select("file_path").distinct()
-    newest = inbox.join(usable, "file_path").agg(F.max(F.struct("modified", "file_path")).file_path)
-    return sheet_rows.where(F.col("file_path") == F.lit(newest.first()[0]))
+def inbox_listing(inbox: DataFrame) -> DataFrame:
+    """The inbox in the shape of ``lake_files``."""
+    return inbox.select("file_path", "modified", F.octet_length("file_bytes").alias("size_bytes"))
 
 
-def unpack_inbox(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
+def _sheets_of(workbook_rows: DataFrame, path: str) -> dict[str, DataFrame]:
+    rows = workbook_rows.where(F.col("file_path") == path)
+    practices = lookups.office_practices(rows).withColumnRenamed("practice_id", "af_prac_id")
+    if practices.isEmpty():
+        raise ValueError(f"the inbox has no client workbook {path!r} that lists a practice")
+    return dict(zip(_SHEETS, (practices, lookups.office_tolls(rows))))
+
+
+def unpack_inbox(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Target = None,
+    *,
+    client_workbook: str | None = None,
+) -> DataFrame:
     """Unpack the inbox into raw row tables, and account for every file in it.
 
-    The warehouse can then be the ``source`` of any job. The result has one row per file: the
-    table it feeds (null if none), the rows it gave, and the reason if it could not be read.
+    The warehouse can then be the ``source`` of other jobs. The offices' workbooks and JSON lookups
+    are outdated excerpts, so they are kept apart under their paths. The current sheets are those
+    of the source, if it has any, or of the ``client_workbook`` named by its path in the inbox.
+
+    The result has one row per file: the table it feeds, its rows, and the reason if it gave none.
     """
-    inbox = Feeds.open(spark, source).table("inbox_files")
-    warehouse = Warehouse.open(spark, warehouse)
+    feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
+    inbox = feeds.table("inbox_files")
     decoded = run_together(
         spark,
         partial(read_reports, inbox),
-        partial(read_workbooks, inbox, MESSAGE_WORKBOOKS),
+        partial(read_workbooks, inbox, filenames.MESSAGE_WORKBOOKS),
         partial(read_history_exports, inbox),
-        partial(read_workbooks, inbox, CLIENT_WORKBOOKS),
+        partial(lookups.read_client_workbooks, inbox),
+        lambda: read_column_documents(inbox, filenames.PRACTICE_LOOKUPS)[0],
+        partial(read_flat_objects, inbox, filenames.TOLL_LOOKUPS),
     )
-    reports, messages, history, clients = (files.records for files in decoded)
-    clients = _newest_client_workbook(inbox, clients)
+    reports, messages, history, clients, cells, tolls = (files.records for files in decoded)
     tables = {
+        "lake_files": inbox_listing(inbox),
         "carrier_rows": reports,
         "message_rows": message_rows(messages),
         "history_rows": history,
-        "practice_sheet": office_practices(clients).withColumnRenamed("practice_id", "af_prac_id"),
-        "toll_sheet": office_tolls(clients),
-        "lake_files": inbox.withColumn("size_bytes", F.octet_length("file_bytes")),
+        lookups.OFFICE_PRACTICES: lookups.office_practices(clients),
+        lookups.OFFICE_TOLLS: lookups.office_tolls(clients),
+        "office_practice_lookups": lookups.practices_from_cells(cells),
+        "office_toll_lookups": lookups.tolls_from_entries(tolls),
     }
+    if client_workbook:
+        tables |= _sheets_of(clients, client_workbook)
+    else:
+        tables |= {name: feeds.table(name) for name in _SHEETS if feeds.has(name)}
 
     def store(name: str) -> DataFrame:
-        schema = RAW_SCHEMAS[name]
-        traceable = schema if "file_path" in schema else f"file_path string, {schema}"
-        return warehouse.store(name, conform(tables[name], traceable))
+        return warehouse.store(name, tables[name])
 
     stored = dict(zip(tables, run_together(spark, *[partial(store, name) for name in tables])))
-    path = F.col("file_path")
+    path, is_row = F.col("file_path"), F.lit(True).alias("is_row")
     facts = stack(
         stored["lake_files"].select(path),
-        *[stored[name].select(path, F.lit(True).alias("is_row")) for name in _DESTINATIONS],
+        *[stored[name].select(path, is_row) for name in (*_DESTINATIONS, lookups.OFFICE_TOLLS)],
         *[files.unreadable for files in decoded],
     )
-    feeds = F.coalesce(*[F.when(kind.matches(path), name) for name, kind in _DESTINATIONS.items()])
-    inventory = facts.groupBy(path, feeds.alias("row_table")).agg(
+    table = F.coalesce(*[F.when(kind.matches(path), name) for name, kind in _DESTINATIONS.items()])
+    inventory = facts.groupBy(path, table.alias("row_table")).agg(
         F.count("is_row").alias("row_count"), F.max("reason").alias("reason")
     )
-    return warehouse.store(INVENTORY, inventory)
+    unused = F.when(F.isnull("row_table"), "unknown kind of file")
+    barren = F.when(F.col("row_count") == 0, "no data rows")
+    return warehouse.store(INVENTORY, inventory.withColumn("reason", F.coalesce("reason", unused, barren)))

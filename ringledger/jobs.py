@@ -20,6 +20,7 @@ from ringledger.incremental.calls import merge_new_reports, restate_call_account
 from ringledger.incremental.db_calls import upsert_db_lookback
 from ringledger.incremental.leads import merge_billable_leads
 from ringledger.ingest.carrier import ingest_carrier_files
+from ringledger.ingest.extra_columns import typed_message_columns
 from ringledger.ingest.history import ingest_history_csv
 from ringledger.ingest.lookups import (
     ingest_client_workbooks,
@@ -44,7 +45,8 @@ from ringledger.models.propensity import call_lead_propensity
 from ringledger.plans.client_maps import export_client_maps
 from ringledger.plans.database import publish_calls_to_database
 from ringledger.plans.file_billing import billing_from_files
-from ringledger.plans.refresh import refresh_warehouse
+from ringledger.plans.file_refresh import refresh_from_files
+from ringledger.plans.refresh import publish_sql_catalog, refresh_incremental, refresh_warehouse
 from ringledger.quality.arrivals import (
     feed_gaps,
     freshness_report,
@@ -89,6 +91,9 @@ _IN_ORDER = (
     publish_calls_to_database,
     billing_from_files,
     refresh_warehouse,
+    refresh_from_files,
+    refresh_incremental,
+    publish_sql_catalog,
     # Loads
     load_calls,
     rejected_calls,
@@ -116,6 +121,7 @@ _IN_ORDER = (
     workbook_cells,
     workbook_header_drift,
     workbook_column_types,
+    typed_message_columns,
     unpack_inbox,
     # Billing
     eligibility_funnel,

@@ -5,7 +5,7 @@ rejected (unreadable, and quarantined with a reason), a repeat of an earlier lin
 """
 
 from collections.abc import Sequence
-from datetime import date
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,17 @@ from ringledger.functions.clock import clock_change, clock_face_at, seconds_inte
 from ringledger.functions.text import read_date, read_duration, read_number, read_time
 from ringledger.loads.tolls import assign_account, toll_account_map
 from ringledger.loads.vintages import CALLS, publish_file_vintage
-from ringledger.operators.columns import with_columns_once
+from ringledger.operators.columns import conform, with_columns_once
 from ringledger.operators.dedup import keep_first
 from ringledger.operators.joins import lookup_join
-from ringledger.operators.sizing import spread_if_small
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
-from ringledger.storage.warehouse import Target, Warehouse, days_in
+from ringledger.storage.loaded_files import LoadedFiles
+from ringledger.storage.scratch import materialize, materialized
+from ringledger.storage.warehouse import Target, Warehouse
 
 QUARANTINE = "rejected_calls"
+LOADED_REPORTS = "merged_carrier_files"
 
 # Layout of a report: the notice that opens an empty one, the number of title lines, and what
 # footers and blank lines hold in the date cell.
@@ -48,6 +50,13 @@ CALL_COLUMNS = (
     "state",
     "acct_af",
 )
+# Every route fills this one schema, with nulls for what it lacks. The date and time are also kept
+# as the report spelt them, because a later merge identifies the call by them.
+_STORED_SCHEMA = """
+    file_path string, line_no bigint, connected timestamp, call_date date, number_orig bigint,
+    number_dial bigint, number_term bigint, duration interval day to second, dispo_code bigint,
+    state string, acct_af bigint, first_batch date, connected_date string, connected_time string,
+    id bigint, disconnect_code string, zip string, created timestamp_ntz"""
 _NUMBERS = ("number_orig", "number_dial", "number_term")
 
 
@@ -56,27 +65,28 @@ def is_no_records_notice() -> Column:
     return (F.col("line_no") == 1) & F.col("first_cell").contains(NO_RECORDS_NOTICE)
 
 
-def call_lines(rows: DataFrame) -> DataFrame:
-    """The lines that claim to be calls. ``rows`` must hold whole files."""
-    empty_reports = rows.where(is_no_records_notice()).select("file_path")
-    is_body = (F.col("line_no") > PREAMBLE_LINES) & ~F.col("connected_date").isin(*FOOTER_DATES)
-    body = spread_if_small(rows.where(is_body), *LINE)
-    return lookup_join(body, empty_reports, ["file_path"], "left_anti")
+def report_files(rows: DataFrame) -> DataFrame:
+    """One row per report: whether it declares ``no_records``, and its ``total_lines``."""
+    return rows.groupBy("file_path").agg(
+        (F.count_if(is_no_records_notice()) > 0).alias("no_records"),
+        F.count("*").alias("total_lines"),
+    )
 
 
-def reported_days(rows: DataFrame) -> list[date]:
-    """Every day that these rows could hold a call for, found without parsing them in full."""
-    spellings = rows.where(F.col("line_no") > PREAMBLE_LINES).select("connected_date")
-    return days_in(spellings.select(read_date(F.col("connected_date")).alias("day")), "day")
+def call_lines(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The lines that claim to be calls, of whole files. Known :func:`report_files` save a scan."""
+    notices = rows.where(is_no_records_notice()) if files is None else files.where("no_records")
+    is_body = (F.col("line_no") > PREAMBLE_LINES) & ~F.col("connected_date").isin(*FOOTER_DATES)
+    return lookup_join(rows.where(is_body), notices.select("file_path"), ["file_path"], "left_anti")
 
 
-def parse_lines(rows: DataFrame, zone: str) -> DataFrame:
+def parse_lines(rows: DataFrame, zone: str, files: DataFrame | None = None) -> DataFrame:
     """Type the call lines. ``reason`` is null for valid ones and ``raw`` keeps the checked cells.
 
     A line whose only fault is a clock change still gets an instant: the earlier one for a
     repeated time, and an hour later for a skipped one.
     """
-    lines = call_lines(rows).withColumn(
+    lines = call_lines(rows, files).withColumn(
         "raw", F.struct("connected_date", "connected_time", *_NUMBERS)
     )
     typed = with_columns_once(
@@ -134,38 +144,57 @@ def clean_calls(feeds: Feeds, columns: Sequence[str] = CALL_COLUMNS) -> DataFram
     return calls_from_lines(carrier_lines(feeds), toll_account_map(feeds.spark, feeds), columns)
 
 
+def parsed_once(rows: DataFrame, zone: str, files: DataFrame) -> AbstractContextManager[DataFrame]:
+    """:func:`parse_lines`, written down for the length of a block. Only rejects keep ``raw``."""
+    parsed = parse_lines(rows, zone, files)
+    return materialized(parsed.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw"))))
+
+
 def to_stored_calls(calls: DataFrame) -> DataFrame:
-    """The stored form of calls, in which the duration is an interval."""
-    timed = calls.withColumn("duration_seconds", seconds_interval(F.col("duration_seconds")))
-    return timed.withColumnRenamed("duration_seconds", "duration")
+    """The stored form of calls from any route, in which the duration is an interval."""
+    timed = calls.withColumn("duration", seconds_interval(F.col("duration_seconds")))
+    return conform(timed, _STORED_SCHEMA, pad=True)
 
 
 def from_stored_calls(stored: DataFrame) -> DataFrame:
-    """The inverse of :func:`to_stored_calls`."""
+    """Stored calls with their duration in seconds."""
     timed = stored.withColumn("duration", F.col("duration").cast("bigint"))
     return timed.withColumnRenamed("duration", "duration_seconds")
 
 
-def store_calls(warehouse: Warehouse, calls: DataFrame) -> None:
-    """Replace the call table, which is kept by month."""
-    warehouse.table(CALLS).replace(to_stored_calls(calls), by_month="call_date")
+def store_calls(warehouse: Warehouse, calls: DataFrame, files: DataFrame | None = None) -> None:
+    """Replace the call table, which is kept by month, and the list of the reports that it holds."""
+    table = warehouse.table(CALLS)
+    with loaded_reports(warehouse).replacing(files) as notes:
+        table.replace(to_stored_calls(calls), by_month="call_date", **notes)
 
 
-def store_report_lines(warehouse: Warehouse, parsed: DataFrame, toll_map: DataFrame) -> DataFrame:
-    """Replace the call table and its quarantine, and return the calls as stored."""
-    run_together(
-        warehouse.spark,
-        lambda: store_calls(warehouse, calls_from_lines(parsed, toll_map)),
-        lambda: warehouse.table(QUARANTINE).replace(rejected_lines(parsed)),
-    )
-    return from_stored_calls(warehouse.read(CALLS))
+def loaded_reports(warehouse: Warehouse) -> LoadedFiles:
+    """The reports whose lines are in the call table."""
+    return LoadedFiles(warehouse.table(CALLS), warehouse.table(LOADED_REPORTS))
+
+
+def store_reports(warehouse: Warehouse, rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """Replace the call table and its quarantine from report rows, and return the calls as stored.
+
+    The rows are scanned twice: three columns for the list of files, and once to be parsed.
+    """
+    files, toll_map = materialize(report_files(rows)), toll_account_map(feeds.spark, feeds)
+    with parsed_once(rows, feeds.zone, files) as parsed:
+        calls = assign_account(first_lines(valid_lines(parsed)), toll_map)
+        run_together(
+            feeds.spark,
+            lambda: store_calls(warehouse, calls, files),
+            lambda: warehouse.table(QUARANTINE).replace(rejected_lines(parsed)),
+        )
+    return from_stored_calls(warehouse.read(CALLS)).select(*CALL_COLUMNS)
 
 
 def load_calls(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
     """Load the carrier's reports into the call table, with its quarantine and vintage."""
     feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
     listing = feeds.table("lake_files")
-    calls = store_report_lines(warehouse, carrier_lines(feeds), toll_account_map(spark, feeds))
+    calls = store_reports(warehouse, feeds.table("carrier_rows"), feeds)
     publish_file_vintage(warehouse, CALLS, listing, feeds.zone)
     return calls
 

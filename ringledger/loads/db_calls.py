@@ -61,4 +61,4 @@ def load_recent_db_calls(
     calls = assign_account(clean_db_calls(recent, feeds.zone), toll_account_map(spark, feeds))
     store_calls(warehouse, calls)
     publish_run_vintage(warehouse, VINTAGE_TABLES[CALLS], run_time)
-    return from_stored_calls(warehouse.read(CALLS))
+    return from_stored_calls(warehouse.read(CALLS)).select(*calls.columns)

@@ -10,10 +10,12 @@ from ringledger.operators.numbering import number_rows
 from ringledger.operators.validation import flagged_values, outside_domain, unreadable
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
+from ringledger.storage.loaded_files import LoadedFiles
 from ringledger.storage.warehouse import Target, Warehouse
 
 CLIENT_DOMAIN = "message_client_domain"
 ISSUES = "message_issues"
+LOADED_WORKBOOKS = "merged_message_files"
 MESSAGE_ROW = ("file_path", "sheet_name", "row_no")
 READERS = {"callerid": read_number, "zipcode": read_number}
 
@@ -57,17 +59,24 @@ def client_domain(messages: DataFrame) -> DataFrame:
     return number_rows(counts, ["client"], "ordinal").select("client", "ordinal", "message_count")
 
 
+def loaded_workbooks(warehouse: Warehouse) -> LoadedFiles:
+    """The workbooks whose rows are in the message table."""
+    return LoadedFiles(warehouse.table(MESSAGES), warehouse.table(LOADED_WORKBOOKS))
+
+
 def load_messages(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
     """Load the message table, with its issue report, client names and vintage."""
     feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
     listing, rows = feeds.table("lake_files"), feeds.table("message_rows")
-    messages = warehouse.store(MESSAGES, clean_messages(rows))
-    run_together(
-        spark,
-        lambda: warehouse.table(ISSUES).replace(message_issues(rows)),
-        lambda: warehouse.table(CLIENT_DOMAIN).replace(client_domain(messages)),
-        lambda: publish_file_vintage(warehouse, MESSAGES, listing, feeds.zone),
-    )
+    with loaded_workbooks(warehouse).replacing(rows.select("file_path").distinct()) as notes:
+        warehouse.table(MESSAGES).replace(clean_messages(rows), **notes)
+        messages = warehouse.read(MESSAGES)
+        run_together(
+            spark,
+            lambda: warehouse.table(ISSUES).replace(message_issues(rows)),
+            lambda: warehouse.table(CLIENT_DOMAIN).replace(client_domain(messages)),
+            lambda: publish_file_vintage(warehouse, MESSAGES, listing, feeds.zone),
+        )
     return messages
 
 

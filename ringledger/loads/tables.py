@@ -19,6 +19,8 @@ from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.scratch import materialize
 from ringledger.storage.warehouse import Warehouse
 
+HOT_CALLERS = "hot_callers"
+
 
 class Tables(ABC):
     """Calls, messages, form leads, the old books and practices."""
@@ -42,6 +44,10 @@ class Tables(ABC):
         """Each distinct ``number_orig`` and ``acct_af`` of the call table."""
         return self.calls("number_orig", "acct_af").distinct()
 
+    def hot_callers(self) -> DataFrame | None:
+        """The busiest callers, if they have been counted for exactly these rows."""
+        return None
+
     @abstractmethod
     def messages(self) -> DataFrame:
         """The answering service's messages."""
@@ -111,6 +117,9 @@ class StoredTables(Tables):
     def calls(self, *columns: str) -> DataFrame:
         return from_stored_calls(self.read(CALLS)).select(*columns)
 
+    def hot_callers(self) -> DataFrame | None:
+        return self.read(HOT_CALLERS) if HOT_CALLERS in self.versions else None
+
     def messages(self) -> DataFrame:
         return self.read(MESSAGES)
 

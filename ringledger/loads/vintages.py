@@ -52,6 +52,14 @@ def publish_file_vintage(warehouse: Warehouse, feed: str, listing: DataFrame, zo
     warehouse.table(VINTAGE_TABLES[feed]).replace(file_vintage(listing, feed, zone))
 
 
+def update_file_vintage(warehouse: Warehouse, feed: str, feeds: Feeds) -> None:
+    """Store a feed's vintage unless that is the one stored already."""
+    table = warehouse.table(VINTAGE_TABLES[feed])
+    vintage = file_vintage(feeds.table("lake_files"), feed, feeds.zone)
+    if not table.exists() or table.read().first() != vintage.first():
+        table.replace(vintage)
+
+
 def publish_run_vintage(warehouse: Warehouse, name: str, run_time: datetime) -> None:
     """Store a local run time as vintage ``name``, for data fetched rather than delivered."""
     vintage = warehouse.spark.range(1, numPartitions=1).select(wall_clock_literal(run_time))

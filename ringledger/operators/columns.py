@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def conform(frame: DataFrame, schema: str) -> DataFrame:
-    """Select the columns of a DDL schema, in its order and cast to its types."""
+def conform(frame: DataFrame, schema: str, pad: bool = False) -> DataFrame:
+    """Select the columns of a DDL schema, in its order and types. ``pad`` fills gaps with null."""
     fields = StructType.fromDDL(schema).fields
+    if pad:
+        frame = frame.withColumns({f.name: F.lit(None) for f in fields if f.name not in frame.columns})
     return frame.select([F.col(field.name).cast(field.dataType) for field in fields])
 
 

@@ -72,22 +72,47 @@ def salted_join(
     *,
     spread_by: Sequence[str] = (),
     rows_per_salt: int = ROWS_PER_SALT,
+    hot: DataFrame | None = None,
+    distinct_facts: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed facts to a lookup with few rows per key.
 
     The facts of a hot key are dealt over as many salts as their number calls for, and only that
-    key's lookup rows are copied to each salt. ``facts`` is read twice, once for its keys alone.
+    key's lookup rows are copied to each salt. Unless the :func:`hot_keys` are given, ``facts`` is
+    read twice, once for its keys alone. With ``spread_by``, ``distinct_facts`` drops repeated
+    facts within the join's own shuffle.
     """
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = _hot_keys(counts, keys, rows_per_salt, _salts=_salts_for("_rows", rows_per_salt))
+    if hot is None:
+        counts = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"))
+        hot = _largest(counts, F.col("left_rows"), rows_per_salt)
+    hot = hot.select(*keys, _salts_for("left_rows", rows_per_salt).alias("_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = _mark_hot(_with_ticket(facts, spread_by), hot, keys).select(
         *facts.columns, F.pmod("_ticket", salts).alias("_salt")
     )
+    if distinct_facts:
+        dealt = dealt.repartition(*keys, "_salt").distinct()
     copied = _mark_hot(lookup, hot, keys).select(*lookup.columns, _every_salt(salts).alias("_salt"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], least_rows: int = ROWS_PER_GRID_SALT
+) -> DataFrame:
+    """The keys worth salting in a join, at most 10,000, with ``left_rows`` and ``right_rows``.
+
+    Store them to spare each later join of these same rows from counting again.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
+        right.select(*keys, F.lit(False).alias("_is_left"))
+    )
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("_is_left").alias("left_rows"),
+        F.count_if(~F.col("_is_left")).alias("right_rows"),
+    )
+    return _largest(counts, F.greatest("left_rows", "right_rows"), least_rows)
+
+
 def salted_full_join(
     left: DataFrame,
     right: DataFrame,
@@ -95,28 +120,23 @@ def salted_full_join(
     *,
     spread_by: Sequence[str] = (),
     rows_per_salt: int = ROWS_PER_GRID_SALT,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """A many-to-many full outer join in which a key may be hot on either side or on both.
 
     A hot key becomes a grid. Each left row picks one grid row and is copied along it, each right
     row does the same with a column, and so every pair meets in exactly one cell. A side with few
     rows for the key is one cell wide, and a key that has nothing to match is not copied at all.
-    Both sides are read twice, once for their keys alone.
+    Unless their :func:`hot_keys` are given, both sides are read twice, once for their keys alone.
     """
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left"))
-    )
-    counts = sides.groupBy(*keys).agg(
-        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
-    )
+    if hot is None:
+        hot = hot_keys(left, right, keys, rows_per_salt)
     can_match = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    hot = _hot_keys(
-        counts.withColumn("_rows", F.greatest("_left", "_right")),
-        keys,
-        rows_per_salt,
-        _left_salts=_salts_for("_left", rows_per_salt),
-        _right_salts=_salts_for("_right", rows_per_salt),
-        _paired=F.when(can_match & (F.least("_left", "_right") > 0), True),
+    hot = hot.select(
+        *keys,
+        _salts_for("left_rows", rows_per_salt).alias("_left_salts"),
+        _salts_for("right_rows", rows_per_salt).alias("_right_salts"),
+        F.when(can_match & (F.least("left_rows", "right_rows") > 0), True).alias("_paired"),
     )
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -145,12 +165,9 @@ def _every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def _hot_keys(
-    counts: DataFrame, keys: Sequence[str], rows_per_salt: int, **columns: Column
-) -> DataFrame:
-    least_share = counts.agg(F.sum("_rows") * _HOT_SHARE).scalar()
-    hot = counts.where(F.col("_rows") > F.greatest(F.lit(rows_per_salt), least_share))
-    return hot.select(*keys, *[column.alias(name) for name, column in columns.items()])
+def _largest(counts: DataFrame, rows: Column, least_rows: int) -> DataFrame:
+    least_share = counts.agg(F.sum(rows) * _HOT_SHARE).scalar()
+    return counts.where(rows > F.greatest(F.lit(least_rows), least_share))
 
 
 def _mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -161,8 +178,11 @@ def _mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame
 def _with_ticket(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add the number that picks a row's salt.
 
-    It is not random, so a retried task sends every row to the same place again. The input
-    partition is part of it so that identical rows spread too.
+    It is not random, so a retried task sends every row to the same place again. With
+    ``spread_by`` it depends on those columns alone, so filters still reach the scan and equal rows
+    meet. Otherwise it hashes the whole row and its input partition, so identical rows spread too.
     """
-    columns = [name for name in spread_by if name in rows.columns]
-    return rows.withColumn("_ticket", F.xxhash64(F.spark_partition_id(), *columns))
+    parts = [name for name in spread_by if name in rows.columns]
+    if not parts:
+        parts = [F.spark_partition_id(), *[name for name, kind in rows.dtypes if "map<" not in kind]]
+    return rows.withColumn("_ticket", F.xxhash64(*parts))

@@ -9,8 +9,6 @@ BROADCAST_BYTES = 64 << 20
 # An estimate counts compressed bytes, so it shows that a frame fits only with this much to spare.
 _COMPRESSION_ALLOWANCE = 64
 _BYTES_PER_FIELD = 16
-# Stored bytes that are worth a task of their own, and from which a scan keeps a core busy anyway.
-_LEAST_TASK_BYTES, _AMPLE_TASK_BYTES = 128 << 10, 1536 << 10
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
@@ -34,15 +32,3 @@ def is_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
         return True
     (measured,) = frame.agg(F.sum(sum(map(_field_bytes, frame.schema)))).first()
     return (measured or 0) < max_bytes
-
-
-def spread_if_small(frame: DataFrame, *by: str) -> DataFrame:
-    """Share a small input among idle cores before costly work on its rows.
-
-    Scans are split by compressed size, so a day's files may all go to one task. A large input is
-    returned as it is, without a shuffle.
-    """
-    size, cores = _estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    leaves_cores_idle = size < cores * _AMPLE_TASK_BYTES
-    return frame.repartition(tasks, *by) if leaves_cores_idle and tasks > 1 else frame

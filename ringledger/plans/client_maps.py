@@ -1,34 +1,66 @@
-"""From the client workbook's sheets to the JSON lookups that the offices use."""
+"""From the client workbook's sheets to the two JSON lookups, and from those back to the loaders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.functions.filenames import PRACTICE_LOOKUPS, TOLL_LOOKUPS
+from ringledger.ingest.lookups import practices_from_cells
 from ringledger.loads.practices import PRACTICE_TYPES, PRACTICES, clean_practices
 from ringledger.loads.tolls import toll_account_map
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
+from ringledger.sources.json_lookups import read_column_documents, read_flat_objects
 from ringledger.storage.documents import write_column_document, write_flat_object
+from ringledger.storage.filesystem import Location
 from ringledger.storage.warehouse import Target, Warehouse
 
 LOOKUP_FOLDER = "lookups"
+PRACTICE_FILE, TOLL_FILE = "practices.json", "tolls.json"
+
+
+def write_client_maps(feeds: Feeds, folder: Location) -> None:
+    """Write both documents from the feeds' sheets, in place of earlier ones."""
+    rows, tolls = clean_practices(feeds.table("practice_sheet")), toll_account_map(feeds.spark, feeds)
+    target = folder / PRACTICE_FILE
+    run_together(
+        feeds.spark,
+        lambda: write_column_document(rows, "row_no", PRACTICES, PRACTICE_TYPES, target),
+        lambda: write_flat_object(tolls, "toll", "af_acct", folder / TOLL_FILE),
+    )
+
+
+def with_client_maps(feeds: Feeds, folder: Location) -> Feeds:
+    """The feeds with both sheets taken from the documents in a folder.
+
+    An unreadable document raises ``ValueError``, since loading without it would unbill every lead.
+    """
+    paths = [(folder / name).path for name in (PRACTICE_FILE, TOLL_FILE)]
+    files = feeds.spark.read.load(paths, "binaryFile").select(
+        F.col("path").alias("file_path"), F.col("content").alias("file_bytes")
+    )
+    (cells, _), entries = run_together(
+        feeds.spark,
+        lambda: read_column_documents(files, PRACTICE_LOOKUPS),
+        lambda: read_flat_objects(files, TOLL_LOOKUPS),
+    )
+    if damaged := cells.unreadable.union(entries.unreadable).first():
+        raise ValueError(f"cannot read {damaged.file_path}: {damaged.reason}")
+    practices = practices_from_cells(cells.records).withColumnRenamed("practice_id", "af_prac_id")
+    tolls = entries.records.selectExpr("position AS row_no", "text AS af_acct", "key AS toll")
+    (_, of_practices), (_, of_tolls) = sorted(files.select("file_path", F.sha("file_bytes")).collect())
+    feeds = feeds.with_input("practice_sheet", practices, of_practices)
+    return feeds.with_input("toll_sheet", tolls, of_tolls)
 
 
 def export_client_maps(spark: SparkSession, source: Source, warehouse: Target = None) -> DataFrame:
     """Write ``lookups/practices.json`` and ``lookups/tolls.json``, and return their entries."""
-    feeds = Feeds.open(spark, source)
     folder = Warehouse.open(spark, warehouse).location / LOOKUP_FOLDER
-    practice_file, toll_file = folder / "practices.json", folder / "tolls.json"
-    rows = clean_practices(feeds.table("practice_sheet"))
-    run_together(
-        spark,
-        lambda: write_column_document(rows, "row_no", PRACTICES, PRACTICE_TYPES, practice_file),
-        lambda: write_flat_object(toll_account_map(spark, feeds), "toll", "af_acct", toll_file),
-    )
-    practices = spark.read.text(practice_file.path).select(
+    write_client_maps(Feeds.open(spark, source), folder)
+    practices = spark.read.text((folder / PRACTICE_FILE).path, wholetext=True).select(
         F.lit("practices").alias("lookup_name"),
         F.from_json("value", "map map<string, map<string, string>>")["map"].alias("columns"),
     )
-    tolls = spark.read.text(toll_file.path).select(
+    tolls = spark.read.text((folder / TOLL_FILE).path, wholetext=True).select(
         F.lit("tolls"), F.create_map(F.lit("af_acct"), F.from_json("value", "map<string, string>"))
     )
     return (

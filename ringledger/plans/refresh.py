@@ -5,23 +5,34 @@ that follows a failed one skips the loads whose record still matches their input
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.config import AS_OF, CUTOVER
+from ringledger.incremental.calls import catch_up_calls
+from ringledger.incremental.tables import catch_up_forms, catch_up_messages, catch_up_practices
 from ringledger.loads.calls import load_calls
 from ringledger.loads.forms import FORMS, load_form_leads
 from ringledger.loads.history import PRIOR, load_prior_billables
 from ringledger.loads.messages import load_messages
 from ringledger.loads.practices import PRACTICES, load_practices
+from ringledger.loads.tables import StoredTables
 from ringledger.loads.vintages import CALLS, MESSAGES, VINTAGE_TABLES
 from ringledger.operators.columns import stack
-from ringledger.plans.views import open_views, publications, publish_views
+from ringledger.plans.catalog import CLIENT_REPORT, NAMESPACE, run_sql
+from ringledger.plans.views import (
+    latest_versions,
+    open_views,
+    publications,
+    publish_views,
+    published_tables,
+)
 from ringledger.quality.arrivals import freshness_report
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
@@ -37,7 +48,7 @@ class Load:
     """A table, the job that fills it and the inputs that the job reads."""
 
     table: str
-    job: Callable[[SparkSession, Feeds, Warehouse], DataFrame]
+    job: Callable[[SparkSession, Feeds, Warehouse], object]
     inputs: tuple[str, ...]
     only_once: bool = False
 
@@ -49,6 +60,16 @@ LOADS = (
     Load(MESSAGES, load_messages, ("message_rows", "lake_files")),
     Load(FORMS, load_form_leads, ("form_leads", "practice_sheet")),
 )
+_CATCH_UPS = {
+    PRACTICES: catch_up_practices,
+    CALLS: catch_up_calls,
+    MESSAGES: catch_up_messages,
+    FORMS: catch_up_forms,
+}
+MERGES = tuple(replace(load, job=_CATCH_UPS.get(load.table, load.job)) for load in LOADS)
+
+# The names under which the tables and views hold an account.
+_ACCOUNT_COLUMNS = {"acct_af", "acct", "att_af_acct", "af_group", "af_acct"}
 
 
 class RefreshFailed(RuntimeError):
@@ -62,8 +83,8 @@ class _Run:
         self.feeds = feeds
         self.warehouse = warehouse
         self.as_of = as_of.isoformat()
-        refresh_no = publications(warehouse).last_number() + 1
-        self.folder = warehouse.location / "_refreshes" / str(refresh_no)
+        self.finished = Journal(warehouse.location / "_refreshes" / "finished")
+        self.folder = warehouse.location / "_refreshes" / str(self.finished.last_number() + 1)
         self.number = Journal(self.folder / "runs").append({"as_of": self.as_of})
 
     def _state_of_inputs(self, load: Load) -> dict[str, str]:
@@ -72,31 +93,38 @@ class _Run:
         return marks | {"zone": self.feeds.zone}
 
     def ensure(self, load: Load) -> dict:
-        """Do a load unless it is done, and return its record: ``run`` and table ``version``."""
-        table, journal = self.warehouse.table(load.table), Journal(self.folder / load.table)
-        record, version = journal.latest() or {}, table.manifest().version
-        if load.only_once and version:
-            return {"run": record.get("run"), "version": version}
+        """Do a load unless it is done, and return its record: ``run`` and table ``versions``."""
+        journal = Journal(self.folder / load.table)
+        record, versions = journal.latest() or {}, latest_versions(self.warehouse, load.table)
+        if load.only_once and versions[load.table]:
+            return {"run": record.get("run"), "versions": versions}
         try:
             given = self._state_of_inputs(load)
-            if (record.get("given"), record.get("version")) == (given, version):
+            if (record.get("given"), record.get("versions")) == (given, versions):
                 _log.info("%s was loaded by run %d", load.table, record["run"])
                 return record
             load.job(self.feeds.spark, self.feeds, self.warehouse)
         except Exception as error:
             raise RefreshFailed(f"run {self.number} could not load {load.table}") from error
-        record = {"run": self.number, "version": table.manifest().version, "given": given}
+        versions = latest_versions(self.warehouse, load.table)
+        record = {"run": self.number, "versions": versions, "given": given}
         journal.append(record)
         return record
 
+    def finish(self) -> None:
+        """Close this refresh, so that the next run starts a new one."""
+        self.finished.append({"run": self.number})
+
 
 def refresh(
     feeds: Feeds,
     warehouse: Warehouse,
+    loads: Sequence[Load] = LOADS,
     *,
     cutover: date = CUTOVER,
     as_of: datetime = AS_OF,
     parallel: bool = True,
+    namespace: str | None = None,
 ) -> None:
     """Run or resume a refresh. Stale feeds are only reported; a failed load fails the run."""
     freshness = warehouse.store(FRESHNESS, freshness_report(feeds.spark, feeds, as_of=as_of))
@@ -105,40 +133,56 @@ def refresh(
         _log.warning("feed %s has no fresh file as of %s", feed, as_of)
 
     run = _Run(feeds, warehouse, as_of)
-    steps = [partial(run.ensure, load) for load in LOADS]
-    results = run_together(feeds.spark, *steps) if parallel else [step() for step in steps]
-    records = dict(zip((load.table for load in LOADS), results))
+    steps = [partial(run.ensure, load) for load in loads]
+    records = run_together(feeds.spark, *steps) if parallel else [step() for step in steps]
+    terms = {"cutover": cutover.isoformat(), "zone": feeds.zone}
     publish_views(
         warehouse,
-        {table: record["version"] for table, record in records.items()},
-        cutover,
-        feeds.zone,
+        {name: version for record in records for name, version in record["versions"].items()},
+        terms | {"namespace": namespace} if namespace else terms,
         run=run.number,
-        loaded_in_run={table: record["run"] for table, record in records.items()},
+        loaded_in_run={load.table: record["run"] for load, record in zip(loads, records)},
     )
+    run.finish()
+
+
+def _published_objects(warehouse: Warehouse) -> dict[str, DataFrame]:
+    tables = published_tables(warehouse)
+    return {load.table: tables.read(load.table) for load in LOADS} | open_views(warehouse)
+
+
+def _vintage_of(tables: StoredTables, name: str) -> Column:
+    vintage = tables.read(VINTAGE_TABLES[name]).scalar() if name in VINTAGE_TABLES else F.lit(None)
+    return vintage.cast("timestamp_ntz").alias("vintage")
 
 
 def warehouse_contents(warehouse: Warehouse) -> DataFrame:
     """One row per published table and view: its rows, vintage, and the run that finished it."""
-    views, published = open_views(warehouse), publications(warehouse).latest()
+    tables, published = published_tables(warehouse), publications(warehouse).latest()
 
-    def describe(name: str, kind: str, rows: DataFrame) -> DataFrame:
-        has_vintage = name in VINTAGE_TABLES
-        vintage = warehouse.read(VINTAGE_TABLES[name]).scalar() if has_vintage else F.lit(None)
+    def describe(name: str, rows: DataFrame) -> DataFrame:
         run = published["loaded_in_run"].get(name, published["run"])
         return rows.agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("object_name"),
-            F.lit(kind).alias("kind"),
+            F.lit("table" if name in tables.versions else "view").alias("kind"),
             "row_count",
-            vintage.cast("timestamp_ntz").alias("vintage"),
+            _vintage_of(tables, name),
             F.lit(run).cast("int").alias("finished_in_run"),
         )
 
-    tables = [
-        describe(name, "table", warehouse.table(name).read(version=version))
-        for name, version in published["versions"].items()
-    ]
-    return stack(*tables, *[describe(name, "view", view) for name, view in views.items()])
+    return stack(*starmap(describe, _published_objects(warehouse).items()))
+
+
+def contents_by_account(warehouse: Warehouse) -> DataFrame:
+    """One row per published table or view and account in it: its rows and the vintage."""
+    tables = published_tables(warehouse)
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        (account,) = _ACCOUNT_COLUMNS.intersection(rows.columns)
+        counts = rows.groupBy(F.col(account).alias("account")).agg(F.count("*").alias("row_count"))
+        return counts.select(F.lit(name).alias("object_name"), "*", _vintage_of(tables, name))
+
+    return stack(*starmap(describe, _published_objects(warehouse).items()))
 
 
 def refresh_warehouse(
@@ -157,3 +201,41 @@ def refresh_warehouse(
     feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
     refresh(feeds, warehouse, cutover=cutover, as_of=as_of, parallel=parallel)
     return warehouse_contents(warehouse).drop("finished_in_run")
+
+
+def refresh_incremental(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Target = None,
+    *,
+    cutover: date = CUTOVER,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Merge new reports and changed lookups, so that the views equal those of a full refresh.
+
+    A warehouse without views gets a full refresh. A run with nothing new publishes nothing, and
+    after a failure the same call resumes. Returns the rows of each table and view by account.
+    """
+    feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
+    loads = MERGES if publications(warehouse).latest() else LOADS
+    refresh(feeds, warehouse, loads, cutover=cutover, as_of=as_of)
+    return contents_by_account(warehouse)
+
+
+def publish_sql_catalog(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Target = None,
+    *,
+    namespace: str = NAMESPACE,
+    sql: str = CLIENT_REPORT,
+    cutover: date = CUTOVER,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Refresh, publish the tables, vintages and views in the SQL catalog, and run SQL on them.
+
+    From then on, every job that republishes this warehouse's views updates the namespace too.
+    """
+    feeds, warehouse = Feeds.open(spark, source), Warehouse.open(spark, warehouse)
+    refresh(feeds, warehouse, cutover=cutover, as_of=as_of, namespace=namespace)
+    return run_sql(spark, sql, namespace)

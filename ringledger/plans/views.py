@@ -1,7 +1,7 @@
 """The five report views over a warehouse.
 
-Publishing pins the views to the table versions of one refresh. Any session can then open them,
-and keeps seeing that refresh until the next one has finished entirely.
+Publishing pins the views to certain versions of the tables and their vintages. Any session can
+then open them, and keeps seeing those versions until the next run has finished entirely.
 """
 
 from collections.abc import Mapping
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from ringledger.billing.deliveries import delivery_history, lead_deliveries
 from ringledger.billing.leads import billable_leads
-from ringledger.loads.tables import StoredTables
+from ringledger.loads.tables import HOT_CALLERS, StoredTables
+from ringledger.loads.vintages import VINTAGE_TABLES
+from ringledger.plans.catalog import register
 from ringledger.storage.filesystem import Journal
 from ringledger.storage.warehouse import Warehouse
-from ringledger.traffic.outcomes import call_deliveries, call_summary
+from ringledger.traffic.outcomes import call_deliveries, call_summary, count_hot_callers
 
 
 def publications(warehouse: Warehouse) -> Journal:
@@ -22,27 +24,74 @@ def publications(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.location / "_views")
 
 
+def latest_versions(warehouse: Warehouse, table: str) -> dict[str, int]:
+    """The latest version of a table, and of its vintage if it has one."""
+    names = filter(None, (table, VINTAGE_TABLES.get(table)))
+    return {name: warehouse.table(name).manifest().version for name in names}
+
+
 def publish_views(
-    warehouse: Warehouse, versions: Mapping[str, int], cutover: date, zone: str, **notes
+    warehouse: Warehouse, versions: Mapping[str, int], terms: Mapping[str, str], **notes
 ) -> None:
-    """Point the views at these versions of the tables, all at once."""
-    entry = {"versions": dict(versions), "cutover": cutover.isoformat(), "zone": zone, **notes}
-    publications(warehouse).append(entry)
+    """Point the views at these versions of the tables, all at once, unless they do already.
+
+    ``terms`` are the ``cutover``, the ``zone``, and a ``namespace`` of the SQL catalog to keep in
+    step. Versions and terms that are not given stay as last published.
+    """
+    journal = publications(warehouse)
+    last = journal.latest() or {"versions": {}}
+    entry = {**last, **terms, "versions": {**last["versions"], **versions}}
+    if entry != last:
+        hot = warehouse.table(HOT_CALLERS)
+        tables = StoredTables(warehouse, entry["versions"], entry["zone"])
+        hot.replace(count_hot_callers(warehouse.spark, tables))
+        entry["versions"][HOT_CALLERS] = hot.manifest().version
+        journal.append(entry | notes)
+    if "namespace" in entry:
+        register(published_tables(warehouse), entry["namespace"], entry["cutover"])
+
+
+def republish(warehouse: Warehouse, table: str) -> None:
+    """Let the views, if any are published, follow a change to one table."""
+    if publications(warehouse).latest():
+        publish_views(warehouse, latest_versions(warehouse, table), {})
 
 
-def open_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The views as last published, also registered under their names for ``spark.sql``."""
+def published_tables(warehouse: Warehouse) -> StoredTables:
+    """The tables and vintages as the views see them."""
     if (published := publications(warehouse).latest()) is None:
         raise FileNotFoundError(f"no views have been published at {warehouse.location.path}")
-    spark, cutover = warehouse.spark, date.fromisoformat(published["cutover"])
-    tables = StoredTables(warehouse, published["versions"], published["zone"])
+    return StoredTables(warehouse, published["versions"], published["zone"])
+
+
+def open_views(warehouse: Warehouse, drop_unmatched: bool = False) -> dict[str, DataFrame]:
+    """The views as last published, also registered in this session for ``spark.sql``."""
+    spark, tables = warehouse.spark, published_tables(warehouse)
+    cutover = date.fromisoformat(publications(warehouse).latest()["cutover"])
     views = {
         "lead_deliveries": lead_deliveries(spark, tables),
         "call_deliveries": call_deliveries(spark, tables),
-        "call_summary": call_summary(spark, tables),
+        "call_summary": call_summary(spark, tables, drop_unmatched=drop_unmatched),
         "delivery_history": delivery_history(spark, tables, cutover=cutover),
         "billable_leads": billable_leads(spark, tables, cutover=cutover),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return views
+
+
+def expired_folders(warehouse: Warehouse, keep: int = 2) -> list[str]:
+    """Folders outside each table's last ``keep`` versions and the last ``keep`` publications.
+
+    They are only listed. A retention policy may clear them while no job is writing.
+    """
+    if keep < 1:
+        raise ValueError("the current version must be kept")
+    journal = publications(warehouse)
+    pins = [journal.read(no)["versions"] for no in range(1, journal.last_number() + 1)[-keep:]]
+    return [
+        folder
+        for name in warehouse.location.names()
+        if (table := warehouse.table(name)).exists()
+        for folder in table.superseded_folders(keep, [pin[name] for pin in pins if name in pin])
+    ]

@@ -18,8 +18,8 @@ from ringledger.loads.calls import (
     CALL_IDENTITY,
     LINE,
     carrier_lines,
-    first_lines,
-    is_no_records_notice,
+    parse_lines,
+    report_files,
     valid_lines,
 )
 from ringledger.loads.db_calls import (
@@ -62,20 +62,33 @@ def duplicate_call_audit(spark: SparkSession, source: Source) -> DataFrame:
 def carrier_file_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every line of every report as skipped, rejected, repeated or loaded."""
     feeds = Feeds.open(spark, source)
-    parsed = carrier_lines(feeds)
-    # Each stage of the load adds its own rows, so one aggregate by file counts them all.
-    stages = stack(
-        feeds.table("carrier_rows").select(*LINE, is_no_records_notice().alias("is_notice")),
-        parsed.select("file_path", F.col("reason").isNull().alias("is_valid")),
-        first_lines(valid_lines(parsed)).select("file_path", F.lit(True).alias("is_loaded")),
+    rows = feeds.table("carrier_rows")
+    files = materialize(report_files(rows))
+    # A rejected line is a group of its own, so one pass yields the loaded and the rejected lines.
+    # Each line also counts once towards its file, in a group that is added up before the shuffle.
+    is_valid, line = F.col("reason").isNull(), F.struct(*LINE)
+    lines = parse_lines(rows, feeds.zone, files).select(
+        "file_path",
+        line.alias("line"),
+        F.when(is_valid, F.struct(*CALL_IDENTITY)).alias("call"),
+        F.when(~is_valid, line).alias("reject"),
     )
-    return stages.groupBy("file_path").agg(
-        (F.count_if("is_notice") > 0).alias("no_records"),
-        F.count("line_no").alias("total_lines"),
-        (F.count("line_no") - F.count("is_valid")).alias("skipped_lines"),
-        F.count_if(~F.col("is_valid")).alias("rejected_lines"),
-        (F.count_if("is_valid") - F.count("is_loaded")).alias("repeated_lines"),
-        F.count("is_loaded").alias("loaded_lines"),
+    keys = ("call", "reject", "file_path")
+    groups = lines.groupingSets([keys[:2], keys[2:]], *keys).agg(
+        F.min("line").alias("first"), F.count("*").alias("lines")
+    )
+    figures = groups.groupBy(F.col("first.file_path").alias("path")).agg(
+        F.sum(F.when(F.isnotnull("file_path"), F.col("lines"))).alias("body"),
+        F.count("reject").alias("rejected"),
+        F.count("call").alias("loaded"),
+    )
+    body, rejected, loaded = (F.coalesce(name, F.lit(0)) for name in ("body", "rejected", "loaded"))
+    return files.join(figures, F.col("file_path") == F.col("path"), "left").select(
+        *files.columns,
+        (F.col("total_lines") - body).alias("skipped_lines"),
+        rejected.alias("rejected_lines"),
+        (body - rejected - loaded).alias("repeated_lines"),
+        loaded.alias("loaded_lines"),
     )
 
 

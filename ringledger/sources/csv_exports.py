@@ -6,6 +6,7 @@ exports order them differently.
 
 import csv
 import io
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,17 @@ from ringledger.functions.filenames import FilePattern
 from ringledger.sources.decoding import Decoded, Decoder, decode_files
 
 _LONGEST_FIELD = 2**31 - 1
+# The csv module ends a record at any CR. One that is not part of a CRLF is therefore swapped for a
+# character that decoded UTF-8 never holds, and swapped back afterwards.
+_LONE_CR, _STAND_IN = re.compile("\r(?!\n)"), "\ud800"
 
 
 def csv_records(content: bytes) -> Iterator[tuple[list[str], list[str]]]:
-    """Each record after the first, together with that first one."""
+    """Each record after the first, together with that first one. Records end in LF or CRLF."""
     csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    records = filter(None, csv.reader(text))
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    parsed = filter(None, csv.reader(_LONE_CR.sub(_STAND_IN, line) for line in text))
+    records = ([field.replace(_STAND_IN, "\r") for field in record] for record in parsed)
     header = next(records, None)
     for fields in records:
         yield header, fields

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from ringledger.functions.filenames import FilePattern
 from ringledger.operators.joins import lookup_join
-from ringledger.operators.sizing import spread_if_small
 from ringledger.storage.scratch import materialize
 
 
@@ -73,7 +72,9 @@ def decode_files(files: DataFrame, pattern: FilePattern, decoder: Decoder) -> De
     decoded form, and the work that follows is split regardless of file boundaries.
     """
     chosen = files.where(pattern.matches(F.col("file_path"))).select("file_path", "file_bytes")
-    chosen = spread_if_small(chosen, "file_path")
+    # Decoding costs far more than moving packed bytes, and files of one kind tend to lie together.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = chosen.repartition(tasks, "file_path")
     schema = StructType.fromDDL(f"file_path string, reason string, record struct<{decoder.schema}>")
     decoded = materialize(chosen.mapInArrow(_decoding_task(decoder, schema), schema))
     unreadable = decoded.dropna(subset="reason").select("file_path", "reason")

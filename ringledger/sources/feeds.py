@@ -1,7 +1,7 @@
 """Where a job finds its raw inputs."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,7 @@ class Feeds:
     folder: str | None = None
     inputs: Mapping[str, DataFrame | Callable[[], DataFrame]] = field(default_factory=dict)
     zone: str = ZONE
+    fingerprints: Mapping[str, str | None] = field(default_factory=dict)
 
     def __post_init__(self):
         if unknown := sorted(set(self.inputs) - set(RAW_SCHEMAS)):
@@ -35,6 +36,17 @@ class Feeds:
         """Resolve a job's ``source`` argument."""
         return source if isinstance(source, Feeds) else cls(spark, str(source))
 
+    def with_input(
+        self, name: str, rows: DataFrame | Callable[[], DataFrame], fingerprint: str | None = None
+    ) -> "Feeds":
+        """The same feeds with one input supplied from elsewhere."""
+        marks = {**self.fingerprints, name: fingerprint}
+        return replace(self, inputs={**self.inputs, name: rows}, fingerprints=marks)
+
+    def has(self, name: str) -> bool:
+        """Whether an input is there to be read."""
+        return name in self.inputs or (self.folder is not None and self._locate(name).exists())
+
     def _locate(self, name: str) -> Table | Location:
         if self.folder is None:
             raise ValueError(f"no source was given for input {name!r}")
@@ -54,9 +66,9 @@ class Feeds:
         return self.spark.read.schema(schema).parquet(found.path)
 
     def fingerprint(self, name: str) -> str | None:
-        """Text that changes when the input does; None for one that is supplied from elsewhere."""
+        """Text that changes when the input does; None for one supplied without such text."""
         if name in self.inputs:
-            return None
+            return self.fingerprints.get(name)
         found = self._locate(name)
         if isinstance(found, Table):
             return f"{found.location.path}:{found.manifest().version}"

@@ -25,10 +25,17 @@ def _without_scheme(uri: Column | str) -> Column:
     return F.regexp_replace(uri, _SCHEME, "")
 
 
+def _listed_uris(scan: DataFrame) -> DataFrame:
+    """The listing that Spark already holds for a scan, as rows that never pass through Python."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    rows = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).toDF("uri")
+
+
 def _empty_files(scan: DataFrame) -> DataFrame:
     """Rows for the zero-byte files, which Spark lists but gives no task and hence no row."""
-    spark = scan.sparkSession
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    spark, listed = scan.sparkSession, _listed_uris(scan)
     scanned = scan.select(_without_scheme("_metadata.file_path").alias("scanned"))
     skipped = listed.join(scanned, _without_scheme("uri") == F.col("scanned"), "left_anti")
     paths = [unquote(row.uri) for row in skipped.toLocalIterator()]

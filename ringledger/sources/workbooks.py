@@ -66,7 +66,8 @@ def text_or_digits(cell: Column) -> Column:
 def any_as_text(cell: Column) -> Column:
     """Any cell as text."""
     others = (read(cell).cast("string") for read in (number_value, date_value, boolean_value))
-    return F.coalesce(text_or_digits(cell), *others)
+    huge = F.when(F.abs(number_value(cell)) >= 1e38, F.format_string("%.0f", cell["number"]))
+    return F.coalesce(text_or_digits(cell), huge, *others)
 
 
 def explode_cells(rows: DataFrame) -> DataFrame:

@@ -1,44 +1,50 @@
-"""Single JSON files for other programs to read. They suit lookups only, and that is checked."""
+"""Single JSON files for other programs to read.
 
-from collections.abc import Mapping
+A document is written as sorted lines of text, one per entry, and the tasks' files are then joined
+end to end. No task or row ever holds the whole of it.
+"""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.sizing import is_small
 from ringledger.storage.filesystem import Location
 
-MAX_DOCUMENT_BYTES = 256 << 20
-
-
-def _object_of(key: str, value: str) -> Column:
-    """Aggregate rows into one JSON object, in key order and without the null values."""
-    entry = F.when(F.col(value).isNotNull(), F.struct(key, value))
-    return F.map_from_entries(F.sort_array(F.collect_list(entry)))
-
 
-def _write_document(rows: DataFrame, document: Column, target: Location) -> None:
-    if not is_small(rows, MAX_DOCUMENT_BYTES):
-        raise ValueError(f"too many rows for one document at {target.path}; store them as a table")
+def _write_objects(
+    rows: DataFrame, key: str, values: Sequence[str], around: Sequence[str], target: Location
+) -> None:
+    """Write the entries of one object per column of ``values``, with the text ``around`` them."""
+    members = [
+        F.when(F.isnotnull(value), F.to_json(F.create_map(F.col(key).cast("string"), value)))
+        for value in values
+    ]
+    first_keys = rows.agg(F.array(*[F.min(F.when(F.isnotnull(v), F.col(key))) for v in values]))
+    entries = rows.select(F.col(key).alias("key"), F.posexplode(F.array(*members))).dropna()
+    comma = F.when(F.col("key") > F.get(first_keys.scalar(), "pos"), ",").otherwise("")
+    unbraced = F.substr("col", F.lit(2), F.length("col") - 2)
+    lines = entries.withColumn("col", F.concat(comma, unbraced)).unionByName(
+        rows.sparkSession.tvf.posexplode(F.lit(list(around))), allowMissingColumns=True
+    )
     with target.parent().working_subfolder("_draft") as folder:
-        draft = folder / "document"
-        rows.agg(F.to_json(document)).write.text(draft.path, compression="none")
-        (part,) = (name for name in draft.names() if name.startswith("part-"))
-        (draft / part).move_over(target)
+        parts, whole = folder / "parts", folder / "document"
+        lines.orderBy("pos", "key").select("col").write.text(parts.path, compression="none")
+        whole.create_from([parts / name for name in parts.names() if name.startswith("part-")])
+        whole.move_over(target)
 
 
 def write_flat_object(rows: DataFrame, key: str, value: str, target: Location) -> None:
-    """Write rows with unique keys as ``{key: value}``, in place of any earlier file."""
-    _write_document(rows, _object_of(key, value), target)
+    """Write rows with unique keys as ``{key: value}``, without nulls, over any earlier file."""
+    _write_objects(rows, key, [value], ["{", "}"], target)
 
 
 def write_column_document(
     rows: DataFrame, index: str, table_name: str, types: Mapping[str, str], target: Location
 ) -> None:
     """Write a table column by column, leaving out null cells, in place of any earlier file."""
-    document = F.struct(
-        F.lit(table_name).alias("tblnm"),
-        F.struct(*[F.lit(kind).alias(name) for name, kind in types.items()]).alias("astype"),
-        F.struct(*[_object_of(index, name).alias(name) for name in types]).alias("map"),
-    )
-    _write_document(rows, document, target)
+    head = f'{{"tblnm": {json.dumps(table_name)}, "astype": {json.dumps(dict(types))}, "map": {{'
+    first, *others = (f"{json.dumps(name)}: {{" for name in types)
+    around = [head + first, *(f"}}, {opening}" for opening in others), "}}}"]
+    _write_objects(rows, index, list(types), around, target)

@@ -3,8 +3,8 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +75,14 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"{self.path} was written by another run")
 
+    def create_from(self, parts: Iterable["Location"]) -> None:
+        """Create this file as the bytes of others, one after another, without holding them."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as whole:
+            for part in parts:
+                with closing(system.open(part._resolve()[1])) as content:
+                    content.transferTo(whole)
+
     def move_over(self, target: "Location") -> None:
         """Rename this file to ``target`` in one step, superseding what ``target`` held."""
         (system, path), (_, destination) = self._resolve(), target._resolve()

@@ -1,4 +1,4 @@
-"""Upserts for tables whose keys have no date to partition by."""
+"""Upserts for tables whose rows are found by key."""
 
 from collections.abc import Sequence
 
@@ -14,38 +14,45 @@ _REVISION = "revision"
 class KeyedTable:
     """A table in which the rows most recently written for a key supersede its earlier ones.
 
-    A returning caller can touch any key in history, so rewriting in place would cost the whole
-    table per batch. An upsert appends the changed keys only. Every ``compact_after`` upserts the
-    table is rewritten, which bounds both the number of folders and the revisions of any key.
+    ``part`` is a SQL expression that maps the keys to a limited number of integers, such as ranges
+    of ids. A batch reads only the parts of its keys, and appends the keys that it changes. A part
+    is rewritten once it has ``compact_after`` folders, which bounds the revisions of any key.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 16):
+    def __init__(self, table: Table, keys: Sequence[str], part: str, compact_after: int = 16):
         self.table = table
         self.keys = list(keys)
+        self.part = f"coalesce({part}, -1)"
         self.compact_after = compact_after
 
     def _current(self, revisions: DataFrame) -> DataFrame:
         newest = F.max(_REVISION).over(Window.partitionBy(*self.keys))
         flagged = revisions.withColumn("_current", F.col(_REVISION) == newest)
-        return flagged.where("_current").drop("_current", _REVISION)
+        return flagged.where("_current").drop("_current")
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        manifest = self.table.manifest()
-        revisions = self.table.read(version=manifest.version)
-        return self._current(revisions) if len(manifest.folders) > 1 else revisions.drop(_REVISION)
+        return self._current(self.table.read()).drop(_REVISION)
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``batch``. Null keys match."""
-        return self._current(rows_with_keys(self.table.read(), batch, self.keys))
-
-    def upsert(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the current rows of their keys."""
         manifest = self.table.manifest()
-        revision = F.lit(manifest.version + 1).cast("bigint")
-        changes = rows.withColumn(_REVISION, revision)
-        if len(manifest.folders) < self.compact_after:
-            self.table.append(changes, **notes)
-        else:
-            current = self._current(self.table.read().unionByName(changes))
-            self.table.replace(current.withColumn(_REVISION, revision), **(manifest.notes | notes))
+        folders = manifest.folders
+        if manifest.by_part == self.part:
+            parts = batch.selectExpr(self.part).distinct().collect()
+            folders = manifest.folders_of_parts(part for (part,) in parts)
+        revisions = rows_with_keys(self.table.read_folders(folders), batch, self.keys)
+        return self._current(revisions).drop(_REVISION)
+
+    def upsert(self, rows: DataFrame, *, afresh: bool = False, **notes) -> None:
+        """Make ``rows`` the current rows of their keys, or ``afresh`` the whole table.
+
+        A table that was stored under another ``part`` is rearranged on the way.
+        """
+        manifest = self.table.manifest()
+        changes = rows.withColumn(_REVISION, F.lit(manifest.version + 1).cast("bigint"))
+        in_place = manifest.by_part == self.part and not afresh
+        due = manifest.crowded_folders(self.compact_after) if in_place else manifest.folders
+        if due and not afresh:
+            changes = self._current(self.table.read_folders(due).unionByName(changes))
+        self.table.write_parts(changes, self.part, due, **notes)

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,14 +11,23 @@ from ringledger.storage.filesystem import Location
 _ROW_GROUP_BYTES = 8 << 20
 
 
+def _default_folder(spark: SparkSession) -> str:
+    temporary = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+    return Location(spark, temporary).qualified_path()
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only local sessions may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, else one on the session's default file system.
+
+    A cluster whose default file system is each machine's own disk must name the folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        default = _default_folder(spark)
+        if default.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ringledger-")
+        folder = Location(spark, default).temporary_subfolder("ringledger").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

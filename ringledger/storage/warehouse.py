@@ -12,18 +12,20 @@ A failed write leaves no manifest, so the table stays as it was. Nothing is dele
 """
 
 import uuid
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringledger.functions.clock import is_one_of_days, month_start
 from ringledger.storage.filesystem import Journal, Location
 from ringledger.storage.scratch import scratch_folder
 
-_MONTH = "month"
+_MONTH, _PART = "month", "part"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,17 @@ class Manifest:
     by_month: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    by_part: str | None = None
+
+    def folders_of_parts(self, parts: Iterable[int]) -> list[str]:
+        """The folders in which the integer SQL expression ``by_part`` has one of these values."""
+        names = {f"{_PART}={part}" for part in parts}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+
+    def crowded_folders(self, least: int) -> list[str]:
+        """All folders of the parts that have at least so many."""
+        sizes = Counter(folder.partition("/")[2] for folder in self.folders)
+        return [folder for folder in self.folders if sizes[folder.partition("/")[2]] >= least]
 
     def folders_of(self, months: Collection[date] | None) -> list[str]:
         """The folders of some months, each given by any of its days; or else all folders."""
@@ -51,8 +64,13 @@ def days_in(frame: DataFrame, date_column: str) -> list[date]:
     return sorted(day for (day,) in frame.select(date_column).dropna().distinct().collect())
 
 
+def _merges_of(folder: str) -> int:
+    """How often a folder's rows have been compacted, which its name tells after a dot."""
+    return int(folder.partition("/")[0].partition(".")[2] or 0)
+
+
 class Table:
-    """One stored table, optionally kept in a folder per month of a date column."""
+    """One stored table, optionally kept in a folder per month of a date column, or per part."""
 
     def __init__(self, location: Location, file_format: str = "parquet"):
         self.location = location
@@ -78,9 +96,16 @@ class Table:
     ) -> DataFrame:
         """The table's rows. ``months`` limits a table kept by month to those folders."""
         manifest = self.manifest(version)
+        return self._read(manifest, manifest.folders_of(months))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders of the latest manifest."""
+        return self._read(self.manifest(), folders)
+
+    def _read(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.location.path}")
-        paths = [(self.location / folder).path for folder in manifest.folders_of(months)]
+        paths = [(self.location / folder).path for folder in folders]
         rows = self.spark.read.load(paths, self.file_format, StructType.fromJson(manifest.schema))
         return rows if paths else rows.where("false")
 
@@ -110,39 +135,73 @@ class Table:
         kept = sorted(set(current.folders) - set(current.folders_of(months)))
         self._commit(current, kept, rows, by_month, notes)
 
+    def write_parts(self, rows: DataFrame, by_part: str, replacing: list[str], **notes) -> None:
+        """Add rows to their parts. The folders in ``replacing`` leave the table."""
+        current = self.manifest()
+        kept = sorted(set(current.folders) - set(replacing))
+        self._commit(current, kept, rows, None, notes, by_part)
+
+    def note(self, **notes) -> None:
+        """Record progress that changed no rows."""
+        current = self.manifest()
+        noted = asdict(current) | {"version": current.version + 1, "notes": current.notes | notes}
+        self._manifests.write(current.version + 1, noted)
+
     def compact(self, months: Collection[date] | None = None) -> None:
         """Rewrite some months, or the whole table, after appends have left many small files."""
-        current = self.manifest()
-        kept = sorted(set(current.folders) - set(current.folders_of(months)))
-        self._commit(current, kept, self.read(months=months), current.by_month, {})
+        self._gather(self.manifest().folders_of(months))
 
-    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that none of the latest versions uses, for a retention policy to clear."""
+    def compact_appends(self, fan_in: int = 16) -> None:
+        """Merge any ``fan_in`` folders of one month that have been through equally many merges.
+
+        Called after each of n appends, it keeps the folders, and the rewrites of a row, near log n.
+        """
+        while True:
+            peers = defaultdict(list)
+            for folder in self.manifest().folders:
+                peers[_merges_of(folder), folder.partition("/")[2]].append(folder)
+            if len(crowd := max(peers.values(), key=len, default=[])) < fan_in:
+                return
+            self._gather(crowd)
+
+    def _gather(self, folders: list[str]) -> None:
+        current, merges = self.manifest(), max(map(_merges_of, folders), default=0) + 1
+        kept, rows = sorted(set(current.folders) - set(folders)), self._read(current, folders)
+        self._commit(current, kept, rows, current.by_month, {}, current.by_part, merges)
+
+    def superseded_folders(self, keep_versions: int = 2, pinned: Iterable[int] = ()) -> list[str]:
+        """Folders that neither the latest nor the ``pinned`` versions use."""
         latest = self.manifest().version
-        recent = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = {path.split("/")[0] for version in recent for path in self.manifest(version).folders}
+        kept = {*range(max(latest - keep_versions, 0) + 1, latest + 1), *pinned}
+        used = {path.split("/")[0] for version in kept for path in self.manifest(version).folders}
         written = [name for name in self.location.names() if name.startswith("data-")]
         return [(self.location / name).path for name in written if name not in used]
 
     def _commit(
-        self, base: Manifest, kept: list[str], rows: DataFrame, by_month: str | None, notes: dict
+        self,
+        base: Manifest,
+        kept: list[str],
+        rows: DataFrame,
+        by_month: str | None,
+        notes: dict,
+        by_part: str | None = None,
+        merges: int = 0,
     ) -> None:
         if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"new rows do not have the columns stored at {self.location.path}")
-        if kept and by_month != base.by_month:
-            raise ValueError(f"new rows are not split by month as those at {self.location.path}")
-        name = f"data-{uuid.uuid4().hex}"
+        if kept and (by_month, by_part) != (base.by_month, base.by_part):
+            raise ValueError(f"new rows are not split into folders as at {self.location.path}")
+        name = f"data-{uuid.uuid4().hex}" + (f".{merges}" if merges else "")
         target = self.location / name
-        if by_month is None:
+        if by_month or by_part:
+            label, value = (_MONTH, month_start(by_month)) if by_month else (_PART, F.expr(by_part))
+            rows.withColumn(label, value).write.save(target.path, self.file_format, partitionBy=label)
+            written = [f"{name}/{part}" for part in target.names() if part.startswith(f"{label}=")]
+        else:
             rows.write.save(target.path, self.file_format)
             written = [name]
-        else:
-            dated = rows.withColumn(_MONTH, month_start(by_month))
-            dated.write.save(target.path, self.file_format, partitionBy=_MONTH)
-            written = [f"{name}/{part}" for part in target.names() if part.startswith(_MONTH)]
-        manifest = Manifest(
-            base.version + 1, rows.schema.jsonValue(), by_month, kept + written, base.notes | notes
-        )
+        schema, notes = rows.schema.jsonValue(), base.notes | notes
+        manifest = Manifest(base.version + 1, schema, by_month, kept + written, notes, by_part)
         self._manifests.write(manifest.version, asdict(manifest))
 
 

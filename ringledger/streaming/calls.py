@@ -26,6 +26,7 @@ STREAMED_CALLS = "streamed_calls"
 QUARANTINE = "rejected_streamed_calls"
 HOURLY_CALLS = "hourly_calls"
 
+_MONTH_OF_HOUR = "year(hour_start) * 100 + month(hour_start)"
 _STREAMED_COLUMNS = (
     *CALL_IDENTITY,
     "connected",
@@ -87,7 +88,7 @@ def stream_hourly_calls(
     The running figures are Spark state, one row per account and hour whatever the call volume.
     """
     warehouse = Warehouse.open(spark, warehouse)
-    hours = KeyedTable(warehouse.table(HOURLY_CALLS), ["acct_af", "hour_start"])
+    hours = KeyedTable(warehouse.table(HOURLY_CALLS), ["acct_af", "hour_start"], _MONTH_OF_HOUR)
     inbound = landing.stream(spark, "inbound_calls")
     figures = hourly_figures(inbound, toll_account_map(spark, source))
 

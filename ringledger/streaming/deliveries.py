@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.billing.deliveries import (
     BILLING_KEY,
+    BILLING_PART,
     gather_deliveries,
     is_live,
     old_book_deliveries,
@@ -79,7 +80,7 @@ def stream_billable_leads(
 ) -> DataFrame:
     """Keep a live list of newly billable leads, leaving out callers already in the old books."""
     tables, warehouse = Tables.open(spark, source), Warehouse.open(spark, warehouse)
-    leads = KeyedTable(warehouse.table(NEW_LEADS), BILLING_KEY)
+    leads = KeyedTable(warehouse.table(NEW_LEADS), BILLING_KEY, BILLING_PART)
     old_books = old_book_deliveries(tables.prior(), tables.zone).where(~is_live(cutover))
     (already_billed,) = tables.reusable(old_books.select(*BILLING_KEY).distinct())
 

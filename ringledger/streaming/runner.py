@@ -58,6 +58,7 @@ class MicroBatch:
     def append(self, table: Table, rows: DataFrame, by_month: str | None = None) -> None:
         if self._is_new_to(table):
             table.append(rows, by_month=by_month, **self._note)
+            table.compact_appends()
 
     def upsert(self, keyed: KeyedTable, rows: DataFrame) -> None:
         if self._is_new_to(keyed.table):

@@ -11,7 +11,7 @@ from ringledger.functions.arrays import distinct_values
 from ringledger.functions.clock import time_of_day, to_wall_clock
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack
-from ringledger.operators.joins import lookup_join, salted_full_join, salted_join
+from ringledger.operators.joins import hot_keys, lookup_join, salted_full_join, salted_join
 
 # What ties a delivery to a call.
 CALLER = ("af_acct", "callerid")
@@ -67,8 +67,12 @@ def _with_clients(deliveries: DataFrame, practices: DataFrame) -> DataFrame:
     return lookup_join(deliveries, clients, ["practice_id"])
 
 
-def _both_sides(spark: SparkSession, source: TableSource) -> list[DataFrame]:
-    tables = Tables.open(spark, source)
+def count_hot_callers(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The callers with so many calls or deliveries that both reports spread them over tasks."""
+    return hot_keys(caller_calls(tables), lead_deliveries(spark, tables), CALLER)
+
+
+def _both_sides(spark: SparkSession, tables: Tables) -> list[DataFrame]:
     return tables.reusable(
         caller_calls(tables, "call_date", "state"),
         _with_clients(lead_deliveries(spark, tables), tables.practices()),
@@ -79,10 +83,15 @@ def call_deliveries(
     spark: SparkSession, source: TableSource, *, ordered: bool = False
 ) -> DataFrame:
     """Pair every call with its caller's deliveries, keeping the unmatched of both sides."""
-    calls, deliveries = _both_sides(spark, source)
+    tables = Tables.open(spark, source)
+    calls, deliveries = _both_sides(spark, tables)
     own_keys = {"att_callerid": F.col("callerid"), "att_af_acct": F.col("af_acct")}
     pairs = salted_full_join(
-        calls.withColumns(own_keys), deliveries, CALLER, spread_by=["call_time", "processed"]
+        calls.withColumns(own_keys),
+        deliveries,
+        CALLER,
+        spread_by=["call_time", "processed"],
+        hot=tables.hot_callers(),
     ).select(
         "call_date",
         F.col("call_time").alias("att_connected"),
@@ -127,11 +136,19 @@ def call_summary(
     ever made. Deliveries without a call share one row with null keys. That row grows without
     bound: on large data set ``drop_unmatched`` and use ``unmatched_deliveries`` instead.
     """
-    calls, deliveries = _both_sides(spark, source)
+    tables = Tables.open(spark, source)
+    calls, deliveries = _both_sides(spark, tables)
     per_caller = deliveries.groupBy(*CALLER).agg(
         *[distinct_values(column).alias(name) for name, column in SUMMARY_LISTS.items()]
     )
-    summary = salted_join(calls.distinct(), per_caller, CALLER, spread_by=["call_time"])
+    summary = salted_join(
+        calls,
+        per_caller,
+        CALLER,
+        spread_by=["call_time"],
+        hot=tables.hot_callers(),
+        distinct_facts=True,
+    )
     if not drop_unmatched:
         summary = stack(summary, _unmatched_row(per_caller, calls))
     report = summary.select(

@@ -1,9 +1,8 @@
 """Looking at results: as multisets of rows, against DuckDB, and by their plans."""
 
-import io
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -60,9 +59,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from ringledger import Feeds
 from ringledger.billing.deliveries import delivery_history
+from ringledger.billing.leads import billable_leads
 from ringledger.incremental.calls import merge_new_reports, merge_reports, restate_call_accounts
 from ringledger.incremental.db_calls import upsert_db_lookback
 from ringledger.incremental.leads import merge_billable_leads, merge_deliveries, stored_leads
 from ringledger.loads.calls import from_stored_calls, load_calls
-from ringledger.loads.practices import load_practices
+from ringledger.loads.db_calls import load_recent_db_calls
 from ringledger.loads.tolls import toll_account_map
+from ringledger.models.propensity import call_lead_propensity
+from ringledger.plans.refresh import refresh
+from ringledger.quality.carrier import toll_account_audit
 from ringledger.sqltext import sql_for
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopping_at
@@ -21,12 +25,15 @@ from tests.samples import (
     BO,
     OTHER_TOLL,
     PRACTICE_SHEET,
+    TOLL,
     TOLL_SHEET,
     UNMAPPED_TOLL,
     call,
     form,
     listed,
+    message,
     report,
+    sheet,
 )
 
 
@@ -58,22 +65,46 @@ def test_a_new_report_rewrites_only_its_own_months(spark, feeds_with, warehouse)
     assert untouched.endswith("month=2022-12-01")
 
 
-def test_a_fully_loaded_table_is_not_merged_into(spark, feeds_with, warehouse):
-    feeds = feeds_with(carrier_rows=report("a.tab.gz", call("2022-12-05 10:00:00")))
-    load_calls(spark, feeds, warehouse)
-    with pytest.raises(ValueError, match="loaded whole"):
-        merge_new_reports(spark, feeds, warehouse)
+def test_jobs_work_on_calls_that_came_from_the_database(spark, feeds_with, warehouse):
+    recorded = {"id": 1, "connected": datetime(2023, 3, 30, 10), "number_dial": str(TOLL)}
+    feeds = feeds_with(
+        inbound_calls=[recorded | {"number_orig": str(ANN)}],
+        carrier_rows=report("a.tab.gz", call("2022-12-05 10:00:00")),
+    )
+    refresh(Feeds(spark, feeds), warehouse)
+    load_recent_db_calls(spark, feeds, warehouse)
+    assert_same_rows(toll_account_audit(spark, warehouse).select("problem"), [("unmapped",)])
+    moves = restate_call_accounts(spark, feeds_with(toll_sheet=TOLL_SHEET), warehouse)
+    assert_same_rows(moves.select("old_acct", "new_acct"), [(None, 1000)])
+    assert call_lead_propensity(spark, warehouse).count() == 1
+    merged = merge_new_reports(spark, feeds, warehouse)
+    assert_same_rows(merged.select("file_path", "line_no"), [("a.tab.gz", 4)])
 
 
 def test_lead_merge_resumes_and_ignores_replays(spark, awkward_feeds, warehouse):
     with stopping_at("merged_billable_leads", commit_no=3):
         merge_billable_leads(spark, awkward_feeds, warehouse)
-    merge_billable_leads(spark, awkward_feeds, warehouse)
-    leads = stored_leads(warehouse)
-    assert_matches_sql(leads.read(), sql_for("billable_leads"), awkward_feeds)
     again = delivery_history(spark, awkward_feeds).where(F.col("delivery_code") == "IH")
-    merge_deliveries(leads, again, load_practices(spark, awkward_feeds))
-    assert_matches_sql(leads.read(), sql_for("billable_leads"), awkward_feeds)
+    for _ in range(2):
+        leads = merge_billable_leads(spark, awkward_feeds, warehouse)
+        assert_matches_sql(leads, sql_for("billable_leads"), awkward_feeds)
+        merge_deliveries(stored_leads(warehouse), again)
+
+
+def test_merged_leads_follow_the_client_sheet(spark, feeds_with, warehouse, monkeypatch):
+    def merge(**changes):
+        feeds = feeds_with(
+            practice_sheet=[PRACTICE_SHEET[0] | changes],
+            message_rows=sheet("messages_1000.xlsx", message("2022-12-05")),
+            form_leads=[form("1/5/2023", BO)],
+        )
+        assert_same_rows(merge_billable_leads(spark, feeds, warehouse), billable_leads(spark, feeds))
+
+    merge()
+    with monkeypatch.context() as patch:
+        patch.setattr("ringledger.incremental.leads.monthly_batches", lambda _: pytest.fail("staged"))
+        merge(af_practice="Renamed")
+    merge(af_prac_id=30)
 
 
 def test_only_a_month_that_grew_is_merged_again(spark, feeds_with, warehouse):
@@ -114,7 +145,7 @@ def test_restating_accounts_needs_no_reports(spark, feeds_with, warehouse):
     moves = restate_call_accounts(spark, sheet_only, warehouse)
     assert_same_rows(moves.select("old_acct", "new_acct"), [(2000, None), (None, 3000)])
     reloaded = load_calls(spark, feeds_with(carrier_rows=rows, toll_sheet=revised))
-    assert_same_rows(from_stored_calls(table.read()), reloaded)
+    assert_same_rows(from_stored_calls(table.read()).select(reloaded.columns), reloaded)
     assert len(before & set(table.paths())) == 1
 
     assert restate_call_accounts(spark, sheet_only, warehouse).count() == 0

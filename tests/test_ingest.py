@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from ringledger.ingest.carrier import ingest_carrier_files
+from ringledger.ingest.extra_columns import typed_message_columns
 from ringledger.ingest.history import ingest_history_csv
 from ringledger.ingest.lookups import (
     PRACTICE_HEADERS,
@@ -21,6 +22,7 @@ from ringledger.loads.calls import load_calls
 from ringledger.loads.practices import PRACTICE_TYPES, load_practices
 from ringledger.plans.file_billing import billing_from_files
 from ringledger.quality.offices import office_sheet_drift
+from ringledger.sources.csv_exports import csv_records
 from ringledger.sqltext import sql_for
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql
@@ -353,18 +355,25 @@ def test_an_unpacked_inbox_is_a_source_for_other_jobs(spark, feeds_with, warehou
         "directory old.xlsx": directory("Old", 1000),
         "directory new.xlsx": directory("New", 2000),
         "directory newest.xlsx": b"",
+        "directory other.xlsx": workbook({"notes": [["hello"]]}),
+        "practices.json": b'{"map": {"practice_id": {"0": 10, "1": 20}}}',
+        "tolls.json": b"{}",
         "note.txt": b"hello",
     }
+    feeds = feeds_with(inbox_files=inbox(contents), toll_sheet=TOLL_SHEET)
     assert_same_rows(
-        unpack_inbox(spark, feeds_with(inbox_files=inbox(contents)), warehouse),
+        unpack_inbox(spark, feeds, warehouse, client_workbook="directory new.xlsx"),
         [
             ("a.tab.gz", "carrier_rows", 4, None),
             ("messages_1.xlsx", "message_rows", 1, None),
             ("old.csv", "history_rows", 2, None),
-            ("directory old.xlsx", "practice_sheet", 0, None),
-            ("directory new.xlsx", "practice_sheet", 1, None),
-            ("directory newest.xlsx", "practice_sheet", 0, "empty file"),
-            ("note.txt", None, 0, None),
+            ("directory old.xlsx", "office_practices", 2, None),
+            ("directory new.xlsx", "office_practices", 2, None),
+            ("directory newest.xlsx", "office_practices", 0, "empty file"),
+            ("directory other.xlsx", "office_practices", 0, "no sheet master with headers"),
+            ("practices.json", "office_practice_lookups", 2, None),
+            ("tolls.json", "office_toll_lookups", 0, "no data rows"),
+            ("note.txt", None, 0, "unknown kind of file"),
         ],
     )
     source = warehouse.location.path
@@ -372,6 +381,45 @@ def test_an_unpacked_inbox_is_a_source_for_other_jobs(spark, feeds_with, warehou
     assert_same_rows(load_practices(spark, source).select("af_practice"), [("New",)])
 
 
+def test_unpacking_and_loading_equals_loading_from_files(spark, sample_feeds, warehouse):
+    files = records(unpack_inbox(spark, sample_feeds, warehouse))
+    assert all(file["row_count"] or file["reason"] for file in files)
+    unpacked = load_calls(spark, warehouse.location.path)
+    assert_same_rows(unpacked, ingest_carrier_files(spark, sample_feeds))
+
+
+def test_a_lone_carriage_return_is_text():
+    records_read = csv_records(b'a,b\r\nAnn\rLee,10\n"x\r\ny\r",\r\r\n')
+    assert [fields for _, fields in records_read] == [["Ann\rLee", "10"], ["x\r\ny\r", "\r"]]
+
+
+def test_undeclared_columns_get_one_type_over_all_files(spark, feeds_with, warehouse):
+    headers = ["Date/Time", "Count", "Rate", "rate", "Seen at", "Mixed"]
+    contents = {
+        "messages_1.xlsx": workbook({"s": [[], headers, [NOON, 3, 2, True, NOON, 1e40]]}),
+        "messages_2.xlsx": workbook({"s": [[], headers, [NOON, None, 0.5, None, None, "07"]]}),
+    }
+    feeds = feeds_with(inbox_files=inbox(contents))
+    assert_same_rows(
+        typed_message_columns(spark, feeds, warehouse).drop("file_path", "sheet_name", "row_no"),
+        [
+            ("Count", "bigint", 3, None, None, None, None),
+            ("Rate", "double", None, 2.0, None, None, None),
+            ("Rate", "double", None, 0.5, None, None, None),
+            ("rate", "boolean", None, None, True, None, None),
+            ("Seen at", "timestamp_ntz", None, None, None, NOON, None),
+            ("Mixed", "string", None, None, None, None, str(10**40)),
+            ("Mixed", "string", None, None, None, None, "07"),
+        ],
+    )
+    assert dict(warehouse.read("af_message_data").dtypes)["extra_columns"] == "map<string,string>"
+    wide = typed_message_columns(spark, feeds, wide=True)
+    assert_same_rows(
+        wide.select("extra_Count", "extra_Rate", "extra_rate_", "extra_Seen at"),
+        [(3, 2.0, True, NOON), (None, 0.5, None, None)],
+    )
+
+
 def test_office_copies_are_compared_with_their_closest_listing(spark, feeds_with):
     current = [
         {"row_no": 0, "af_prac_id": 10, "af_practice": "North", "status": "closed"},

@@ -33,9 +33,17 @@ def empty_feeds(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", NEED_ONLY_A_SOURCE)
-def test_job_takes_empty_input_and_plans_no_product(spark, empty_feeds, name):
+def test_job_takes_empty_input_and_plans_no_product(spark, empty_feeds, monkeypatch, name):
+    frame_class, plans = type(spark.range(1)), []
+    writer_of = frame_class.write.fget
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_class, "write", property(recording))
     result = JOBS[name](spark, empty_feeds)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", "".join([*plans, plan_of(result)]))
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 

@@ -1,15 +1,52 @@
 """The daily refresh: restarts, reruns and what readers see meanwhile."""
 
+import re
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
-from ringledger import Feeds
+from ringledger import Feeds, Warehouse
 from ringledger.billing.leads import billable_leads
-from ringledger.plans.refresh import refresh, warehouse_contents
-from ringledger.plans.views import open_views
+from ringledger.incremental.calls import merge_new_reports, restate_call_accounts
+from ringledger.plans.client_maps import export_client_maps
+from ringledger.plans.file_refresh import refresh_from_files
+from ringledger.plans.refresh import (
+    publish_sql_catalog,
+    refresh,
+    refresh_incremental,
+    warehouse_contents,
+)
+from ringledger.plans.views import expired_folders, open_views, publications, published_tables
 from ringledger.sqltext import sql_for
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.faults import stopping_at
-from tests.samples import ANN, BO, CY, PRACTICE_SHEET, form, old_lead, write_feeds
+from tests.samples import (
+    ANN,
+    BO,
+    CY,
+    PRACTICE_SHEET,
+    TOLL_SHEET,
+    call,
+    form,
+    gzip_report,
+    inbox,
+    listed,
+    old_lead,
+    report,
+    workbook,
+    write_feeds,
+)
+
+# Each stored table, and the SQL that states its rows.
+TABLES = {
+    "att_data": "clean_calls",
+    "af_message_data": "clean_messages",
+    "f_lead_email_form": "clean_form_leads",
+    "d_practice": "clean_practices",
+    "prior_billables": "clean_history",
+}
+VIEWS = ("lead_deliveries", "call_deliveries", "call_summary", "delivery_history", "billable_leads")
 
 
 def test_a_restart_redoes_only_unfinished_loads(spark, awkward_feeds, warehouse):
@@ -49,3 +86,110 @@ def test_views_move_only_when_a_whole_refresh_succeeds(spark, tmp_path, warehous
     refresh(feeds(form("1/5/2023", BO), form("1/6/2023", CY), history=[]), warehouse)
     assert_same_rows(published_callers(), [(ANN,), (BO,), (CY,)])
     assert_same_rows(billable_leads(spark, warehouse).select("callerid"), published_callers())
+
+
+@pytest.fixture(scope="module")
+def catalogued(spark, awkward_feeds, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("catalog") / "a warehouse"))
+    client_report = publish_sql_catalog(spark, awkward_feeds, warehouse, namespace="awkward")
+    assert_matches_sql(client_report, sql_for("client_billables"), awkward_feeds)
+    return warehouse
+
+
+@pytest.mark.parametrize("name", [*TABLES, *VIEWS])
+def test_another_session_reads_each_name_by_sql_alone(spark, awkward_feeds, catalogued, name):
+    rows = spark.newSession().sql(f"SELECT * FROM awkward.{name}")
+    assert_matches_sql(rows, sql_for(TABLES.get(name, name)), awkward_feeds)
+
+
+@pytest.mark.parametrize("view, day", [("call_deliveries", "call_date"), ("call_summary", "connect_date")])
+def test_one_day_of_a_call_report_scans_only_that_day(spark, catalogued, view, day):
+    for rows in (open_views(catalogued)[view], spark.table(f"awkward.{view}")):
+        plan = plan_of(rows.where(f"{day} = DATE '2023-01-05'"))
+        (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*number_orig", plan)
+        assert "EqualTo(call_date,2023-01-05)" in pushed
+        assert len(re.findall("ReadSchema: .*number_orig", plan)) == 1
+
+
+def test_the_summary_can_be_opened_without_its_unmatched_row(catalogued):
+    summary = open_views(catalogued, drop_unmatched=True)["call_summary"]
+    assert summary.where("connect_date IS NULL").isEmpty()
+
+
+def test_views_follow_a_merge_and_a_restatement(spark, feeds_with, warehouse):
+    old = report("b.tab.gz", call("2023-01-05 10:00:00"))
+    new = report("a.tab.gz", call("2023-01-05 10:00:00"), call("2023-01-06 10:00:00", BO), call("x y"))
+    listing = [listed("b.tab.gz", "2023-01-06 12:00"), listed("a.tab.gz", "2023-01-07 12:00")]
+    first = feeds_with(carrier_rows=old, lake_files=listing[:1], toll_sheet=TOLL_SHEET)
+    second = feeds_with(carrier_rows=old + new, lake_files=listing, toll_sheet=TOLL_SHEET)
+
+    def assert_published(calls, day):
+        for summary in (open_views(warehouse)["call_summary"], spark.table("daily.call_summary")):
+            assert_same_rows(summary.select("caller_number", "af_group"), calls)
+        assert_same_rows(spark.table("daily.att_vntge"), [(datetime(2023, 1, day, 6),)])
+
+    refresh(Feeds(spark, first), warehouse, namespace="daily")
+    with stopping_at("att_vntge", committed=True):
+        merge_new_reports(spark, second, warehouse)
+    assert_published([(ANN, 1000)], 6)
+    (pinned,) = published_tables(warehouse).read("att_data").inputFiles()
+    assert not any(folder in pinned for folder in expired_folders(warehouse, keep=1))
+
+    merge_new_reports(spark, second, warehouse)
+    assert_published([(ANN, 1000), (BO, 1000)], 7)
+    assert any(folder in pinned for folder in expired_folders(warehouse, keep=1))
+    assert_same_rows(warehouse.read("rejected_calls").select("reason"), [("bad_date",)])
+    restate_call_accounts(spark, feeds_with(toll_sheet=[TOLL_SHEET[0] | {"af_acct": "3"}]), warehouse)
+    assert_published([(ANN, 3), (BO, 3)], 7)
+
+
+def test_merges_resume_and_reach_a_full_refresh(spark, awkward_feeds, warehouse):
+    early = whole = Feeds(spark, awkward_feeds)
+    for name in ("carrier_rows", "message_rows", "lake_files", "toll_sheet", "practice_sheet"):
+        some = "row_no < 3" if name.endswith("sheet") else "crc32(file_path) % 4 > 0"
+        early = early.with_input(name, whole.table(name).where(some))
+    refresh(early, warehouse)
+    with stopping_at("merged_message_files"):
+        refresh_incremental(spark, whole, warehouse)
+    refresh_incremental(spark, whole, warehouse)
+    for view, rows in open_views(warehouse).items():
+        assert_matches_sql(rows, sql_for(view), awkward_feeds)
+    assert_matches_sql(warehouse.read("rejected_calls"), sql_for("rejected_calls"), awkward_feeds)
+    refresh_incremental(spark, whole, warehouse)
+    assert publications(warehouse).last_number() == 2
+
+
+def test_a_refresh_from_files_uses_the_exported_lookups_and_resumes(spark, feeds_with, warehouse):
+    export_client_maps(spark, feeds_with(practice_sheet=PRACTICE_SHEET, toll_sheet=TOLL_SHEET), warehouse)
+    lookups, headers = (warehouse.location / "lookups").path, ["Date/Time", "Caller ID", "PracticeID"]
+    contents = {
+        "a.tab.gz": gzip_report(call("2023-01-05 10:00:00")),
+        "messages_1000.xlsx": workbook({"s": [[], headers, [datetime(2023, 1, 5), ANN, 10]]}),
+        "old.csv": b"callerid,af_acct,lead_delivery_date\n1,7,1/5/2022\n",
+        "tolls.json": b'{"8005550100": 9999}',
+        "cut off.tab.gz": b"",
+    }
+    feeds = feeds_with(inbox_files=inbox(contents), form_leads=[form("1/6/2023", BO)])
+    with stopping_at("af_message_data"):
+        refresh_from_files(spark, feeds, warehouse, lookups=lookups)
+    assert_same_rows(
+        refresh_from_files(spark, feeds, warehouse, lookups=lookups),
+        [
+            ("att_data", 1000, 1, datetime(2023, 1, 1, 6, 4)),
+            ("af_message_data", 1000, 1, datetime(2023, 1, 1, 6, 1)),
+            ("d_practice", None, 2, None),
+            ("f_lead_email_form", 1000, 1, None),
+            ("prior_billables", 7, 1, None),
+            ("lead_deliveries", 1000, 2, None),
+            *[(view, account, 1, None) for view in VIEWS[1:3] for account in (1000, None)],
+            *[(view, *counted, None) for view in VIEWS[3:] for counted in ((1000, 2), (7, 1))],
+        ],
+    )
+    assert {warehouse.table(name).manifest().version for name in TABLES} == {1}
+
+
+def test_a_damaged_lookup_stops_the_refresh(spark, feeds_with, tmp_path):
+    Path(tmp_path, "practices.json").write_text('{"map": {}}')
+    Path(tmp_path, "tolls.json").write_text('{"800')
+    with pytest.raises(ValueError, match="tolls.json"):
+        refresh_from_files(spark, feeds_with(), lookups=str(tmp_path))

@@ -3,7 +3,6 @@
 import json
 from datetime import date, datetime, timedelta
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from ringledger.storage.database import embedded_database
 from ringledger.storage.filesystem import Journal
 from ringledger.storage.keyed import KeyedTable
 from ringledger.storage.scratch import materialize, materialized, shared_folder
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, settings
 from tests.faults import stopping_at
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 15) for month in (1, 2, 3))
@@ -91,14 +90,34 @@ def test_writes_that_would_corrupt_a_table_are_refused(spark, warehouse):
     assert journal.read(journal.last_number()) == {"writer": "first"}
 
 
+def test_many_appends_leave_few_folders(spark, warehouse):
+    table = warehouse.table("numbers")
+    for number in range(9):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.compact_appends(fan_in=2)
+        assert len(table.paths()) == (number + 1).bit_count()
+    assert_same_rows(table.read(), spark.range(9))
+
+
 def test_upserts_supersede_all_rows_of_a_key_and_compact(spark, warehouse):
-    keyed, expected = KeyedTable(warehouse.table("keyed"), ["key"], compact_after=2), {}
+    keyed, expected = KeyedTable(warehouse.table("keyed"), ["key"], "key % 2", compact_after=2), {}
     for batch in ({1: "ab", None: "c"}, {1: "d", 2: "e"}, {None: "fg"}, {}, {2: "h"}):
         rows = [(key, value) for key, values in batch.items() for value in values]
         keyed.upsert(spark.createDataFrame(rows, "key int, value string"))
         expected |= batch
         assert_same_rows(keyed.read(), [(k, v) for k, values in expected.items() for v in values])
-        assert len(keyed.table.paths()) <= 2
+        assert not keyed.table.manifest().crowded_folders(3)
+
+
+def test_a_batch_reads_only_the_parts_of_its_keys(spark, warehouse):
+    KeyedTable(warehouse.table("keyed"), ["id"], "0").upsert(spark.range(30))
+    keyed = KeyedTable(warehouse.table("keyed"), ["id"], "id DIV 10")
+    assert_same_rows(keyed.rows_for(spark.range(12, 14)), [(12,), (13,)])
+    keyed.upsert(spark.range(25, 40))
+    found = keyed.rows_for(spark.range(12, 14))
+    assert_same_rows(found, [(12,), (13,)])
+    assert all("/part=1/" in path for path in found.inputFiles())
+    assert_same_rows(keyed.read(), spark.range(40))
 
 
 def test_scratch_lies_in_the_shared_folder_and_batches_clear_theirs(spark):
@@ -110,21 +129,34 @@ def test_scratch_lies_in_the_shared_folder_and_batches_clear_theirs(spark):
     assert not any(path.exists() for path in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_without_a_shared_file_system_must_name_its_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(spark)
 
 
-def test_documents_replace_their_file_and_refuse_large_tables(spark, warehouse, monkeypatch):
+def test_documents_replace_their_file_and_are_written_by_many_tasks(spark, warehouse):
     target = warehouse.location / "lookup.json"
     pairs = spark.createDataFrame([(2, 'é"'), (1, "a"), (3, None)], "key int, value string")
     documents.write_flat_object(pairs.where("key = 1"), "key", "value", target)
     documents.write_flat_object(pairs, "key", "value", target)
     assert json.loads(Path(target.path).read_bytes()) == {"1": "a", "2": 'é"'}
-    monkeypatch.setattr(documents, "MAX_DOCUMENT_BYTES", 10)
-    with pytest.raises(ValueError, match="too many rows"):
-        documents.write_flat_object(pairs, "key", "value", target)
+    many = spark.range(50_000).select("id", F.nullif(F.col("id") % 7, F.lit(0)).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        documents.write_flat_object(many, "id", "value", target)
+    entries = json.loads(Path(target.path).read_bytes(), object_pairs_hook=list)
+    assert entries == [(str(no), no % 7) for no in range(50_000) if no % 7]
+
+
+def test_a_failed_database_load_leaves_the_live_table(spark):
+    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("no")).otherwise(F.col("id")))
+    with embedded_database(spark) as database:
+        database.load(spark.range(2), "numbers")
+        with pytest.raises(Exception, match="no"):
+            database.load(failing.toDF("id"), "numbers")
+        assert_same_rows(database.read(spark, "numbers"), [(0,), (1,)])
 
 
 def test_database_keeps_lists_and_intervals_and_runs_filters_itself(spark):
