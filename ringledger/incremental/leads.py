@@ -95,11 +95,10 @@ def merge_billable_leads(
     if not workbooks.are_known() or leads.table.manifest().notes["terms"] != terms:
         old_books = old_book_deliveries(tables.prior(), feeds.zone).where(~is_live(cutover))
         with workbooks.replacing(feeds.table("lake_files").where("false")) as notes:
-            progress = {"terms": terms, "form_months": {}, "inputs": None}
-            leads.upsert(merge_contacts(old_books), afresh=True, **progress, **notes)
+            leads.upsert(merge_contacts(old_books), afresh=True, terms=terms, form_months={}, **notes)
 
     inputs = list(map(feeds.fingerprint, _LIVE_INPUTS))
-    if None in inputs or leads.table.manifest().notes["inputs"] != inputs:
+    if None in inputs or workbooks.listing.manifest().notes.get("inputs") != inputs:
         _merge_backlog(feeds, leads, workbooks, cutover)
-        leads.table.note(inputs=inputs)
+        workbooks.listing.note(inputs=inputs)
     return name_practices(leads.read(), tables.practices())
