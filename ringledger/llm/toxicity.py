@@ -1,9 +1,8 @@
 """Toxicity scores from FTRL-proximal logistic regression (McMahan et al., 2013).
 
 Features are hashed words, word stems, bigrams and skip-grams, each counted once per document so
-that a few insults weigh as much in a long text as in a short one. Every feature has its own
-learning rate, and the L1 penalty leaves nearly all weights at exactly zero, so the model that
-goes to the executors is a short list.
+that a long text does not dilute a few insults. Every feature has its own learning rate, and the L1
+penalty leaves nearly all weights at exactly zero, so the model that is broadcast is a short list.
 """
 
 from collections.abc import Sequence
@@ -65,12 +64,18 @@ def _feature_values(examples: Sequence[np.ndarray], labels: Sequence[int]) -> np
     return lean**2 * np.repeat(_VALUES, 1 << _FAMILY_BITS)
 
 
+def _exposure(feature_counts: np.ndarray) -> np.ndarray:
+    """A text's length on a log scale, 0 for about a page. Longer texts hit features by chance."""
+    return np.log((feature_counts + 200) / 1200).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features that have a weight, what each adds to the log odds, and the intercept."""
+    """The features that have a weight, and what they and a text's length add to the log odds."""
 
     features: np.ndarray
     weights: np.ndarray
+    length_weight: float
     bias: float
 
     def kernel(self) -> TextKernel:
@@ -79,13 +84,14 @@ class ToxicityModel:
 
         def predict(texts: pa.Array) -> pa.Array:
             text_index, features = hashed_features(texts)
-            logits = self.bias + np.bincount(text_index, effects[features], len(texts))
-            return pa.array(sigmoid(logits))
+            exposure = _exposure(np.bincount(text_index, minlength=len(texts)))
+            evidence = self.bias + np.bincount(text_index, effects[features], len(texts))
+            return pa.array(sigmoid(evidence + self.length_weight * exposure))
 
         return predict
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic; that of the intercept if null or empty."""
+        """The probability that a whole text is toxic. A null or empty one has no features."""
         model = SparkSession.active().sparkContext.broadcast(vars(self))
         return map_texts(text, lambda: ToxicityModel(**model.value).kernel(), "double")
 
@@ -110,21 +116,27 @@ class Ftrl:
         for part in text_slices(texts):
             text_index, features = hashed_features(part)
             examples += np.split(features, np.searchsorted(text_index, range(1, len(part))))
-        # The last coordinate corrects the intercept, which starts at the smoothed log odds.
-        scale = np.append(_feature_values(examples, labels), np.float32(1))
-        examples = [np.append(held[scale[held] > 0], np.int32(FEATURE_COUNT)) for held in examples]
+        # The last two coordinates are the length and the intercept, which starts at the log odds.
+        scale = np.append(_feature_values(examples, labels), np.ones(2, np.float32))
+        always = np.arange(FEATURE_COUNT, len(scale), dtype=np.int32)
+        exposures = _exposure(np.array([len(held) for held in examples]))
+        examples = [np.append(held[scale[held] > 0], always) for held in examples]
         prior = np.log((np.sum(labels) + 1) / (len(labels) - np.sum(labels) + 2))
+
         z, n = np.zeros((2, len(scale)), np.float32)
         for _ in range(self.epochs):
-            for at, label in zip(examples, labels):
+            for at, exposure, label in zip(examples, exposures, labels):
                 values, own_z, own_n = scale[at], z[at], n[at]
+                values[-2] = exposure
                 weights = self._weights(own_z, own_n)
                 gradient = float(sigmoid(prior + weights @ values) - label) * values
                 n[at] = grown = own_n + gradient**2
                 z[at] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
-        active = np.flatnonzero(np.abs(z[:-1]) > self.l1)
-        bias = float(prior + self._weights(z[-1], n[-1]))
-        return ToxicityModel(active, self._weights(z[active], n[active]) * scale[active], bias)
+
+        active = np.flatnonzero(np.abs(z[:FEATURE_COUNT]) > self.l1)
+        effects = self._weights(z[active], n[active]) * scale[active]
+        length_weight, correction = self._weights(z[always], n[always]).tolist()
+        return ToxicityModel(active, effects, length_weight, float(prior + correction))
 
 
 def fit_toxicity(
