@@ -41,13 +41,14 @@ def _context_of(suffix: str) -> Column:
 def _probability(name: str) -> Column:
     def refine(shorter: Column, level: Column) -> Column:
         count, kinds = F.coalesce(level[name], F.lit(0)), level[f"{name}_kinds"]
-        return F.coalesce(F.try_divide(count + kinds * shorter, level[f"{name}_total"] + kinds), shorter)
+        mixed = F.try_divide(count + kinds * shorter, level[f"{name}_total"] + kinds)
+        return F.coalesce(mixed, shorter)
 
     return F.aggregate("levels", F.lit(_UNSEEN_PROBABILITY), refine)
 
 
 def count_grams(examples: DataFrame, order: int, *by: str) -> DataFrame:
-    """How often each ``gram`` occurs in the ``text`` of examples that are and are not ``rejected``."""
+    """How often each ``gram`` occurs in the ``text`` of accepted and of ``rejected`` examples."""
     grams = examples.select(*by, "rejected", _grams("text", order).alias("gram"))
     return grams.groupBy("gram", *by).agg(
         F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected")

@@ -54,7 +54,10 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.groupBy(_words("text").alias("words")).agg(F.min("item_id").alias("item_id"))
     length = F.size("words")
     return items.where(length > 0).select(
-        F.xxhash64("words").alias("item"), "*", length.alias("length"), *simhash.window_shape(length)
+        F.xxhash64("words").alias("item"),
+        "*",
+        length.alias("length"),
+        *simhash.window_shape(length),
     )
 
 
@@ -138,7 +141,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
 
     per_pass = max(search.index_rows // simhash.index_rows_per_window(search.radius), 1)
     passes = [
-        search_for(wanted.where(F.col("number").between(first, first + per_pass - 1)).drop("number"))
+        search_for(wanted.where(F.col("number").between(first, first + per_pass - 1)))
         for first in range(0, max(wanted.count(), 1), per_pass)
     ]
     candidates = reduce(lambda one, other: one.union(other), passes)
@@ -149,7 +152,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
         .groupBy("doc_id", "item", "item_id")
         .agg(
             F.max("similarity").alias("similarity"),
-            F.max_by("start_word", F.struct("similarity", -F.col("start_word"))).alias("start_word"),
+            F.min_by("start_word", F.expr("(-similarity, start_word)")).alias("start_word"),
         )
         .where(F.col("similarity") >= search.threshold)
         .drop("item")

@@ -31,7 +31,7 @@ class Fill(NamedTuple):
 def group_linearly(histogram: Mapping[int, int], groups: int) -> dict[int, deque[list[int]]]:
     """Cut the pieces, longest first, into groups of equal cardinality.
 
-    Maps each group's longest length, which its pieces are rounded up to, to its ``[length, count]``.
+    Maps each group's longest length, to which it is rounded up, to its ``[length, count]`` pairs.
     """
     cardinality = -(-sum(histogram.values()) // groups)
     members: dict[int, deque[list[int]]] = {}

@@ -106,7 +106,7 @@ class _Linker:
             texts.select("doc_id", shingles.alias("shingles"))
             .select("doc_id", F.size("shingles").alias("size"), F.explode_outer("shingles"))
             .groupBy("col")
-            .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("n"))
+            .agg(*[F.min(name).alias(name) for name in ("doc_id", "size")], F.count("*").alias("n"))
             .where(F.col("n") == 1)
             .groupBy("doc_id", "size")
             .agg((F.col("size") - F.count("*")).alias("shared"))

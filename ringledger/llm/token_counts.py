@@ -24,7 +24,7 @@ TOKEN_LIMIT = 512
 
 
 def count_after_merging(word: str, ranks: dict[tuple[str, str], int]) -> int:
-    """How many symbols are left of a word's characters. Of equal pairs the leftmost merges first."""
+    """How many symbols a word's characters merge into. Of equal pairs the leftmost goes first."""
     rank_of = ranks.get
     heap = [(r, at) for at, r in enumerate(map(rank_of, pairwise(word)), 1) if r is not None]
     heapify(heap)
@@ -50,7 +50,8 @@ def count_after_merging(word: str, ranks: dict[tuple[str, str], int]) -> int:
 
 
 def _counter(spec: dict) -> TextKernel:
-    merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+    listed = spec["model"]["merges"]
+    merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
     ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
     specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
     between_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split

@@ -54,7 +54,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def if_fitting(rule: Rule) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        named = F.struct(name.alias("rule"), verdict.alias("verdict"))
         return F.when(in_domain & F.col("path").startswith(rule.path), named)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))

@@ -42,7 +42,9 @@ _SEGMENT_FIELDS = {
 _FIELDS = _HEAD_FIELDS | _SEGMENT_FIELDS
 _HEAD = ("path", *_HEAD_FIELDS)
 
-_RECORDS = pa.schema(dict.fromkeys(("path", *_FIELDS, "problem"), pa.string()) | {"block": pa.binary()})
+_RECORDS = pa.schema(
+    dict.fromkeys(("path", *_FIELDS, "problem"), pa.string()) | {"block": pa.binary()}
+)
 _CAPTURES = pa.schema(
     dict.fromkeys((*_HEAD, "problem", "payload_digest"), pa.string()) | {"payload": pa.binary()}
 )

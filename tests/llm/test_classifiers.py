@@ -7,8 +7,19 @@ import pyarrow as pa
 import pytest
 
 from ringledger.llm.attention import AttentionLearner, Bags
-from ringledger.llm.quality_classifier import QualityModel, fit_quality, quality_scores, score_quality
-from ringledger.llm.toxicity import Ftrl, fit_toxicity, hashed_features, score_toxicity, toxicity_scores
+from ringledger.llm.quality_classifier import (
+    QualityModel,
+    fit_quality,
+    quality_scores,
+    score_quality,
+)
+from ringledger.llm.toxicity import (
+    Ftrl,
+    fit_toxicity,
+    hashed_features,
+    score_toxicity,
+    toxicity_scores,
+)
 from ringledger.llm.training import SampleBound, labelled_sample
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS, frame, prose, stored, with_clashing_columns
@@ -50,7 +61,7 @@ def test_attention_finds_the_one_bad_passage_of_a_long_document(spark):
     def spoilt(seed: int, words: int) -> str:
         return f"{prose(seed, words)} {prose(-seed, 64).replace(' ', '$$$ ')}"
 
-    texts = [prose(no, 64 * (2 + no % 9)) if no % 2 else spoilt(no, 64 * (no % 9)) for no in range(80)]
+    texts = [prose(n, 64 * (2 + n % 9)) if n % 2 else spoilt(n, 64 * (n % 9)) for n in range(80)]
     model = QualityModel.fit(pa.array(texts), np.arange(80) % 2)
     unseen = frame(spark, [(1, spoilt(900, 64 * 12)), (2, prose(901, 64 * 13))])
     bad, good = sorted(unseen.select("doc_id", model.score(), model.attention()).collect())
@@ -87,10 +98,12 @@ def test_without_examples_every_document_passes(spark, fit, score):
 
 
 @pytest.mark.parametrize(
-    "query, label, least_recall", [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.5)]
+    "query, label, least_recall",
+    [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.5)],
 )
 def test_held_out_sample_documents(spark, sample_feeds, query, label, least_recall):
-    truth, rows = dict(stored(sample_feeds, "labels", "doc_id", label)), query(spark, sample_feeds).collect()
+    truth = dict(stored(sample_feeds, "labels", "doc_id", label))
+    rows = query(spark, sample_feeds).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     judged = [(truth[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in truth]
     assert np.mean([predicted for actual, predicted in judged if actual]) >= least_recall

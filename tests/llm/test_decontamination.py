@@ -75,7 +75,8 @@ def test_edits_shared_wording_and_odd_rows(spark):
     documents = with_clashing_columns(frame(spark, [*texts.items(), (None, other)] * 2))
     rows = records(flag_contaminated(documents, frame(spark, items, ITEMS)))
     assert sorted(row["doc_id"] for row in rows) == sorted(texts)
-    leaks = {r["doc_id"]: (r["n_items"], r["item_id"], r["similarity"]) for r in rows if r["n_items"]}
+    found = [row for row in rows if row["contaminated"]]
+    leaks = {row["doc_id"]: (row["n_items"], row["item_id"], row["similarity"]) for row in found}
     whole = 38 / (1 + log(10)) + 12
     assert leaks == {
         100: (1, 19, pytest.approx((whole - 1) / (whole + 1))),

@@ -15,7 +15,15 @@ from ringledger.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, stored, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    edited,
+    frame,
+    prose,
+    stored,
+    with_clashing_columns,
+    words_of,
+)
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -59,14 +67,16 @@ def test_a_similarity_exactly_at_the_threshold_links():
 
 
 def test_sample_documents(spark, sample_feeds):
-    expected = all_pairs_groups(stored(sample_feeds, "documents", "doc_id", "text"), Likeness(3, 85))
+    rows = stored(sample_feeds, "documents", "doc_id", "text")
+    expected = all_pairs_groups(rows, Likeness(3, 85))
     assert_same_rows(near_duplicate_groups(spark, sample_feeds), expected)
 
 
 def test_crowded_buckets_lose_no_link(spark, several_partitions):
     draw, base, passage, long = Random(3), prose(1, 150), prose(2, 120), prose(3, 30_000)
     # Variants share their edits, so many link with each other but not with the base.
-    variants = [edited(base, *draw.sample(range(4, 150, 7), draw.randint(1, 6))) for _ in range(250)]
+    places = range(4, 150, 7)
+    variants = [edited(base, *draw.sample(places, draw.randint(1, 6))) for _ in range(250)]
     chain = [edited(prose(4, 150), *range(5, 5 + 10 * step, 5)) for step in range(12)]
     quoting = [f"{passage} {prose(100 + no, 15 + no % 20)}" for no in range(120)]
     texts = [*variants, *[base] * 150, *chain, *quoting, long, edited(long, 9), *ODD_TEXTS * 2]

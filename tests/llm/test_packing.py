@@ -60,7 +60,8 @@ def test_documents_come_back_out_of_their_sequences(spark, tokenizer, ids_of, se
 
     rebuilt = {doc_id: [] for doc_id, _ in rows}
     for piece in sorted(packed.collect()):
-        assert piece.start == len(rebuilt[piece.doc_id]) and (piece.piece == 0 or piece.length == 64)
+        assert piece.start == len(rebuilt[piece.doc_id])
+        assert piece.piece == 0 or piece.length == 64
         ids = np.frombuffer(sequences[piece.sequence_id], ID_TYPE)
         rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     assert rebuilt == {doc_id: [*ids_of(text), 0] for doc_id, text in rows}

@@ -55,7 +55,8 @@ def test_each_rule_sets_its_own_bit_and_policies_differ(spark):
     }
     documents = with_clashing_columns(frame(spark, enumerate(failures)))
     ledger = build_ledger(documents)
-    assert_same_rows(ledger.select("doc_id", "failed_rules"), enumerate(map(mask_of, failures.values())))
+    masks = enumerate(map(mask_of, failures.values()))
+    assert_same_rows(ledger.select("doc_id", "failed_rules"), masks)
     by_base = apply_policy(apply_policy(ledger), BASE_POLICY).where("NOT kept")
     assert_same_rows(by_base.select("doc_id", "policy_version"), [(2, 1), (3, 1), (5, 1)])
     assert_same_rows(drop_rejected(documents), documents.where("doc_id IN (0, 1, 4, 9, 11)"))
@@ -66,7 +67,8 @@ def test_ablation_counts_only_documents_that_a_rule_alone_keeps_out(spark):
     short, shouting, lines, length = (
         mask_of([rule]) for rule in ("too_short", "shouting", "repeated_lines", "odd_word_length")
     )
-    rows = [(0, 50), (short, 5), (short, 6), (short | shouting, 7), (lines, 80), (lines | length, 90)]
+    rows = [(0, 50), (short, 5), (short, 6), (short | shouting, 7)]
+    rows += [(lines, 80), (lines | length, 90)]
     assert_same_rows(
         ablate(frame(spark, rows, "failed_rules bigint, n_words bigint")),
         [
@@ -84,7 +86,8 @@ def test_no_documents(spark):
 
 def test_sample_documents(spark, sample_feeds, warehouse):
     verdicts = quality_rule_verdicts(spark, sample_feeds, warehouse)
-    counts = {no: measured(text) for no, text in stored(sample_feeds, "documents", "doc_id", "text")}
+    texts = stored(sample_feeds, "documents", "doc_id", "text")
+    counts = {no: measured(text) for no, text in texts}
     expected = [(no, *m, m[0] < 20 or 100 * m[4] > 30 * m[0]) for no, m in counts.items()]
     assert_same_rows(verdicts.select(*BASE, "base_failed"), expected)
     good = {no for no, quality in stored(sample_feeds, "labels", "doc_id", "quality") if quality}

@@ -25,7 +25,8 @@ from tests.llm.corpus import ODD_TEXTS, frame, prose, stored, with_clashing_colu
 def scrambled_texts(count: int) -> list[str]:
     """Deliberately garbled text, dense in the places where words are cut."""
     draw = Random(1)
-    parts = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u00ad.,!?'-#<|>a1Zé×ÿɏςяß日😀\u0301"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x85    　­́"]
+    parts += ".,!?'-#<|>a1Zé×ÿɏςяß日😀"
     parts += ["'s", "'ll", "the", " the", "<|endoftext|>", "..."]
     return ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(count)]
 
@@ -33,7 +34,8 @@ def scrambled_texts(count: int) -> list[str]:
 def as_stream(rows: list[tuple], ids_of) -> list[tuple]:
     encoded = {doc_id: [*ids_of(text), 0] for doc_id, text in sorted(rows)}
     starts = accumulate(map(len, encoded.values()), initial=0)
-    return [(no, at, np.array(ids, ID_TYPE).tobytes()) for (no, ids), at in zip(encoded.items(), starts)]
+    packed = (np.array(ids, ID_TYPE).tobytes() for ids in encoded.values())
+    return list(zip(encoded, starts, packed))
 
 
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
@@ -55,7 +57,8 @@ def test_ids_are_right_when_the_memory_of_chunks_overflows(tokenizer, ids_of, mo
     monkeypatch.setattr("ringledger.llm.tokenizer._REMEMBERED_CHUNKS", 300)
     texts = scrambled_texts(4000)
     encoded = tokenizer.encode(pa.table({"text": texts}).to_batches(100))
-    ids = [np.frombuffer(value, ID_TYPE).tolist() for b in encoded for value in b["ids"].to_pylist()]
+    values = pa.Table.from_batches(encoded)["ids"].to_pylist()
+    ids = [np.frombuffer(value, ID_TYPE).tolist() for value in values]
     assert ids == [[*ids_of(text), 0] for text in texts]
 
 
@@ -68,7 +71,9 @@ def test_another_kind_of_tokenizer_encodes_but_does_not_count(spark):
         count_tokens(frame(spark, []), other)
 
 
-def test_files_give_back_documents_and_sequences(spark, tokenizer, ids_of, tmp_path, several_partitions):
+def test_files_give_back_documents_and_sequences(
+    spark, tokenizer, ids_of, tmp_path, several_partitions
+):
     texts = [*ODD_TEXTS, "! ! !", prose(1, 3000), *[" a" * size for size in (7, 15, 23, 24, 8)] * 5]
     rows, folder = list(zip(Random(2).sample(range(-99, 99), len(texts)), texts)), tmp_path / "a b"
     documents = with_clashing_columns(frame(spark, [*rows, *rows[:4], (None, "no id")]))

@@ -34,7 +34,8 @@ def mean_log_likelihood(url: str, training: set[str], order: int = 5) -> float:
         probability = 1 / 256
         for start in reversed(range(order)):
             if seen := follows[gram[start:-1]]:
-                probability = (seen[gram[-1]] + len(seen) * probability) / (seen.total() + len(seen))
+                kinds = len(seen)
+                probability = (seen[gram[-1]] + kinds * probability) / (seen.total() + kinds)
         total += log(probability)
     return total / (len(url) + 1)
 

@@ -41,7 +41,9 @@ def segments(name: str, total: int = len(MESSAGE)) -> list[bytes]:
     return records
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nHello\r\n", b"9\r\nHello\r\n0\r\n\r\n", b"-1\r\n\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nHello\r\n", b"9\r\nHello\r\n0\r\n\r\n", b"-1\r\n\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(ValueError):
         decode_chunked(body)
@@ -96,12 +98,10 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path, least_bytes, revisits):
         read_archives(write_archives(given, str(tmp_path), tiny)), ["page_id", "payload"]
     )
     payload = F.coalesce("payload", "original.payload")
+    kinds = dict.fromkeys(pages, "response") | dict.fromkeys(revisits, "revisit")
     assert_same_rows(
         captures.select("page_id", payload, "record_type", "original.page_id"),
-        [
-            (no, (html or "").encode(), "revisit" if no in revisits else "response", revisits.get(no))
-            for no, html in pages.items()
-        ],
+        [(no, (html or "").encode(), kinds[no], revisits.get(no)) for no, html in pages.items()],
     )
 
 
