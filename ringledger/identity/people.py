@@ -104,7 +104,8 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     blocks = members.groupBy(*_BLOCK).agg(F.sort_array(F.collect_set("member")).alias("members"))
     listed = blocks.where(F.size("members") > 1).select("*", F.posexplode("members.contact_id"))
     earlier = F.explode(F.slice("members.contact_id", 1, F.col("pos")))
-    return listed.select("practice_id", F.col("col").alias("contact_id"), earlier.alias("earlier_id"))
+    later = F.col("col").alias("contact_id")
+    return listed.select("practice_id", later, earlier.alias("earlier_id"))
 
 
 def candidate_pairs(contacts: DataFrame, selective: int = SELECTIVE_BLOCK) -> DataFrame:
@@ -114,7 +115,9 @@ def candidate_pairs(contacts: DataFrame, selective: int = SELECTIVE_BLOCK) -> Da
     details = contacts.withColumn("name", F.array_compact(F.array("name"))).select(member, "*")
     pairs, crowded = [], []
     for detail in ("phone", "email", "zipcode", "city", "name", None):
-        sizes = members.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.min("member").alias("first"))
+        sizes = members.groupBy(*_BLOCK).agg(
+            F.count("*").alias("size"), F.min("member").alias("first")
+        )
         crowds = materialize(sizes.where(F.col("size") > selective))
         pairs.append(_all_pairs(lookup_join(members, crowds, _BLOCK, "left_anti")))
         if not crowds.isEmpty():

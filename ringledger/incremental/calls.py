@@ -42,7 +42,8 @@ def _merge_lines(table: Table, lines: DataFrame, toll_map: DataFrame, batch: dat
     offered = lines.withColumn("first_batch", F.lit(batch).cast("date"))
     rivals = from_stored_calls(stored.where(is_touched)).select(*offered.columns)
     both = offered.withColumn("is_new", F.lit(True)).union(rivals.select("*", F.lit(False)))
-    calls = assign_account(first_lines(both, first_batch=F.min_by("first_batch", "is_new")), toll_map)
+    firsts = first_lines(both, first_batch=F.min_by("first_batch", "is_new"))
+    calls = assign_account(firsts, toll_map)
     merged = to_stored_calls(calls).unionByName(stored.where(~is_touched))
     table.replace_months(merged, days, by_month="call_date")
 

@@ -95,7 +95,8 @@ def merge_billable_leads(
     if not workbooks.are_known() or leads.table.manifest().notes["terms"] != terms:
         old_books = old_book_deliveries(tables.prior(), feeds.zone).where(~is_live(cutover))
         with workbooks.replacing(feeds.table("lake_files").where("false")) as notes:
-            leads.upsert(merge_contacts(old_books), afresh=True, terms=terms, form_months={}, **notes)
+            progress = {"terms": terms, "form_months": {}, **notes}
+            leads.upsert(merge_contacts(old_books), afresh=True, **progress)
 
     inputs = list(map(feeds.fingerprint, _LIVE_INPUTS))
     if None in inputs or workbooks.listing.manifest().notes.get("inputs") != inputs:

@@ -102,4 +102,5 @@ def unpack_inbox(
     )
     unused = F.when(F.isnull("row_table"), "unknown kind of file")
     barren = F.when(F.col("row_count") == 0, "no data rows")
-    return warehouse.store(INVENTORY, inventory.withColumn("reason", F.coalesce("reason", unused, barren)))
+    explained = inventory.withColumn("reason", F.coalesce("reason", unused, barren))
+    return warehouse.store(INVENTORY, explained)

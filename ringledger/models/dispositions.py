@@ -73,7 +73,8 @@ def predict_dispositions(messages: DataFrame, model: DataFrame) -> DataFrame:
 
     commonest = classes.agg(F.min_by("dispo", F.struct(-F.col("prior"), "dispo"))).scalar()
     predicted = F.coalesce("likeliest", commonest).alias("predicted_dispo")
-    return lookup_join(messages.select("*", note), best, ["note"]).select(*messages.columns, predicted)
+    judged = lookup_join(messages.select("*", note), best, ["note"])
+    return judged.select(*messages.columns, predicted)
 
 
 def message_dispo_model(

@@ -9,7 +9,8 @@ def conform(frame: DataFrame, schema: str, pad: bool = False) -> DataFrame:
     """Select the columns of a DDL schema, in its order and types. ``pad`` fills gaps with null."""
     fields = StructType.fromDDL(schema).fields
     if pad:
-        frame = frame.withColumns({f.name: F.lit(None) for f in fields if f.name not in frame.columns})
+        lacking = [field.name for field in fields if field.name not in frame.columns]
+        frame = frame.withColumns(dict.fromkeys(lacking, F.lit(None)))
     return frame.select([F.col(field.name).cast(field.dataType) for field in fields])
 
 

@@ -21,6 +21,7 @@ ROWS_PER_GRID_SALT = 500
 # A key is hot only above this share of the rows, so the broadcast of hot keys has at most 10,000.
 _HOT_SHARE = 0.0001
 _MAX_SALTS = 32_768
+_STREAM_SALTS = 16
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -60,7 +61,10 @@ def lookup_join(
     if is_small(lookup, max_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if facts.isStreaming:
-        return facts.join(lookup, list(keys), how)
+        # A stream's keys cannot be counted beforehand, so all of them are salted alike.
+        dealt = _with_ticket(facts, ()).withColumn("_salt", F.pmod("_ticket", _STREAM_SALTS))
+        copied = lookup.withColumn("_salt", _every_salt(F.lit(_STREAM_SALTS)))
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_ticket", "_salt")
     return salted_join(facts, lookup, keys, how)
 
 
@@ -184,5 +188,6 @@ def _with_ticket(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """
     parts = [name for name in spread_by if name in rows.columns]
     if not parts:
-        parts = [F.spark_partition_id(), *[name for name, kind in rows.dtypes if "map<" not in kind]]
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        parts = [F.spark_partition_id(), *hashable]
     return rows.withColumn("_ticket", F.xxhash64(*parts))

@@ -20,7 +20,8 @@ PRACTICE_FILE, TOLL_FILE = "practices.json", "tolls.json"
 
 def write_client_maps(feeds: Feeds, folder: Location) -> None:
     """Write both documents from the feeds' sheets, in place of earlier ones."""
-    rows, tolls = clean_practices(feeds.table("practice_sheet")), toll_account_map(feeds.spark, feeds)
+    rows = clean_practices(feeds.table("practice_sheet"))
+    tolls = toll_account_map(feeds.spark, feeds)
     target = folder / PRACTICE_FILE
     run_together(
         feeds.spark,
@@ -47,7 +48,8 @@ def with_client_maps(feeds: Feeds, folder: Location) -> Feeds:
         raise ValueError(f"cannot read {damaged.file_path}: {damaged.reason}")
     practices = practices_from_cells(cells.records).withColumnRenamed("practice_id", "af_prac_id")
     tolls = entries.records.selectExpr("position AS row_no", "text AS af_acct", "key AS toll")
-    (_, of_practices), (_, of_tolls) = sorted(files.select("file_path", F.sha("file_bytes")).collect())
+    digests = sorted(files.select("file_path", F.sha("file_bytes")).collect())
+    of_practices, of_tolls = (digest for _, digest in digests)
     feeds = feeds.with_input("practice_sheet", practices, of_practices)
     return feeds.with_input("toll_sheet", tolls, of_tolls)
 

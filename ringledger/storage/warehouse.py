@@ -195,7 +195,8 @@ class Table:
         target = self.location / name
         if by_month or by_part:
             label, value = (_MONTH, month_start(by_month)) if by_month else (_PART, F.expr(by_part))
-            rows.withColumn(label, value).write.save(target.path, self.file_format, partitionBy=label)
+            labelled = rows.withColumn(label, value)
+            labelled.write.save(target.path, self.file_format, partitionBy=label)
             written = [f"{name}/{part}" for part in target.names() if part.startswith(f"{label}=")]
         else:
             rows.write.save(target.path, self.file_format)

@@ -15,7 +15,9 @@ from ringledger.storage.scratch import materialize
 REDIAL_GAP_SECONDS = 1800
 
 
-def daily_calls(calls: DataFrame, since: date | None = None, through: date | None = None) -> DataFrame:
+def daily_calls(
+    calls: DataFrame, since: date | None = None, through: date | None = None
+) -> DataFrame:
     """``call_count`` per account and day, days without calls included.
 
     By default the days run from each account's first call to the last day of any call at all.

@@ -136,7 +136,7 @@ def test_an_account_that_fell_silent_is_listed_until_the_feed_ends(spark, feeds_
 def test_late_workbooks_make_leads_new_repeated_or_backdated(spark, feeds_with):
     known = sheet("messages a_1000.xlsx", *[message("2023-01-10", who) for who in (ANN, BO, DI)])
     late = sheet(WORKBOOK, message("2023-01-09"), *[message("2023-01-10", who) for who in (BO, CY)])
-    files = [listed("messages a_1000.xlsx", "2023-02-01 05:59"), listed(WORKBOOK, "2023-02-01 06:00")]
+    files = [listed("messages a_1000.xlsx", "2023-02-01 05:59"), listed(WORKBOOK, "2023-02-01 06")]
     ninth, tenth = date(2023, 1, 9), date(2023, 1, 10)
     assert_same_rows(
         billable_changes(spark, feeds_with(message_rows=known + late, lake_files=files)),
@@ -160,7 +160,8 @@ def test_leads_on_the_wrong_side_of_the_cutover(spark, feeds_with):
 def test_charges_are_set_against_the_leads_that_are_due(spark, feeds_with):
     charge = {"batch_date": date(2022, 11, 7), "toll_dialed": TOLL, "campaign_id": 1}
     charge |= {"practice_id": 10, "lead_delivery_code": "AF"}
-    booked = {ANN: datetime(2022, 11, 4), BO: datetime(2022, 11, 3, 23, 59), CY: datetime(2022, 11, 4)}
+    cutover = datetime(2022, 11, 4)
+    booked = {ANN: cutover, BO: cutover - timedelta(minutes=1), CY: cutover}
     feeds = feeds_with(
         message_rows=sheet(WORKBOOK, *[message("2022-11-04", who) for who in booked]),
         history_rows=[old_lead("11/3/2022", CY)],
@@ -192,7 +193,8 @@ def test_a_blank_status_is_not_an_inactive_one(spark, feeds_with):
 
 def test_a_country_code_bills_one_caller_twice(spark, feeds_with):
     forms = [form("1/5/2023"), *[form("1/6/2023", af_msg_id=f"+1 {who}") for who in (ANN, BO)]]
-    twice = country_code_double_billing(spark, feeds_with(practice_sheet=PRACTICE_SHEET, form_leads=forms))
+    feeds = feeds_with(practice_sheet=PRACTICE_SHEET, form_leads=forms)
+    twice = country_code_double_billing(spark, feeds)
     assert_same_rows(twice, [(1000, ANN, 10, date(2023, 1, 5), date(2023, 1, 6))])
 
 

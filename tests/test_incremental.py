@@ -98,11 +98,13 @@ def test_merged_leads_follow_the_client_sheet(spark, feeds_with, warehouse, monk
             message_rows=sheet("messages_1000.xlsx", message("2022-12-05")),
             form_leads=[form("1/5/2023", BO)],
         )
-        assert_same_rows(merge_billable_leads(spark, feeds, warehouse), billable_leads(spark, feeds))
+        merged = merge_billable_leads(spark, feeds, warehouse)
+        assert_same_rows(merged, billable_leads(spark, feeds))
 
     merge()
     with monkeypatch.context() as patch:
-        patch.setattr("ringledger.incremental.leads.monthly_batches", lambda _: pytest.fail("staged"))
+        staging = "ringledger.incremental.leads.monthly_batches"
+        patch.setattr(staging, lambda _: pytest.fail("nothing is new, so nothing is to be staged"))
         merge(af_practice="Renamed")
     merge(af_prac_id=30)
 

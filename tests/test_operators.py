@@ -63,6 +63,17 @@ def test_a_key_with_half_the_rows_does_not_stay_in_one_task(spark, join):
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_a_stream_is_salted_against_a_large_lookup(spark, tmp_path):
+    facts = spark.range(200).select(F.least("id", F.lit(5)).alias("key"), "id")
+    lookup = spark.range(3, 9).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    facts.write.parquet(f"{tmp_path}/facts")
+    stream = spark.readStream.schema(facts.schema).parquet(f"{tmp_path}/facts")
+    writer = joins.lookup_join(stream, lookup, ["key"], max_bytes=0).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+    writer.start(f"{tmp_path}/joined").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/joined"), facts.join(lookup, "key", "left"))
+
+
 def test_lookup_is_broadcast_only_while_it_fits(spark):
     facts = spark.range(50).toDF("key")
     lookup = spark.range(40).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("v"))

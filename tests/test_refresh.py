@@ -102,7 +102,9 @@ def test_another_session_reads_each_name_by_sql_alone(spark, awkward_feeds, cata
     assert_matches_sql(rows, sql_for(TABLES.get(name, name)), awkward_feeds)
 
 
-@pytest.mark.parametrize("view, day", [("call_deliveries", "call_date"), ("call_summary", "connect_date")])
+@pytest.mark.parametrize(
+    "view, day", [("call_deliveries", "call_date"), ("call_summary", "connect_date")]
+)
 def test_one_day_of_a_call_report_scans_only_that_day(spark, catalogued, view, day):
     for rows in (open_views(catalogued)[view], spark.table(f"awkward.{view}")):
         plan = plan_of(rows.where(f"{day} = DATE '2023-01-05'"))
@@ -118,7 +120,8 @@ def test_the_summary_can_be_opened_without_its_unmatched_row(catalogued):
 
 def test_views_follow_a_merge_and_a_restatement(spark, feeds_with, warehouse):
     old = report("b.tab.gz", call("2023-01-05 10:00:00"))
-    new = report("a.tab.gz", call("2023-01-05 10:00:00"), call("2023-01-06 10:00:00", BO), call("x y"))
+    repeat, unreadable = call("2023-01-05 10:00:00"), call("x y")
+    new = report("a.tab.gz", repeat, call("2023-01-06 10:00:00", BO), unreadable)
     listing = [listed("b.tab.gz", "2023-01-06 12:00"), listed("a.tab.gz", "2023-01-07 12:00")]
     first = feeds_with(carrier_rows=old, lake_files=listing[:1], toll_sheet=TOLL_SHEET)
     second = feeds_with(carrier_rows=old + new, lake_files=listing, toll_sheet=TOLL_SHEET)
@@ -139,7 +142,8 @@ def test_views_follow_a_merge_and_a_restatement(spark, feeds_with, warehouse):
     assert_published([(ANN, 1000), (BO, 1000)], 7)
     assert any(folder in pinned for folder in expired_folders(warehouse, keep=1))
     assert_same_rows(warehouse.read("rejected_calls").select("reason"), [("bad_date",)])
-    restate_call_accounts(spark, feeds_with(toll_sheet=[TOLL_SHEET[0] | {"af_acct": "3"}]), warehouse)
+    moved = feeds_with(toll_sheet=[TOLL_SHEET[0] | {"af_acct": "3"}])
+    restate_call_accounts(spark, moved, warehouse)
     assert_published([(ANN, 3), (BO, 3)], 7)
 
 
@@ -160,8 +164,10 @@ def test_merges_resume_and_reach_a_full_refresh(spark, awkward_feeds, warehouse)
 
 
 def test_a_refresh_from_files_uses_the_exported_lookups_and_resumes(spark, feeds_with, warehouse):
-    export_client_maps(spark, feeds_with(practice_sheet=PRACTICE_SHEET, toll_sheet=TOLL_SHEET), warehouse)
-    lookups, headers = (warehouse.location / "lookups").path, ["Date/Time", "Caller ID", "PracticeID"]
+    sheets = feeds_with(practice_sheet=PRACTICE_SHEET, toll_sheet=TOLL_SHEET)
+    export_client_maps(spark, sheets, warehouse)
+    lookups = (warehouse.location / "lookups").path
+    headers = ["Date/Time", "Caller ID", "PracticeID"]
     contents = {
         "a.tab.gz": gzip_report(call("2023-01-05 10:00:00")),
         "messages_1000.xlsx": workbook({"s": [[], headers, [datetime(2023, 1, 5), ANN, 10]]}),

@@ -151,7 +151,7 @@ def test_documents_replace_their_file_and_are_written_by_many_tasks(spark, wareh
 
 
 def test_a_failed_database_load_leaves_the_live_table(spark):
-    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("no")).otherwise(F.col("id")))
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('no'), id)")
     with embedded_database(spark) as database:
         database.load(spark.range(2), "numbers")
         with pytest.raises(Exception, match="no"):
