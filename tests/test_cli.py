@@ -56,7 +56,8 @@ def test_from_files_to_reports(spark, tmp_path, monkeypatch):
         """
     )
     raw, clean, out, site = (tmp_path / name for name in ("raw", "clean", "out", "site.toml"))
-    main(f"unpack_inbox --settings {site} --warehouse {raw}".split())
+    current = "--client-workbook directory.xlsx"
+    main(f"unpack_inbox --settings {site} --warehouse {raw} {current}".split())
     places = f"--settings {site} --source {raw} --warehouse {clean}"
     main(f"refresh_warehouse {places} --as-of 2023-01-07T00:00Z".split())
     main(f"delivery_call_attribution --from-warehouse {clean} --output {out}".split())
