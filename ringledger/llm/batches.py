@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take some 30 times the bytes of their text, so batches are cut down to this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 TextKernel = Callable[[pa.Array], pa.Array]
 
@@ -22,6 +22,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
     starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
     for start, end in pairwise([*starts, len(texts)]):
         yield texts[start:end]
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, make_kernel: Callable[[], TextKernel], returns: str) -> Column:
