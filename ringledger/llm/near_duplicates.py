@@ -12,6 +12,7 @@ No bucket is capped: each candidate pair is compared, shown unable to link, or a
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
@@ -22,7 +23,13 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.batches import map_texts, replace_texts, sorted_groups
 from ringledger.llm.minmax import Likeness, first_linked, shingle_sets, sketch
-from ringledger.llm.tables import one_row_per_id, read_table, with_ids, without_ids
+from ringledger.llm.tables import (
+    broadcast_if_small,
+    one_row_per_id,
+    read_table,
+    with_ids,
+    without_ids,
+)
 from ringledger.operators.components import connected_components
 from ringledger.operators.joins import lookup_join
 from ringledger.storage.scratch import materialize
@@ -66,42 +73,49 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return materialize(lookup_join(entries, shared, ["bucket"], "inner").drop("bucket").distinct())
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return materialize(with_ids(texts, members.select("doc_id").distinct()))
+
+
+@dataclass(frozen=True)
 class _Linker:
     """Finds enough confirmed links to connect whatever any links within neighbourhoods would."""
 
-    def __init__(self, texts: DataFrame, likeness: Likeness, block_weight: int):
-        self.texts, self.likeness, self.block_weight = texts, likeness, block_weight
+    likeness: Likeness
+    block_weight: int
 
-    def links(self, members: DataFrame) -> DataFrame:
+    def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        texts = _texts_of(members, texts)
         crowds = materialize(self._count_blocks(members).where(F.col("blocks") > 1).select("home"))
         whole = lookup_join(members, crowds, ["home"], "left_anti")
         tiles = whole.select(F.xxhash64("home").alias("tile"), "doc_id")
         if crowds.isEmpty():
-            return self._confirm(tiles)
-        crowded = self._without_loners(lookup_join(members, crowds, ["home"], "left_semi"))
-        links = materialize(self._confirm(tiles.union(self._tree_tiles(crowded))))
+            return self._confirm(tiles, texts)
+        crowded = lookup_join(members, crowds, ["home"], "left_semi")
+        crowd_texts = _texts_of(crowded, texts)
+        crowded = self._without_loners(crowded, crowd_texts)
+        links = self._confirm(tiles.union(self._tree_tiles(crowded)), texts)
         groups = connected_components(links).toDF("doc_id", "component")
-        return groups.union(self._confirm(self._grid_tiles(crowded, groups)))
+        return groups.union(self._confirm(self._grid_tiles(crowded, groups), crowd_texts))
 
     def _count_blocks(self, members: DataFrame) -> DataFrame:
         blocks = _blocks(F.sum("weight"), self.block_weight)
         return members.groupBy("home").agg(blocks.alias("blocks"))
 
-    def _confirm(self, tiles: DataFrame) -> DataFrame:
-        likeness = self.likeness
-        filled = tiles.join(self.texts, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    def _confirm(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        likeness, seats = self.likeness, broadcast_if_small(materialize(tiles))
+        filled = texts.join(seats, "doc_id").repartition("tile").sortWithinPartitions("tile")
         return filled.mapInArrow(
             lambda batches: _link_tiles(batches, likeness), "doc_id bigint, other_id bigint"
         )
 
-    def _without_loners(self, members: DataFrame) -> DataFrame:
+    def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Drop members that share too few shingles with all others together to link with any.
 
         This empties the crowds that gather around a common passage.
         """
         size = self.likeness.shingle_words
         shingles = map_texts("text", lambda: partial(shingle_sets, size=size), "array<bigint>")
-        texts = with_ids(self.texts, materialize(members.select("doc_id").distinct()))
         loners = (
             texts.select("doc_id", shingles.alias("shingles"))
             .select("doc_id", F.size("shingles").alias("size"), F.explode_outer("shingles"))
@@ -172,8 +186,7 @@ def find_near_duplicates(
     copies = materialize(equals.where(F.col("doc_id") != F.col("original")))
 
     members = _neighbourhoods(without_ids(sketches, copies.select("doc_id")))
-    candidates = materialize(with_ids(texts, members.select("doc_id").distinct()))
-    links = _Linker(candidates, likeness, block_weight).links(members)
+    links = _Linker(likeness, block_weight).links(members, texts)
     groups = connected_components(links.union(copies)).toDF("doc_id", "component_id")
 
     component = F.coalesce("component_id", "doc_id")
