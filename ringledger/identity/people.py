@@ -114,6 +114,7 @@ def candidate_pairs(contacts: DataFrame, selective: int = SELECTIVE_BLOCK) -> Da
     members = contacts.select("practice_id", member, F.explode("match_keys").alias("block"))
     details = contacts.withColumn("name", F.array_compact(F.array("name"))).select(member, "*")
     pairs, crowded = [], []
+    # Each pass sorts the latest blocks into selective and crowded, and splits all crowded so far.
     for detail in ("phone", "email", "zipcode", "city", "name", None):
         sizes = members.groupBy(*_BLOCK).agg(
             F.count("*").alias("size"), F.min("member").alias("first")

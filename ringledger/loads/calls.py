@@ -162,11 +162,9 @@ def from_stored_calls(stored: DataFrame) -> DataFrame:
     return timed.withColumnRenamed("duration", "duration_seconds")
 
 
-def store_calls(warehouse: Warehouse, calls: DataFrame, files: DataFrame | None = None) -> None:
-    """Replace the call table, which is kept by month, and the list of the reports that it holds."""
-    table = warehouse.table(CALLS)
-    with loaded_reports(warehouse).replacing(files) as notes:
-        table.replace(to_stored_calls(calls), by_month="call_date", **notes)
+def store_calls(warehouse: Warehouse, calls: DataFrame, **notes) -> None:
+    """Replace the call table, which is kept by month."""
+    warehouse.table(CALLS).replace(to_stored_calls(calls), by_month="call_date", **notes)
 
 
 def loaded_reports(warehouse: Warehouse) -> LoadedFiles:
@@ -180,11 +178,14 @@ def store_reports(warehouse: Warehouse, rows: DataFrame, feeds: Feeds) -> DataFr
     The rows are scanned twice: three columns for the list of files, and once to be parsed.
     """
     files, toll_map = materialize(report_files(rows)), toll_account_map(feeds.spark, feeds)
-    with parsed_once(rows, feeds.zone, files) as parsed:
+    with (
+        parsed_once(rows, feeds.zone, files) as parsed,
+        loaded_reports(warehouse).replacing(files) as notes,
+    ):
         calls = assign_account(first_lines(valid_lines(parsed)), toll_map)
         run_together(
             feeds.spark,
-            lambda: store_calls(warehouse, calls, files),
+            lambda: store_calls(warehouse, calls, **notes),
             lambda: warehouse.table(QUARANTINE).replace(rejected_lines(parsed)),
         )
     return from_stored_calls(warehouse.read(CALLS)).select(*CALL_COLUMNS)

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Report rows compress so well that a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, this encoding has row-group statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Merges and streams run the same few plans over and over, more than the default cache holds.

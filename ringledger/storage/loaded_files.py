@@ -45,12 +45,11 @@ class LoadedFiles:
         return load is not None and load == self.listing.manifest().notes.get(_LOAD)
 
     @contextmanager
-    def replacing(self, files: DataFrame | None) -> Iterator[dict]:
-        """Give a block the notes to replace the table with, and then list its files, if any."""
+    def replacing(self, files: DataFrame) -> Iterator[dict]:
+        """Give a block the notes to replace the table with, and then list its files."""
         notes = {_LOAD: uuid.uuid4().hex}
         yield notes
-        if files is not None:
-            self.listing.replace(files.select("file_path"), **notes)
+        self.listing.replace(files.select("file_path"), **notes)
 
     def missing_from(self, files: DataFrame) -> DataFrame:
         """Those of some distinct files that are not listed."""
