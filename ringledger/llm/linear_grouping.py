@@ -7,7 +7,7 @@ listing them, so its size depends on the capacity and not on the corpus.
 
 from bisect import bisect_left, insort
 from collections import Counter, deque
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -150,3 +150,15 @@ def plan_packing(
         for length, count in group:
             remaining[length] += count
     return best_fit(fills, remaining, capacity)
+
+
+def shortest_plan(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_shares: Iterable[float]
+) -> list[Fill]:
+    """Run the scheme with each bound on small pieces, and take the first of the shortest plans.
+
+    A low bound suits a corpus of mostly long pieces. Where short ones abound, it leaves slivers
+    of room that none of them fits, and a higher bound does better.
+    """
+    plans = (plan_packing(histogram, capacity, groups, share) for share in small_shares)
+    return min(plans, key=lambda plan: sum(fill.sequences for fill in plan))

@@ -5,7 +5,7 @@ histogram of lengths, which has at most ``capacity`` rows, and each piece then f
 its rank in length order. No task ever holds all the pieces of a length.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.llm.batches import bounds_of, bytes_of, cut_bytes
-from ringledger.llm.linear_grouping import Fill, plan_packing
+from ringledger.llm.linear_grouping import Fill, shortest_plan
 from ringledger.llm.tables import one_row_per_id, read_table
 from ringledger.llm.tokenizer import ID_TYPE, TokenizerFile
 from ringledger.operators.numbering import number_rows
 from ringledger.storage.scratch import materialize
 
 CAPACITY = 2048
+# Shares of the capacity up to which a piece may count as small. The plan tries each.
+SMALL_SHARES = (1 / 4, 1 / 3, 2 / 5)
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "repeats")
 
@@ -79,7 +81,10 @@ def _slots(plan: list[Fill], histogram: Mapping[int, int]) -> pa.Table:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256, small_share: float = 0.25
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    groups: int = 256,
+    small_shares: Sequence[float] = SMALL_SHARES,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of :func:`cut_pieces`, keeping any columns.
 
@@ -92,7 +97,7 @@ def pack_pieces(
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} tokens")
-    plan = plan_packing(histogram, capacity, groups, small_share)
+    plan = shortest_plan(histogram, capacity, groups, small_shares)
     slots = pieces.sparkSession.createDataFrame(_slots(plan, histogram))
 
     order = ["length", "doc_id", "piece"]

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from ringledger.llm.linear_grouping import best_fit, group_linearly, plan_packing
+from ringledger.llm.linear_grouping import best_fit, group_linearly, plan_packing, shortest_plan
 from ringledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces, packed_pieces
 from ringledger.llm.tokenizer import ID_TYPE
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
@@ -39,6 +39,16 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_does_not():
     assert sequences_in(plan_packing(histogram, 100, 5, 0.2), histogram, 100) == 900
 
 
+@pytest.mark.parametrize(
+    "histogram, fewest", [({51: 600, 27: 600, 26: 600, 23: 1200}, 900), ({43: 200, 19: 600}, 200)]
+)
+def test_the_bound_on_small_pieces_follows_the_lengths(histogram, fewest):
+    shares = (0.2, 0.3, 0.1)
+    plans = [plan_packing(histogram, 100, 20, share) for share in shares]
+    assert max(sequences_in(plan, histogram, 100) for plan in plans) > fewest
+    assert sequences_in(shortest_plan(histogram, 100, 20, shares), histogram, 100) == fewest
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_any_histogram_is_placed_exactly(seed):
     draw = Random(seed)
