@@ -2,8 +2,9 @@
 
 A long record is stored as a first segment and numbered continuation records, which may lie in any
 order in any files. Tasks only cut files into records. Spark then groups the segments by their
-origin, orders them and checks their total length; records in one piece skip that shuffle. Chunked
-transfer framing is decoded last, because a segment may end in the middle of a chunk's size line.
+origin, checks their numbers and total length, and gathers the bytes of the sound groups in order;
+records in one piece skip that shuffle. Chunked transfer framing is decoded last, because a segment
+may end in the middle of a chunk's size line.
 """
 
 import gzip
@@ -12,7 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,6 +21,7 @@ from ringledger.llm import files
 from ringledger.llm.tables import read_table
 from ringledger.llm.warc_format import digest_of, http_payload, read_records
 from ringledger.llm.warc_writer import write_archives
+from ringledger.operators.columns import stack
 from ringledger.operators.joins import lookup_join
 from ringledger.storage.scratch import materialize, scratch_folder
 
@@ -81,43 +83,65 @@ def scan_records(archives: DataFrame) -> DataFrame:
         return _in_batches((row for path in paths for row in _scan_file(path)), _RECORDS, "block")
 
     listed = files.task_per_file(archives.select("path").dropna().distinct())
-    return materialize(listed.mapInArrow(scan, from_arrow_schema(_RECORDS)))
+    records = listed.mapInArrow(scan, from_arrow_schema(_RECORDS))
+    summary = {"block_bytes": F.length("block"), "block_hash": F.xxhash64("block")}
+    return materialize(records.withColumns(summary))
 
 
-def reassemble(records: DataFrame) -> DataFrame:
-    """One row per logical record, with its ``blocks`` in order, or else a ``problem``.
+def _first_head() -> Column:
+    return F.min(F.when(F.col("number") == 1, F.struct(*_HEAD))).alias("head")
 
-    Identical copies of a segment count once. A group is one record's segments, so it is no larger
-    than the row that it becomes.
-    """
-    is_segment = F.coalesce("segment", "origin_id").isNotNull()
-    whole = records.where(~is_segment).select(*_HEAD, F.array("block").alias("blocks"), "problem")
 
-    number = F.col("segment").try_cast("int").alias("number")
-    segments = records.where(is_segment).groupBy(F.coalesce("origin_id", "record_id").alias("id"))
-    gathered = segments.agg(
-        F.min(F.when(number == 1, F.struct(*_HEAD))).alias("head"),
+def _head_columns() -> list[Column]:
+    """The head of a group of segments, which has its id even if the first segment is missing."""
+    origin = F.nullif("origin", F.lit("")).alias("record_id")
+    return [origin if name == "record_id" else F.col(f"head.{name}") for name in _HEAD]
+
+
+def _broken_groups(segments: DataFrame) -> DataFrame:
+    """The ``origin``, ``head`` and ``problem`` of groups that are no record. No block is read."""
+    places = segments.groupBy("origin", "number").agg(
+        _first_head(),
         F.max(F.col("total_length").try_cast("bigint")).alias("total_length"),
-        F.sort_array(F.collect_set(F.struct(number, "block"))).alias("parts"),
+        F.max("block_bytes").alias("block_bytes"),
+        (F.min("block_hash") == F.max("block_hash")).alias("agreed"),
     )
-    in_sequence = F.col("parts.number") == F.sequence(F.lit(1), F.size("parts"))
-    length = F.aggregate("parts", F.lit(0).cast("bigint"), lambda n, part: n + F.length(part.block))
+    usable = F.count_if(F.col("agreed") & (F.col("number") > 0))
+    in_sequence = (usable == F.count("*")) & (usable == F.max("number"))
     problem = (
         F.when(~in_sequence, "missing or conflicting segments")
-        .when(F.col("total_length").isNull(), "last segment missing")
-        .when(length != F.col("total_length"), "wrong total length")
+        .when(F.max("total_length").isNull(), "last segment missing")
+        .when(F.sum("block_bytes") != F.max("total_length"), "wrong total length")
     )
-    joined = gathered.select(
-        *[F.col("id" if name == "record_id" else f"head.{name}").alias(name) for name in _HEAD],
-        F.col("parts.block").alias("blocks"),
-        problem.alias("problem"),
+    groups = places.groupBy("origin").agg(F.min("head").alias("head"), problem.alias("problem"))
+    return groups.dropna(subset="problem")
+
+
+def reassemble(records: DataFrame) -> DataFrame:
+    """From :func:`scan_records`, one row per logical record: its ``blocks`` or else a ``problem``.
+
+    Identical copies of a segment count once. Groups are checked before their bytes are gathered,
+    so a task holds no more than one sound record, however many segments claim the same origin.
+    """
+    is_segment = F.coalesce("segment", "origin_id").isNotNull()
+    whole = records.where(~is_segment).select(*_HEAD, F.array("block").alias("blocks"), "problem")
+    segments = records.where(is_segment).withColumns(
+        {
+            "origin": F.coalesce("origin_id", "record_id", F.lit("")),
+            "number": F.col("segment").try_cast("int"),
+        }
     )
-    return whole.unionByName(joined)
+    broken = materialize(_broken_groups(segments))
+    sound = lookup_join(segments, broken.select("origin"), ["origin"], "left_anti")
+    blocks = F.sort_array(F.collect_set(F.struct("number", "block")))["block"]
+    joined = sound.groupBy("origin").agg(_first_head(), blocks.alias("blocks"))
+    head = _head_columns()
+    return stack(whole, joined.select(*head, "blocks"), broken.select(*head, "problem"))
 
 
 def _decode(record: dict) -> dict:
     """Set a logical record's ``payload`` and ``payload_digest``, or else its ``problem``."""
-    block = b"".join(filter(None, record.pop("blocks")))
+    block = b"".join(filter(None, record.pop("blocks") or ()))
     algorithm, _, stated = (record["stated_digest"] or "").upper().partition(":")
     stated = stated if algorithm == "SHA1" and len(stated) == 32 else None
     if record["problem"] or record["record_type"] == "revisit":

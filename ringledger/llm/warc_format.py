@@ -9,6 +9,9 @@ from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+# Archives keep HTTP messages as they were sent, and some servers end lines with a bare line feed.
+_HEAD_END = re.compile(rb"\n\r?\n")
+_READ_BYTES = 1 << 20
 
 HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\n"
@@ -23,8 +26,28 @@ def digest_of(payload: bytes) -> str:
 
 
 def _named_fields(lines: Iterable[bytes]) -> dict[str, str]:
-    parts = (line.decode(errors="replace").partition(":") for line in lines)
-    return {name.strip().lower(): value.strip() for name, _, value in parts}
+    """Fields by lower-case name. A line that begins with a space or tab continues the last one."""
+    fields, name = {}, None
+    for line in lines:
+        text = line.decode(errors="replace")
+        if name is not None and text.startswith((" ", "\t")):
+            value = f"{fields[name]} {text.strip()}"
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+        fields[name] = value.strip()
+    return fields
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a damaged length reserves no more memory than the file can fill."""
+    parts = []
+    while length:
+        if not (part := stream.read(min(length, _READ_BYTES))):
+            raise ValueError("the last record is cut off")
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -40,9 +63,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields = _named_fields(takewhile(bytes.strip, stream))
         if not (length := fields.get("content-length", "")).isdecimal():
             raise ValueError("a record has no length")
-        if len(block := stream.read(int(length))) < int(length):
-            raise ValueError("the last record is cut off")
-        yield fields, block
+        yield fields, _read_block(stream, int(length))
 
 
 def encode_chunked(payload: bytes, chunk_bytes: int) -> bytes:
@@ -66,8 +87,8 @@ def decode_chunked(body: bytes) -> bytes:
 
 def http_payload(message: bytes) -> bytes:
     """The body of an HTTP message without its transfer framing. Damage raises ``ValueError``."""
-    head, blank_line, body = message.partition(2 * _CRLF)
-    if not blank_line:
+    if not (blank_line := _HEAD_END.search(message)):
         raise ValueError("unfinished HTTP header")
-    coding = _named_fields(head.split(_CRLF)[1:]).get("transfer-encoding", "")
+    head, body = message[: blank_line.start()], message[blank_line.end() :]
+    coding = _named_fields(head.split(b"\n")[1:]).get("transfer-encoding", "")
     return decode_chunked(body) if coding.lower().endswith("chunked") else body

@@ -3,12 +3,13 @@
 import base64
 import gzip
 import hashlib
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringledger.llm.warc import archived_pages, read_archives, resolve_revisits
-from ringledger.llm.warc_format import decode_chunked
+from ringledger.llm.warc_format import decode_chunked, http_payload, read_records
 from ringledger.llm.warc_writer import ArchiveSettings, write_archives
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, stored, with_clashing_columns
@@ -49,6 +50,45 @@ def test_broken_framing_is_refused(body):
         decode_chunked(body)
 
 
+@pytest.mark.parametrize("length", [10**13, 10**30])
+def test_an_absurd_length_is_damage_and_reserves_no_memory(length):
+    stream = io.BufferedReader(io.BytesIO(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nHi" % length))
+    with pytest.raises(ValueError, match="cut off"):
+        list(read_records(stream))
+
+
+def test_folded_fields_and_bare_line_feeds():
+    message = b"HTTP/1.1 200 OK\nTransfer-Encoding:\n\tchunked\n\n4\r\n\r\n\r\n\r\n0\r\n\r\n"
+    folded = record(message, "WARC-Target-URI:", " http://a.example/", "Note: one", "\ttwo")
+    ((fields, block),) = read_records(io.BytesIO(folded))
+    assert (fields["warc-target-uri"], fields["note"]) == ("http://a.example/", "one two")
+    assert http_payload(block) == b"\r\n\r\n"
+
+
+def test_an_origin_that_many_records_claim_is_one_problem(spark, tmp_path):
+    def continuation(origin: str, number: object, block: bytes) -> bytes:
+        return record(block, f"WARC-Segment-Origin-ID: {origin}", f"WARC-Segment-Number: {number}")
+
+    records = [
+        *[part for name in ("whole", "crowded", "unnumbered", "from 0") for part in segments(name)],
+        *[continuation("crowded", 2, b"%9d" % no) for no in range(3000)],
+        continuation("unnumbered", "two", b""),
+        continuation("from 0", 0, b""),
+        record(b"no id", "WARC-Segment-Number: 1"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    captures = read_archives(frame(spark, [(f"file:{tmp_path}/a.warc",)], "path string"))
+    conflict = (None, "missing or conflicting segments")
+    assert_same_rows(
+        captures.select("record_id", "payload", "problem"),
+        [
+            ("whole", b"Hello, archive!", None),
+            *[(name, *conflict) for name in ("crowded", "unnumbered", "from 0")],
+            (None, None, "last segment missing"),
+        ],
+    )
+
+
 def test_segments_are_reassembled_and_damage_is_named(spark, tmp_path):
     records = [
         *segments("whole"),
