@@ -34,13 +34,15 @@ def labelled_sample(
 ) -> tuple[pa.Array, np.ndarray]:
     """Texts and their 0/1 labels from outside the held-out fold, in a repeatable random order.
 
-    Documents are taken in that order, passing over those that no longer fit the bound. Null ids
-    and null labels give no example. An id that repeats takes its greatest label and text.
+    Documents are taken in that order, passing over those that no longer fit the bound. Null ids,
+    null labels and labels of absent documents give no example and use up none of the bound. An id
+    that repeats takes its greatest label and text.
     """
     usable = labels.where(~is_held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     per_id = usable.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = F.broadcast(per_id.orderBy(*order).limit(bound.rows))
+    present = per_id.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    drawn = F.broadcast(materialize(present.orderBy(*order).limit(bound.rows)))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sample = materialize(
         texts.join(drawn, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))

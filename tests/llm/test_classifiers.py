@@ -43,6 +43,13 @@ def test_the_sample_is_bounded_and_never_sees_held_out_labels(spark):
     assert fewer == texts[:12]
 
 
+def test_labels_of_absent_documents_do_not_use_up_the_bound(spark):
+    shard = frame(spark, [(no, str(no)) for no in range(40)])
+    labels = frame(spark, [(no, no % 2, 0) for no in range(5000)], LABELS)
+    texts, _ = labelled_sample(shard, labels, "quality", SampleBound(rows=20))
+    assert len(texts) == 20
+
+
 def test_attention_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     bags, labels = Bags(random.normal(size=(9, 3)), np.array([1, 5, 3])), np.array([1, 0, 1])
