@@ -4,17 +4,19 @@ Documents follow each other in ascending id order, each closed by the end id, an
 into sequences. One row of a file is one sequence:
 
 - ``input_ids``: fixed-size list of uint16, or of uint32 for a larger vocabulary;
-- ``attention_mask``: fixed-size list of booleans, false on the padding at the end of a file;
+- ``attention_mask``: fixed-size list of booleans, false on padding;
 - ``doc_ids`` and ``doc_ends``: the documents that end in the sequence, and the place after each.
 
 The end id may also be an ordinary token, so only ``doc_ends`` tells documents apart. No document
 spans two files. Batches are uncompressed and all but the last have the same number of rows, so
 the footer leads straight to any sequence.
+
+Sequences that are already packed go into the same format, each padded on its own.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm import files
-from ringledger.llm.batches import bytes_of, cut_bytes
+from ringledger.llm.batches import bounds_of, bytes_of, cut_bytes, sorted_groups
 from ringledger.llm.tables import one_row_per_id, read_table
 from ringledger.llm.tokenizer import ID_TYPE, TokenizerFile, count_ids
 from ringledger.storage.scratch import materialize, scratch_folder
 
+_WRITTEN = "name string, part bigint, start bigint, n_tokens bigint, n_documents bigint"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,19 +43,27 @@ class Layout:
     tokens_per_file: int = 1 << 27
 
 
+def _id_type(tokenizer: TokenizerFile) -> np.dtype:
+    return np.dtype(np.uint16 if tokenizer.id_count <= 1 << 16 else np.uint32)
+
+
+def _file_schema(length: int, id_type: np.dtype) -> pa.Schema:
+    return pa.schema(
+        {
+            "input_ids": pa.list_(pa.from_numpy_dtype(id_type), length),
+            "attention_mask": pa.list_(pa.bool_(), length),
+            "doc_ids": pa.list_(pa.int64()),
+            "doc_ends": pa.list_(pa.int32()),
+        }
+    )
+
+
 class _FileWriter:
     """Writes one file, holding back less than one batch of ids between calls."""
 
     def __init__(self, sink: pa.NativeFile, layout: Layout, id_type: np.dtype):
         self.layout, self.tokens, self.documents = layout, 0, 0
-        self._schema = pa.schema(
-            {
-                "input_ids": pa.list_(pa.from_numpy_dtype(id_type), layout.sequence_length),
-                "attention_mask": pa.list_(pa.bool_(), layout.sequence_length),
-                "doc_ids": pa.list_(pa.int64()),
-                "doc_ends": pa.list_(pa.int32()),
-            }
-        )
+        self._schema = _file_schema(layout.sequence_length, id_type)
         self._writer = pa.ipc.new_file(sink, self._schema)
         self._ids = np.empty(0, id_type)
         self._doc_ids = self._ends = np.empty(0, np.int64)
@@ -113,6 +125,18 @@ def _write_range(
         start += writer.tokens
 
 
+def _publish(written: DataFrame, folder: str) -> DataFrame:
+    """Run the writing tasks, and list their files with ``start`` counted over all parts."""
+    written = materialize(written)
+    # One row per part, whatever the number of documents.
+    parts = written.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
+    before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
+    placed = written.join(parts.select("part", before.alias("before")), "part")
+    start = (F.col("before") + F.col("start")).alias("start")
+    files.write_manifest(placed.select("name", start, "n_tokens", "n_documents"), folder)
+    return files.read_manifest(written.sparkSession, folder)
+
+
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: TokenizerFile, layout: Layout = Layout()
 ) -> DataFrame:
@@ -125,22 +149,73 @@ def write_token_files(
     other columns are ignored. No documents give no files.
     """
     folder = files.prepare_folder(documents.sparkSession, folder)
-    id_type = np.dtype(np.uint16 if tokenizer.id_count <= 1 << 16 else np.uint32)
+    id_type = _id_type(tokenizer)
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    written = materialize(
-        ordered.mapInArrow(
-            lambda batches: _write_range(tokenizer.encode(batches), folder, layout, id_type),
-            "name string, part bigint, start bigint, n_tokens bigint, n_documents bigint",
-        )
+    written = ordered.mapInArrow(
+        lambda batches: _write_range(tokenizer.encode(batches), folder, layout, id_type), _WRITTEN
     )
-    # One row per task that wrote, whatever the number of documents.
-    parts = written.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
-    placed = written.join(parts.select("part", before.alias("before")), "part")
-    start = (F.col("before") + F.col("start")).alias("start")
-    files.write_manifest(placed.select("name", start, "n_tokens", "n_documents"), folder)
-    return files.read_manifest(documents.sparkSession, folder)
+    return _publish(written, folder)
+
+
+def _padded_sequences(pieces: pa.RecordBatch, length: int, id_type: np.dtype) -> list[pa.Array]:
+    """The columns of a file's batch, from the sorted pieces of some whole sequences."""
+    data, bounds = bytes_of(pieces["ids"])
+    ends = pieces["offset"].to_numpy() + np.diff(bounds) // ID_TYPE.itemsize
+    if ends.max() > length:
+        raise ValueError(f"a sequence of {ends.max()} tokens does not fit a length of {length}")
+    by_row = bounds_of(np.unique(pieces["sequence_id"].to_numpy(), return_counts=True)[1])
+    mask = (np.arange(length) < ends[by_row[1:] - 1, None]).ravel()
+    ids = np.zeros(len(mask), id_type)
+    ids[mask] = data.view(ID_TYPE)
+    return [
+        pa.FixedSizeListArray.from_arrays(ids, length),
+        pa.FixedSizeListArray.from_arrays(mask, length),
+        pa.ListArray.from_arrays(by_row, pieces["doc_id"]),
+        pa.ListArray.from_arrays(by_row, ends.astype(np.int32)),
+    ]
+
+
+def _write_packed_parts(
+    batches: Iterable[pa.RecordBatch], folder: str, length: int, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Write a file for each ``part`` of one task's sorted pieces, a ``batch`` at a time."""
+    schema, runs = _file_schema(length, id_type), sorted_groups(batches, "batch")
+    for part, of_part in groupby(runs, lambda pieces: pieces["part"][0].as_py()):
+        name, sink = files.create_file(folder, f"packed-{part:09d}", "arrow")
+        row = {"name": name, "part": part, "start": 0, "n_tokens": 0, "n_documents": 0}
+        with sink, pa.ipc.new_file(sink, schema) as writer:
+            for pieces in of_part:
+                batch = pa.record_batch(_padded_sequences(pieces, length, id_type), schema=schema)
+                writer.write_batch(batch)
+                row["n_tokens"] += batch["attention_mask"].flatten().true_count
+                row["n_documents"] += len(pieces)
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def write_packed_files(
+    packed: DataFrame, folder: str, tokenizer: TokenizerFile, layout: Layout = Layout()
+) -> DataFrame:
+    """Write the pieces of ``packing.pack_pieces`` as padded sequences, and return the manifest.
+
+    In order of ``start``, the files hold the sequences in order of id. All but the last have the
+    same number of them: the whole batches that fit ``tokens_per_file``, and at least one batch.
+    Each piece counts as a document. Other columns are ignored, and no pieces give no files. A
+    sequence longer than the layout's fails the job, and nothing is published.
+    """
+    folder = files.prepare_folder(packed.sparkSession, folder)
+    length, id_type = layout.sequence_length, _id_type(tokenizer)
+    batches_per_file = max(layout.tokens_per_file // (length * layout.sequences_per_batch), 1)
+    placed = packed.select("doc_id", "sequence_id", "offset", "ids").selectExpr(
+        "*",
+        f"sequence_id DIV {layout.sequences_per_batch} AS batch",
+        f"sequence_id DIV {layout.sequences_per_batch * batches_per_file} AS part",
+    )
+    ordered = placed.repartition("part").sortWithinPartitions("sequence_id", "offset")
+    written = ordered.mapInArrow(
+        lambda batches: _write_packed_parts(batches, folder, length, id_type), _WRITTEN
+    )
+    return _publish(written, folder)
 
 
 class TokenFile:
@@ -173,9 +248,11 @@ class TokenFile:
         length = self._reader.schema.field("input_ids").type.list_size
         unfinished = np.empty(0, ID_TYPE)
         for batch in map(self._reader.get_batch, range(self._reader.num_record_batches)):
-            real = batch["input_ids"].flatten().filter(batch["attention_mask"].flatten())
+            mask = batch["attention_mask"].flatten()
+            real = batch["input_ids"].flatten().filter(mask)
+            before = bounds_of(mask.to_numpy(zero_copy_only=False).reshape(-1, length).sum(axis=1))
             rows = pc.list_parent_indices(batch["doc_ends"]).to_numpy()
-            ends = len(unfinished) + rows * length + batch["doc_ends"].flatten().to_numpy()
+            ends = len(unfinished) + before[rows] + batch["doc_ends"].flatten().to_numpy()
             bounds = np.append(0, ends)
             ids = np.concatenate((unfinished, real.to_numpy()), dtype=ID_TYPE)
             yield pa.record_batch(

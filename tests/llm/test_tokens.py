@@ -8,13 +8,16 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from ringledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from ringledger.llm.token_counts import count_after_merging, count_tokens, document_token_counts
 from ringledger.llm.token_files import (
     Layout,
     TokenFile,
     read_token_files,
     token_file_index,
+    write_packed_files,
     write_token_files,
 )
 from ringledger.llm.tokenizer import ID_TYPE, TokenizerFile
@@ -94,6 +97,30 @@ def test_files_give_back_documents_and_sequences(
         write_token_files(documents, str(folder), tokenizer)
 
 
+def test_packed_sequences_are_padded_and_masked(spark, tokenizer, tmp_path, several_partitions):
+    texts = [*ODD_TEXTS, *[" a" * size for size in (8, 9, 10, 15)] * 9]
+    packed = pack_pieces(cut_pieces(frame(spark, enumerate(texts)), tokenizer, 16), 16)
+    given, folder = packed.withColumns({"part": F.lit("x"), "batch": F.lit("x")}), str(tmp_path)
+    with pytest.raises(Exception, match="does not fit"):
+        write_packed_files(given, f"{folder}/short", tokenizer, Layout(8))
+    manifest = write_packed_files(given, folder, tokenizer, Layout(16, 5, 250)).collect()
+
+    sequences, sizes = [], []
+    for listed in sorted(manifest, key=lambda row: row.start):
+        with TokenFile(listed.path) as file:
+            sizes.append(len(file))
+            sequences += [ids[mask.to_numpy(zero_copy_only=False)] for ids, mask in file]
+    expected = [row.ids for row in sorted(assemble_sequences(packed).collect())]
+    assert [ids.astype(ID_TYPE).tobytes() for ids in sequences] == expected
+    assert set(sizes[:-1]) == {15} and sum(len(ids) < 16 for ids in sequences) > 1
+
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    starts = accumulate((piece.length for piece in pieces), initial=0)
+    stream = [(piece.doc_id, start, piece.ids) for piece, start in zip(pieces, starts)]
+    assert_same_rows(read_token_files(spark, folder), stream)
+    assert write_packed_files(packed.limit(0), f"{folder}/none", tokenizer).collect() == []
+
+
 def test_no_documents(spark, tokenizer, tmp_path):
     assert count_tokens(frame(spark, []), tokenizer).collect() == []
     assert write_token_files(frame(spark, []), str(tmp_path), tokenizer).collect() == []
