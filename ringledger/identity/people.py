@@ -33,6 +33,8 @@ from ringledger.storage.scratch import materialize
 _PRIOR = -2.0
 _NAME_WEIGHT, _NEUTRAL_SIMILARITY = 8.0, 0.75
 _WEIGHTS = {"same_email": (3.0, -1.0), "same_place": (3.5, -3.0), "same_phone": (4.0, -0.5)}
+# Added for a name that no detail contradicts, divided by the number of its other bearers.
+_RARE_NAME_WEIGHT = 2.0
 _DETAILS = ("email", "zipcode", "city", "phone")
 _SHOWN = ("af_acct", "callerid", "caller_name", "first_date")
 _BLOCK = ("practice_id", "block")
@@ -68,10 +70,11 @@ def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
 
 
 def _with_match_keys(contacts: DataFrame) -> DataFrame:
-    """Add hashes of the name give or take a letter, its words in each place, emails and phones.
+    """Add hashes of the name and its variants, its words in each place, emails and phones.
 
-    A name's hash is the XOR of its words' hashes. A typo thus swaps one word's share in it,
-    wherever that word sorts and however long the rest of the name is.
+    A variant lacks one letter, or one of three or more words. A name's hash is the XOR of its
+    words' hashes. A typo thus swaps one word's share in it, wherever that word sorts and however
+    long the rest of the name is.
     """
     words = F.array_distinct(F.split("name", " "))
     name_hash = F.aggregate(
@@ -79,8 +82,11 @@ def _with_match_keys(contacts: DataFrame) -> DataFrame:
     )
     hashed = with_columns_once(contacts, words=words, name_hash=name_hash)
 
+    def without(word: Column) -> Column:
+        return F.col("name_hash").bitwiseXOR(F.xxhash64(word))
+
     def with_a_typo_in(word: Column) -> Column:
-        rest = F.col("name_hash").bitwiseXOR(F.xxhash64(word))
+        rest = without(word)
         return F.transform(one_letter_shorter(word), lambda typo: rest.bitwiseXOR(F.xxhash64(typo)))
 
     def in_places(places: str) -> Column:
@@ -88,6 +94,7 @@ def _with_match_keys(contacts: DataFrame) -> DataFrame:
 
     keys = (
         F.array_append(F.flatten(F.transform("words", with_a_typo_in)), F.col("name_hash")),
+        F.when(F.size("words") > 2, F.transform("words", without)),
         in_places("city"),
         in_places("zipcode"),
         *[_hashed_with(F.col(detail), F.lit(detail)) for detail in ("email", "phone")],
@@ -139,8 +146,31 @@ def _agrees(detail: str) -> Column:
     return F.when(F.least(F.size(own), F.size(other)) > 0, F.arrays_overlap(own, other))
 
 
+def _with_bearers(contacts: DataFrame) -> DataFrame:
+    """Add ``bearers``: how many callers of the practice go by the contact's name."""
+    named = ["practice_id", "name"]
+    callers = contacts.select(*named, "callerid").dropna(subset="name").distinct()
+    bearers = materialize(callers.groupBy(*named).agg(F.count("*").alias("bearers")))
+    return materialize(lookup_join(contacts, bearers, named))
+
+
+def _rarity() -> Column:
+    """1 for a name that only the pair bears, towards 0 for a common one, and 0 for two names.
+
+    A full name with further words, such as a middle name, counts as the same name.
+    """
+    own, other = (F.array_distinct(F.split(name, " ")) for name in ("name", "earlier_name"))
+    shared = F.size(F.array_intersect(own, other))
+    is_extended = (shared > 1) & (shared == F.least(F.size(own), F.size(other)))
+    bearers = F.when(F.col("name") == F.col("earlier_name"), F.greatest("bearers", F.lit(2))).when(
+        is_extended, F.col("bearers") + F.col("earlier_bearers")
+    )
+    return F.coalesce(1 / (bearers - 1), F.lit(0.0))
+
+
 def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Weigh the evidence for each candidate pair whose caller ids are not known to be the same."""
+    contacts = _with_bearers(contacts)
     compared = [name for name in contacts.columns if name not in ("practice_id", "contact_id")]
     earlier = contacts.withColumnsRenamed(
         {"contact_id": "earlier_id"} | {name: f"earlier_{name}" for name in compared}
@@ -161,6 +191,8 @@ def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     log_odds = _PRIOR + _NAME_WEIGHT * (similarity - _NEUTRAL_SIMILARITY)
     for name, (agrees, differs) in _WEIGHTS.items():
         log_odds += F.when(F.col(name), agrees).when(~F.col(name), differs).otherwise(0.0)
+    is_contradicted = ~F.least(*_WEIGHTS)
+    log_odds += F.when(is_contradicted, 0.0).otherwise(_RARE_NAME_WEIGHT * _rarity())
     return (
         both.where(is_other_caller)
         .withColumns(evidence)
@@ -174,22 +206,27 @@ def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def lead_of(side: str = "") -> Column:
+    """Who a lead is within its account. Without a caller id, only the name tells leads apart."""
+    name = F.when(F.isnull(f"{side}callerid"), F.col(f"{side}caller_name"))
+    return F.struct(F.col(f"{side}callerid").alias("callerid"), name.alias("name"))
+
+
 def same_person_matching(
     spark: SparkSession, source: TableSource, *, cutover: date = CUTOVER
 ) -> DataFrame:
     """Score pairs of a practice's billed leads as one person, from names, places and emails.
 
     Each row is a lead, an earlier lead, the evidence (null where a side lacks the detail) and a
-    score from 0 to 1. An equal name with nothing else known scores one half.
+    score from 0 to 1. An equal name with nothing else known scores 0.88 if no other caller of the
+    practice bears it, and little over one half if many do.
     """
     contacts = materialize(billed_contacts(Tables.open(spark, source), cutover))
     scored = score_pairs(materialize(candidate_pairs(contacts)), contacts.drop("match_keys"))
 
-    def lead(side: str) -> Column:
-        # Without a caller id, only the name tells one lead from another.
-        name = F.when(F.isnull(f"{side}callerid"), F.col(f"{side}caller_name"))
-        key = [F.col(f"{side}{column}").alias(column) for column in ("af_acct", "callerid")]
-        return F.struct(*key, name.alias("name"))
-
-    paired = scored.withColumn("pair", F.sort_array(F.array(lead(""), lead("earlier_"))))
+    sides = [
+        F.struct(F.col(f"{side}af_acct").alias("af_acct"), lead_of(side).alias("lead"))
+        for side in ("", "earlier_")
+    ]
+    paired = scored.withColumn("pair", F.sort_array(F.array(*sides)))
     return keep_last(paired, ["practice_id", "pair"], ["score"]).select(*scored.columns)

@@ -14,6 +14,7 @@ from ringledger.billing.leads import billable_leads, client_billables, export_bi
 from ringledger.billing.ledger import ledger_append, ledger_constraint_report, ledger_reconciliation
 from ringledger.billing.statements import monthly_client_statements
 from ringledger.billing.trends import lead_channel_mix, lead_return_cohorts, repeat_deliveries
+from ringledger.identity.audit import person_match_quality
 from ringledger.identity.numbers import billable_people, caller_identity_groups
 from ringledger.identity.people import same_person_matching
 from ringledger.incremental.calls import merge_new_reports, restate_call_accounts
@@ -188,6 +189,7 @@ _IN_ORDER = (
     caller_identity_groups,
     billable_people,
     same_person_matching,
+    person_match_quality,
     # Models
     message_dispo_model,
     call_volume_forecast,

@@ -48,4 +48,7 @@ RAW_SCHEMAS = {
     "inbox_files": "file_path string, modified timestamp, file_bytes binary",
     "log_files": "file_path string, log_text string",
     "form_pages": "page_id bigint, fetched timestamp, html string",
+    "lead_identities": """
+        check_id bigint, audit_round int, practice_id bigint, callerid string, caller_name string,
+        person_id bigint""",
 }

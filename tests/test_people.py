@@ -6,8 +6,9 @@ from string import ascii_lowercase
 
 import pytest
 
+from ringledger.identity.audit import person_match_quality
 from ringledger.identity.people import same_person_matching
-from tests.compare import records
+from tests.compare import assert_same_rows, records
 from tests.samples import message, old_lead, sheet
 
 
@@ -90,3 +91,49 @@ def test_awkward_rows_give_each_pair_once(spark, awkward_feeds):
     assert pairs and all(0 < pair["score"] < 1 for pair in pairs)
     assert all(pair["earlier_first_date"] <= pair["first_date"] for pair in pairs)
     assert all(one != other for one, other in combinations(pairs, 2))
+
+
+def test_a_rare_name_counts_for_more_unless_a_detail_contradicts_it(spark, feeds_with):
+    names = {1: "Odile Quist", 2: "Quist, Odile", 3: "Ivo Marsh", 4: 'Ivo "Jr" Marsh'}
+    names |= dict.fromkeys(range(10, 20), "Ann Lee")
+    leads = [message(f"2023-01-{no:02d}", no, caller_name=name) for no, name in names.items()]
+    apart = [message(f"2023-01-0{no}", no, caller_name="Bo Kim", zipcode=str(no)) for no in (5, 6)]
+    pairs = matches(spark, feeds_with, *leads, *apart)
+    scores = {(p["callerid"], p["earlier_callerid"]): round(p["score"], 2) for p in pairs}
+    assert [scores[pair] for pair in ((2, 1), (4, 3), (11, 10), (6, 5))] == [0.88, 0.5, 0.56, 0.05]
+
+
+def test_matches_are_measured_against_the_decided_checks(spark, feeds_with):
+    # Caller id, name, and the people that the clerks filed it under.
+    leads = [
+        (1, "Odile Quist", [1, 1, None]),
+        (2, "Odile Quist", [1]),
+        (3, "Dilly", [1]),
+        (4, "Ann Lee", [2]),
+        (5, "Ann Lee", [3]),
+        (6, "Bo Kim", [4, 5]),
+        (7, "Bo Kim", [4]),
+        (8, "Bo Kim", [None]),
+        (9, "Ana Diaz", [6]),
+    ]
+    filed = [*leads, (None, "ANA DIAZ", [6]), (99, "Never Billed", [6])]
+    checks = [
+        {"callerid": no and f"{no}.0", "caller_name": name, "person_id": person}
+        | {"audit_round": 1, "practice_id": 10}
+        for no, name, people in filed
+        for person in people
+    ]
+    messages = [message("2023-01-01", no, caller_name=name) for no, name, _ in leads]
+    feeds = feeds_with(
+        message_rows=sheet("messages_1000.xlsx", *messages) + sheet("m_2000.xlsx", messages[0]),
+        history_rows=[old_lead("1/1/2022", callerid="unknown", caller_name="ANA DIAZ")],
+        lead_identities=checks,
+    )
+    found = [(1, threshold, 4, 3, 2, 2 / 3, 0.5) for threshold in (0.0, 0.5, 0.7)]
+    assert_same_rows(person_match_quality(spark, feeds), [*found, (1, 0.9, 4, 0, 0, None, 0.0)])
+
+
+def test_sample_matches_agree_with_the_clerks(spark, data_dir):
+    quality = records(person_match_quality(spark, str(data_dir / "sf0.1")))
+    rounds = [row for row in quality if row["threshold"] == 0.7]
+    assert len(rounds) == 2 and all(min(row["precision"], row["recall"]) > 0.9 for row in rounds)
