@@ -6,7 +6,8 @@
 3. Sets are compared in *tiles* of bounded size. A tile checks its members on their full sets and
    returns one link per member at most; pairs never become rows.
 4. A small neighbourhood is one tile. A crowded one is first thinned and joined up in linear time,
-   and then only members outside its largest group still have to meet all the others.
+   around its most typical member. Then only members outside its largest group still have to meet
+   all the others.
 
 No bucket is capped: each candidate pair is compared, shown unable to link, or already connected.
 """
@@ -25,6 +26,7 @@ from ringledger.llm.batches import map_texts, replace_texts, sorted_groups
 from ringledger.llm.minmax import Likeness, first_linked, shingle_sets, sketch
 from ringledger.llm.tables import (
     broadcast_if_small,
+    copy_to_seats,
     one_row_per_id,
     read_table,
     with_ids,
@@ -98,13 +100,13 @@ class _Linker:
         groups = connected_components(links).toDF("doc_id", "component")
         return groups.union(self._confirm(self._grid_tiles(crowded, groups), crowd_texts))
 
-    def _count_blocks(self, members: DataFrame) -> DataFrame:
+    def _count_blocks(self, members: DataFrame, *measures: Column) -> DataFrame:
         blocks = _blocks(F.sum("weight"), self.block_weight)
-        return members.groupBy("home").agg(blocks.alias("blocks"))
+        return members.groupBy("home").agg(blocks.alias("blocks"), *measures)
 
     def _confirm(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        likeness, seats = self.likeness, broadcast_if_small(materialize(tiles))
-        filled = texts.join(seats, "doc_id").repartition("tile").sortWithinPartitions("tile")
+        likeness, seated = self.likeness, copy_to_seats(texts, materialize(tiles))
+        filled = seated.repartition("tile").sortWithinPartitions("tile")
         return filled.mapInArrow(
             lambda batches: _link_tiles(batches, likeness), "doc_id bigint, other_id bigint"
         )
@@ -112,11 +114,12 @@ class _Linker:
     def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Drop members that share too few shingles with all others together to link with any.
 
-        This empties the crowds that gather around a common passage.
+        This empties the crowds that gather around a common passage. The others gain ``oddity``,
+        the share of their shingles that no other member has.
         """
         size = self.likeness.shingle_words
         shingles = map_texts("text", lambda: partial(shingle_sets, size=size), "array<bigint>")
-        loners = (
+        odd = materialize(
             texts.select("doc_id", shingles.alias("shingles"))
             .select("doc_id", F.size("shingles").alias("size"), F.explode_outer("shingles"))
             .groupBy("col")
@@ -124,18 +127,31 @@ class _Linker:
             .where(F.col("n") == 1)
             .groupBy("doc_id", "size")
             .agg((F.col("size") - F.count("*")).alias("shared"))
-            .where(100 * F.col("shared") < self.likeness.percent * F.col("size").cast("bigint"))
         )
-        return materialize(without_ids(members, materialize(loners.select("doc_id"))))
+        is_loner = 100 * F.col("shared") < self.likeness.percent * F.col("size").cast("bigint")
+        oddity = F.coalesce(1 - F.try_divide("shared", "size"), F.lit(0.0)).alias("oddity")
+        described = members.join(broadcast_if_small(odd), "doc_id", "left")
+        kept = described.where(~is_loner.eqNullSafe(True))
+        return materialize(kept.select(*members.columns, oddity))
 
     def _tree_tiles(self, members: DataFrame) -> DataFrame:
-        """Cut each crowd into blocks, and let a few members of each also meet its parent block."""
+        """Cut each crowd into blocks, and let a few members of each also meet its parent block.
+
+        The least odd member sits in every block. Copies that were each edited in their own way
+        may link to nothing but their original, and would otherwise all be left to the grid.
+        """
+        hub = F.min_by("doc_id", F.struct("oddity", -F.col("weight"), "doc_id")).alias("hub")
+        crowds = materialize(self._count_blocks(members, hub))
         block = _own_block("blocks")
         is_envoy = (F.pmod(F.xxhash64("doc_id"), _ENVOY_EVERY) == 0) & (block > 0)
         parent = F.when(is_envoy, F.floor((block - 1) / _TREE_DEGREE))
-        sized = lookup_join(members, self._count_blocks(members), ["home"], "inner")
-        visits = sized.select("home", "doc_id", F.explode(F.array(block, parent)).alias("block"))
-        return visits.dropna().select(F.xxhash64("home", "block").alias("tile"), "doc_id")
+        visits = (
+            lookup_join(members, crowds, ["home"], "inner")
+            .select("home", "doc_id", "hub", F.explode(F.array(block, parent)).alias("block"))
+            .dropna()
+            .withColumn("tile", F.xxhash64("home", "block"))
+        )
+        return visits.select("tile", "doc_id").union(visits.select("tile", "hub").distinct())
 
     def _grid_tiles(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """Let each block of those outside a crowd's largest group meet each block of the crowd."""

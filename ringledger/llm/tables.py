@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.operators.joins import salted_join
 from ringledger.operators.sizing import is_small
 from ringledger.storage.scratch import materialize
 
@@ -19,6 +20,13 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame, _BROADCAST_BYTES) else frame
 
 
+def copy_to_seats(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """Give each row of ``seats`` its document. Many tasks share the copying of a popular one."""
+    if is_small(seats, _BROADCAST_BYTES):
+        return texts.join(F.broadcast(seats), "doc_id")
+    return salted_join(seats, texts, ["doc_id"], "inner", spread_by=seats.columns)
+
+
 def _filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     (key,) = ids.columns
     listed = broadcast_if_small(ids).alias("listed")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ringledger.llm import near_duplicates
 from ringledger.llm.minmax import Likeness, first_linked, shingle_sets, signatures, sketch
 from ringledger.llm.near_duplicates import (
     drop_near_duplicates,
@@ -95,3 +96,21 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents(spark):
     assert find_near_duplicates(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_copies_that_link_only_to_their_original_need_no_grid(spark, monkeypatch, is_small):
+    draw, original = Random(4), prose(4, 300)
+    copies = [edited(original, *draw.sample(range(5, 295, 5), 6), mark=no) for no in range(600)]
+    rows = list(enumerate([*copies[:300], original, *copies[300:]]))
+    seats, grid_tiles = [], near_duplicates._Linker._grid_tiles
+
+    def counted(*arguments):
+        seats.append((tiles := grid_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates._Linker, "_grid_tiles", counted)
+    monkeypatch.setattr("ringledger.llm.tables.is_small", lambda *_: is_small)
+    groups = find_near_duplicates(frame(spark, rows), block_weight=30_000)
+    assert_same_rows(groups.select("doc_id", "component_id"), [(no, 0) for no, _ in rows])
+    assert seats == [0]
