@@ -1,28 +1,32 @@
 """Finding benchmark items inside documents, with Spark SQL functions alone.
 
-Windows about as long as the items slide over every document and are fingerprinted with SimHash.
-Each item is indexed by the same windows at every offset, so a verbatim copy is always found,
-wherever it begins, and an edited one if some window stays within the Hamming radius. The offset
-tells where the item would begin, and that passage is then compared with it shingle by shingle.
+A *passage* is a run of as many words as the item has, or fewer where it overhangs an end of the
+document. The search is exact: it finds what comparing every passage with every item would find.
 
-Windows are made, looked up and discarded inside the scan. Only candidates are shuffled.
+To reach the threshold, a passage must share at least that part of the item's shingle weight. So the
+shingle at every word is looked up in an index of the items, and wherever the hits weigh enough, all
+passages around them are compared with the item shingle by shingle.
+
+Shingles are made, looked up and discarded inside the scan. Only hits are shuffled.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringledger.llm import simhash
-from ringledger.llm.tables import one_row_per_id, read_table, without_ids
-from ringledger.operators.joins import lookup_join
+from ringledger.llm.tables import broadcast_if_small, one_row_per_id, read_table, without_ids
+from ringledger.operators.joins import lookup_join, null_safe_join
 from ringledger.operators.numbering import number_rows
 from ringledger.storage.scratch import materialize
 
-# Long documents are searched in overlapping stretches, so that their counters fit in memory.
-_STRETCH_WORDS = 4096
+# How much of the weight that a match needs may be taken as shared without looking it up. This
+# trades hits on common wording against comparisons, and has no bearing on the result.
+_ASSUMED_SHARE = 0.75
+# Keeps a passage exactly at the threshold, in whatever order its weights are added.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,6 @@ class Search:
     several passes over the documents, with the same result.
     """
 
-    radius: int = 7
     shingle_words: int = 3
     threshold: float = 0.5
     index_rows: int = 1_000_000
@@ -45,49 +48,64 @@ def _words(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingles(words: str, size: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, size))))
+def _shingle_starts() -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("width"), F.lit(0)))
+
+
+def _shingle_at(position: Column) -> Column:
+    return F.xxhash64(F.slice("words", position + 1, F.col("width")))
+
 
+def _shingles() -> Column:
+    """The hash of each run of ``width`` in ``words``, in order."""
+    return F.transform(_shingle_starts(), _shingle_at)
 
-def _distinct_items(benchmark: DataFrame) -> DataFrame:
+
+def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     items = benchmark.groupBy(_words("text").alias("words")).agg(F.min("item_id").alias("item_id"))
     length = F.size("words")
     return items.where(length > 0).select(
         F.xxhash64("words").alias("item"),
         "*",
         length.alias("length"),
-        *simhash.window_shape(length),
-    )
-
-
-def _item_windows(items: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    offsets = F.explode(F.sequence(F.lit(0), F.col("length") - F.col("width")))
-    parts = items.withColumn("offset", offsets).select(
-        "item",
-        "length",
-        "offset",
-        F.struct("stride", "width").alias("shape"),
-        F.slice("words", F.col("offset") + 1, F.col("width")).alias("words"),
+        F.least(length, F.lit(shingle_words)).alias("width"),
     )
-    windows = simhash.fingerprint_windows(parts, shapes)
-    own = windows.where(F.struct("stride", "width") == F.col("shape"))
-    return own.select("item", "length", "offset", "stride", "width", "fingerprint")
 
 
-def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
+def _weighted_shingles(items: DataFrame) -> DataFrame:
     """Per item, its shingles in ``tiers`` of equal weight. Wording that items share weighs less."""
-    held = items.select("item", "item_id", F.explode(_shingles("words", size)).alias("shingle"))
+    item = ["item", "item_id", "length", "width"]
+    held = items.select(*item, F.explode(F.array_distinct(_shingles())).alias("shingle"))
     weights = held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
     return (
         lookup_join(held, weights, ["shingle"], "inner")
-        .groupBy("item", "item_id", "weight")
+        .groupBy(*item, "weight")
         .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item", "item_id")
+        .groupBy(*item)
         .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("tiers"))
     )
 
 
+def _index(weighted: DataFrame, threshold: float) -> DataFrame:
+    """The shingles to look up, with the weight of hits that is ``needed`` to match their item.
+
+    An item's lightest tiers, such as a template that many items share, cannot make a match alone.
+    They are taken to be in every passage, which lowers the weight needed by as much.
+    """
+    per_item = Window.partitionBy("item")
+    mass = F.col("weight") * F.size("shingles")
+    least = threshold * F.sum(mass).over(per_item)
+    is_assumed = F.sum(mass).over(per_item.orderBy("weight")) < _ASSUMED_SHARE * least
+    assumed = F.sum(F.when(F.col("is_assumed"), mass).otherwise(0.0)).over(per_item)
+    return (
+        weighted.select("item", "length", F.inline("tiers"))
+        .withColumn("is_assumed", is_assumed)
+        .withColumn("needed", least - assumed - _ROUNDING)
+        .where(~F.col("is_assumed"))
+        .select("item", "length", "needed", "weight", F.explode("shingles").alias("shingle"))
+    )
+
+
 def _similarity(shingles: str, tiers: str) -> Column:
     """Weighted Jaccard similarity. A shingle that the item lacks has the full weight of 1."""
 
@@ -101,13 +119,56 @@ def _similarity(shingles: str, tiers: str) -> Column:
     return shared / (weight_of(lambda own: own) + foreign)
 
 
-def _stretches(documents: DataFrame, overlap: int) -> DataFrame:
-    step = max(_STRETCH_WORDS, overlap)
-    bases = F.sequence(F.lit(0), F.greatest(F.size("words") - overlap - 1, F.lit(0)), F.lit(step))
+def _hits(documents: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
+    """Every ``position`` at which a document has a shingle of ``index``, which is broadcast."""
     return (
         documents.select("doc_id", _words("text").alias("words"))
-        .withColumn("base", F.explode(bases))
-        .withColumn("words", F.slice("words", F.col("base") + 1, step + overlap))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("position", F.explode(_shingle_starts()))
+        .select("doc_id", "position", _shingle_at(F.col("position")).alias("shingle"))
+        .join(F.broadcast(index), "shingle")
+        .select("doc_id", "position", "item", "length", "needed", "weight")
+    )
+
+
+def _spans(hits: DataFrame) -> DataFrame:
+    """Per document, the ``spans`` of words from ``first`` to ``last`` at which a match may begin.
+
+    Words are counted off in cells of the item's length. A passage ends in the cell where it begins
+    or in the next, so it shares no more weight than the hits in those two have.
+    """
+    length = F.col("length")
+    own = F.floor(F.col("position") / length).cast("int")
+    first = F.greatest(F.col("cell") * length, F.min("position") - length + 1)
+    last = F.least((F.col("cell") + 1) * length - 1, F.max("position"))
+    return (
+        hits.withColumn("cell", F.explode(F.array(own - 1, own)))
+        .groupBy("doc_id", "item", "length", "needed", "cell")
+        .agg(F.sum("weight").alias("weight"), first.alias("first"), last.alias("last"))
+        .where((F.col("weight") >= F.col("needed")) & (F.col("first") <= F.col("last")))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item", "length", "first", "last")).alias("spans"))
+    )
+
+
+def _passages(documents: DataFrame, spans: DataFrame, weighted: DataFrame) -> DataFrame:
+    """The shingles and ``start_word`` of each ``passage`` that begins in a span, with its item."""
+    texts = documents.select("doc_id", "text")
+    base = F.greatest("first", F.lit(0))
+    covered = F.slice("words", base + 1, F.col("last") + F.col("length") - base)
+    stretches = (
+        null_safe_join(texts, broadcast_if_small(spans), ["doc_id"], "inner")
+        .select("doc_id", "spans", _words("text").alias("words"))
+        .select("doc_id", "words", F.inline("spans"))
+        .select("doc_id", "item", "first", "last", covered.alias("words"))
+    )
+    start = F.greatest("begin", F.lit(0))
+    count = F.greatest(F.col("begin") + F.col("length") - start - F.col("width") + 1, F.lit(0))
+    return (
+        lookup_join(materialize(stretches), weighted, ["item"], "inner")
+        .withColumn("shingles", _shingles())
+        .withColumn("begin", F.explode(F.sequence("first", "last")))
+        .withColumns({"start_word": start, "passage": F.slice("shingles", start - base + 1, count)})
     )
 
 
@@ -119,35 +180,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     or one without words, matches nothing on either side. Rows that share a ``doc_id`` are searched
     as one document, and other columns are ignored.
     """
-    items = materialize(_distinct_items(benchmark))
-    # One row per shape of window, of which there are 20 at most.
-    longest = items.groupBy("stride", "width").agg(F.max("length")).collect() or [(1, 1, 1)]
-    shapes = sorted((stride, width) for stride, width, _ in longest)
-    wanted = number_rows(materialize(_item_windows(items, shapes)), ["item", "offset"], "number", 0)
-    weighted = materialize(_weighted_shingles(items, search.shingle_words))
-    stretches = _stretches(documents, overlap=max(length for *_, length in longest))
-    windows = simhash.fingerprint_windows(stretches, shapes)
-
-    def search_for(block: DataFrame) -> DataFrame:
-        begins = F.col("position") - F.col("wanted.offset")
-        start = F.greatest(begins, F.lit(0))
-        candidates = simhash.join_within_radius(windows, block, search.radius).select(
-            "doc_id",
-            "wanted.item",
-            (F.col("base") + start).alias("start_word"),
-            F.slice("words", start + 1, F.col("wanted.length") + begins - start).alias("passage"),
-        )
-        return materialize(candidates.distinct())
-
-    per_pass = max(search.index_rows // simhash.index_rows_per_window(search.radius), 1)
-    passes = [
-        search_for(wanted.where(F.col("number").between(first, first + per_pass - 1)))
-        for first in range(0, max(wanted.count(), 1), per_pass)
+    items = materialize(_distinct_items(benchmark, search.shingle_words))
+    # An item shorter than a shingle is one shingle of its own width.
+    widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [1]
+    weighted = materialize(_weighted_shingles(items))
+    entries = materialize(_index(weighted, search.threshold))
+    index = number_rows(entries, ["item", "shingle"], "number", 0)
+    blocks = [
+        index.where(F.col("number").between(first, first + search.index_rows - 1))
+        for first in range(0, max(entries.count(), 1), search.index_rows)
     ]
-    candidates = reduce(lambda one, other: one.union(other), passes)
-    shingled = candidates.withColumn("passage", _shingles("passage", search.shingle_words))
+    passes = [materialize(_hits(documents, block, widths)) for block in blocks]
+    hits = reduce(lambda one, other: one.union(other), passes)
     return (
-        lookup_join(shingled, weighted, ["item"], "inner")
+        _passages(documents, materialize(_spans(hits)), weighted)
         .withColumn("similarity", _similarity("passage", "tiers"))
         .groupBy("doc_id", "item", "item_id")
         .agg(

@@ -1,13 +1,20 @@
 """Fingerprints and their index against plain Python, and passages planted in documents."""
 
 import re
+from collections import Counter
 from math import log
 from random import Random
 
 import pytest
 
 from ringledger.llm import simhash
-from ringledger.llm.decontamination import Search, benchmark_contamination, flag_contaminated
+from ringledger.llm.decontamination import (
+    Search,
+    benchmark_contamination,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from tests.compare import assert_same_rows, plan_of, records
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, stored, with_clashing_columns
 
@@ -85,6 +92,69 @@ def test_edits_shared_wording_and_odd_rows(spark):
     }
 
 
+def plain_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.upper())
+
+
+def leaks_by_brute_force(texts: list[str], items: list[str], threshold: float) -> dict:
+    """The similarity and start of the best passage, from comparing every one with every item."""
+
+    def shingles(words: list[str]) -> set:
+        return set(zip(words, words[1:], words[2:])) or {tuple(words)}
+
+    holders = Counter(shingle for item in items for shingle in shingles(plain_words(item)))
+
+    def weight(some: set) -> float:
+        return sum(sorted(1 / (1 + log(holders[shingle])) for shingle in some))
+
+    leaks = {}
+    for item_id, item in enumerate(map(plain_words, items)):
+        own = shingles(item)
+        whole = weight(own)
+        for doc_id, words in enumerate(map(plain_words, texts)):
+            best = (0.0, 0)
+            for begin in range(1 - len(item), len(words)):
+                passage = shingles(words[max(begin, 0) : begin + len(item)])
+                similarity = weight(passage & own) / (whole + len(passage - own))
+                if similarity > best[0]:
+                    best = (similarity, max(begin, 0))
+            if best[0] >= threshold:
+                leaks[doc_id, item_id] = best
+    return leaks
+
+
+@pytest.mark.parametrize("search", [Search(), Search(threshold=0.3, index_rows=150)])
+def test_edited_and_partial_items_equal_brute_force_at_every_alignment(spark, search):
+    # The items and their damaged copies are made up for the test.
+    draw = Random(2)
+    items = [prose(size, size) for size in (1, 2, 8, 15, 20, 31, 47, 70)]
+    items += [f"{prose(90, 9)} {prose(91 + no, 16)}" for no in range(3)]
+
+    def copies(words: list[str]) -> list[list[str]]:
+        places = [draw.choices(range(len(words)), k=edits) for edits in (1, 2, 4)]
+        replaced = [["zzz" if at in some else w for at, w in enumerate(words)] for some in places]
+        at, cut = draw.randrange(len(words)), len(words) // 4
+        shifted = [words[:at] + words[at + 1 :], [*words[:at], "zzz", *words[at:]]]
+        return [*replaced, *shifted, words[cut:], words[: -cut or None], words[at:] + words[:at]]
+
+    texts = [
+        " ".join([prose(200 + before, before), *copy, prose(300, draw.choice([0, 20]))])
+        for item in items
+        for before in range(17)
+        for copy in copies(plain_words(item))
+    ]
+    texts.append(" ".join([prose(400, 4096), *plain_words(items[6])[12:], prose(401, 200)]))
+    expected = leaks_by_brute_force(texts, items, search.threshold)
+
+    documents, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS)
+    rows = find_leaks(documents, benchmark, search).collect()
+    found = {(row.doc_id, row.item_id): (row.similarity, row.start_word) for row in rows}
+    assert len(rows) == len(expected)
+    assert found == {key: pytest.approx(leak) for key, leak in expected.items()}
+    kept = {row.doc_id for row in drop_contaminated(documents, benchmark, search).collect()}
+    assert kept == set(range(len(texts))) - {doc_id for doc_id, _ in expected}
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     flagged = flag_contaminated(frame(spark, [(1, prose(1, 30))]), frame(spark, [], ITEMS))
     assert_same_rows(flagged, [(1, False, 0, None, None, None)])
