@@ -91,4 +91,5 @@ def person_match_quality(
     feeds = Feeds.open(spark, source)
     history = delivery_history(spark, feeds, cutover=cutover)
     decided = materialize(decided_checks(feeds.table("lead_identities"), history))
-    return match_quality(materialize(same_person_matching(spark, feeds, cutover=cutover)), decided)
+    pairs = same_person_matching(spark, feeds, cutover=cutover, every_pair=True)
+    return match_quality(materialize(pairs), decided)

@@ -1,10 +1,10 @@
 """Leads that are probably one person, although their caller ids differ or are missing.
 
 A *contact* is a billed lead under one of its names. Contacts of a practice that share a match key
-form a block, and all pairs in a selective block are scored. A crowded block, such as a common
-name, is split by each further detail in turn, so members that share anything more meet in a smaller
-block. Those that nothing tells apart are each compared with the block's earliest contact, the lead
-that should have been the only charge.
+form a block, and all pairs in a selective block are scored. In a crowded block, such as a common
+name, a crowd that no evidence tells apart is one *class*, and any other contact a class of its own.
+Each class is scored with every other and with itself, which gives the score of every pair. Each
+member is also listed with the block's earliest contact, which should have been the only charge.
 """
 
 from datetime import date
@@ -25,7 +25,7 @@ from ringledger.functions.text import read_national_number
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack, with_columns_once
 from ringledger.operators.dedup import keep_last
-from ringledger.operators.joins import lookup_join
+from ringledger.operators.joins import lookup_join, salted_full_join
 from ringledger.storage.scratch import materialize
 
 # Log-odds that two contacts are one person: before any evidence, per unit of name similarity away
@@ -36,8 +36,10 @@ _WEIGHTS = {"same_email": (3.0, -1.0), "same_place": (3.5, -3.0), "same_phone":
 # Added for a name that no detail contradicts, divided by the number of its other bearers.
 _RARE_NAME_WEIGHT = 2.0
 _DETAILS = ("email", "zipcode", "city", "phone")
-_SHOWN = ("af_acct", "callerid", "caller_name", "first_date")
+_SHOWN = ("af_acct", "callerid", "caller_name", "first_date", "class_id")
 _BLOCK = ("practice_id", "block")
+_CONTACT = ["practice_id", "contact_id"]
+_CLASS = ["practice_id", "class_id"]
 SELECTIVE_BLOCK = 32
 
 
@@ -115,29 +117,61 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     return listed.select("practice_id", later, earlier.alias("earlier_id"))
 
 
-def candidate_pairs(contacts: DataFrame, selective: int = SELECTIVE_BLOCK) -> DataFrame:
-    """The pairs to score, as ``practice_id``, ``contact_id`` and the ``earlier_id``."""
+def _block_members(contacts: DataFrame) -> DataFrame:
+    """One row per contact and block that it shares with another, and if that ``is_crowded``."""
     member = F.struct("first_date", "contact_id").alias("member")
-    members = contacts.select("practice_id", member, F.explode("match_keys").alias("block"))
-    details = contacts.withColumn("name", F.array_compact(F.array("name"))).select(member, "*")
-    pairs, crowded = [], []
-    # Each pass sorts the latest blocks into selective and crowded, and splits all crowded so far.
-    for detail in ("phone", "email", "zipcode", "city", "name", None):
-        sizes = members.groupBy(*_BLOCK).agg(
-            F.count("*").alias("size"), F.min("member").alias("first")
-        )
-        crowds = materialize(sizes.where(F.col("size") > selective))
-        pairs.append(_all_pairs(lookup_join(members, crowds, _BLOCK, "left_anti")))
-        if not crowds.isEmpty():
-            crowded.append(materialize(lookup_join(members, crowds, _BLOCK, "inner")))
-        if not crowded or detail is None:
-            break
-        narrower = F.explode(_hashed_with(F.col(detail), F.col("block"), F.lit(detail)))
-        described = stack(*crowded).join(details, ["practice_id", "member"])
-        members = materialize(described.select("practice_id", "member", narrower.alias("block")))
-    links = ("practice_id", "member.contact_id", "first.contact_id AS earlier_id")
-    to_earliest = [crowd.where("member != first").selectExpr(*links) for crowd in crowded]
-    return stack(*pairs, *to_earliest).distinct()
+    members = contacts.select(*_CONTACT, member, F.explode("match_keys").alias("block"))
+    sizes = members.groupBy(*_BLOCK).count().where(F.col("count") > 1)
+    shared = sizes.select(*_BLOCK, (F.col("count") > SELECTIVE_BLOCK).alias("is_crowded"))
+    return lookup_join(members, materialize(shared), _BLOCK, "inner")
+
+
+def _with_classes(contacts: DataFrame, members: DataFrame) -> DataFrame:
+    """Give one ``class_id`` to each crowd of contacts that compare alike with every contact.
+
+    Shared emails and phones are blocks; of any others it matters only that there are some. A caller
+    with several contacts stays apart, since those are never compared with each other. So do
+    contacts too few to crowd a block, whose pairs can all be listed.
+    """
+    blocks = F.when(F.bool_or("is_crowded"), F.sort_array(F.collect_list("block")))
+    crowded = members.groupBy(*_CONTACT).agg(blocks.alias("blocks"))
+    caller = ["practice_id", "callerid"]
+    repeated = contacts.dropna(subset="callerid").groupBy(*caller).count().where(F.col("count") > 1)
+    described = lookup_join(contacts.join(crowded, _CONTACT, "left"), materialize(repeated), caller)
+    traits = F.struct(
+        "name",
+        "blocks",
+        *[F.sort_array(place).alias(place) for place in ("zipcode", "city")],
+        *[(F.size(detail) > 0).alias(detail) for detail in ("email", "phone")],
+    )
+    alike = F.when(F.isnotnull("blocks") & F.isnull("count"), F.xxhash64(F.to_json(traits)))
+    typed = materialize(described.select(*contacts.columns, alike.alias("traits")))
+    sizes = typed.dropna(subset="traits").groupBy("practice_id", "traits").count()
+    class_id = F.when(F.col("count") > SELECTIVE_BLOCK, F.col("traits"))
+    return (
+        lookup_join(typed, materialize(sizes), ["practice_id", "traits"])
+        .withColumn("class_id", F.coalesce(class_id, "contact_id"))
+        .drop("traits", "count")
+    )
+
+
+def _crowded_pairs(members: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each member with its block's earliest, and the earliest of each class with each other."""
+    classed = members.join(contacts.select(*_CONTACT, "class_id"), _CONTACT)
+    heads = materialize(classed.groupBy(*_BLOCK, "class_id").agg(F.min("member").alias("member")))
+    between = salted_full_join(heads, heads.selectExpr(*_BLOCK, "member AS earlier"), _BLOCK)
+    firsts = materialize(heads.groupBy(*_BLOCK).agg(F.min("member").alias("earlier")))
+    pairs = (between, lookup_join(members, firsts, _BLOCK, "inner"))
+    links = ("practice_id", "member.contact_id", "earlier.contact_id AS earlier_id")
+    return stack(*[some.where("member > earlier").selectExpr(*links) for some in pairs])
+
+
+def candidate_pairs(members: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The pairs to score, as ``practice_id``, ``contact_id`` and the ``earlier_id``."""
+    pairs, crowded = _all_pairs(members.where("NOT is_crowded")), members.where("is_crowded")
+    if not crowded.isEmpty():
+        pairs = stack(pairs, _crowded_pairs(crowded, contacts))
+    return pairs.distinct()
 
 
 def _agrees(detail: str) -> Column:
@@ -206,6 +240,15 @@ def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def _class_scores(contacts: DataFrame) -> DataFrame:
+    """The ``class_score`` that any two members of a class have with each other."""
+    samples = contacts.groupBy(*_CLASS).agg(
+        F.max("contact_id").alias("contact_id"), F.min("contact_id").alias("earlier_id")
+    )
+    pairs = materialize(samples.where("contact_id != earlier_id").drop("class_id"))
+    return score_pairs(pairs, contacts).selectExpr(*_CLASS, "score AS class_score")
+
+
 def lead_of(side: str = "") -> Column:
     """Who a lead is within its account. Without a caller id, only the name tells leads apart."""
     name = F.when(F.isnull(f"{side}callerid"), F.col(f"{side}caller_name"))
@@ -213,20 +256,33 @@ def lead_of(side: str = "") -> Column:
 
 
 def same_person_matching(
-    spark: SparkSession, source: TableSource, *, cutover: date = CUTOVER
+    spark: SparkSession, source: TableSource, *, cutover: date = CUTOVER, every_pair: bool = False
 ) -> DataFrame:
     """Score pairs of a practice's billed leads as one person, from names, places and emails.
 
     Each row is a lead, an earlier lead, the evidence (null where a side lacks the detail) and a
     score from 0 to 1. An equal name with nothing else known scores 0.88 if no other caller of the
     practice bears it, and little over one half if many do.
+
+    Leads of a practice with one ``class_id`` are interchangeable, so a row also stands for all
+    other pairs between its two classes. ``class_score`` is that of any two leads of the row's
+    ``class_id``, and null for a class of one. ``every_pair`` gives each pair its own row instead.
     """
     contacts = materialize(billed_contacts(Tables.open(spark, source), cutover))
-    scored = score_pairs(materialize(candidate_pairs(contacts)), contacts.drop("match_keys"))
+    members = materialize(_block_members(contacts))
+    contacts = contacts.drop("match_keys").withColumn("class_id", F.col("contact_id"))
+    if has_classes := not (every_pair or members.where("is_crowded").isEmpty()):
+        contacts = materialize(_with_classes(contacts, members))
+    scored = score_pairs(materialize(candidate_pairs(members, contacts)), contacts)
+    columns = [*scored.columns, "class_score"]
+    if has_classes:
+        scored = lookup_join(scored, materialize(_class_scores(contacts)), _CLASS)
+    else:
+        scored = scored.withColumn("class_score", F.lit(None).cast("double"))
 
     sides = [
         F.struct(F.col(f"{side}af_acct").alias("af_acct"), lead_of(side).alias("lead"))
         for side in ("", "earlier_")
     ]
     paired = scored.withColumn("pair", F.sort_array(F.array(*sides)))
-    return keep_last(paired, ["practice_id", "pair"], ["score"]).select(*scored.columns)
+    return keep_last(paired, ["practice_id", "pair"], ["score"]).select(*columns)

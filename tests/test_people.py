@@ -1,6 +1,6 @@
 """Matching leads by name, place and email, on people made up for the test."""
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 from string import ascii_lowercase
 
@@ -61,6 +61,42 @@ def test_a_true_pair_survives_earlier_namesakes_and_a_shared_phone(spark, feeds_
     assert [(p["callerid"], p["earlier_callerid"]) for p in pairs if p["score"] > 0.95] == [(2, 1)]
 
 
+def test_classes_give_the_score_of_every_pair_in_a_crowded_block(spark, feeds_with):
+    details = [{}, {"zipcode": "1"}, {"zipcode": "2"}, {"phone": "3125550177"}]
+    callers = range(2_000_000_000, 2_000_000_135)
+    leads = [message("2023-01-01", no, caller_name="Ann Lee", **details[no % 4]) for no in callers]
+    respelt = message("2022-12-01", callers[0], caller_name="Ann Leex")
+    feeds = feeds_with(message_rows=sheet("messages_1000.xlsx", *leads, respelt))
+
+    def scores(pairs, by):
+        return {frozenset([pair[by], pair[f"earlier_{by}"]]): pair["score"] for pair in pairs}
+
+    pairs = records(same_person_matching(spark, feeds))
+    assert any({p["callerid"] % 4, p["earlier_callerid"] % 4} == {1, 2} for p in pairs)
+    in_full = scores(records(same_person_matching(spark, feeds, every_pair=True)), "callerid")
+    assert set(in_full) == set(map(frozenset, combinations(callers, 2)))
+
+    by_class, classes = scores(pairs, "class_id"), {no: set() for no in callers}
+    by_class |= {frozenset([p["class_id"]]): p["class_score"] for p in pairs if p["class_score"]}
+    for pair, side in product(pairs, ("", "earlier_")):
+        classes[pair[f"{side}callerid"]].add(pair[f"{side}class_id"])
+    for (one, other), score in in_full.items():
+        between = map(frozenset, product(classes[one], classes[other]))
+        assert max(by_class.get(pair, 0) for pair in between) == score
+
+
+@pytest.mark.parametrize("namesakes", [32, 33])
+def test_quality_counts_every_pair_of_a_crowd(spark, feeds_with, namesakes):
+    callers, ann = range(1, namesakes + 1), {"caller_name": "Ann Lee"}
+    check = {"audit_round": 1, "practice_id": 10, "person_id": 1} | ann
+    feeds = feeds_with(
+        history_rows=[old_lead("1/1/2022", no, **ann) for no in callers],
+        lead_identities=[check | {"callerid": str(no)} for no in callers],
+    )
+    (row,) = records(person_match_quality(spark, feeds).where("threshold = 0.5"))
+    assert row["correct_pairs"] == row["true_pairs"] == namesakes * (namesakes - 1) // 2
+
+
 def test_a_typo_that_reorders_the_words_is_still_found(spark, feeds_with):
     first = message("2023-01-01", 1, caller_name="Anna Meyer")
     (pair,) = matches(spark, feeds_with, first, message("2023-01-02", 2, caller_name="Xnna Meyer"))
