@@ -5,11 +5,13 @@ form a block, and all pairs in a selective block are scored. In a crowded block,
 name, a crowd that no evidence tells apart is one *class*, and any other contact a class of its own.
 Each class is scored with every other and with itself, which gives the score of every pair. Each
 member is also listed with the block's earliest contact, which should have been the only charge.
+
+Pairs far outnumber contacts, so they are found, scored and reduced within :class:`Tiles`.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.billing.deliveries import (
@@ -25,7 +27,9 @@ from ringledger.functions.text import read_national_number
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack, with_columns_once
 from ringledger.operators.dedup import keep_last
-from ringledger.operators.joins import lookup_join, salted_full_join
+from ringledger.operators.joins import lookup_join
+from ringledger.operators.sizing import tasks_for
+from ringledger.operators.tiles import TILE, Tiles, join_in_tiles
 from ringledger.storage.scratch import materialize
 
 # Log-odds that two contacts are one person: before any evidence, per unit of name similarity away
@@ -37,10 +41,12 @@ _WEIGHTS = {"same_email": (3.0, -1.0), "same_place": (3.5, -3.0), "same_phone":
 _RARE_NAME_WEIGHT = 2.0
 _DETAILS = ("email", "zipcode", "city", "phone")
 _SHOWN = ("af_acct", "callerid", "caller_name", "first_date", "class_id")
-_BLOCK = ("practice_id", "block")
-_CONTACT = ["practice_id", "contact_id"]
-_CLASS = ["practice_id", "class_id"]
+_COMPARED = (*_SHOWN, *_DETAILS, "name", "bearers", "is_sole")
+_CONTACT = ["contact_id", "practice_id"]
 SELECTIVE_BLOCK = 32
+CONTACTS_PER_SLICE = 100_000
+# The match keys of a contact take about as much memory as this many whole rows.
+_ROWS_PER_CONTACT = 5
 
 
 def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
@@ -67,8 +73,7 @@ def billed_contacts(tables: Tables, cutover: date) -> DataFrame:
         *[F.collect_set(detail).alias(detail) for detail in _DETAILS],
     )
     contact_id = F.xxhash64(F.to_json(F.struct("af_acct", "callerid", "name")))
-    identified = contacts.dropna(subset="practice_id").withColumn("contact_id", contact_id)
-    return _with_match_keys(identified)
+    return contacts.dropna(subset="practice_id").withColumn("contact_id", contact_id)
 
 
 def _with_match_keys(contacts: DataFrame) -> DataFrame:
@@ -109,69 +114,144 @@ def _hashed_with(values: Column, *others: Column) -> Column:
     return F.transform(values, lambda value: F.xxhash64(value, *others))
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    blocks = members.groupBy(*_BLOCK).agg(F.sort_array(F.collect_set("member")).alias("members"))
-    listed = blocks.where(F.size("members") > 1).select("*", F.posexplode("members.contact_id"))
-    earlier = F.explode(F.slice("members.contact_id", 1, F.col("pos")))
-    later = F.col("col").alias("contact_id")
-    return listed.select("practice_id", later, earlier.alias("earlier_id"))
+def _block_members(contacts: DataFrame) -> DataFrame:
+    """One row per contact and ``block``, placed by practice and ``slice`` of its blocks.
+
+    A contact's keys of one slice travel as one row, and are only taken apart after the shuffle.
+    """
+    sizes = materialize(contacts.groupBy("practice_id").count())
+    keyed = lookup_join(_with_match_keys(contacts), sizes, ["practice_id"])
 
+    def slice_of(key: Column) -> Column:
+        return F.pmod(key, F.ceil(F.col("count") / CONTACTS_PER_SLICE))
 
-def _block_members(contacts: DataFrame) -> DataFrame:
-    """One row per contact and block that it shares with another, and if that ``is_crowded``."""
-    member = F.struct("first_date", "contact_id").alias("member")
-    members = contacts.select(*_CONTACT, member, F.explode("match_keys").alias("block"))
-    sizes = members.groupBy(*_BLOCK).count().where(F.col("count") > 1)
-    shared = sizes.select(*_BLOCK, (F.col("count") > SELECTIVE_BLOCK).alias("is_crowded"))
-    return lookup_join(members, materialize(shared), _BLOCK, "inner")
+    slices = F.explode(F.array_distinct(F.transform("match_keys", slice_of)))
+    keys = F.filter("match_keys", lambda key: slice_of(key) == F.col("slice"))
+    member = [*_CONTACT, "first_date", "slice"]
+    tasks = tasks_for(contacts.sparkSession, contacts.count() * _ROWS_PER_CONTACT)
+    return (
+        keyed.withColumn("slice", slices)
+        .select(*member, keys.alias("keys"))
+        .repartition(tasks, "practice_id", "slice")
+        .select(*member, F.explode_outer("keys").alias("block"))
+    )
+
+
+def _shared_blocks(contacts: DataFrame) -> DataFrame:
+    """One row per contact that shares a block. Blocks with the same members are one *circle*.
+
+    It has the contact's ``circles``, the crowded ones that it is ``first_in``, and its ``blocks``
+    if any of them is crowded.
+    """
+    block = Window.partitionBy("block", "practice_id", "slice").orderBy("first_date", "contact_id")
+    block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    members = _block_members(contacts).select(
+        *_CONTACT,
+        "block",
+        F.count("*").over(block).alias("members"),
+        F.bit_xor("contact_id").over(block).alias("circle"),
+        F.first("contact_id").over(block).alias("first_id"),
+    )
+    is_crowded = F.col("members") > SELECTIVE_BLOCK
+    is_first = is_crowded & (F.col("contact_id") == F.col("first_id"))
+    return (
+        members.where(F.col("members") > 1)
+        .groupBy(*_CONTACT)
+        .agg(
+            F.collect_set("circle").alias("circles"),
+            F.collect_set(F.when(is_first, F.col("circle"))).alias("first_in"),
+            F.when(F.bool_or(is_crowded), F.sort_array(F.collect_list("block"))).alias("blocks"),
+        )
+    )
 
 
-def _with_classes(contacts: DataFrame, members: DataFrame) -> DataFrame:
-    """Give one ``class_id`` to each crowd of contacts that compare alike with every contact.
+def _comparable_contacts(contacts: DataFrame) -> DataFrame:
+    """The contacts that share a block, with equal ``traits`` where they compare alike with all.
 
-    Shared emails and phones are blocks; of any others it matters only that there are some. A caller
-    with several contacts stays apart, since those are never compared with each other. So do
-    contacts too few to crowd a block, whose pairs can all be listed.
+    Shared emails and phones are blocks; of any others it matters only that there are some. Only a
+    caller's sole contact has traits, since those of one caller are never compared with each other.
     """
-    blocks = F.when(F.bool_or("is_crowded"), F.sort_array(F.collect_list("block")))
-    crowded = members.groupBy(*_CONTACT).agg(blocks.alias("blocks"))
     caller = ["practice_id", "callerid"]
     repeated = contacts.dropna(subset="callerid").groupBy(*caller).count().where(F.col("count") > 1)
-    described = lookup_join(contacts.join(crowded, _CONTACT, "left"), materialize(repeated), caller)
+    described = (
+        lookup_join(_with_bearers(contacts), materialize(repeated), caller)
+        .join(_shared_blocks(contacts), _CONTACT)
+        .withColumns({"is_sole": F.isnull("count"), "is_crowded": F.isnotnull("blocks")})
+    )
     traits = F.struct(
         "name",
         "blocks",
         *[F.sort_array(place).alias(place) for place in ("zipcode", "city")],
         *[(F.size(detail) > 0).alias(detail) for detail in ("email", "phone")],
     )
-    alike = F.when(F.isnotnull("blocks") & F.isnull("count"), F.xxhash64(F.to_json(traits)))
-    typed = materialize(described.select(*contacts.columns, alike.alias("traits")))
-    sizes = typed.dropna(subset="traits").groupBy("practice_id", "traits").count()
-    class_id = F.when(F.col("count") > SELECTIVE_BLOCK, F.col("traits"))
-    return (
-        lookup_join(typed, materialize(sizes), ["practice_id", "traits"])
-        .withColumn("class_id", F.coalesce(class_id, "contact_id"))
-        .drop("traits", "count")
+    alike = F.when(F.col("is_crowded") & F.col("is_sole"), F.xxhash64(F.to_json(traits)))
+    return described.withColumn("traits", alike).drop("blocks", "count")
+
+
+def _in_classes_of_one(contacts: DataFrame) -> DataFrame:
+    alone = {"class_id": F.col("contact_id"), "is_head": F.lit(True)}
+    return contacts.withColumns(alone | {"class_score": F.lit(None).cast("double")})
+
+
+def _with_classes(contacts: DataFrame) -> DataFrame:
+    """Give one ``class_id`` to each crowd of contacts with equal traits; its earliest ``is_head``.
+
+    ``class_score`` is that of any two members. Contacts too few to crowd a block stay apart, since
+    their pairs can all be listed.
+    """
+    alike = ["practice_id", "traits"]
+    typed = contacts.dropna(subset="traits").withColumn("class_id", F.col("traits"))
+    groups = typed.groupBy(*alike).agg(
+        F.count("*").alias("members"),
+        F.min(F.struct("first_date", "contact_id"))["contact_id"].alias("head_id"),
+        F.max("contact_id").alias("contact_id"),
+        F.min("contact_id").alias("earlier_id"),
+    )
+    crowds = materialize(groups.where(F.col("members") > SELECTIVE_BLOCK).drop("traits"))
+    if crowds.isEmpty():
+        return _in_classes_of_one(contacts)
+    samples = crowds.join(typed, _CONTACT).join(_as_earlier(typed), ["earlier_id", "practice_id"])
+    scores = score_pairs(samples).selectExpr(*alike, "head_id", "score AS class_score")
+    class_id = F.when(F.isnull("head_id"), F.col("contact_id")).otherwise(F.col("traits"))
+    is_head = F.coalesce("head_id", "contact_id") == F.col("contact_id")
+    classed = lookup_join(contacts, materialize(scores), alike)
+    return classed.withColumns({"class_id": class_id, "is_head": is_head}).drop("head_id")
+
+
+def _practice_sizes(contacts: DataFrame) -> DataFrame:
+    """Each practice's contacts as ``rows``, and its ``pairs``, once for each circle they share."""
+    members = contacts.select("practice_id", "is_head", F.explode("circles").alias("circle"))
+    circles = members.groupBy("practice_id", "circle").agg(
+        F.count_if("is_head").alias("heads"), F.count_if(~F.col("is_head")).alias("others")
     )
+    pairs = circles.selectExpr("practice_id", "heads * (heads - 1) DIV 2 + others AS pairs")
+    both = stack(pairs, contacts.select("practice_id", F.lit(1).alias("rows")))
+    return both.groupBy("practice_id").agg(*[F.sum(name).alias(name) for name in ("rows", "pairs")])
 
 
-def _crowded_pairs(members: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each member with its block's earliest, and the earliest of each class with each other."""
-    classed = members.join(contacts.select(*_CONTACT, "class_id"), _CONTACT)
-    heads = materialize(classed.groupBy(*_BLOCK, "class_id").agg(F.min("member").alias("member")))
-    between = salted_full_join(heads, heads.selectExpr(*_BLOCK, "member AS earlier"), _BLOCK)
-    firsts = materialize(heads.groupBy(*_BLOCK).agg(F.min("member").alias("earlier")))
-    pairs = (between, lookup_join(members, firsts, _BLOCK, "inner"))
-    links = ("practice_id", "member.contact_id", "earlier.contact_id AS earlier_id")
-    return stack(*[some.where("member > earlier").selectExpr(*links) for some in pairs])
+def candidate_pairs(dealt: DataFrame) -> DataFrame:
+    """The pairs to score in each tile, as ``practice_id``, ``contact_id`` and the ``earlier_id``.
 
+    The heads of a circle meet each other, and its other members meet its earliest.
+    """
+    place, member = [*TILE, "practice_id"], F.struct("first_date", "contact_id")
+    later = dealt.select(
+        *place, "partner", "is_head", member.alias("member"), F.explode("circles").alias("circle")
+    )
+    is_first = F.array_contains("first_in", F.col("circle"))
+    meets = F.explode(F.when(is_first, F.lit([True, False])).otherwise(F.lit([True])))
+    heads = dealt.where("is_head").withColumn("circle", F.explode("circles"))
+    earlier = heads.withColumn("partner", F.col("band")).select(
+        *place, "partner", meets.alias("is_head"), member.alias("earlier"), "circle"
+    )
+    met = join_in_tiles(later, earlier, "practice_id", "partner", "is_head", "circle")
+    links = ("member.contact_id", "earlier.contact_id AS earlier_id")
+    return met.where("member > earlier").selectExpr(*place, *links).distinct()
 
-def candidate_pairs(members: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The pairs to score, as ``practice_id``, ``contact_id`` and the ``earlier_id``."""
-    pairs, crowded = _all_pairs(members.where("NOT is_crowded")), members.where("is_crowded")
-    if not crowded.isEmpty():
-        pairs = stack(pairs, _crowded_pairs(crowded, contacts))
-    return pairs.distinct()
+
+def _as_earlier(contacts: DataFrame, *keys: str) -> DataFrame:
+    compared = [F.col(name).alias(f"earlier_{name}") for name in _COMPARED]
+    return contacts.select(*keys, "practice_id", F.col("contact_id").alias("earlier_id"), *compared)
 
 
 def _agrees(detail: str) -> Column:
@@ -184,8 +264,8 @@ def _with_bearers(contacts: DataFrame) -> DataFrame:
     """Add ``bearers``: how many callers of the practice go by the contact's name."""
     named = ["practice_id", "name"]
     callers = contacts.select(*named, "callerid").dropna(subset="name").distinct()
-    bearers = materialize(callers.groupBy(*named).agg(F.count("*").alias("bearers")))
-    return materialize(lookup_join(contacts, bearers, named))
+    shared = callers.groupBy(*named).agg(F.count("*").alias("bearers")).where("bearers > 1")
+    return lookup_join(contacts, materialize(shared), named).fillna(1, "bearers")
 
 
 def _rarity() -> Column:
@@ -202,15 +282,8 @@ def _rarity() -> Column:
     return F.coalesce(1 / (bearers - 1), F.lit(0.0))
 
 
-def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Weigh the evidence for each candidate pair whose caller ids are not known to be the same."""
-    contacts = _with_bearers(contacts)
-    compared = [name for name in contacts.columns if name not in ("practice_id", "contact_id")]
-    earlier = contacts.withColumnsRenamed(
-        {"contact_id": "earlier_id"} | {name: f"earlier_{name}" for name in compared}
-    )
-    both = lookup_join(pairs, earlier, ["practice_id", "earlier_id"], "inner")
-    both = both.join(contacts, ["practice_id", "contact_id"])
+def score_pairs(both: DataFrame) -> DataFrame:
+    """Weigh the evidence for each pair of contacts whose caller ids are not known to be equal."""
     is_other_caller = F.coalesce(F.col("callerid") != F.col("earlier_callerid"), F.lit(True))
 
     same = {detail: _agrees(detail) for detail in _DETAILS}
@@ -227,26 +300,8 @@ def score_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
         log_odds += F.when(F.col(name), agrees).when(~F.col(name), differs).otherwise(0.0)
     is_contradicted = ~F.least(*_WEIGHTS)
     log_odds += F.when(is_contradicted, 0.0).otherwise(_RARE_NAME_WEIGHT * _rarity())
-    return (
-        both.where(is_other_caller)
-        .withColumns(evidence)
-        .select(
-            "practice_id",
-            *_SHOWN,
-            *[f"earlier_{name}" for name in _SHOWN],
-            *evidence,
-            (1 / (1 + F.exp(-log_odds))).alias("score"),
-        )
-    )
-
-
-def _class_scores(contacts: DataFrame) -> DataFrame:
-    """The ``class_score`` that any two members of a class have with each other."""
-    samples = contacts.groupBy(*_CLASS).agg(
-        F.max("contact_id").alias("contact_id"), F.min("contact_id").alias("earlier_id")
-    )
-    pairs = materialize(samples.where("contact_id != earlier_id").drop("class_id"))
-    return score_pairs(pairs, contacts).selectExpr(*_CLASS, "score AS class_score")
+    score = 1 / (1 + F.exp(-log_odds))
+    return both.where(is_other_caller).withColumns(evidence).withColumn("score", score)
 
 
 def lead_of(side: str = "") -> Column:
@@ -255,6 +310,31 @@ def lead_of(side: str = "") -> Column:
     return F.struct(F.col(f"{side}callerid").alias("callerid"), name.alias("name"))
 
 
+def match_leads(tables: Tables, cutover: date, every_pair: bool) -> tuple[DataFrame, Tiles]:
+    """The rows of :func:`same_person_matching`, each with its tile, and those tiles."""
+    contacts = materialize(_comparable_contacts(materialize(billed_contacts(tables, cutover))))
+    has_classes = not (every_pair or contacts.where("is_crowded").isEmpty())
+    contacts = _with_classes(contacts) if has_classes else _in_classes_of_one(contacts)
+    tiles = Tiles.for_groups(_practice_sizes(contacts), "practice_id")
+    dealt = tiles.deal(contacts.drop("traits", "is_crowded"), lead_of())
+    both = join_in_tiles(candidate_pairs(dealt), dealt, *_CONTACT)
+    both = join_in_tiles(both, _as_earlier(dealt, *TILE), "earlier_id", "practice_id")
+
+    sides = [
+        F.struct(F.col(f"{side}af_acct").alias("af_acct"), lead_of(side).alias("lead"))
+        for side in ("", "earlier_")
+    ]
+    # A lead's sole contact is in all rows of its pairs. Grouping by it first sorts quickly and
+    # leaves a contact's rows together, where they compress well.
+    sole = F.when(F.col("is_sole"), F.col("contact_id"))
+    sole = sole.when(F.col("earlier_is_sole"), F.col("earlier_id")).alias("sole")
+    shown = [f"{side}{name}" for side in ("", "earlier_") for name in _SHOWN]
+    columns = [*TILE, "practice_id", *shown, "name_similarity", *_WEIGHTS, "score", "class_score"]
+    paired = score_pairs(both).select(sole, F.sort_array(F.array(*sides)).alias("pair"), *columns)
+    order = ["score", "class_id"] if has_classes else ["score"]
+    return keep_last(paired, ["sole", "pair", *TILE, "practice_id"], order).select(*columns), tiles
+
+
 def same_person_matching(
     spark: SparkSession, source: TableSource, *, cutover: date = CUTOVER, every_pair: bool = False
 ) -> DataFrame:
@@ -268,21 +348,5 @@ def same_person_matching(
     other pairs between its two classes. ``class_score`` is that of any two leads of the row's
     ``class_id``, and null for a class of one. ``every_pair`` gives each pair its own row instead.
     """
-    contacts = materialize(billed_contacts(Tables.open(spark, source), cutover))
-    members = materialize(_block_members(contacts))
-    contacts = contacts.drop("match_keys").withColumn("class_id", F.col("contact_id"))
-    if has_classes := not (every_pair or members.where("is_crowded").isEmpty()):
-        contacts = materialize(_with_classes(contacts, members))
-    scored = score_pairs(materialize(candidate_pairs(members, contacts)), contacts)
-    columns = [*scored.columns, "class_score"]
-    if has_classes:
-        scored = lookup_join(scored, materialize(_class_scores(contacts)), _CLASS)
-    else:
-        scored = scored.withColumn("class_score", F.lit(None).cast("double"))
-
-    sides = [
-        F.struct(F.col(f"{side}af_acct").alias("af_acct"), lead_of(side).alias("lead"))
-        for side in ("", "earlier_")
-    ]
-    paired = scored.withColumn("pair", F.sort_array(F.array(*sides)))
-    return keep_last(paired, ["practice_id", "pair"], ["score"]).select(*columns)
+    pairs, _ = match_leads(Tables.open(spark, source), cutover, every_pair)
+    return pairs.drop(*TILE)

@@ -1,10 +1,13 @@
 """How large a frame is, for choosing between plans."""
 
-from pyspark.sql import Column, DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 BROADCAST_BYTES = 64 << 20
+ROWS_PER_TASK = 500_000
 
 # An estimate counts compressed bytes, so it shows that a frame fits only with this much to spare.
 _COMPRESSION_ALLOWANCE = 64
@@ -32,3 +35,8 @@ def is_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
         return True
     (measured,) = frame.agg(F.sum(sum(map(_field_bytes, frame.schema)))).first()
     return (measured or 0) < max_bytes
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy and give none much more than ``ROWS_PER_TASK``."""
+    return max(ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)

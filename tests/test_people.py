@@ -9,6 +9,7 @@ import pytest
 from ringledger.identity.audit import person_match_quality
 from ringledger.identity.people import same_person_matching
 from tests.compare import assert_same_rows, records
+from tests.metrics import stages_run
 from tests.samples import message, old_lead, sheet
 
 
@@ -173,3 +174,16 @@ def test_sample_matches_agree_with_the_clerks(spark, data_dir):
     quality = records(person_match_quality(spark, str(data_dir / "sf0.1")))
     rounds = [row for row in quality if row["threshold"] == 0.7]
     assert len(rounds) == 2 and all(min(row["precision"], row["recall"]) > 0.9 for row in rounds)
+
+
+def test_pairs_are_scored_without_being_shuffled(spark, feeds_with, monkeypatch):
+    monkeypatch.setattr("ringledger.operators.tiles.PAIRS_PER_TILE", 10_000)
+    monkeypatch.setattr("ringledger.identity.people.CONTACTS_PER_SLICE", 100)
+    callers = range(1, 181)
+    leads = [message("2023-01-02", no, caller_name="Ann Lee", zipcode=str(no)) for no in callers]
+    respelt = [message("2023-01-01", no, caller_name="Ann Leex") for no in callers[:10]]
+    with stages_run(spark) as stages:
+        pairs = matches(spark, feeds_with, *leads, *respelt)
+    found = sorted(tuple(sorted([p["callerid"], p["earlier_callerid"]])) for p in pairs)
+    assert found == list(combinations(callers, 2))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(pairs) / 2
