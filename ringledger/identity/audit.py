@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ringledger.billing.deliveries import delivery_history
 from ringledger.config import CUTOVER
 from ringledger.functions.text import read_number
-from ringledger.identity.people import lead_of, same_person_matching
+from ringledger.identity.people import lead_of, match_leads
+from ringledger.loads.tables import FeedTables
 from ringledger.operators.joins import lookup_join
+from ringledger.operators.tiles import TILE, Tiles, join_in_tiles
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.scratch import materialize
 
@@ -26,7 +28,7 @@ THRESHOLDS = (0.0, 0.5, 0.7, 0.9)
 def _with_mention(rows: DataFrame, side: str = "") -> DataFrame:
     """Add one key for a practice, caller id and exact spelling, in which nulls are equal."""
     parts = [F.col(f"{side}{name}").alias(name) for name in ("callerid", "caller_name")]
-    return rows.withColumn(f"{side}mention", F.to_json(F.struct("practice_id", *parts)))
+    return rows.withColumn(f"{side}mention", F.struct("practice_id", *parts))
 
 
 def decided_checks(checks: DataFrame, history: DataFrame) -> DataFrame:
@@ -46,29 +48,56 @@ def _count_true_pairs(decided: DataFrame) -> DataFrame:
     return people.groupBy("audit_round").agg(F.expr("sum(leads * (leads - 1) DIV 2) AS true_pairs"))
 
 
-def _judge(pairs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The best ``score`` of each pair of checked leads, and whether it is the ``same`` person."""
-    later = decided.select("audit_round", "mention", "person_id")
-    earlier = later.toDF("audit_round", "earlier_mention", "earlier_person_id")
-    checked = lookup_join(_with_mention(pairs), later, ["mention"], "inner")
-    checked = lookup_join(_with_mention(checked, "earlier_"), earlier, earlier.columns[:2], "inner")
-    pair = F.sort_array(F.array(lead_of(), lead_of("earlier_")))
+def _with_roaming(decided: DataFrame) -> DataFrame:
+    """Add ``roams``: true for a lead that one audit checked at several practices, else null."""
+    lead = ["audit_round", "lead"]
+    roams = (F.min("practice_id") != F.max("practice_id")).alias("roams")
+    return lookup_join(decided, materialize(decided.groupBy(*lead).agg(roams).where("roams")), lead)
+
+
+def _judge(pairs: DataFrame, tiles: Tiles, decided: DataFrame) -> DataFrame:
+    """Counts of ``pairs`` of checked leads, by best ``score`` and whether they are the ``same``.
+
+    Pairs are counted in their tiles. Only those of two roaming leads can turn up in several tiles,
+    so only those are shuffled one by one.
+    """
+    checks = ("mention", "person_id", "roams")
+    dealt = tiles.deal(_with_roaming(decided), F.col("lead"))
+    later = dealt.select(*TILE, "audit_round", *checks)
+    earlier = later.withColumnsRenamed({name: f"earlier_{name}" for name in checks})
+    checked = _with_mention(join_in_tiles(_with_mention(pairs), later, "mention"), "earlier_")
+    checked = join_in_tiles(checked, earlier, "audit_round", "earlier_mention").withColumns(
+        {
+            "pair": F.sort_array(F.array(lead_of(), lead_of("earlier_"))),
+            "recurs": F.isnotnull("roams") & F.isnotnull("earlier_roams"),
+        }
+    )
     verdict = F.struct("score", (F.col("person_id") == F.col("earlier_person_id")).alias("same"))
-    best = checked.groupBy("audit_round", pair).agg(F.max(verdict).alias("verdict"))
-    return best.select("audit_round", "verdict.*")
+    best = checked.groupBy(F.xxhash64("pair"), "pair", *TILE, "audit_round", "recurs").agg(
+        F.max(verdict).alias("verdict")
+    )
+    recurs = F.col("recurs")
+    alike = (F.when(recurs, F.col("pair")), F.when(~recurs, F.col("verdict")))
+    counted = best.groupBy("audit_round", "recurs", *alike).agg(
+        F.max("verdict").alias("best"), F.when(recurs, 1).otherwise(F.count("*")).alias("pairs")
+    )
+    return counted.select("audit_round", "best.*", "pairs")
 
 
 def match_quality(
-    pairs: DataFrame, decided: DataFrame, thresholds: Sequence[float] = THRESHOLDS
+    pairs: DataFrame, tiles: Tiles, decided: DataFrame, thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:
     """Precision and recall of scored ``pairs`` against :func:`decided_checks`; null for 0 of 0."""
     each = F.explode(F.lit([float(threshold) for threshold in thresholds]))
     matched = (
-        _judge(pairs, decided)
+        _judge(pairs, tiles, decided)
         .withColumn("threshold", each)
         .where(F.col("score") >= F.col("threshold"))
         .groupBy("audit_round", "threshold")
-        .agg(F.count("*").alias("matched_pairs"), F.count_if("same").alias("correct_pairs"))
+        .agg(
+            F.sum("pairs").alias("matched_pairs"),
+            F.sum(F.when(F.col("same"), F.col("pairs"))).alias("correct_pairs"),
+        )
     )
     return (
         _count_true_pairs(decided)
@@ -91,5 +120,5 @@ def person_match_quality(
     feeds = Feeds.open(spark, source)
     history = delivery_history(spark, feeds, cutover=cutover)
     decided = materialize(decided_checks(feeds.table("lead_identities"), history))
-    pairs = same_person_matching(spark, feeds, cutover=cutover, every_pair=True)
-    return match_quality(materialize(pairs), decided)
+    pairs, tiles = match_leads(FeedTables(feeds), cutover, every_pair=True)
+    return match_quality(pairs, tiles, decided)

@@ -187,3 +187,22 @@ def test_pairs_are_scored_without_being_shuffled(spark, feeds_with, monkeypatch)
     found = sorted(tuple(sorted([p["callerid"], p["earlier_callerid"]])) for p in pairs)
     assert found == list(combinations(callers, 2))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < len(pairs) / 2
+
+
+def test_pairs_are_judged_without_being_shuffled_or_stored(spark, feeds_with, monkeypatch):
+    monkeypatch.setattr("ringledger.operators.tiles.PAIRS_PER_TILE", 10_000)
+    # The first three callers are leads of a second practice too, and their pairs count once.
+    leads = [*product(range(1, 181), [10]), *product(range(1, 4), [20])]
+    ann = {"caller_name": "Ann Lee"}
+    feeds = feeds_with(
+        history_rows=[old_lead("1/1/2022", no, practice, **ann) for no, practice in leads],
+        lead_identities=[
+            {"audit_round": 1, "practice_id": at, "callerid": str(no), "person_id": no % 90} | ann
+            for no, at in leads
+        ],
+    )
+    with stages_run(spark) as stages:
+        (row,) = records(person_match_quality(spark, feeds).where("threshold = 0.5"))
+    assert (row["true_pairs"], row["matched_pairs"], row["correct_pairs"]) == (90, 90 * 179, 90)
+    moved = sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    assert moved < row["matched_pairs"] / 2
