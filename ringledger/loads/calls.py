@@ -58,6 +58,12 @@ _STORED_SCHEMA = """
     state string, acct_af bigint, first_batch date, connected_date string, connected_time string,
     id bigint, disconnect_code string, zip string, created timestamp_ntz"""
 _NUMBERS = ("number_orig", "number_dial", "number_term")
+_LINES_PER_CHUNK = 1_000
+
+
+def report_chunk() -> Column:
+    """Equal for a run of a report's lines, which compress well together. A huge report has many."""
+    return F.xxhash64("file_path", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
 
 
 def is_no_records_notice() -> Column:

@@ -40,3 +40,14 @@ def is_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to keep all cores busy and give none much more than ``ROWS_PER_TASK``."""
     return max(ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def in_bounded_tasks(frame: DataFrame, rows: int, *chunk: Column | str) -> DataFrame:
+    """Deal a frame of so many ``rows`` over :func:`tasks_for` them, each small ``chunk`` whole.
+
+    A scan is split by compressed bytes, so one task may get millions of rows that compress well.
+    This comes before a step that holds all rows of its task, such as a sort.
+    """
+    if rows <= ROWS_PER_TASK:
+        return frame
+    return frame.repartition(tasks_for(frame.sparkSession, rows), *chunk)

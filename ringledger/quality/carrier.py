@@ -19,6 +19,7 @@ from ringledger.loads.calls import (
     LINE,
     carrier_lines,
     parse_lines,
+    report_chunk,
     report_files,
     valid_lines,
 )
@@ -30,8 +31,9 @@ from ringledger.loads.db_calls import (
     lookback_start,
 )
 from ringledger.loads.tables import Tables, TableSource
-from ringledger.operators.columns import stack
+from ringledger.operators.columns import stack, sum_or_zero
 from ringledger.operators.groups import with_group_aggregate
+from ringledger.operators.sizing import in_bounded_tasks
 from ringledger.operators.timeline import band_join
 from ringledger.sources.feeds import Feeds, Source
 from ringledger.storage.scratch import materialize
@@ -64,6 +66,7 @@ def carrier_file_reconciliation(spark: SparkSession, source: Source) -> DataFram
     feeds = Feeds.open(spark, source)
     rows = feeds.table("carrier_rows")
     files = materialize(report_files(rows))
+    rows = in_bounded_tasks(rows, files.agg(sum_or_zero("total_lines")).first()[0], report_chunk())
     # A rejected line is a group of its own, so one pass yields the loaded and the rejected lines.
     # Each line also counts once towards its file, in a group that is added up before the shuffle.
     is_valid, line = F.col("reason").isNull(), F.struct(*LINE)

@@ -9,8 +9,9 @@ import pytest
 from pyspark import cloudpickle
 
 from ringledger.jobs import JOBS
-from tests.compare import plan_of, settings
-from tests.samples import write_feeds
+from tests.compare import assert_same_rows, plan_of, settings
+from tests.metrics import stages_run
+from tests.samples import call, report, write_feeds
 
 # Jobs that give a fixed number of rows whatever their input.
 ROWS_WITHOUT_INPUT = {
@@ -62,6 +63,16 @@ def test_call_cells_are_parsed_once_and_only_if_needed(spark, sample_feeds):
     assert "duration" not in plan
 
 
+def test_a_large_report_is_reconciled_in_tasks_of_bounded_size(spark, feeds_with, monkeypatch):
+    monkeypatch.setattr("ringledger.operators.sizing.ROWS_PER_TASK", 100)
+    calls = [call("2022-12-05 10:00:00", caller % 2_000) for caller in range(2_996)]
+    feeds = feeds_with(carrier_rows=report("a.tab.gz", *calls, call("2022-12-05 noon")))
+    with stages_run(spark) as stages:
+        figures = JOBS["carrier_file_reconciliation"](spark, feeds)
+        assert_same_rows(figures, [("a.tab.gz", False, 3_000, 3, 1, 996, 2_000)])
+    assert any(stage.numTasks() >= 30 and stage.shuffleWriteRecords() > 2_000 for stage in stages)
+
+
 def test_newest_files_are_picked_before_the_shuffle(spark, sample_feeds):
     plan = plan_of(JOBS["freshness_report"](spark, sample_feeds))
     assert "row_number(), 5, Partial" in plan
