@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.clock import local_date, month_start
 from ringledger.operators.joins import lookup_join
+from ringledger.operators.sizing import in_bounded_tasks
 from ringledger.sources.feeds import Feeds
-from ringledger.storage.loaded_files import LoadedFiles, rows_of_files
+from ringledger.storage.loaded_files import LoadedFiles, rows_near_files
 from ringledger.storage.scratch import materialize, scratch_folder
 
 BATCH = "batch"
@@ -39,20 +40,25 @@ def new_files(feeds: Feeds, name: str, loaded: LoadedFiles) -> DataFrame:
 
 def in_batches_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of :func:`new_files`, each with its file's ``batch``."""
-    return lookup_join(rows_of_files(rows, files), files, ["file_path"], "inner")
+    return lookup_join(rows_near_files(rows, files), files, ["file_path"], "inner")
 
 
 def is_in_batch(month: date | None) -> Column:
     return F.col(BATCH).eqNullSafe(F.lit(month).cast("date"))
 
 
-def monthly_batches(rows: DataFrame) -> Iterator[tuple[date | None, DataFrame]]:
+def monthly_batches(
+    rows: DataFrame, chunk: Column | None = None
+) -> Iterator[tuple[date | None, DataFrame]]:
     """Yield each month in the column ``batch`` with its rows, oldest first and null last.
 
-    The backlog is scanned once and written into a folder per batch, rather than once per batch.
+    The backlog is counted and then written into a folder per batch, rather than scanned once per
+    batch. Each task sorts its rows by folder, so their number is bounded; those of one small
+    ``chunk`` stay together.
     """
     folder = f"{scratch_folder(rows.sparkSession, 'batches')}/rows"
-    rows.write.parquet(folder, partitionBy=BATCH)
+    place = [F.spark_partition_id(), *rows.columns] if chunk is None else [chunk]
+    in_bounded_tasks(rows, rows.count(), *place).write.parquet(folder, partitionBy=BATCH)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     for (month,) in staged.select(BATCH).distinct().orderBy(F.asc_nulls_last(BATCH)).collect():
         yield month, staged.where(is_in_batch(month)).drop(BATCH)

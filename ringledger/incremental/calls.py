@@ -16,6 +16,7 @@ from ringledger.loads.calls import (
     loaded_reports,
     parsed_once,
     rejected_lines,
+    report_chunk,
     report_files,
     store_reports,
     to_stored_calls,
@@ -79,7 +80,7 @@ def catch_up_calls(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> N
         apply_toll_map(warehouse, toll_map)
     files = new_files(feeds, "carrier_rows", loaded)
     if not files.isEmpty():
-        for month, batch in monthly_batches(in_batches_of_files(rows, files)):
+        for month, batch in monthly_batches(in_batches_of_files(rows, files), report_chunk()):
             merge_reports(warehouse, batch, toll_map, month, feeds.zone)
     if table.manifest().version > before.version:
         table.note(**{_TOLL_MAP: tolls})

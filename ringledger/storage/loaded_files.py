@@ -14,10 +14,15 @@ from ringledger.storage.warehouse import Table
 _LOAD = "load"
 
 
-def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows of the listed files. The range of their paths lets the scan skip row groups."""
+def rows_near_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows within the range of some files' paths, which lets the scan skip row groups."""
     first, last = files.agg(F.min("file_path"), F.max("file_path")).first()
-    nearby = rows.where(F.col("file_path").between(first, last))
+    return rows.where(F.col("file_path").between(first, last))
+
+
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the listed files."""
+    nearby = rows_near_files(rows, files)
     return lookup_join(nearby, files.select("file_path"), ["file_path"], "left_semi")
 
 

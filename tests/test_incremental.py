@@ -1,6 +1,6 @@
 """Merges reach the result of a full load, whatever is stopped or repeated on the way."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringledger import Feeds
 from ringledger.billing.deliveries import delivery_history
 from ringledger.billing.leads import billable_leads
+from ringledger.incremental.batches import monthly_batches
 from ringledger.incremental.calls import merge_new_reports, merge_reports, restate_call_accounts
 from ringledger.incremental.db_calls import upsert_db_lookback
 from ringledger.incremental.leads import merge_billable_leads, merge_deliveries, stored_leads
@@ -65,6 +66,16 @@ def test_a_new_report_rewrites_only_its_own_months(spark, feeds_with, warehouse)
     assert untouched.endswith("month=2022-12-01")
 
 
+def test_a_large_backlog_is_staged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("ringledger.operators.sizing.ROWS_PER_TASK", 200)
+    january = date(2023, 1, 1)
+    backlog = spark.range(4_000, numPartitions=1).withColumn("batch", F.lit(january))
+    ((month, rows),) = monthly_batches(backlog)
+    assert month == january
+    assert_same_rows(rows, backlog.select("id"))
+    assert max(count for _, count in rows.groupBy(F.input_file_name()).count().collect()) < 400
+
+
 def test_jobs_work_on_calls_that_came_from_the_database(spark, feeds_with, warehouse):
     recorded = {"id": 1, "connected": datetime(2023, 3, 30, 10), "number_dial": str(TOLL)}
     feeds = feeds_with(
