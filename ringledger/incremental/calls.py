@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.clock import is_one_of_days
 from ringledger.incremental.batches import digest, in_batches_of_files, monthly_batches, new_files
 from ringledger.loads.calls import (
     CALL_COLUMNS,
+    CALL_IDENTITY,
     LINE,
     QUARANTINE,
     first_lines,
@@ -24,6 +24,7 @@ from ringledger.loads.calls import (
 )
 from ringledger.loads.tolls import assign_account, toll_account_map
 from ringledger.loads.vintages import CALLS, update_file_vintage
+from ringledger.operators.joins import flag_possible_matches
 from ringledger.plans.views import republish
 from ringledger.session import run_together
 from ringledger.sources.feeds import Feeds, Source
@@ -39,13 +40,13 @@ _TOLL_MAP = "toll_map"
 
 def _merge_lines(table: Table, lines: DataFrame, toll_map: DataFrame, batch: date | None) -> None:
     days = days_in(lines, "call_date")
-    stored, is_touched = table.read(months=days), is_one_of_days("call_date", days)
+    stored = flag_possible_matches(table.read(months=days), lines, CALL_IDENTITY, "is_rival")
     offered = lines.withColumn("first_batch", F.lit(batch).cast("date"))
-    rivals = from_stored_calls(stored.where(is_touched)).select(*offered.columns)
+    rivals = from_stored_calls(stored.where("is_rival")).select(*offered.columns)
     both = offered.withColumn("is_new", F.lit(True)).union(rivals.select("*", F.lit(False)))
     firsts = first_lines(both, first_batch=F.min_by("first_batch", "is_new"))
     calls = assign_account(firsts, toll_map)
-    merged = to_stored_calls(calls).unionByName(stored.where(~is_touched))
+    merged = to_stored_calls(calls).unionByName(stored.where("NOT is_rival").drop("is_rival"))
     table.replace_months(merged, days, by_month="call_date")
 
 
@@ -54,9 +55,9 @@ def merge_reports(
 ) -> None:
     """Merge whole report files into the call table and its quarantine, then record the files.
 
-    Only the months that the batch has calls in are rewritten, and only its days are shuffled. Each
-    call keeps its first line overall and the batch that first brought it, so merging a batch again
-    changes nothing.
+    Only the months that the batch has calls in are rewritten, and only the stored calls that it may
+    repeat are shuffled. Each call keeps its first line overall and the batch that first brought it,
+    so merging a batch again changes nothing.
     """
     files, quarantine = materialize(report_files(rows)), warehouse.table(QUARANTINE)
     with parsed_once(rows, zone, files) as parsed:

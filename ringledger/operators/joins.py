@@ -22,6 +22,10 @@ ROWS_PER_GRID_SALT = 500
 _HOT_SHARE = 0.0001
 _MAX_SALTS = 32_768
 _STREAM_SALTS = 16
+# So many that a bucket of ordinary keys holds less than a third of a hot key's share.
+_COUNT_BUCKETS = 32_768
+# 64-bit words in a summary of keys. Ten million keys let through less than a tenth of all others.
+_SUMMARY_WORDS = 1 << 20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -50,6 +54,24 @@ def rows_with_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str])
     return null_safe_join(batch, seen, keys, "left_anti")
 
 
+def flag_possible_matches(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add a flag that holds for every row whose key, nulls included, is in ``other``, and few more.
+
+    Only the flagged rows need to enter an exact join. ``rows`` are not shuffled: each key of
+    ``other`` sets two bits in a summary of bounded size, which is broadcast. The keys must have the
+    same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, _SUMMARY_WORDS)
+    bits = _bit(F.shiftright(hashed, 32)).bitwiseOR(_bit(F.shiftright(hashed, 48)))
+    summary = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    looked_up = rows.join(F.broadcast(summary), word == F.col("_word"), "left")
+    is_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return looked_up.select(*rows.columns, is_set.alias(name))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -88,11 +110,12 @@ def salted_join(
     """
     if hot is None:
         counts = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"))
-        hot = _largest(counts, F.col("left_rows"), rows_per_salt)
+        rows = F.col("left_rows")
+        hot = counts.where(rows > _hot_limit(counts, rows, rows_per_salt))
     hot = hot.select(*keys, _salts_for("left_rows", rows_per_salt).alias("_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = _mark_hot(_with_ticket(facts, spread_by), hot, keys).select(
-        *facts.columns, F.pmod("_ticket", salts).alias("_salt")
+        *facts.columns, _salt_among("_salts").alias("_salt")
     )
     if distinct_facts:
         dealt = dealt.repartition(*keys, "_salt").distinct()
@@ -105,16 +128,22 @@ def hot_keys(
 ) -> DataFrame:
     """The keys worth salting in a join, at most 10,000, with ``left_rows`` and ``right_rows``.
 
-    Store them to spare each later join of these same rows from counting again.
+    Rows are counted by bucket of keys first. Only a crowded bucket can hold a hot key, so only its
+    keys are shuffled and counted one by one. Store the result to spare each later join of these
+    same rows from counting again.
     """
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
     )
-    counts = sides.groupBy(*keys).agg(
+    sides = sides.withColumn("_bucket", F.pmod(F.xxhash64(*keys), _COUNT_BUCKETS))
+    buckets, rows = sides.groupBy("_bucket").agg(F.count("*").alias("_rows")), F.col("_rows")
+    limited = buckets.withColumn("_limit", _hot_limit(buckets, rows, least_rows))
+    candidates = sides.join(F.broadcast(limited.where(rows > F.col("_limit"))), "_bucket")
+    counts = candidates.groupBy(*keys, "_limit").agg(
         F.count_if("_is_left").alias("left_rows"),
         F.count_if(~F.col("_is_left")).alias("right_rows"),
     )
-    return _largest(counts, F.greatest("left_rows", "right_rows"), least_rows)
+    return counts.where(F.greatest("left_rows", "right_rows") > F.col("_limit")).drop("_limit")
 
 
 def salted_full_join(
@@ -131,7 +160,7 @@ def salted_full_join(
     A hot key becomes a grid. Each left row picks one grid row and is copied along it, each right
     row does the same with a column, and so every pair meets in exactly one cell. A side with few
     rows for the key is one cell wide, and a key that has nothing to match is not copied at all.
-    Unless their :func:`hot_keys` are given, both sides are read twice, once for their keys alone.
+    Unless their :func:`hot_keys` are given, the keys of both sides are read twice beforehand.
     """
     if hot is None:
         hot = hot_keys(left, right, keys, rows_per_salt)
@@ -148,7 +177,7 @@ def salted_full_join(
         return _mark_hot(_with_ticket(rows, spread_by), hot, keys).select(
             *rows.columns,
             F.col("_paired").alias(f"{own}_paired"),
-            F.pmod("_ticket", F.coalesce(f"{own}_salts", F.lit(1))).alias(f"{own}_salt"),
+            _salt_among(f"{own}_salts").alias(f"{own}_salt"),
             _every_salt(copies).alias(f"{other}_salt"),
         )
 
@@ -165,13 +194,21 @@ def _salts_for(rows: str, rows_per_salt: int) -> Column:
     return F.least(F.ceil(F.col(rows) / rows_per_salt), F.lit(_MAX_SALTS))
 
 
+def _salt_among(salts: str) -> Column:
+    """Only hot keys have salts, so the ticket of any other row need not be worked out."""
+    return F.when(F.isnotnull(salts), F.pmod("_ticket", salts)).otherwise(0)
+
+
 def _every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def _largest(counts: DataFrame, rows: Column, least_rows: int) -> DataFrame:
-    least_share = counts.agg(F.sum(rows) * _HOT_SHARE).scalar()
-    return counts.where(rows > F.greatest(F.lit(least_rows), least_share))
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
+def _hot_limit(counts: DataFrame, rows: Column, least_rows: int) -> Column:
+    return F.greatest(F.lit(least_rows), counts.agg(F.sum(rows) * _HOT_SHARE).scalar())
 
 
 def _mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

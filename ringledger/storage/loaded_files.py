@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.joins import lookup_join
+from ringledger.operators.sizing import is_small
+from ringledger.storage.scratch import materialize
 from ringledger.storage.warehouse import Table
 
 _LOAD = "load"
@@ -21,9 +23,13 @@ def rows_near_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows of the listed files."""
-    nearby = rows_near_files(rows, files)
-    return lookup_join(nearby, files.select("file_path"), ["file_path"], "left_semi")
+    """The rows of the listed files. They are shuffled only if many are listed and many are not."""
+    nearby, wanted = rows_near_files(rows, files), files.select("file_path")
+    if not is_small(wanted):
+        others = nearby.select("file_path").distinct().join(wanted, "file_path", "left_anti")
+        if is_small(others := materialize(others)):
+            return lookup_join(nearby, others, ["file_path"], "left_anti")
+    return lookup_join(nearby, wanted, ["file_path"], "left_semi")
 
 
 def append_files_once(table: Table, rows: DataFrame, files: DataFrame) -> None:

@@ -3,7 +3,7 @@
 Time plays no part here. A call is matched with all of its caller's deliveries, early or late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.billing.deliveries import lead_deliveries
@@ -11,10 +11,18 @@ from ringledger.functions.arrays import distinct_values
 from ringledger.functions.clock import time_of_day, to_wall_clock
 from ringledger.loads.tables import Tables, TableSource
 from ringledger.operators.columns import stack
-from ringledger.operators.joins import hot_keys, lookup_join, salted_full_join, salted_join
+from ringledger.operators.joins import (
+    flag_possible_matches,
+    hot_keys,
+    lookup_join,
+    salted_full_join,
+    salted_join,
+)
 
 # What ties a delivery to a call.
 CALLER = ("af_acct", "callerid")
+# A sort is quick when its first key tells most rows apart, which the few accounts do not.
+_BY_NUMBER = ["callerid", "af_acct"]
 
 # The summary's list columns, and the delivery or practice column that each one gathers.
 SUMMARY_LISTS = {
@@ -89,7 +97,7 @@ def call_deliveries(
     pairs = salted_full_join(
         calls.withColumns(own_keys),
         deliveries,
-        CALLER,
+        _BY_NUMBER,
         spread_by=["call_time", "processed"],
         hot=tables.hot_callers(),
     ).select(
@@ -114,12 +122,16 @@ def call_deliveries(
     return pairs.orderBy(F.asc_nulls_last("att_connected")) if ordered else pairs
 
 
-def _unmatched_row(per_caller: DataFrame, calls: DataFrame) -> DataFrame:
-    """The lists of all callers who have no call, merged into one row; no row if there are none."""
-    unmatched = per_caller.join(calls.select(*CALLER).distinct(), list(CALLER), "left_anti")
-    lists = [F.coalesce(name, F.array()).alias(name) for name in SUMMARY_LISTS]
-    values = unmatched.select(lists).select(F.inline(F.arrays_zip(*SUMMARY_LISTS)))
-    merged = values.agg(*[distinct_values(name).alias(name) for name in SUMMARY_LISTS])
+def _summary_lists() -> list[Column]:
+    return [distinct_values(column).alias(name) for name, column in SUMMARY_LISTS.items()]
+
+
+def _unmatched_row(deliveries: DataFrame, calls: DataFrame) -> DataFrame:
+    """The lists of all deliveries that have no call, in one row; no row if there are none."""
+    callers = flag_possible_matches(calls.select(_BY_NUMBER), deliveries, _BY_NUMBER, "_rang")
+    # An anti join would be repeated for each channel of the deliveries; an outer join is not.
+    compared = deliveries.join(callers.where("_rang").distinct(), _BY_NUMBER, "left")
+    merged = compared.where(F.isnull("_rang")).agg(*_summary_lists())
     return merged.where(F.col("deliveries").isNotNull())
 
 
@@ -138,19 +150,17 @@ def call_summary(
     """
     tables = Tables.open(spark, source)
     calls, deliveries = _both_sides(spark, tables)
-    per_caller = deliveries.groupBy(*CALLER).agg(
-        *[distinct_values(column).alias(name) for name, column in SUMMARY_LISTS.items()]
-    )
+    per_caller = deliveries.groupBy(_BY_NUMBER).agg(*_summary_lists())
     summary = salted_join(
         calls,
         per_caller,
-        CALLER,
+        _BY_NUMBER,
         spread_by=["call_time"],
         hot=tables.hot_callers(),
         distinct_facts=True,
     )
     if not drop_unmatched:
-        summary = stack(summary, _unmatched_row(per_caller, calls))
+        summary = stack(summary, _unmatched_row(deliveries, calls))
     report = summary.select(
         F.col("af_acct").alias("af_group"),
         F.col("call_date").alias("connect_date"),

@@ -20,5 +20,7 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     numbers = {number for job in jobs for number in job.stageIds}
-    attempts = map(engine.statusStore().lastStageAttempt, sorted(numbers))
+    # A long session forgets skipped stages first, however recent. They ran no task.
+    known = filter(context.statusTracker().getStageInfo, sorted(numbers))
+    attempts = map(engine.statusStore().lastStageAttempt, known)
     stages.extend(stage for stage in attempts if stage.numCompleteTasks())

@@ -19,8 +19,10 @@ from ringledger.models.propensity import call_lead_propensity
 from ringledger.plans.refresh import refresh
 from ringledger.quality.carrier import toll_account_audit
 from ringledger.sqltext import sql_for
-from tests.compare import assert_matches_sql, assert_same_rows
+from ringledger.storage.loaded_files import rows_of_files
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, settings
 from tests.faults import stopping_at
+from tests.metrics import stages_run
 from tests.samples import (
     ANN,
     BO,
@@ -66,6 +68,30 @@ def test_a_new_report_rewrites_only_its_own_months(spark, feeds_with, warehouse)
     assert untouched.endswith("month=2022-12-01")
 
 
+def test_a_merge_shuffles_only_the_calls_that_it_may_repeat(spark, feeds_with, warehouse):
+    moment = "2023-01-05 10:00:00"
+    old = report("b.tab.gz", *[call(moment, caller) for caller in range(2_000)])
+    new = report("a.tab.gz", call(moment, 7), call(moment, 2_000))
+    load_calls(spark, feeds_with(carrier_rows=old), warehouse)
+    both = feeds_with(carrier_rows=old + new)
+    with stages_run(spark) as stages:
+        merged = merge_new_reports(spark, both, warehouse)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert_same_rows(merged.drop("first_batch"), load_calls(spark, both))
+
+
+def test_picking_all_but_a_few_of_many_files_shuffles_no_rows(spark, monkeypatch):
+    for module in ("operators.joins", "storage.loaded_files"):
+        check = f"ringledger.{module}.is_small"
+        monkeypatch.setattr(check, lambda frame, *_: frame.count() < 10, raising=False)
+    rows = spark.range(300).selectExpr("string(nullif(id % 50, 0)) AS file_path", "id")
+    files = spark.range(60).where("id NOT IN (20, 30)").selectExpr("string(id) AS file_path")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = rows_of_files(rows, files.union(files))
+        assert "hashpartitioning" not in plan_of(picked)
+        assert_same_rows(picked, rows.join(files, "file_path", "left_semi"))
+
+
 def test_a_large_backlog_is_staged_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr("ringledger.operators.sizing.ROWS_PER_TASK", 200)
     january = date(2023, 1, 1)

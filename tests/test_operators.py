@@ -18,6 +18,7 @@ from ringledger.operators.similarity import edit_distance_join
 from ringledger.operators.sizing import is_small
 from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows, plan_of, records, settings
+from tests.metrics import stages_run
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +64,24 @@ def test_a_key_with_half_the_rows_does_not_stay_in_one_task(spark, join):
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_hot_keys_are_counted_exactly_without_shuffling_all_others(spark):
+    left = spark.range(201_000, numPartitions=1).select(F.least("id", F.lit(200_000)).alias("key"))
+    right = spark.range(603).select(F.when(F.col("id") < 3, 200_000).cast("bigint").alias("key"))
+    with stages_run(spark) as stages:
+        assert_same_rows(joins.hot_keys(left, right, ["key"]), [(200_000, 1000, 3), (None, 0, 600)])
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 50_000
+
+
+@pytest.mark.parametrize("words, most", [(1, 5_000), (256, 1_500)])
+def test_no_match_goes_unflagged_however_full_the_summary(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "_SUMMARY_WORDS", words)
+    rows = spark.range(5_000).selectExpr("id", "nullif(id, 0) AS a", "nullif(id % 3, 0) AS b")
+    flagged = joins.flag_possible_matches(rows, rows.where("id < 1000"), ["a", "b"], "flag")
+    assert_same_rows(flagged.drop("flag"), rows)
+    assert flagged.where("id < 1000 AND flag").count() == 1_000
+    assert flagged.where("flag IS NOT FALSE").count() <= most
+
+
 def test_a_stream_is_salted_against_a_large_lookup(spark, tmp_path):
     facts = spark.range(200).select(F.least("id", F.lit(5)).alias("key"), "id")
     lookup = spark.range(3, 9).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))

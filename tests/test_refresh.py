@@ -19,7 +19,7 @@ from ringledger.plans.refresh import (
 )
 from ringledger.plans.views import expired_folders, open_views, publications, published_tables
 from ringledger.sqltext import sql_for
-from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, settings
 from tests.faults import stopping_at
 from tests.samples import (
     ANN,
@@ -113,6 +113,14 @@ def test_one_day_of_a_call_report_scans_only_that_day(spark, catalogued, view, d
         assert len(re.findall("ReadSchema: .*number_orig", plan)) == 1
 
 
+@pytest.mark.parametrize("view", ["call_deliveries", "call_summary"])
+def test_counting_a_call_report_sorts_by_number_and_reads_no_notes(spark, catalogued, view):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(open_views(catalogued)[view].groupBy().count())
+    assert set(re.findall(r"Arguments: \[(\w+)#\w+ ASC", plan)) == {"callerid"}
+    assert "history#" not in plan
+
+
 def test_the_summary_can_be_opened_without_its_unmatched_row(catalogued):
     summary = open_views(catalogued, drop_unmatched=True)["call_summary"]
     assert summary.where("connect_date IS NULL").isEmpty()
